@@ -1,0 +1,52 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the file system that its URI names. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def _locate(self):
+        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        system, location = self._locate()
+        return system.exists(location)
+
+    def create(self) -> None:
+        """Make the folder and its parents."""
+        system, location = self._locate()
+        system.mkdirs(location)
+
+    def glob(self, pattern: str) -> list[str]:
+        """Sorted paths below the folder that match ``pattern``."""
+        system, location = (self / pattern)._locate()
+        return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder. The target must not exist."""
+        system, location = self._locate()
+        if target.exists() or not system.rename(location, target._locate()[1]):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def write_text(self, name: str, text: str) -> str:
+        """Create a small file that must not exist yet, and return its path."""
+        file = self / name
+        system, location = file._locate()
+        stream = system.create(location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return file.path

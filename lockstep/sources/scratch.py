@@ -1,0 +1,66 @@
+"""Working space for intermediate results, on storage that outlives any executor."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from typing import Any, Self
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from lockstep.sources.files import Folder
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in one process, with no cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def new_run_folder(spark: SparkSession, purpose: str) -> Folder:
+    """An unused folder below ``spark.checkpoint.dir``, which all machines of the cluster share."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not is_single_process(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lockstep-"))
+        root = context.getCheckpointDir()
+    return Folder(spark, root) / f"lockstep-{purpose}-{uuid.uuid4().hex}"
+
+
+def measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
+    """Have the write of ``rows`` compute SQL aggregates on the way, saving a second pass.
+
+    Put no shuffle between this call and the write. Spark counts a task of the final stage exactly
+    once, but may count a task of an earlier stage again after losing an executor.
+    """
+    observation = Observation()
+    columns = [F.expr(f"{metric} AS `{name}`") for name, metric in metrics.items()]
+    return rows.observe(observation, *columns), observation
+
+
+class Scratch:
+    """A private folder for a job's intermediate tables.
+
+    Writing a result cuts its lineage, lets several steps read it without computing it again, and
+    tells the optimizer its true size. As a context manager it removes its own folder on exit; a
+    caller that returns a lazy result built on it must leave it open.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = new_run_folder(spark, "scratch")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: Any) -> None:
+        system, own_folder = self._folder._locate()
+        system.delete(own_folder, True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and return them as read from the files."""
+        path = (self._folder / uuid.uuid4().hex).path
+        rows.write.parquet(path)
+        return self._folder.spark.read.schema(rows.schema).parquet(path)
