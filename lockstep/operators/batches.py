@@ -23,16 +23,15 @@ def pack_batches(drafts: DataFrame, entity: Entity, batch_size: int = BATCH_SIZE
     Returns ``batch_no``, counted from 1, the ``row_nos`` in the batch and its request ``body``.
     """
     numbered = with_rank(drafts.select("row_no", *entity.payload), F.col("row_no"), "place")
-    record = F.struct("row_no", F.struct(sparse_properties(entity).alias("properties")).alias("input"))
-    return (
+    request_input = F.struct(sparse_properties(entity).alias("properties")).alias("input")
+    by_row_no = "(a, b) -> int(a.row_no > b.row_no) - int(a.row_no < b.row_no)"
+    batches = (
         numbered.groupBy(F.expr(f"(place - 1) div {batch_size} + 1").alias("batch_no"))
-        .agg(F.collect_list(record).alias("records"))
-        .selectExpr(
-            "batch_no",
-            "array_sort(records, (a, b) -> int(a.row_no > b.row_no) - int(a.row_no < b.row_no))"
-            " AS records",
-        )
-        .selectExpr("batch_no", "records.row_no AS row_nos", "struct(records.input AS inputs) AS body")
+        .agg(F.collect_list(F.struct("row_no", request_input)).alias("records"))
+        .withColumn("records", F.expr(f"array_sort(records, {by_row_no})"))
+    )
+    return batches.selectExpr(
+        "batch_no", "records.row_no AS row_nos", "struct(records.input AS inputs) AS body"
     )
 
 

@@ -2,52 +2,66 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.entities import KEY
 from lockstep.functions.text import match_key, phone_key
 from lockstep.operators.duplicates import collapse_max
-from lockstep.operators.skew import lookup_join
+from lockstep.operators.skew import HotKeys, hot_threshold, lookup_join
 from lockstep.operators.tombstones import active_rows
 from lockstep.sources.scratch import Scratch, measured
 
 
+def _keep_edges(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Store each edge once, without loops, and count them."""
+    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    distinct, tally = measured(ordered.distinct(), edges="count(*)")
+    return scratch.keep(distinct), tally.get["edges"]
+
+
+def _contract(
+    edges: DataFrame, n_edges: int, seed: int, scratch: Scratch
+) -> tuple[DataFrame, HotKeys]:
+    """Map each ``node`` to the first among itself and its neighbours; also find the hot nodes."""
+    ends = edges.selectExpr(
+        f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS first", "stack(2, a, b) AS node"
+    )
+    choices = ends.groupBy("node").agg(
+        F.expr(f"min_by(first, (xxhash64(first, {seed}), first)) AS component"),
+        F.count("*").alias("degree"),
+    )
+    is_hot = f"degree >= {hot_threshold(edges, n_edges)}"
+    choices, tally = measured(choices, hot=f"collect_list(IF({is_hot}, xxhash64(node), NULL))")
+    return scratch.keep(choices.drop("degree")), HotKeys(tuple(tally.get["hot"]))
+
+
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Label each ``node`` of the undirected edges ``(a, b)`` with a ``component``, one of its nodes.
+    """Label each ``node`` that the edges ``(a, b)`` link to another with one of its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins
-    the neighbour that comes first in a new pseudo-random order, and the edges are renamed to match.
-    The graph shrinks by a constant factor per pass, however long its chains are.
+    the neighbour that comes first in a pseudo-random order, and the edges are renamed to match. The
+    graph shrinks by a constant factor each time, however long its chains are. An order is used for
+    two passes, which is enough to fold a star of any size.
     """
-    edges = scratch.keep(edges)
-    contractions = []
-    for step in count():
-        ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        first = F.expr(
-            f"min(least(struct(xxhash64(node, {step}), node),"
-            f" struct(xxhash64(other, {step}), other AS node))).node AS component"
-        )
-        contraction = scratch.keep(ends.groupBy("node").agg(first))
-        contractions.append(contraction)
+    edges, n_edges = _keep_edges(edges, scratch)
+    passes: list[tuple[DataFrame, HotKeys]] = []
+    while n_edges:
+        contraction, hot = _contract(edges, n_edges, len(passes) // 2, scratch)
+        passes.append((contraction, hot))
         for end in ("a", "b"):
-            renamed = lookup_join(edges, contraction.withColumnRenamed("node", end), end, "inner")
-            edges = renamed.drop(end).withColumnRenamed("component", end)
-        remaining = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        remaining, tally = measured(remaining.distinct(), edges="count(*)")
-        edges = scratch.keep(remaining)
-        if not tally.get["edges"]:
-            break
+            names = contraction.withColumnRenamed("node", end)
+            edges = lookup_join(edges, names, end, "inner", hot)
+            edges = edges.drop(end).withColumnRenamed("component", end)
+        edges, n_edges = _keep_edges(edges, scratch)
 
-    labels = contractions.pop()
-    for contraction in reversed(contractions):
+    labels = edges.toDF("node", "component")
+    for contraction, hot in reversed(passes):
         later = labels.selectExpr("node AS component", "component AS final")
-        labels = lookup_join(contraction, later, "component").selectExpr(
+        labels = lookup_join(contraction, later, "component", hot=hot).selectExpr(
             "node", "coalesce(final, component) AS component"
         )
-    return labels
+    return scratch.keep(labels)
 
 
 def cluster_contacts(contacts: DataFrame, scratch: Scratch) -> DataFrame:

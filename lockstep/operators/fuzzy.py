@@ -37,13 +37,10 @@ def _host(domain: Column) -> Column:
     return F.regexp_replace(domain, r"^(?:https?://)?(?:www\.)?|/.*$", "")
 
 
-def _keys(names: DataFrame, method: str, text: str) -> DataFrame:
-    """Key each name by ``text``, ignoring spaces."""
-    return names.selectExpr(
-        "owner",
-        f"{NAME_METHODS.index(method)} AS method",
-        f"xxhash64(replace({text}, ' ', '')) AS key",
-    )
+def _keys(names: DataFrame, method: str, text: str = "replace(core, ' ', '')") -> DataFrame:
+    """Key each name's ``owner`` by ``text``, which is by default the name without its spaces."""
+    rank = NAME_METHODS.index(method)
+    return names.selectExpr("owner", f"{rank} AS method", f"xxhash64({text}) AS key")
 
 
 def _typo_keys(names: DataFrame) -> DataFrame:
@@ -66,12 +63,16 @@ def _company_index(firms: DataFrame) -> DataFrame:
         .where("former IS NOT NULL AND former IS DISTINCT FROM core")
         .selectExpr(f"{KEY} AS owner", "former AS core")
     )
-    leading = names.selectExpr("*", "posexplode(split(core, ' ')) AS (words, word)")
+    leading_words = (
+        names.selectExpr("*", "posexplode(split(core, ' ')) AS (words, word)")
+        .where("words > 0")
+        .withColumn("core", F.expr("substring_index(core, ' ', words)"))
+    )
     keys = union_all(
         [
-            _keys(names, "same_name", "core"),
-            _keys(former, "former_name", "core"),
-            _keys(leading.where("words > 0"), "shortened", "substring_index(core, ' ', words)"),
+            _keys(names, "same_name"),
+            _keys(former, "former_name"),
+            _keys(leading_words, "shortened"),
             _typo_keys(names.union(former)),
         ]
     )
@@ -81,9 +82,9 @@ def _company_index(firms: DataFrame) -> DataFrame:
 
 
 def _match_spellings(people: DataFrame, firms: DataFrame) -> DataFrame:
-    """Per distinct ``core`` that matches: the best method, its first company, and if it has more."""
+    """Per ``core`` that matches: the best method, its first company, and whether it has more."""
     spellings = people.selectExpr("core AS owner", "core").dropna().distinct()
-    whole = [_keys(spellings, method, "core") for method in NAME_METHODS[:-1]]
+    whole = [_keys(spellings, method) for method in NAME_METHODS[:-1]]
     return (
         union_all([*whole, _typo_keys(spellings)])
         .join(_company_index(firms), ["method", "key"])

@@ -12,7 +12,7 @@ from lockstep.sources.scratch import Scratch
 
 
 def _versions(changes: DataFrame, entity: Entity, scratch: Scratch) -> Timelines:
-    """Each id's versions in time order, with the ``payload`` first delivered and the one ``before``."""
+    """Each id's versions, with the ``payload`` first delivered and that of the one ``before``."""
     distinct = (
         changed_between(changes)
         .groupBy(KEY, "modified_at")

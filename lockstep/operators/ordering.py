@@ -20,16 +20,15 @@ from lockstep.functions.times import epoch_micros
 from lockstep.operators.frames import shuffle_partitions
 from lockstep.operators.skew import HotKeys, row_salt
 
-# Segments are hashed to partitions, so several per partition are needed for an even spread.
+# A timeline's segments are hashed to partitions, so it takes several for each to spread evenly.
 SEGMENTS_PER_PARTITION = 4
 _EXACT_AS_DOUBLE = 2**53
 
 
-def _quantile_cuts(rows: DataFrame) -> list[float]:
+def _quantile_cuts(rows: DataFrame, segments: int) -> list[float]:
     """Distinct values that cut the ``_point`` column into segments of about equal size."""
-    segments = SEGMENTS_PER_PARTITION * shuffle_partitions(rows)
-    shares = [step / segments for step in range(1, segments)]
-    return sorted(set(rows.approxQuantile("_point", shares, 0.25 / segments))) or [0.0]
+    shares = [step / segments for step in range(segments)]
+    return sorted(set(rows.approxQuantile("_point", shares, 0.1 / segments))) or [0.0]
 
 
 def _with_segment(rows: DataFrame, cuts: list[float]) -> DataFrame:
@@ -45,24 +44,28 @@ def with_rank(rows: DataFrame, order: Column, name: str) -> DataFrame:
     Equal values share a rank, so a unique order gives consecutive row numbers from 1. ``rows`` is
     read three times, twice for the order alone, and must give the same rows each time.
     """
+    tasks = shuffle_partitions(rows)
     points = rows.withColumns({"_order": order, "_point": order.cast("double")})
-    quantiles = _quantile_cuts(points)
-    # A value shared by many rows is always a quantile. It gets a segment to itself, in which all
-    # rows have the same rank and can therefore be spread over any number of tasks.
-    alone = {value for value in quantiles if abs(value) < _EXACT_AS_DOUBLE}
-    cuts = sorted({*quantiles, *(value + 1 for value in alone)})
-    tied = [0, *(number for number, start in enumerate(cuts, start=2) if start in alone)]
-
+    # A value shared by many rows is always a quantile. Each quantile gets a segment to itself, in
+    # which all rows have the same rank and can therefore be spread over any number of tasks. These
+    # are the even segments, from 0 for the nulls; the ranges between them are the odd ones.
+    cuts: list[float] = []
+    for value in _quantile_cuts(points, tasks):
+        if not cuts or value > cuts[-1]:
+            cuts += [value, math.nextafter(value, math.inf)]
     segmented = _with_segment(points, cuts)
+
     sizes = dict(segmented.groupBy("_segment").count().collect())
     rows_before = accumulate((sizes.get(number, 0) for number in range(len(cuts) + 1)), initial=0)
     offset = F.get(F.lit(np.fromiter(rows_before, np.int64)), "_segment")
 
-    crowded = F.col("_segment").isin([number for number in tied if sizes.get(number, 0) > 1])
-    salt = F.when(crowded, row_salt(rows, shuffle_partitions(rows))).otherwise(0)
-    inside = Window.partitionBy("_segment", "_salt").orderBy("_order")
-    return segmented.withColumn("_salt", salt).select(
-        *rows.columns, (offset + F.rank().over(inside)).alias(name)
+    tied = F.expr(f"_segment % 2 = 0 AND coalesce(abs(double(_order)), 0) < {_EXACT_AS_DOUBLE}")
+    task = F.when(tied, row_salt(rows, tasks)).otherwise(F.shiftright("_segment", 1))
+    inside = Window.partitionBy("_task", "_segment").orderBy("_order")
+    return (
+        segmented.withColumn("_task", task)
+        .repartitionById(tasks, "_task")
+        .select(*rows.columns, (offset + F.rank().over(inside)).alias(name))
     )
 
 
@@ -88,11 +91,13 @@ class Timelines:
             return cls(rows.withColumn("_segment", F.lit(0)), key, time)
         point = F.when(hot.include(key), epoch_micros(time).cast("double"))
         points = rows.withColumn("_point", point)
-        return cls(_with_segment(points, _quantile_cuts(points)), key, time)
+        cuts = _quantile_cuts(points, SEGMENTS_PER_PARTITION * shuffle_partitions(rows))
+        return cls(_with_segment(points, cuts), key, time)
 
     def per_time(self, *aggregates: Column) -> Timelines:
         """Reduce the rows to one per key and time."""
-        return replace(self, rows=self.rows.groupBy(self.key, "_segment", self.time).agg(*aggregates))
+        instants = self.rows.groupBy(self.key, "_segment", self.time)
+        return replace(self, rows=instants.agg(*aggregates))
 
     def where(self, condition: Column) -> Timelines:
         """Keep some of the rows."""

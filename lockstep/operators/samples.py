@@ -80,7 +80,7 @@ def generate_contacts(spark: SparkSession, size: int, n_companies: int, seed: in
     employer = draws.below("employer", n_companies) if n_companies else F.lit(None).cast("bigint")
     employer_number = F.coalesce("company_index", "row_index")
     # +999 is not the calling code of any country.
-    phone = F.format_string("+999 %03d %07d", draws.below("area", 10**3), draws.below("line", 10**7))
+    phone = F.format_string("+999 %010d", draws.below("phone", 10**10))
     people = (
         spark.range(size)
         .toDF("row_index")

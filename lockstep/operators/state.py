@@ -99,7 +99,7 @@ def next_runs(state: DataFrame, object_types: Sequence[str], cadence: Cadence) -
       WHEN {cadence.always} THEN 'always'
       ELSE 'counts_match'
     END"""
-    mode = "CASE WHEN watermark IS NULL THEN 'initial' WHEN due THEN 'reconcile' ELSE 'incremental' END"
+    mode = "IF(watermark IS NULL, 'initial', IF(due, 'reconcile', 'incremental'))"
     return rows.selectExpr(
         "*", f"{reason} AS reason", "reason <> 'counts_match' AS due", f"{mode} AS mode"
     )

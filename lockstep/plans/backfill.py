@@ -67,7 +67,8 @@ class Backfill:
         """Load the unfinished chunks, or stop after ``max_steps`` steps."""
         for step in self.pending()[:max_steps]:
             rows = self._winners(self._records.where(F.col("step") == step))
-            self._loaded.add(str(step), rows.withColumn("chunk", self.chunk), partition_by=["chunk"])
+            chunks = rows.withColumn("chunk", self.chunk)
+            self._loaded.add(str(step), chunks, partition_by=["chunk"])
             log.info("%s: finished backfill step %d", self.entity.name, step)
 
     def publish(self, fail_on_mismatch: bool = True) -> SyncReport:

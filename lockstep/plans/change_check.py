@@ -6,14 +6,14 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from lockstep.entities import KEY
-from lockstep.functions.times import as_utc
+from lockstep.functions.times import MILLISECOND, as_utc
 from lockstep.operators.frames import union_labelled
 from lockstep.operators.records import changed_between
 from lockstep.operators.state import Mode, read_watermarks
@@ -59,28 +59,30 @@ class ChangeCheck:
 
 
 def check_changes(
-    warehouse: Warehouse, sources: Sequence[Source], checked_at: datetime
+    warehouse: Warehouse, sources: Sequence[Source], checked_at: datetime, inclusive: bool = True
 ) -> ChangeCheck:
     """Count the changed ids of all sources in one job. No entity table is read or written.
 
-    The record that set the watermark counts again, and deletions are never seen.
+    Deletions are never seen. The record that set the watermark counts again, since a sync would
+    fetch it again; with ``inclusive`` off, only later milliseconds count.
     """
     names = [source.entity.name for source in sources]
     try:
-        counted = _count_since(sources, read_watermarks(warehouse.state.read(), names))
+        watermarks = read_watermarks(warehouse.state.read(), names)
+        counted = _count_since(sources, watermarks, timedelta(0) if inclusive else MILLISECOND)
     except _READ_ERRORS as error:
         log.warning("assuming changes, because the state or a feed is unreadable: %s", error)
         counted = {}
     changed = {name: counted.get(name, 1) for name in names}
-    return ChangeCheck(as_utc(checked_at), changed, frozenset(names) - counted.keys())
+    return ChangeCheck(as_utc(checked_at), changed, frozenset(names).difference(counted))
 
 
 def _count_since(
-    sources: Sequence[Source], watermarks: dict[str, datetime | None]
+    sources: Sequence[Source], watermarks: dict[str, datetime | None], margin: timedelta
 ) -> dict[str, int]:
     """Distinct changed ids of each source that has a watermark."""
     ids = {
-        source.entity.name: changed_between(source.changes, since).select(KEY)
+        source.entity.name: changed_between(source.changes, since + margin).select(KEY)
         for source in sources
         if (since := watermarks[source.entity.name])
     }
@@ -107,7 +109,8 @@ def gated_sync(
         log.info("no sync needed: %s", check.to_json())
         return check, []
     warehouse.prepare(*(source.entity for source in sources))
-    reports = [SyncRun(warehouse, source, run_at, mode, options).write_table() for source in sources]
+    runs = [SyncRun(warehouse, source, run_at, mode, options) for source in sources]
+    reports = [run.write_table() for run in runs]
     save_state(warehouse, *reports)
     for report in reports:
         report.raise_on_mismatch()

@@ -14,6 +14,7 @@ from lockstep.operators import samples
 from lockstep.operators.batches import BATCH_SIZE, pack_batches, summarise_export, unpack_batches
 from lockstep.sources.files import Folder
 from lockstep.sources.outbox import read_batches, write_batches
+from lockstep.sources.table import Table
 from lockstep.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,7 @@ def export_batches(
 def count_written(entity: Entity, drafts: DataFrame, batches: DataFrame) -> int:
     """Log the records written against those requested, and return the number written."""
     summary = summarise_export(drafts, batches).first()
-    log.info("%s: wrote %d of %d requested records", entity.name, summary.written, summary.requested)
+    log.info("%s: wrote %d of %d records", entity.name, summary.written, summary.requested)
     return summary.written
 
 
@@ -73,9 +74,13 @@ def load_linked_records(
     return linked
 
 
+def _sample_table(warehouse: Warehouse, entity: Entity) -> Table:
+    return warehouse.table(f"sample_{entity.name}", key=("row_index",))
+
+
 def write_sample_companies(warehouse: Warehouse, size: int, seed: int) -> DataFrame:
     """Generate the table ``sample_companies`` and return it as stored."""
-    table = warehouse.table("sample_companies", key=("row_index",))
+    table = _sample_table(warehouse, COMPANIES)
     table.replace(samples.generate_companies(warehouse.spark, size, seed), unique=True)
     return table.read()
 
@@ -85,6 +90,13 @@ def write_sample_contacts(
 ) -> DataFrame:
     """Generate ``sample_companies``, then ``sample_contacts`` at them; return the contacts."""
     write_sample_companies(warehouse, n_companies, seed)
-    table = warehouse.table("sample_contacts", key=("row_index",))
+    table = _sample_table(warehouse, CONTACTS)
     table.replace(samples.generate_contacts(warehouse.spark, size, n_companies, seed), unique=True)
     return table.read()
+
+
+def export_samples(warehouse: Warehouse, outbox: Folder) -> None:
+    """Write the generated tables as request bodies, companies first."""
+    for entity in (COMPANIES, CONTACTS):
+        drafts = _sample_table(warehouse, entity).read().withColumnRenamed("row_index", "row_no")
+        count_written(entity, drafts, export_batches(outbox, entity, drafts))

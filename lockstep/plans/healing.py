@@ -9,7 +9,7 @@ import logging
 from datetime import datetime
 
 from lockstep.errors import CountMismatch
-from lockstep.operators.merge import insert_rows, lookup_by_keys
+from lockstep.operators.merge import insert_rows
 from lockstep.operators.reconcile import compare_counts
 from lockstep.operators.records import flatten
 from lockstep.operators.tombstones import restore, soft_delete
@@ -27,9 +27,9 @@ def recover_missing(warehouse: Warehouse, source: Source, run_at: datetime) -> i
     with Scratch(warehouse.spark) as scratch:
         found = Differences.find(scratch, source.live_records, table.read())
         if found.missing:
-            listed = winning_rows(flatten(source.live_records, entity), entity, run_at)
-            records = lookup_by_keys(listed, found.ids("missing")).select(*entity.columns)
-            table.replace(insert_rows(table.read(), records), table.is_unique)
+            records = flatten(found.records(source.live_records, "missing"), entity)
+            rows = winning_rows(records, entity, run_at).select(*entity.columns)
+            table.replace(insert_rows(table.read(), rows), table.is_unique)
     log.info("%s: recovered %d ids", entity.name, found.missing)
     return found.missing
 

@@ -37,7 +37,7 @@ class UnpackedPages:
 
     @property
     def quarantine(self) -> DataFrame:
-        """Bad pages, and records without id or properties, with their ``page_id`` and ``problem``."""
+        """Bad pages, and records without id or properties, with ``page_id`` and ``problem``."""
         return self.entries.where("status <> 'record'")
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -37,7 +36,7 @@ class ChangeLog:
 
 
 def _newest_rows(changes: DataFrame, spec: ChangeLog) -> DataFrame:
-    """One row per key. Rows without key or version are gathered under the null key, to be counted."""
+    """One row per key. Rows without key or version are counted under the null key."""
     rank = precedence(spec.version, [spec.order])
     usable_key = F.when(F.col(spec.version).isNotNull(), F.col(spec.key))
     return changes.groupBy(usable_key.alias(spec.key)).agg(
@@ -52,7 +51,7 @@ def sync_change_log(
     spec: ChangeLog,
     changes: DataFrame,
     run_at: datetime,
-    stamps: Mapping[str, Column] | None = None,
+    stamps: dict[str, Column] | None = None,
 ) -> SyncReport:
     """Upsert the rows at or after the stored watermark, or all rows at first; then save the state.
 
@@ -72,7 +71,7 @@ def sync_change_log(
         records_synced=f"count_if({usable})",
         watermark=f"max(IF({usable}, modified_at, NULL))",
     )
-    rows = rows.where(usable).drop("_records").withColumns(dict(stamps or {"synced_at": at(run_at)}))
+    rows = rows.where(usable).drop("_records").withColumns(stamps or {"synced_at": at(run_at)})
 
     # A winner replaces its whole row, so the stored table does not even have to be read.
     table = warehouse.table(spec.name, key=(spec.key,))

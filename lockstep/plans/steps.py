@@ -1,4 +1,4 @@
-"""Steps that the batch and streaming jobs share: reduce a batch, compare ids, merge into a table."""
+"""Steps that batch and streaming jobs share: reduce a batch, compare ids, merge into a table."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from lockstep.operators.duplicates import collapse_max
 from lockstep.operators.merge import INSERTED, upsert, upserted_rows
 from lockstep.operators.reconcile import compare_keys
 from lockstep.operators.records import with_sync_columns
+from lockstep.operators.skew import lookup_join
 from lockstep.operators.versions import FEED_ORDER, VersionOrder, latest_per_key, precedence
 from lockstep.sources.scratch import Scratch, measured
 from lockstep.sources.table import Table, notes_of
@@ -86,9 +87,13 @@ class Differences:
         """The ids with one of these differences."""
         return self.rows.where(F.col("difference").isin(*kinds)).select(KEY)
 
+    def records(self, listing: DataFrame, *kinds: str) -> DataFrame:
+        """The listed records of those ids. While the ids are few, the listing is not shuffled."""
+        return lookup_join(listing, self.ids(*kinds), KEY, "left_semi")
+
     def check_deletions(self, max_fraction: float | None) -> None:
         """Fail if more than ``max_fraction`` of the active ids have vanished."""
-        if max_fraction is not None and self.vanished and self.vanished / self.active > max_fraction:
+        if max_fraction is not None and self.vanished / max(self.active, 1) > max_fraction:
             raise TooManyDeletions(self.vanished, self.active, max_fraction)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -43,6 +43,8 @@ class SyncOptions:
             validation fails until someone looks into it.
         safe_watermark: Only move the watermark forward, and only by records from the feed.
             Otherwise it becomes the newest version fetched, recovered records included.
+        lookback: Fetch from this long before the watermark, to catch updates that landed late. Use
+            it with ``guard_version``.
         max_delete_fraction: Fail before writing if more than this share of the active ids is gone.
     """
 
@@ -51,6 +53,7 @@ class SyncOptions:
     guard_version: bool = False
     restore: bool = False
     safe_watermark: bool = False
+    lookback: timedelta = timedelta(0)
     max_delete_fraction: float | None = None
 
 
@@ -184,7 +187,8 @@ class SyncRun:
     def _fetch(self) -> DataFrame:
         if self.report.mode is Mode.INITIAL:
             return self._winners(flatten(self.source.live_records, self.entity))
-        return self._winners(changed_between(self.source.changes, self.since, self.run_at))
+        since = self.since and self.since - self.options.lookback
+        return self._winners(changed_between(self.source.changes, since, self.run_at))
 
     def _merge(
         self, rows: DataFrame, tally: Observation, run: Callable[[Merge], dict[str, int]]
@@ -226,10 +230,8 @@ class SyncRun:
 
     def _recover(self, found: Differences, scratch: Scratch) -> DataFrame:
         """Fetch the listed ids that are not active, and return those that have no row at all."""
-        listed = self._winners(flatten(self.source.live_records, self.entity))
-        # While the ids are few enough to broadcast, Spark applies this lookup at the scan.
-        wanted = lookup_by_keys(listed, found.ids("missing", "returned"))
-        rows, tally = measure_batch(wanted, self.entity)
+        records = found.records(self.source.live_records, "missing", "returned")
+        rows, tally = measure_batch(self._winners(flatten(records, self.entity)), self.entity)
         fetched = scratch.keep(rows)
         if not self.options.safe_watermark:
             self.report.advance_watermark(tally.get["newest"])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from lockstep.entities import Entity
+from pyspark.sql import DataFrame
+
+from lockstep.entities import KEY, Entity
 from lockstep.operators.state import read_watermarks
 from lockstep.sources.inputs import DataFolder
 from lockstep.sources.scratch import new_run_folder
@@ -17,8 +19,7 @@ SEED = 42
 
 def new_warehouse(data: DataFolder, *tables: str, **renamed: str) -> Warehouse:
     """An unused warehouse that starts with these tables of the folder, some under other names."""
-    origins = {name: name for name in tables} | renamed
-    seeds = {name: data.path(origin) for name, origin in origins.items() if data.has(origin)}
+    seeds = data.paths(*tables) | {name: data.path(origin) for name, origin in renamed.items()}
     return Warehouse(data.spark, new_run_folder(data.spark, "warehouse").path, seeds)
 
 
@@ -30,3 +31,8 @@ def reopen(warehouse: Warehouse) -> Warehouse:
 def stored_watermark(data: DataFolder, entity: Entity) -> datetime | None:
     """The entity's watermark in the folder's state table."""
     return read_watermarks(data.state(), [entity.name])[entity.name]
+
+
+def typed_rows(changes: DataFrame, entity: Entity) -> DataFrame:
+    """Flat records as the queries show them: arrival, id, payload and both times."""
+    return changes.select("seq", KEY, *entity.payload, "created_at", "modified_at")

@@ -7,30 +7,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.entities import COMPANIES, CONTACTS, KEY, Entity
+from lockstep.entities import COMPANIES, CONTACTS, KEY
 from lockstep.functions.times import EPOCH, epoch_millis, iso_text
 from lockstep.operators import pages, slices
 from lockstep.operators.records import changed_between, flatten, time_texts
 from lockstep.operators.versions import compare_orders
 from lockstep.plans import ingest
-from lockstep.queries.common import RUN_AT, new_warehouse, stored_watermark
+from lockstep.queries.common import RUN_AT, new_warehouse, stored_watermark, typed_rows
 from lockstep.sources.inputs import DataFolder
 
 
-def _typed(changes: DataFrame, entity: Entity) -> DataFrame:
-    return changes.select("seq", KEY, *entity.payload, "created_at", "modified_at")
-
-
 def full_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed contact record as a typed row, as a first load reads them."""
-    return _typed(flatten(DataFolder(spark, data_dir).listing(CONTACTS), CONTACTS), CONTACTS)
+    return typed_rows(flatten(DataFolder(spark, data_dir).listing(CONTACTS), CONTACTS), CONTACTS)
 
 
 def incremental_extract(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Every company version from the watermark to ``run_at`` as a typed row."""
     data = DataFolder(spark, data_dir)
     since = stored_watermark(data, COMPANIES)
-    return _typed(changed_between(data.changes(COMPANIES), since, run_at), COMPANIES)
+    return typed_rows(changed_between(data.changes(COMPANIES), since, run_at), COMPANIES)
 
 
 def change_log_extract(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
@@ -38,7 +34,8 @@ def change_log_extract(spark: SparkSession, data_dir: str, run_at: datetime = RU
     data = DataFolder(spark, data_dir)
     path = (new_warehouse(data).folder / "contact_log").path
     change_log = ingest.append_to_change_log(data.changes(CONTACTS), path)
-    return _typed(changed_between(change_log, stored_watermark(data, CONTACTS), run_at), CONTACTS)
+    since = stored_watermark(data, CONTACTS)
+    return typed_rows(changed_between(change_log, since, run_at), CONTACTS)
 
 
 def time_slices(

@@ -13,9 +13,11 @@ from lockstep.errors import TooManyDeletions
 from lockstep.operators import reconcile, sketches, state
 from lockstep.operators.frames import union_labelled
 from lockstep.operators.merge import INSERTED
+from lockstep.operators.records import flatten
 from lockstep.operators.tombstones import FLAGGED, RESTORED
 from lockstep.plans import healing
-from lockstep.queries.common import RUN_AT, new_warehouse
+from lockstep.plans.steps import Differences
+from lockstep.queries.common import RUN_AT, new_warehouse, typed_rows
 from lockstep.sources.inputs import DataFolder
 from lockstep.sources.scratch import Scratch
 from lockstep.sources.table import Table
@@ -35,6 +37,24 @@ def _with_note(table: Table, note: str, name: str) -> DataFrame:
     return table.read(f"{note} boolean").withColumnRenamed(note, name).fillna({name: False})
 
 
+def source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that are live in the source, once each."""
+    return _compared(DataFolder(spark, data_dir), lambda listing, _: reconcile.source_keys(listing))
+
+
+def active_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that have an active row in the warehouse, once each."""
+    return _compared(DataFolder(spark, data_dir), lambda _, table: reconcile.active_keys(table))
+
+
+def lookup_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed records of the contacts that are not active, which is what recovery fetches."""
+    data = DataFolder(spark, data_dir)
+    listing = data.listing(CONTACTS)
+    found = Differences.find(Scratch(spark), listing, data.table(CONTACTS))
+    return typed_rows(flatten(found.records(listing, "missing", "returned"), CONTACTS), CONTACTS)
+
+
 def key_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that are listed or active but not both: missing, returned or vanished."""
     ids = _compared(DataFolder(spark, data_dir), reconcile.compare_keys)

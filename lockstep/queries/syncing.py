@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from lockstep.entities import COMPANIES, CONTACTS, ENTITIES, Entity
 from lockstep.functions.times import at, to_utc_ntz
+from lockstep.operators import merge
 from lockstep.operators.frames import small_frame, union_all
+from lockstep.operators.records import changed_between
 from lockstep.operators.state import Cadence, Mode, read_watermarks
 from lockstep.plans import change_check as checks
 from lockstep.plans import ingest, sync
@@ -18,10 +20,12 @@ from lockstep.plans.backfill import Backfill
 from lockstep.plans.external import ExternalTable
 from lockstep.plans.keyed import ChangeLog, sync_change_log
 from lockstep.plans.replay import replay_runs
+from lockstep.plans.steps import winning_rows
 from lockstep.queries.common import RUN_AT, new_warehouse, reopen, stored_watermark
 from lockstep.sources.inputs import DataFolder
 from lockstep.sources.jdbc import Database
 from lockstep.sources.responses import land_responses, read_responses
+from lockstep.sources.scratch import Scratch
 from lockstep.sources.warehouse import STATE_TABLE
 
 SYNC_INTERVAL = timedelta(minutes=15)
@@ -95,6 +99,35 @@ def repairing_sync(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
     return _table_after_sync(data, CONTACTS, _ALL_TABLES, run_at, Mode.RECONCILE, options)
 
 
+def lookback_sync(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, days: int = 7
+) -> DataFrame:
+    """The contacts table after a run that reads back past the watermark to catch late updates."""
+    data = DataFolder(spark, data_dir)
+    options = replace(sync.REPAIRING_OPTIONS, lookback=timedelta(days=days))
+    return _table_after_sync(data, CONTACTS, _ALL_TABLES, run_at, Mode.INCREMENTAL, options)
+
+
+def _pending_batch(data: DataFolder, entity: Entity, run_at: datetime) -> DataFrame:
+    """One warehouse row for each id that changed since the watermark."""
+    changes = changed_between(data.changes(entity), stored_watermark(data, entity), run_at)
+    return Scratch(data.spark).keep(winning_rows(changes, entity, run_at).select(*entity.columns))
+
+
+def upsert(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """The contacts after the upsert alone, with their duplicates; new rows are ``inserted``."""
+    data = DataFolder(spark, data_dir)
+    merged = merge.upsert(data.table(CONTACTS), _pending_batch(data, CONTACTS, run_at))
+    return merged.withColumnRenamed(merge.INSERTED, "inserted")
+
+
+def insert_missing(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """The companies after only the new ids among the pending changes were ``inserted``."""
+    data = DataFolder(spark, data_dir)
+    merged = merge.insert_missing(data.table(COMPANIES), _pending_batch(data, COMPANIES, run_at))
+    return merged.withColumnRenamed(merge.INSERTED, "inserted")
+
+
 def sync_all(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Each entity's mode, status and resulting state after a sync of all of them."""
     data = DataFolder(spark, data_dir)
@@ -159,7 +192,7 @@ def sync_report(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -
 
 
 def sync_from_pages(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
-    """The contacts table after the raw responses were landed as JSON files and synced from there."""
+    """The contacts table after the raw responses were landed as JSON files and synced."""
     data = DataFolder(spark, data_dir)
     warehouse = new_warehouse(data, CONTACTS.name)
     landing = (warehouse.folder / "landing").path
@@ -193,7 +226,7 @@ def gated_sync(
         check, reports = checks.gated_sync(warehouse, sources, now, min_changes, Mode.INCREMENTAL)
         stored = read_watermarks(warehouse.state.read(), list(check.changed))
         watermarks = {f"{name}_watermark": watermark for name, watermark in stored.items()}
-        rows.append({"trigger_no": number, "synced": bool(reports), **check.summary(), **watermarks})
+        rows.append({"trigger_no": number, "synced": bool(reports)} | check.summary() | watermarks)
     schema = (
         "trigger_no int, contacts_changed bigint, companies_changed bigint, synced boolean,"
         " contacts_watermark timestamp_ntz, companies_watermark timestamp_ntz"
@@ -202,7 +235,7 @@ def gated_sync(
 
 
 def chunked_backfill(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
-    """The contacts table, with each row's ``chunk``, after a backfill that was stopped and resumed."""
+    """The contacts, each with its ``chunk``, after a backfill that was stopped and resumed."""
     data = DataFolder(spark, data_dir)
     warehouse, source = new_warehouse(data), data.source(CONTACTS)
     Backfill(warehouse, source, run_at).load(max_steps=2)

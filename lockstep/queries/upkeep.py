@@ -21,6 +21,13 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(found, "table_name")
 
 
+def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, its rows against its ids, without cleaning anything."""
+    data = DataFolder(spark, data_dir)
+    found = {entity.name: duplicates.duplicate_summary(data.table(entity)) for entity in ENTITIES}
+    return union_labelled(found, "table_name")
+
+
 def collapse_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts collapsed column by column, marking results that are ``mixed`` from several rows."""
     return duplicates.audit_collapse(DataFolder(spark, data_dir).table(CONTACTS))

@@ -34,12 +34,6 @@ class Folder:
         system, location = (self / pattern)._locate()
         return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
-    def move_to(self, target: Folder) -> None:
-        """Rename the folder. The target must not exist."""
-        system, location = self._locate()
-        if target.exists() or not system.rename(location, target._locate()[1]):
-            raise OSError(f"cannot move {self.path} to {target.path}")
-
     def write_text(self, name: str, text: str) -> str:
         """Create a small file that must not exist yet, and return its path."""
         file = self / name

@@ -65,6 +65,10 @@ class DataFolder:
         """Whether the folder holds that table."""
         return Folder(self.spark, self.path(name)).exists()
 
+    def paths(self, *names: str) -> dict[str, str]:
+        """Where each of these tables lies, leaving out those that the folder does not hold."""
+        return {name: self.path(name) for name in names if self.has(name)}
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Any table of the folder."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read

@@ -78,13 +78,14 @@ class Database:
         """The first row of a query's result as text, or None if it has none."""
         with self._connection() as connection:
             result = connection.createStatement().executeQuery(query)
-            width = result.getMetaData().getColumnCount()
-            return [result.getString(index + 1) for index in range(width)] if result.next() else None
+            columns = range(1, result.getMetaData().getColumnCount() + 1)
+            return [result.getString(column) for column in columns] if result.next() else None
 
     def has_table(self, name: str) -> bool:
         """Whether the connection's schema holds a table of exactly this name."""
         with self._connection() as connection:
-            return connection.getMetaData().getTables(None, connection.getSchema(), name, None).next()
+            tables = connection.getMetaData().getTables(None, connection.getSchema(), name, None)
+            return tables.next()
 
     @contextmanager
     def temporary_table(self, purpose: str) -> Iterator[str]:
@@ -102,18 +103,13 @@ class Database:
         rows.coalesce(self.connections).write.jdbc(self.url, quoted(name), properties=options)
 
     def read(self, name: str, split_by: str) -> DataFrame:
-        """A table, read in parallel by equal ranges of the time column ``split_by``."""
-        table, column = quoted(name), quoted(split_by)
-        ranges = [f"{column} IS NULL"]
-        earliest, latest = self.first_row(f"SELECT MIN({column}), MAX({column}) FROM {table}")
-        if earliest:
-            start, end = datetime.fromisoformat(earliest), datetime.fromisoformat(latest)
-            step = (end - start) / self.connections
-            cuts = [literal(start + step * number) for number in range(self.connections)]
-            ranges += [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-            ranges.append(f"{column} >= {cuts[-1]}")
+        """A table, read in parallel by ranges of the column ``split_by``, a hexadecimal hash."""
+        column = quoted(split_by)
+        cuts = [f"'{part * 0x10000 // self.connections:04x}'" for part in range(self.connections)]
+        ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        ranges.append(f"{column} >= {cuts[-1]}")
         options = {**self.properties, "fetchsize": _ROWS_PER_CALL, "preferTimestampNTZ": "true"}
-        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+        return self.spark.read.jdbc(self.url, quoted(name), predicates=ranges, properties=options)
 
 
 def quoted(name: str) -> str:

@@ -80,7 +80,8 @@ class Table:
             raise FileNotFoundError(f"no table at {self._parts.folder.path}")
         if isinstance(notes, str):
             notes = StructType.fromDDL(notes)
-        reader = self.spark.read.schema(StructType([*self._schema(layout.snapshot), *(notes or ())]))
+        schema = StructType([*self._schema(layout.snapshot), *(notes or ())])
+        reader = self.spark.read.schema(schema)
         snapshot = reader.parquet(layout.snapshot)
         if not layout.patches:
             return snapshot

@@ -16,7 +16,7 @@ from lockstep.functions.times import floor_time
 from lockstep.sources.scratch import Scratch, measured
 from lockstep.sources.table import Table
 from lockstep.sources.warehouse import Warehouse
-from lockstep.streaming.sinks import for_each_batch
+from lockstep.streaming.sinks import batch_label, for_each_batch
 
 POLL_INTERVAL = timedelta(minutes=5)
 
@@ -44,9 +44,11 @@ def number_polls(records: DataFrame, min_records: int) -> DataFrame:
                 numbers.append(batch_no)
                 if filled >= min_records:
                     batch_no, filled = batch_no + 1, 0
-            yield pa.record_batch({"poll": chunk["poll"], "batch_no": pa.array(numbers, pa.int64())})
+            yield chunk.select(["poll"]).append_column("batch_no", pa.array(numbers, pa.int64()))
 
-    polls = records.groupBy("poll").agg(F.count("*").alias("size"), F.max("batch_no").alias("known"))
+    polls = records.groupBy("poll").agg(
+        F.count("*").alias("size"), F.max("batch_no").alias("known")
+    )
     in_order = polls.repartition(1).sortWithinPartitions("poll")
     return in_order.mapInArrow(walk, "poll timestamp_ntz, batch_no bigint")
 
@@ -70,7 +72,7 @@ def batch_changes(
     pending = warehouse.parts(f"{entity.singular}_pending")
 
     def apply(arrived: DataFrame, step: int) -> None:
-        carried = pending.read(_PENDING_SCHEMA, label=f"{step - 1:010d}")
+        carried = pending.read(_PENDING_SCHEMA, batch_label(step - 1))
         records = carried.unionByName(arrived, allowMissingColumns=True)
         with Scratch(spark) as scratch:
             polls, tally = measured(number_polls(records, min_records), last="max(batch_no)")
@@ -82,7 +84,7 @@ def batch_changes(
                 F.count_distinct(KEY).alias("n_ids"),
             )
             table.patch(batches.withColumn("released", F.col("n_records") >= min_records))
-            pending.add(f"{step:010d}", numbered.where(F.col("batch_no") == tally.get["last"]))
+            pending.add(batch_label(step), numbered.where(F.col("batch_no") == tally.get["last"]))
 
     polled = feed.select(floor_time("received_at", POLL_INTERVAL).alias("poll"), KEY)
     return for_each_batch(polled, warehouse, f"{entity.singular}_batches", apply)

@@ -12,14 +12,19 @@ from pyspark.sql.types import StructType
 from lockstep.entities import KEY, Entity
 from lockstep.functions.times import floor_time
 from lockstep.operators.records import changed_between, property_value
+from lockstep.operators.skew import lookup_join
 from lockstep.operators.tombstones import deleted_rows
 from lockstep.sources.table import Table
 from lockstep.sources.warehouse import Warehouse
-from lockstep.streaming.sinks import checkpointed, for_each_batch
+from lockstep.streaming.sinks import batch_label, cached, for_each_batch
 
 SYNC_INTERVAL = timedelta(minutes=15)
 _WINDOW = ("object_type", "window_start")
 _COUNT_SCHEMA = "object_type string, window_start timestamp_ntz, n_records bigint, n_ids bigint"
+_ALERT_SCHEMA = (
+    "seq bigint, id string, modified_at timestamp_ntz, received_at timestamp_ntz,"
+    " deleted_at timestamp_ntz"
+)
 
 # Whether a group of a streaming aggregate occurs for the first time. dropDuplicates could tell too,
 # but would send every copy of a hot key to one task, while an aggregate is reduced before the
@@ -111,24 +116,14 @@ def drop_redeliveries(feed: DataFrame, warehouse: Warehouse, entity: Entity) ->
     sightings = stamped.groupBy(KEY, version, *payload).agg(F.expr(_IS_NEW))
 
     def append(updated: DataFrame, batch_id: int) -> None:
-        output.add(f"{batch_id:010d}", updated.where("is_new").drop("is_new"))
+        output.add(batch_label(batch_id), updated.where("is_new").drop("is_new"))
 
     return for_each_batch(sightings, warehouse, f"{entity.singular}_versions", append)
 
 
 def tombstone_alerts(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """Everything that ``alert_on_tombstones`` has raised."""
-    times = ", ".join(f"{name} timestamp_ntz" for name in ("modified_at", "received_at", "deleted_at"))
-    folder = warehouse.folder / f"{entity.singular}_alerts"
-    return warehouse.spark.read.schema(f"seq bigint, {KEY} string, {times}").parquet(folder.path)
-
-
-def snapshot_tombstones(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """Store each tombstoned id with its latest ``deleted_at``, so that no batch has to regroup them."""
-    snapshot = warehouse.table(f"{entity.singular}_tombstones")
-    tombstones = deleted_rows(warehouse.table(entity.name).read())
-    snapshot.replace(tombstones.groupBy(KEY).agg(F.max("deleted_at").alias("deleted_at")), True)
-    return snapshot.read()
+    return warehouse.parts(f"{entity.singular}_alerts").read(_ALERT_SCHEMA)
 
 
 def alert_on_tombstones(
@@ -137,14 +132,18 @@ def alert_on_tombstones(
     """Append an alert for each flat change that is newer than its id's deletion.
 
     Such an id is alive in the source and would fail the next validation. The tombstones are those
-    stored when this function is called.
+    stored when this function is called; they are grouped once, not for every batch.
     """
-    alerts = (
-        changed_between(changes)
-        .join(snapshot_tombstones(warehouse, entity), KEY)
-        .where("deleted_at IS NULL OR modified_at > deleted_at")
-        .select("seq", KEY, "modified_at", "received_at", "deleted_at")
-    )
-    name = f"{entity.singular}_alerts"
-    writer = checkpointed(alerts, warehouse, name).format("parquet")
-    return writer.option("path", (warehouse.folder / name).path)
+    deleted = deleted_rows(warehouse.table(entity.name).read())
+    tombstones = warehouse.table(f"{entity.singular}_tombstones")
+    tombstones.replace(deleted.groupBy(KEY).agg(F.max("deleted_at").alias("deleted_at")), True)
+    output = warehouse.parts(f"{entity.singular}_alerts")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            matched = lookup_join(batch, tombstones.read(), KEY, "inner")
+            alerts = matched.where("deleted_at IS NULL OR modified_at > deleted_at")
+            output.add(batch_label(batch_id), alerts)
+
+    dated = changed_between(changes).select("seq", KEY, "modified_at", "received_at")
+    return for_each_batch(dated, warehouse, f"{entity.singular}_alerts", append)

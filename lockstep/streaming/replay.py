@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lockstep.functions.times import epoch_micros
+from lockstep.functions.times import EPOCH, at
 from lockstep.sources.scratch import new_run_folder
 from lockstep.streaming.sinks import catch_up
 
@@ -17,30 +19,25 @@ class Replay:
     """A table's rows, unchanged, cut by their ``arrival`` time into instalments for ``stream``."""
 
     def __init__(self, rows: DataFrame, arrival: str, instalments: int = INSTALMENTS) -> None:
-        self.instalments = instalments
-        folder = new_run_folder(rows.sparkSession, "replay")
-        self._held, self._inbox = folder / "held", folder / "inbox"
-
-        time = epoch_micros(arrival)
-        shares = [step / instalments for step in range(1, instalments)]
-        cuts = rows.select(time.alias("time")).approxQuantile("time", shares, 0.01)
-        number = sum(((time >= cut).cast("int") for cut in cuts), F.lit(0))
-        rows.withColumn("instalment", number).write.parquet(self._held.path, partitionBy="instalment")
-
+        time = F.col(arrival)
+        shares = [step / instalments for step in range(instalments)]
+        [starts] = rows.select(F.percentile_approx(time, shares)).first()
+        cuts = [at(start) for start in (starts or [EPOCH] * instalments)[1:]]
+        begun = [F.lit(True), *(time >= cut for cut in cuts), F.lit(False)]
+        self.instalments = [rows.where(this & ~later) for this, later in pairwise(begun)]
+
+        self._inbox = new_run_folder(rows.sparkSession, "inbox")
         self._inbox.create()
-        reader = rows.sparkSession.readStream.schema(rows.schema)
-        self.stream = reader.parquet(self._inbox.path, recursiveFileLookup=True)
+        self.stream = rows.sparkSession.readStream.schema(rows.schema).parquet(self._inbox.path)
 
     def deliver(self, number: int) -> None:
         """Let one instalment land where ``stream`` reads."""
-        instalment = self._held / f"instalment={number}"
-        if instalment.exists():
-            instalment.move_to(self._inbox / str(number))
+        self.instalments[number].write.parquet(self._inbox.path, mode="append")
 
 
 def run_replay(writer: DataStreamWriter, *replays: Replay) -> None:
-    """Deliver the instalments in turn. After each, the job restarts from its checkpoint and stops."""
-    for number in range(max(replay.instalments for replay in replays)):
+    """Deliver the instalments in turn. For each, the job starts from its checkpoint and stops."""
+    for number in range(len(replays[0].instalments)):
         for replay in replays:
             replay.deliver(number)
         catch_up(writer)

@@ -23,17 +23,31 @@ LARGE_STATE = {
 TINY_STATE = {"spark.sql.shuffle.partitions": "1"}
 
 
-def checkpointed(stream: DataFrame, warehouse: Warehouse, job: str) -> DataStreamWriter:
-    """A writer that keeps its progress in the warehouse, beside the tables that it describes."""
-    checkpoint = warehouse.folder / "checkpoints" / job
-    return stream.writeStream.option("checkpointLocation", checkpoint.path)
-
-
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """Hand each batch's new or updated rows to ``apply``, which may see a batch twice."""
-    return checkpointed(stream, warehouse, job).outputMode("update").foreachBatch(apply)
+    """Hand each batch's new or updated rows to ``apply``, which after a crash sees a batch again.
+
+    The progress is kept in the warehouse, beside the tables that it describes.
+    """
+    checkpoint = warehouse.folder / "checkpoints" / job
+    writer = stream.writeStream.option("checkpointLocation", checkpoint.path)
+    return writer.outputMode("update").foreachBatch(apply)
+
+
+def batch_label(batch_id: int) -> str:
+    """The label of a batch's part in an append-only table. A repeated batch reuses it."""
+    return f"{batch_id:010d}"
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch on the executors while several steps read it."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lockstep.entities import Entity
+from lockstep.entities import KEY, Entity
 from lockstep.functions.times import at, utc_now
 from lockstep.operators.duplicates import collapse_max
 from lockstep.operators.pages import PAGE_ORDER
@@ -26,7 +26,7 @@ from lockstep.plans.sync import SyncReport, save_state
 from lockstep.sources.scratch import Scratch, measured
 from lockstep.sources.table import Table
 from lockstep.sources.warehouse import Warehouse
-from lockstep.streaming.sinks import for_each_batch
+from lockstep.streaming.sinks import batch_label, for_each_batch
 
 
 def _unique_table(warehouse: Warehouse, entity: Entity) -> Table:
@@ -54,11 +54,11 @@ def sync_feed(
     table = _unique_table(warehouse, entity)
     columns = [*FEED_ORDER, *entity.payload, "created_at", "modified_at"]
 
-    def apply(records: DataFrame, _: int) -> None:
+    def apply(changes: DataFrame, _: int) -> None:
         now = clock()
         unusable = F.expr("count_if(modified_at IS NULL) AS n_unusable")
         winners, tally = measured(
-            latest_per_key(flatten(records, entity), columns, VersionOrder.TIME, extras=[unusable]),
+            latest_per_key(changes, columns, VersionOrder.TIME, extras=[unusable]),
             fetched="coalesce(sum(n_records - n_unusable), 0)",
             rejected="coalesce(sum(n_unusable), 0)",
             records_synced="count(modified_at)",
@@ -71,10 +71,12 @@ def sync_feed(
 
         report = SyncReport(entity.name, Mode.INCREMENTAL, now, **tally.get, **merged)
         report.duplicates_dropped = report.fetched - report.records_synced
-        report.advance_watermark(read_watermarks(warehouse.state.read(), [entity.name])[entity.name])
+        stored = read_watermarks(warehouse.state.read(), [entity.name])
+        report.advance_watermark(stored[entity.name])
         save_state(warehouse, report)
 
-    return for_each_batch(feed, warehouse, f"sync_{entity.name}", apply)
+    flat = flatten(feed, entity).select(KEY, *columns)
+    return for_each_batch(flat, warehouse, f"sync_{entity.name}", apply)
 
 
 def sync_pages(responses: DataFrame, warehouse: Warehouse, entity: Entity) -> DataStreamWriter:
@@ -87,7 +89,7 @@ def sync_pages(responses: DataFrame, warehouse: Warehouse, entity: Entity) -> Da
     columns = [*PAGE_ORDER, *entity.payload, "created_at", "modified_at", "fetched_at"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = unpack_pages(unpacked, f"{batch_id:010d}", batch).changes(entity)
+        changes = unpack_pages(unpacked, batch_label(batch_id), batch).changes(entity)
         winners = latest_per_key(changes, columns, VersionOrder.TIME, PAGE_ORDER)
         rows = _noted(with_sync_columns(winners, F.col("fetched_at")), entity, PAGE_ORDER)
         with Scratch(warehouse.spark) as scratch:
