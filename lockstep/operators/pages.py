@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockstep.entities import ENTITIES, Entity
+from lockstep.entities import ENTITIES, KEY, Entity
 from lockstep.operators.frames import with_costly_column
-from lockstep.operators.records import property_value
+from lockstep.operators.records import flatten, property_value
 
 PAGE_SCHEMA = (
     "struct<total bigint,"
@@ -84,6 +84,12 @@ def page_entries(responses: DataFrame) -> DataFrame:
     )
 
 
+def page_changes(entries: DataFrame, entity: Entity) -> DataFrame:
+    """The usable records of one entity among ``page_entries``, as flat rows."""
+    mine = (F.col("status") == "record") & (F.col("object_type") == entity.name)
+    return flatten(entries.where(mine).select(*PAGE_ORDER, "fetched_at", KEY, "properties"), entity)
+
+
 def version_text(entities: Sequence[Entity] = ENTITIES) -> Column:
     """The unparsed version of a record whose ``object_type`` varies from row to row."""
     text = property_value(Entity.version_property)

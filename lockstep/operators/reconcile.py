@@ -10,7 +10,7 @@ from lockstep.operators.duplicates import collapse_max
 from lockstep.operators.frames import union_all
 from lockstep.operators.records import flatten
 from lockstep.operators.tombstones import active_rows, is_tombstone
-from lockstep.operators.versions import latest_per_key
+from lockstep.operators.versions import VersionOrder, latest_per_key
 
 # Where an id was seen, as bits, so that one small number per id is all that is shuffled.
 _LISTED, _ACTIVE_ROW, _TOMBSTONE, _IN_BATCH = 1, 2, 4, 8
@@ -100,3 +100,20 @@ def value_drift(listing: DataFrame, table: DataFrame, entity: Entity) -> DataFra
     return drifted.selectExpr(
         KEY, f"stack({len(entity.payload)}, {pairs}) AS (column_name, source_value, stored_value)"
     ).where("source_value IS DISTINCT FROM stored_value")
+
+
+def outdated_rows(listing: DataFrame, table: DataFrame, entity: Entity) -> DataFrame:
+    """The ``seq`` of each listed record whose payload differs from a stored row that is no newer.
+
+    ``table`` has one row per id. Only a digest of each payload is shuffled.
+    """
+    # Hashing the columns directly would skip nulls, and miss a value that moved one column on.
+    digest = F.xxhash64(F.to_json(F.array(*entity.payload)))
+    offered = flatten(listing, entity).withColumn("digest", digest)
+    newest = latest_per_key(offered, ["seq", "digest", "modified_at"], VersionOrder.TIME)
+    stored = table.select(KEY, digest.alias("stored_digest"), F.expr("modified_at AS stored_at"))
+    return (
+        newest.join(stored, KEY)
+        .where("digest <> stored_digest AND (stored_at IS NULL OR modified_at >= stored_at)")
+        .select("seq")
+    )

@@ -84,7 +84,9 @@ def is_expired(now: datetime, keep_months: int) -> Column:
 def deletion_audit(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Tombstones, undated ones first and then newest first, with their ``place`` in that order."""
     tombstones = deleted_rows(table).select(KEY, *columns, "deleted_at")
-    return with_rank(tombstones, -epoch_micros("deleted_at"), "place").orderBy("place", KEY)
+    ranked = with_rank(tombstones, -epoch_micros("deleted_at"), "place")
+    # The last sort key lets Spark cut between the copies of a much repeated row.
+    return ranked.orderBy("place", KEY, F.spark_partition_id())
 
 
 def deletions_by_month(table: DataFrame, count_as: str) -> DataFrame:

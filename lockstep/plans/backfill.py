@@ -67,7 +67,7 @@ class Backfill:
         """Load the unfinished chunks, or stop after ``max_steps`` steps."""
         for step in self.pending()[:max_steps]:
             rows = self._winners(self._records.where(F.col("step") == step))
-            chunks = rows.withColumn("chunk", self.chunk)
+            chunks = rows.withColumn("chunk", self.chunk).hint("rebalance", "chunk")
             self._loaded.add(str(step), chunks, partition_by=["chunk"])
             log.info("%s: finished backfill step %d", self.entity.name, step)
 

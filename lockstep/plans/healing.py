@@ -8,18 +8,23 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from lockstep.errors import CountMismatch
+from lockstep.functions.times import at
 from lockstep.operators.merge import insert_rows
-from lockstep.operators.reconcile import compare_counts
-from lockstep.operators.records import flatten
+from lockstep.operators.reconcile import compare_counts, outdated_rows
+from lockstep.operators.records import flatten, with_sync_columns
 from lockstep.operators.tombstones import restore, soft_delete
-from lockstep.plans.steps import Differences, winning_rows
+from lockstep.plans.steps import Differences, Merge, unique_table, winning_rows
 from lockstep.sources.inputs import Source
-from lockstep.sources.scratch import Scratch
+from lockstep.sources.scratch import Scratch, measured
 from lockstep.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+REFRESHED = "_refreshed"
+
 
 def recover_missing(warehouse: Warehouse, source: Source, run_at: datetime) -> int:
     """Insert the listed records whose id has no row at all, and return their number."""
@@ -63,6 +68,23 @@ def restore_deleted(warehouse: Warehouse, source: Source) -> int:
     return found.returned
 
 
+def refresh_outdated(warehouse: Warehouse, source: Source, run_at: datetime) -> int:
+    """Overwrite the rows whose values lag behind the listing, and return their number.
+
+    This mends updates that landed behind the watermark or never, which no comparison of ids finds.
+    """
+    entity, listing = source.entity, source.live_records
+    table = unique_table(warehouse, entity)
+    with Scratch(warehouse.spark) as scratch:
+        wanted, tally = measured(outdated_rows(listing, table.read(), entity), ids="count(*)")
+        records = listing.join(scratch.keep(wanted), "seq", "left_semi")
+        if n_outdated := tally.get["ids"]:
+            rows = with_sync_columns(flatten(records, entity), at(run_at)).select(*entity.columns)
+            Merge.plan(table, scratch.keep(rows.withColumn(REFRESHED, F.lit(True)))).write()
+    log.info("%s: refreshed %d outdated rows", entity.name, n_outdated)
+    return n_outdated
+
+
 def validate_counts(warehouse: Warehouse, source: Source) -> int:
     """Return the number of live records, which source and warehouse must agree on.
 

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.entities import KEY, Entity
+from lockstep.entities import Entity
 from lockstep.functions.times import at
-from lockstep.operators.pages import PAGE_ORDER, page_entries
-from lockstep.operators.records import VERSION_DAY, flatten, with_sync_columns, with_width_check
+from lockstep.operators.pages import PAGE_ORDER, page_changes, page_entries
+from lockstep.operators.records import VERSION_DAY, with_sync_columns, with_width_check
 from lockstep.operators.state import Mode
 from lockstep.plans.steps import winning_rows
 from lockstep.plans.sync import SyncReport, SyncRun
@@ -22,33 +21,25 @@ from lockstep.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_QUARANTINE_SCHEMA = (
+    "page_id bigint, position int, problem string, id string, properties map<string,string>,"
+    " body string"
+)
 
-@dataclass(frozen=True)
-class UnpackedPages:
-    """Stored ``page_entries``. Each status and object type lies in a folder of its own."""
 
-    entries: DataFrame
+def unpack_pages(parts: Parts, label: str, responses: DataFrame) -> DataFrame:
+    """Parse responses once, and return their ``page_entries`` as stored.
 
-    def changes(self, entity: Entity) -> DataFrame:
-        """The usable records of one entity, as flat rows."""
-        mine = (F.col("status") == "record") & (F.col("object_type") == entity.name)
-        records = self.entries.where(mine).select(*PAGE_ORDER, "fetched_at", KEY, "properties")
-        return flatten(records, entity)
-
-    @property
-    def quarantine(self) -> DataFrame:
-        """Bad pages, and records without id or properties, with ``page_id`` and ``problem``."""
-        return self.entries.where("status <> 'record'")
-
-
-def unpack_pages(parts: Parts, label: str, responses: DataFrame) -> UnpackedPages:
-    """Parse responses once and store their records and their quarantine in the same write.
-
-    Repeating it under the same ``label`` stores nothing again.
+    One write puts the records and the quarantine of each object type in folders of their own.
     """
     entries = page_entries(responses)
     path = parts.add(label, entries, partition_by=["status", "object_type"])
-    return UnpackedPages(responses.sparkSession.read.schema(entries.schema).parquet(path))
+    return responses.sparkSession.read.schema(entries.schema).parquet(path)
+
+
+def read_quarantine(parts: Parts) -> DataFrame:
+    """All bad pages, and all records without id or properties, that were ever unpacked there."""
+    return parts.read(_QUARANTINE_SCHEMA).where("problem IS NOT NULL")
 
 
 def sync_from_pages(
@@ -60,8 +51,8 @@ def sync_from_pages(
     """
     mine = responses.where(F.col("object_type") == entity.name)
     parts = warehouse.parts(f"{entity.name}_pages")
-    pages = unpack_pages(parts, f"{len(parts.finished()) + 1:06d}", mine)
-    winners = winning_rows(pages.changes(entity), entity, run_at, arrival=PAGE_ORDER)
+    entries = unpack_pages(parts, parts.next_label(), mine)
+    winners = winning_rows(page_changes(entries, entity), entity, run_at, arrival=PAGE_ORDER)
     warehouse.prepare(entity)
     report = SyncRun(warehouse, Source(entity), run_at, Mode.INCREMENTAL).write_table(winners)
     log.info("%s", report)

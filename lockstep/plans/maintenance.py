@@ -99,13 +99,12 @@ def copy_to_archive(
     """Append the expired tombstones that the archive does not hold yet."""
     archive = archive_of(warehouse, entity)
     expired = warehouse.table(entity.name).read().where(is_expired(now, keep_months))
-    earlier_parts = len(archive.finished())
-    if earlier_parts:
+    if archive.finished():
         # All copies of a row enter the archive in one write, so it holds either all or none.
         whole_row = F.struct(*expired.columns)
         archived = archive.read(expired.schema).select(whole_row.alias("archived")).distinct()
         expired = expired.join(archived, whole_row == F.col("archived"), "left_anti")
-    archive.add(f"{earlier_parts + 1:06d}", expired)
+    archive.add(archive.next_label(), expired)
 
 
 def archive_deleted(

@@ -20,6 +20,7 @@ from lockstep.operators.skew import lookup_join
 from lockstep.operators.versions import FEED_ORDER, VersionOrder, latest_per_key, precedence
 from lockstep.sources.scratch import Scratch, measured
 from lockstep.sources.table import Table, notes_of
+from lockstep.sources.warehouse import Warehouse
 
 _COPIES = "_copies"
 _MERGE_FIGURES = {
@@ -34,9 +35,13 @@ def winning_rows(
     synced_at: datetime,
     order: VersionOrder = VersionOrder.TEXT,
     arrival: Sequence[str] = FEED_ORDER,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Reduce flat changes to one warehouse row per id, with its ``n_records`` and ``bad_times``."""
-    columns = [*entity.payload, "created_at", "modified_at", "bad_times"]
+    """Reduce flat changes to one warehouse row per id, with its ``n_records`` and ``bad_times``.
+
+    ``carry`` names further columns to keep.
+    """
+    columns = [*entity.payload, "created_at", "modified_at", "bad_times", *carry]
     return with_sync_columns(latest_per_key(changes, columns, order, arrival), at(synced_at))
 
 
@@ -52,6 +57,15 @@ def measure_batch(winners: DataFrame, entity: Entity) -> tuple[DataFrame, Observ
     return rows.select(*entity.columns), tally
 
 
+def unique_table(warehouse: Warehouse, entity: Entity) -> Table:
+    """The entity's table, created or collapsed once if need be, so that it can be patched."""
+    table = warehouse.table(entity.name)
+    table.ensure(entity.schema.fields)
+    if not table.is_unique:
+        table.replace(collapse_max(table.read()), unique=True)
+    return table
+
+
 @dataclass(frozen=True)
 class Differences:
     """The ids on which a listing and a table disagree, and how many ids there are of each kind."""
@@ -85,11 +99,17 @@ class Differences:
 
     def ids(self, *kinds: str) -> DataFrame:
         """The ids with one of these differences."""
-        return self.rows.where(F.col("difference").isin(*kinds)).select(KEY)
+        return self._of(kinds).select(KEY)
 
     def records(self, listing: DataFrame, *kinds: str) -> DataFrame:
-        """The listed records of those ids. While the ids are few, the listing is not shuffled."""
-        return lookup_join(listing, self.ids(*kinds), KEY, "left_semi")
+        """The listed records of those ids, each with its ``difference``.
+
+        While the ids are few, the listing is only scanned and not shuffled.
+        """
+        return lookup_join(listing, self._of(kinds), KEY, "inner")
+
+    def _of(self, kinds: Sequence[str]) -> DataFrame:
+        return self.rows.where(F.col("difference").isin(*kinds))
 
     def check_deletions(self, max_fraction: float | None) -> None:
         """Fail if more than ``max_fraction`` of the active ids have vanished."""

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from lockstep.errors import CountMismatch
 from lockstep.functions.times import as_utc
 from lockstep.operators.frames import add_missing_columns, small_frame
-from lockstep.operators.merge import lookup_by_keys
 from lockstep.operators.records import changed_between, flatten
 from lockstep.operators.skew import NO_HOT_KEYS
 from lockstep.operators.state import OUTCOME_SCHEMA, Cadence, Mode, merge_sync_state, next_runs
@@ -25,7 +24,7 @@ from lockstep.operators.tombstones import active_rows, restore, soft_delete
 from lockstep.operators.versions import VersionOrder
 from lockstep.plans.steps import Differences, Merge, measure_batch, winning_rows
 from lockstep.sources.inputs import Source
-from lockstep.sources.scratch import Scratch
+from lockstep.sources.scratch import Scratch, measured
 from lockstep.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -181,8 +180,9 @@ class SyncRun:
         self._merge(*measure_batch(self._fetch(), self.entity), Merge.count)
         return replace(self.report, source_count=None)
 
-    def _winners(self, changes: DataFrame) -> DataFrame:
-        return winning_rows(changes, self.entity, self.run_at, self.options.version_order)
+    def _winners(self, changes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        order = self.options.version_order
+        return winning_rows(changes, self.entity, self.run_at, order, carry=carry)
 
     def _fetch(self) -> DataFrame:
         if self.report.mode is Mode.INITIAL:
@@ -199,11 +199,13 @@ class SyncRun:
             batch = scratch.keep(rows)
             report.count_batch(tally)
             if report.mode is Mode.RECONCILE:
-                figures = run(self._reconcile(batch, scratch))
-            elif report.fetched or not self.table.is_unique:
-                figures = run(Merge.plan(self.table, batch, self.options.guard_version))
+                merge = self._reconcile(batch, scratch)
             else:
+                touches_all = report.mode is Mode.INITIAL
+                merge = Merge.plan(self.table, batch, self.options.guard_version, touches_all)
+            if merge.is_patch and not report.fetched:
                 return
+            figures = run(merge)
         report.inserted = figures["inserted"] - report.recovered
         report.rows_collapsed = figures["rows_collapsed"]
 
@@ -231,11 +233,12 @@ class SyncRun:
     def _recover(self, found: Differences, scratch: Scratch) -> DataFrame:
         """Fetch the listed ids that are not active, and return those that have no row at all."""
         records = found.records(self.source.live_records, "missing", "returned")
-        rows, tally = measure_batch(self._winners(flatten(records, self.entity)), self.entity)
-        fetched = scratch.keep(rows)
+        winners = self._winners(flatten(records, self.entity), carry=["difference"])
+        fetched, tally = measured(winners, newest="max(modified_at)")
+        absent = scratch.keep(fetched.where("difference = 'missing'").select(*self.entity.columns))
         if not self.options.safe_watermark:
             self.report.advance_watermark(tally.get["newest"])
-        return lookup_by_keys(fetched, found.ids("missing"))
+        return absent
 
 
 def save_state(warehouse: Warehouse, *reports: SyncReport) -> None:

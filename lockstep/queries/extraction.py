@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lockstep.entities import COMPANIES, CONTACTS, KEY
 from lockstep.functions.times import EPOCH, epoch_millis, iso_text
-from lockstep.operators import pages, slices
+from lockstep.operators import pages, requests, slices
 from lockstep.operators.records import changed_between, flatten, time_texts
 from lockstep.operators.versions import compare_orders
 from lockstep.plans import ingest
@@ -50,6 +50,12 @@ def time_slices(
     return slices.time_slices(data.changes(CONTACTS), start, run_at, caps)
 
 
+def search_requests(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """The request body of every page that it takes to fetch the pending contact changes again."""
+    planned = time_slices(spark, data_dir, run_at, caps=(slices.SEARCH_CAP,))
+    return requests.search_requests(planned, CONTACTS)
+
+
 def stage_contacts(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """The contact feed as staged: in the table's shape, or ``quarantined`` for being too wide."""
     data = DataFolder(spark, data_dir)
@@ -86,9 +92,9 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def unnest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of a good page, as stored beside the quarantined pages."""
     data = DataFolder(spark, data_dir)
-    unpacked = ingest.unpack_pages(new_warehouse(data).parts("pages"), "all", data.responses())
+    entries = ingest.unpack_pages(new_warehouse(data).parts("pages"), "all", data.responses())
     n_properties = F.expr("array_size(map_keys(properties)) AS n_properties")
-    return unpacked.entries.where("status <> 'bad_page'").select(
+    return entries.where("status <> 'bad_page'").select(
         *pages.PAGE_ORDER, "object_type", KEY, n_properties, pages.version_text()
     )
 

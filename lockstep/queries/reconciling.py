@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.entities import COMPANIES, CONTACTS, ENTITIES
 from lockstep.errors import TooManyDeletions
-from lockstep.operators import reconcile, sketches, state
+from lockstep.operators import reconcile, requests, sketches, state
 from lockstep.operators.frames import union_labelled
 from lockstep.operators.merge import INSERTED
 from lockstep.operators.records import flatten
@@ -55,6 +55,13 @@ def lookup_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_rows(flatten(found.records(listing, "missing", "returned"), CONTACTS), CONTACTS)
 
 
+def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request bodies that fetch those records from the source, for a listing of bare ids."""
+    data = DataFolder(spark, data_dir)
+    found = Differences.find(Scratch(spark), data.listing(CONTACTS), data.table(CONTACTS))
+    return requests.lookup_requests(found.ids("missing", "returned"), CONTACTS)
+
+
 def key_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that are listed or active but not both: missing, returned or vanished."""
     ids = _compared(DataFolder(spark, data_dir), reconcile.compare_keys)
@@ -117,3 +124,11 @@ def restore_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(data, CONTACTS.name)
     healing.restore_deleted(warehouse, data.source(CONTACTS))
     return _with_note(warehouse.table(CONTACTS.name), RESTORED, "restored")
+
+
+def refresh_outdated(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """The collapsed contacts table after rows that lag behind the listing were ``refreshed``."""
+    data = DataFolder(spark, data_dir)
+    warehouse = new_warehouse(data, CONTACTS.name)
+    healing.refresh_outdated(warehouse, data.source(CONTACTS), run_at)
+    return _with_note(warehouse.table(CONTACTS.name), healing.REFRESHED, "refreshed")

@@ -31,6 +31,10 @@ class Parts:
         paths = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
         return {path.rpartition("/")[2].rpartition(".")[0]: path for path in paths}
 
+    def next_label(self) -> str:
+        """A label for one more part, in a folder whose parts are simply numbered."""
+        return f"{len(self.finished()) + 1:06d}"
+
     def add(self, label: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write a part and return its path. Of several with one label, only one is ever read."""
         path = (self.folder / f"{label}.{uuid.uuid4().hex[:12]}").path

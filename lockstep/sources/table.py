@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lockstep.entities import KEY
-from lockstep.operators.frames import add_missing_columns, small_frame
+from lockstep.operators.frames import add_missing_columns, small_frame, union_all
 from lockstep.operators.merge import without_keys
 from lockstep.sources.files import Folder
 from lockstep.sources.parts import Parts
@@ -85,9 +85,9 @@ class Table:
         snapshot = reader.parquet(layout.snapshot)
         if not layout.patches:
             return snapshot
-        patches = reader.parquet(*layout.patches)
-        newest = patches if len(layout.patches) == 1 else self._newest_rows(patches)
-        return without_keys(snapshot, patches, self.key).unionByName(newest)
+        patches = [reader.parquet(path) for path in layout.patches]
+        unpatched = without_keys(snapshot, union_all(patches), self.key)
+        return unpatched.unionByName(self._newest_rows(patches))
 
     def replace(self, rows: DataFrame, unique: bool = False) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
@@ -139,11 +139,15 @@ class Table:
             self._schemas[_name(snapshot)] = _visible(self.spark.read.parquet(snapshot).schema)
         return self._schemas[_name(snapshot)]
 
-    def _newest_rows(self, patches: DataFrame) -> DataFrame:
-        """Per key, the row of the last patch that has it. Paths sort in the order of writing."""
-        values = F.struct(*(name for name in patches.columns if name not in self.key))
-        newest = F.max_by(values, "_metadata.file_path").alias("row")
-        return patches.groupBy(*self.key).agg(newest).select(*self.key, "row.*")
+    def _newest_rows(self, patches: list[DataFrame]) -> DataFrame:
+        """Per key, the row of the last patch that has it."""
+        if len(patches) == 1:
+            return patches[0]
+        numbered = (rows.withColumn("_patch", F.lit(number)) for number, rows in enumerate(patches))
+        # One aggregate per column, so that a reader of few columns does not shuffle the others.
+        values = (name for name in patches[0].columns if name not in self.key)
+        newest = (F.expr(f"max_by(`{name}`, _patch) AS `{name}`") for name in values)
+        return union_all(numbered).groupBy(*self.key).agg(*newest)
 
 
 def notes_of(schema: StructType) -> StructType:

@@ -15,29 +15,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lockstep.entities import KEY, Entity
 from lockstep.functions.times import at, utc_now
-from lockstep.operators.duplicates import collapse_max
-from lockstep.operators.pages import PAGE_ORDER
+from lockstep.operators.pages import PAGE_ORDER, page_changes
 from lockstep.operators.records import flatten, with_sync_columns
 from lockstep.operators.state import Mode, read_watermarks
 from lockstep.operators.versions import FEED_ORDER, VersionOrder, latest_per_key
 from lockstep.plans.ingest import unpack_pages
-from lockstep.plans.steps import Merge
+from lockstep.plans.steps import Merge, unique_table
 from lockstep.plans.sync import SyncReport, save_state
 from lockstep.sources.scratch import Scratch, measured
-from lockstep.sources.table import Table
 from lockstep.sources.warehouse import Warehouse
 from lockstep.streaming.sinks import batch_label, for_each_batch
 
 
-def _unique_table(warehouse: Warehouse, entity: Entity) -> Table:
-    """The entity's table, collapsed once if need be, so that each batch only has to patch it."""
-    table = warehouse.table(entity.name)
-    table.ensure(entity.schema.fields)
-    if not table.is_unique:
-        table.replace(collapse_max(table.read()), unique=True)
-    return table
-
-
 def _noted(rows: DataFrame, entity: Entity, arrival: Sequence[str]) -> DataFrame:
     """The table's columns, with the place in the stream as note columns."""
     return rows.selectExpr(*entity.columns, *(f"{name} AS _{name}" for name in arrival))
@@ -51,7 +40,7 @@ def sync_feed(
     Records without a usable version cannot be ordered. They are left out and counted as rejected.
     """
     warehouse.prepare()
-    table = _unique_table(warehouse, entity)
+    table = unique_table(warehouse, entity)
     columns = [*FEED_ORDER, *entity.payload, "created_at", "modified_at"]
 
     def apply(changes: DataFrame, _: int) -> None:
@@ -84,12 +73,12 @@ def sync_pages(responses: DataFrame, warehouse: Warehouse, entity: Entity) -> Da
 
     Bad pages and records go to the quarantine in ``<entity>_streamed_pages``, once per batch.
     """
-    table = _unique_table(warehouse, entity)
+    table = unique_table(warehouse, entity)
     unpacked = warehouse.parts(f"{entity.name}_streamed_pages")
     columns = [*PAGE_ORDER, *entity.payload, "created_at", "modified_at", "fetched_at"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = unpack_pages(unpacked, batch_label(batch_id), batch).changes(entity)
+        changes = page_changes(unpack_pages(unpacked, batch_label(batch_id), batch), entity)
         winners = latest_per_key(changes, columns, VersionOrder.TIME, PAGE_ORDER)
         rows = _noted(with_sync_columns(winners, F.col("fetched_at")), entity, PAGE_ORDER)
         with Scratch(warehouse.spark) as scratch:

@@ -16,7 +16,8 @@ from tests.folders import awkward_tables, write_folder
 def spark():
     session = get_session(
         {
-            "spark.master": "local[4]",
+            # Four threads, and a second attempt for each task as on a cluster.
+            "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "4",
             # A zone with an odd offset and clock changes shows any dependence on it.
             "spark.sql.session.timeZone": "America/St_Johns",

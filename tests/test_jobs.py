@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from lockstep import CONTACTS, CountMismatch, DataFolder, Source, TooManyDeletions
 from lockstep.operators.frames import small_frame
+from lockstep.operators.pages import page_changes
 from lockstep.operators.records import flatten
 from lockstep.plans import healing, ingest, maintenance
 from lockstep.plans.backfill import MAX_STEPS, Backfill
@@ -112,9 +113,11 @@ def test_quarantine_names_the_page_and_the_problem(spark, warehouse):
         for number, (status, body) in enumerate(attempts)
     ]
     responses = small_frame(spark, rows, RESPONSE_SCHEMA)
-    pages = ingest.unpack_pages(warehouse.parts("pages"), "1", responses)
-    assert values(pages.changes(CONTACTS), "id") == {("1",): 1}
-    assert values(pages.quarantine, "page_id", "problem", "body") == {
+    parts = warehouse.parts("pages")
+    for _ in range(2):
+        entries = ingest.unpack_pages(parts, "same batch", responses)
+    assert values(page_changes(entries, CONTACTS), "id") == {("1",): 1}
+    assert values(ingest.read_quarantine(parts), "page_id", "problem", "body") == {
         (0, "no_properties", None): 1,
         (0, "no_id", None): 1,
         (1, "malformed_body", mixed[:30]): 1,

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from lockstep import (
     COMPANIES,
@@ -138,6 +139,21 @@ def test_restart_before_the_state_write_counts_the_run_once(spark, warehouse):
     assert (state(warehouse).watermark, state(warehouse).skipped_runs) == (day(3), 1)
 
 
+def test_retried_tasks_change_neither_rows_nor_figures(spark, warehouse):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    sync_entity(warehouse, source(spark, record("1", day(1)), record("gone", day(1))), NOW)
+    changes = [record("1", day(2)), record("1", day(3)), record("new", day(2))]
+    steady = source(spark, *changes, listed=[*changes, record("forgotten", day(1))])
+    flaky = (rows.mapInArrow(fail_at_first, rows.schema) for rows in (steady.feed, steady.listing))
+    report = sync_entity(warehouse, Source(CONTACTS, *flaky), NOW, Mode.RECONCILE)
+    assert (report.fetched, report.inserted, report.recovered, report.deleted) == (3, 1, 1, 1)
+    assert (report.source_count, report.target_count, contacts(warehouse).count()) == (3, 3, 4)
+
+
 def test_mismatch_stops_the_entities_that_follow(spark, warehouse):
     warehouse.table("contacts").replace(table(spark, {"id": "unlisted"}))
     companies = Source(COMPANIES, listing=records(spark, record("1", day(1))))
