@@ -4,7 +4,8 @@ from lockstep.entities import COMPANIES, CONTACTS, Entity
 from lockstep.errors import CountMismatch, SyncError, TooManyDeletions
 from lockstep.operators.state import Cadence, Mode
 from lockstep.operators.versions import VersionOrder
-from lockstep.plans.sync import REPAIRING_OPTIONS, SyncOptions, SyncReport, sync_all, sync_entity
+from lockstep.plans.run import REPAIRING_OPTIONS, SyncOptions, SyncReport
+from lockstep.plans.sync import sync_all, sync_entity
 from lockstep.sources.inputs import DataFolder, Source
 from lockstep.sources.warehouse import Warehouse
 

@@ -19,12 +19,16 @@ from lockstep.errors import SyncError
 from lockstep.functions.times import utc_now
 from lockstep.operators.duplicates import collapse_latest, collapse_max
 from lockstep.operators.state import Cadence
-from lockstep.plans import change_check, export, healing, maintenance, sync
+from lockstep.plans import change_check, export, healing, ingest, maintenance, sync
 from lockstep.plans.backfill import CHUNK_SIZE, Backfill
+from lockstep.plans.external import ExternalTable
+from lockstep.plans.run import DEFAULT_OPTIONS, REPAIRING_OPTIONS, SyncOptions
 from lockstep.queries.catalog import named_queries
 from lockstep.session import get_session
 from lockstep.sources.files import Folder
 from lockstep.sources.inputs import FEED_SCHEMA, DataFolder, Source
+from lockstep.sources.jdbc import Database
+from lockstep.sources.responses import read_responses
 from lockstep.sources.warehouse import STATE_TABLE, Warehouse
 from lockstep.streaming.sinks import catch_up
 from lockstep.streaming.sync import sync_feed
@@ -46,21 +50,38 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, seeds)
 
 
-def run_sync(spark: SparkSession, args: Namespace) -> None:
-    """Sync each object type in the mode that its saved state calls for."""
-    options = replace(
-        sync.REPAIRING_OPTIONS if args.repair else sync.DEFAULT_OPTIONS,
+def _options(args: Namespace) -> SyncOptions:
+    return replace(
+        REPAIRING_OPTIONS if args.repair else DEFAULT_OPTIONS,
         cadence=Cadence(args.frequency, args.always_reconcile),
         lookback=timedelta(minutes=args.lookback_minutes),
         max_delete_fraction=args.max_delete_fraction,
     )
-    warehouse, sources = _warehouse(spark, args), _sources(spark, args)
+
+
+def run_sync(spark: SparkSession, args: Namespace) -> None:
+    """Sync each object type in the mode that its saved state calls for."""
+    warehouse, sources, options = _warehouse(spark, args), _sources(spark, args), _options(args)
     if args.min_changes:
         change_check.gated_sync(warehouse, sources, args.run_at, args.min_changes, options=options)
     else:
         sync.sync_all(warehouse, sources, args.run_at, options)
 
 
+def run_sync_sql(spark: SparkSession, args: Namespace) -> None:
+    """Sync into a SQL database instead, which also keeps the state."""
+    database = Database(spark, args.url)
+    for source in _sources(spark, args):
+        ExternalTable(database, source.entity).sync(source, args.run_at, options=_options(args))
+
+
+def run_sync_pages(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the records in landed API responses, and quarantine what is broken."""
+    warehouse, responses = _warehouse(spark, args), read_responses(spark, args.responses)
+    for entity in _entities(args):
+        ingest.sync_from_pages(warehouse, entity, responses, args.run_at)
+
+
 def run_check(spark: SparkSession, args: Namespace) -> None:
     """Print as JSON whether anything has changed since the last sync."""
     check = change_check.check_changes(_warehouse(spark, args), _sources(spark, args), args.run_at)
@@ -82,7 +103,7 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
     """Make a first load in chunks, or resume one."""
     warehouse = _warehouse(spark, args)
     for source in _sources(spark, args):
-        backfill = Backfill(warehouse, source, args.run_at, args.chunk_size)
+        backfill = Backfill.start(warehouse, source, args.run_at, args.chunk_size)
         backfill.load()
         backfill.publish()
 
@@ -94,6 +115,21 @@ def run_validate(spark: SparkSession, args: Namespace) -> None:
         healing.validate_counts(warehouse, source)
 
 
+def run_heal(spark: SparkSession, args: Namespace) -> None:
+    """Mend one kind of difference between the listing and the warehouse, without a sync."""
+    warehouse = _warehouse(spark, args)
+    for source in _sources(spark, args):
+        match args.kind:
+            case "missing":
+                healing.recover_missing(warehouse, source, args.run_at)
+            case "vanished":
+                healing.flag_deleted(warehouse, source, args.run_at, args.max_delete_fraction)
+            case "returned":
+                healing.restore_deleted(warehouse, source)
+            case "outdated":
+                healing.refresh_outdated(warehouse, source, args.run_at)
+
+
 def run_cleanup(spark: SparkSession, args: Namespace) -> None:
     """Collapse duplicate ids and verify that none remain."""
     warehouse = _warehouse(spark, args)
@@ -150,12 +186,19 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    data, warehouse, only, clock = (ArgumentParser(add_help=False) for _ in range(4))
+    data, warehouse, only, clock, guard, policy = (ArgumentParser(add_help=False) for _ in range(6))
     data.add_argument("--data", required=True, help="folder with the feeds, listings and drafts")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
     warehouse.add_argument("--start-from", help="folder with existing tables to take over")
     only.add_argument("--only", choices=[entity.name for entity in ENTITIES])
     clock.add_argument("--run-at", type=datetime.fromisoformat, default=utc_now(), help="in UTC")
+    guard.add_argument("--max-delete-fraction", type=float, help="refuse to flag more of the ids")
+
+    option = policy.add_argument
+    option("--frequency", type=int, default=Cadence.frequency, help="runs between reconciliations")
+    option("--always-reconcile", action="store_true", help="reconcile even if the counts match")
+    option("--repair", action="store_true", help="turn on the safeguards against bad data")
+    option("--lookback-minutes", type=int, default=0, help="fetch from before the watermark")
 
     parser = ArgumentParser(prog="lockstep", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -165,14 +208,15 @@ def _parser() -> ArgumentParser:
         own.set_defaults(run=run)
         return own.add_argument
 
-    option = command("sync", run_sync, data, warehouse, only, clock)
-    option("--frequency", type=int, default=Cadence.frequency, help="runs between reconciliations")
-    option("--always-reconcile", action="store_true", help="reconcile even if the counts match")
-    option("--repair", action="store_true", help="turn on all safeguards against bad data")
-    option("--lookback-minutes", type=int, default=0, help="fetch from before the watermark")
-    option("--max-delete-fraction", type=float, help="refuse to flag a larger share of the ids")
+    option = command("sync", run_sync, data, warehouse, only, clock, guard, policy)
     option("--min-changes", type=int, help="do nothing unless this many ids have changed")
 
+    option = command("sync-sql", run_sync_sql, data, only, clock, guard, policy)
+    option("--url", required=True, help="JDBC URL of the database")
+
+    option = command("sync-pages", run_sync_pages, warehouse, only, clock)
+    option("--responses", required=True, help="folder of JSON-lines files, one attempt per line")
+
     option = command("check", run_check, data, warehouse, only, clock)
     option("--publish-to", help="folder that gets the result as a JSON file")
 
@@ -183,6 +227,9 @@ def _parser() -> ArgumentParser:
 
     command("validate", run_validate, data, warehouse, only)
 
+    option = command("heal", run_heal, data, warehouse, only, clock, guard)
+    option("kind", choices=["missing", "vanished", "returned", "outdated"])
+
     option = command("cleanup", run_cleanup, warehouse, only)
     option("--keep", choices=_COLLAPSES, default="max", help="column maxima, or the latest row")
 

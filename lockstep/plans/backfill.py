@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import logging
 import math
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.entities import KEY
-from lockstep.functions.times import as_utc
+from lockstep.entities import KEY, Entity
+from lockstep.errors import SyncError
 from lockstep.operators.records import flatten
 from lockstep.operators.state import Mode
+from lockstep.plans.run import SyncReport
 from lockstep.plans.steps import winning_rows
-from lockstep.plans.sync import SyncReport, SyncRun, save_state
+from lockstep.plans.sync import save_state, start_run, write_table
 from lockstep.sources.inputs import Source
+from lockstep.sources.parts import Parts
 from lockstep.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,37 +29,37 @@ MIN_CHUNKS = 4
 MAX_STEPS = 8
 
 
-class Backfill:
-    """The backfill of one entity. Making the object again resumes it from what is stored.
-
-    The listing is read once and split by a hash of the id, so all records of an id share a chunk
-    and every retry sees the same records. The number of chunks is fixed by that first split.
-    """
-
-    def __init__(
-        self, warehouse: Warehouse, source: Source, run_at: datetime, chunk_size: int = CHUNK_SIZE
-    ) -> None:
-        self.warehouse = warehouse
-        self.source = source
-        self.entity = source.entity
-        self.run_at = as_utc(run_at)
-        self._loaded = warehouse.parts(f"{self.entity.name}_backfill/loaded")
-
-        splits = warehouse.parts(f"{self.entity.name}_backfill/split")
-        label, path = next(iter(splits.finished().items()), (None, None))
-        self.n_chunks = int(label or self._chunks_needed(chunk_size))
-        step = self.chunk % min(self.n_chunks, MAX_STEPS)
-        records = flatten(source.live_records, self.entity).withColumn("step", step)
-        path = path or splits.add(str(self.n_chunks), records, partition_by=["step"])
-        self._records = warehouse.spark.read.schema(records.schema).parquet(path)
+def chunk_of(n_chunks: int) -> Column:
+    """The chunk of a row's id, from 0."""
+    return F.pmod(F.xxhash64(KEY), F.lit(n_chunks)).cast("int")
 
-    def _chunks_needed(self, chunk_size: int) -> int:
-        return max(MIN_CHUNKS, math.ceil(self.source.live_records.count() / chunk_size))
 
-    @property
-    def chunk(self) -> Column:
-        """The chunk of a row's id."""
-        return F.pmod(F.xxhash64(KEY), F.lit(self.n_chunks)).cast("int")
+@dataclass(frozen=True)
+class Backfill:
+    """A backfill under way: the listing's flat ``records``, split into chunks and steps."""
+
+    warehouse: Warehouse
+    entity: Entity
+    run_at: datetime
+    records: DataFrame
+    n_chunks: int
+
+    @classmethod
+    def start(
+        cls, warehouse: Warehouse, source: Source, run_at: datetime, chunk_size: int = CHUNK_SIZE
+    ) -> Backfill:
+        """Split the listing by a hash of the id, or resume with the split that is stored.
+
+        All records of an id share a chunk, and every retry sees the same chunks and records.
+        """
+        entity, listing = source.entity, source.live_records
+        splits = warehouse.parts(f"{entity.name}_backfill/split")
+        label, path = next(iter(splits.finished().items()), (None, None))
+        n_chunks = int(label or max(MIN_CHUNKS, math.ceil(listing.count() / chunk_size)))
+        records = flatten(listing, entity).withColumn("step", chunk_of(n_chunks) % MAX_STEPS)
+        path = path or splits.add(str(n_chunks), records, partition_by=["step"])
+        stored = warehouse.spark.read.schema(records.schema).parquet(path)
+        return cls(warehouse, entity, run_at, stored, n_chunks)
 
     def pending(self) -> list[int]:
         """The steps that are not finished."""
@@ -66,23 +69,31 @@ class Backfill:
     def load(self, max_steps: int | None = None) -> None:
         """Load the unfinished chunks, or stop after ``max_steps`` steps."""
         for step in self.pending()[:max_steps]:
-            rows = self._winners(self._records.where(F.col("step") == step))
-            chunks = rows.withColumn("chunk", self.chunk).hint("rebalance", "chunk")
+            rows = winning_rows(self.records.where(F.col("step") == step), self.entity, self.run_at)
+            chunks = rows.withColumn("chunk", chunk_of(self.n_chunks)).hint("rebalance", "chunk")
             self._loaded.add(str(step), chunks, partition_by=["chunk"])
             log.info("%s: finished backfill step %d", self.entity.name, step)
 
-    def publish(self, fail_on_mismatch: bool = True) -> SyncReport:
-        """Make the loaded chunks the table, validate it, and only then save the watermark."""
+    def publish(self) -> SyncReport:
+        """Make the loaded chunks the table, validate it, and only then save the watermark.
+
+        Raises:
+            SyncError: Chunks are unfinished, or the entity has a watermark already and so may hold
+                newer rows than these.
+            CountMismatch: Validation failed. The table and the state are saved all the same.
+        """
         if pending := self.pending():
-            raise ValueError(f"cannot publish before steps {pending} are loaded")
-        self.warehouse.prepare(self.entity)
-        run = SyncRun(self.warehouse, self.source, self.run_at, Mode.INITIAL)
-        report = run.write_table(self._loaded.read(self._winners(self._records).schema))
-        report.source_count = self._records.select(KEY).distinct().count()
+            raise SyncError(f"cannot publish before steps {pending} are loaded")
+        run = start_run(self.warehouse, Source(self.entity), self.run_at)
+        if run.mode is not Mode.INITIAL:
+            raise SyncError(f"cannot publish a backfill: {self.entity.name} is loaded already")
+        schema = winning_rows(self.records, self.entity, self.run_at).schema
+        report = write_table(self.warehouse, run, self._loaded.read(schema))
+        report.source_count = self.records.select(KEY).distinct().count()
         save_state(self.warehouse, report)
-        if fail_on_mismatch:
-            report.raise_on_mismatch()
+        report.raise_on_mismatch()
         return report
 
-    def _winners(self, records: DataFrame) -> DataFrame:
-        return winning_rows(records, self.entity, self.run_at)
+    @property
+    def _loaded(self) -> Parts:
+        return self.warehouse.parts(f"{self.entity.name}_backfill/loaded")

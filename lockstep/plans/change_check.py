@@ -17,7 +17,8 @@ from lockstep.functions.times import MILLISECOND, as_utc
 from lockstep.operators.frames import union_labelled
 from lockstep.operators.records import changed_between
 from lockstep.operators.state import Mode, read_watermarks
-from lockstep.plans.sync import DEFAULT_OPTIONS, SyncOptions, SyncReport, SyncRun, save_state
+from lockstep.plans.run import DEFAULT_OPTIONS, SyncOptions, SyncReport
+from lockstep.plans.sync import save_state, start_run, write_table
 from lockstep.sources.files import Folder
 from lockstep.sources.inputs import Source
 from lockstep.sources.warehouse import Warehouse
@@ -108,9 +109,8 @@ def gated_sync(
     if not check.needs_sync(min_changes):
         log.info("no sync needed: %s", check.to_json())
         return check, []
-    warehouse.prepare(*(source.entity for source in sources))
-    runs = [SyncRun(warehouse, source, run_at, mode, options) for source in sources]
-    reports = [run.write_table() for run in runs]
+    runs = [start_run(warehouse, source, run_at, mode, options) for source in sources]
+    reports = [write_table(warehouse, run) for run in runs]
     save_state(warehouse, *reports)
     for report in reports:
         report.raise_on_mismatch()

@@ -13,8 +13,9 @@ from lockstep.functions.times import at
 from lockstep.operators.pages import PAGE_ORDER, page_changes, page_entries
 from lockstep.operators.records import VERSION_DAY, with_sync_columns, with_width_check
 from lockstep.operators.state import Mode
+from lockstep.plans.run import SyncReport
 from lockstep.plans.steps import winning_rows
-from lockstep.plans.sync import SyncReport, SyncRun
+from lockstep.plans.sync import start_run, write_table
 from lockstep.sources.inputs import Source
 from lockstep.sources.parts import Parts
 from lockstep.sources.warehouse import Warehouse
@@ -53,8 +54,8 @@ def sync_from_pages(
     parts = warehouse.parts(f"{entity.name}_pages")
     entries = unpack_pages(parts, parts.next_label(), mine)
     winners = winning_rows(page_changes(entries, entity), entity, run_at, arrival=PAGE_ORDER)
-    warehouse.prepare(entity)
-    report = SyncRun(warehouse, Source(entity), run_at, Mode.INCREMENTAL).write_table(winners)
+    run = start_run(warehouse, Source(entity), run_at, Mode.INCREMENTAL)
+    report = write_table(warehouse, run, winners)
     log.info("%s", report)
     return report
 

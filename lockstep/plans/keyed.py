@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lockstep.functions.times import as_utc, at, whole_millis
 from lockstep.operators.state import Mode, read_watermarks
 from lockstep.operators.versions import precedence
-from lockstep.plans.sync import SyncReport, save_state
+from lockstep.plans.run import SyncReport
+from lockstep.plans.sync import save_state
 from lockstep.sources.scratch import measured
 from lockstep.sources.warehouse import Warehouse
 

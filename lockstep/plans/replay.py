@@ -13,7 +13,7 @@ from lockstep.functions.times import at, whole_millis
 from lockstep.operators.frames import small_frame
 from lockstep.operators.records import changed_between
 from lockstep.operators.state import Mode
-from lockstep.plans.sync import SyncRun, save_state
+from lockstep.plans.sync import save_state, start_run, write_table
 from lockstep.sources.inputs import Source
 from lockstep.sources.scratch import Scratch
 from lockstep.sources.warehouse import Warehouse
@@ -30,7 +30,6 @@ def replay_runs(warehouse: Warehouse, source: Source, run_times: Sequence[dateti
     Returns one row per run. ``missed`` counts the records that arrived since the run before, but
     with a version behind the watermark, so that no run will ever fetch them.
     """
-    warehouse.prepare(source.entity)
     received = F.col("received_at")
     runs, too_late, table_rows, previous = [], [], 0, None
     with Scratch(warehouse.spark) as scratch:
@@ -38,8 +37,8 @@ def replay_runs(warehouse: Warehouse, source: Source, run_times: Sequence[dateti
         changes = scratch.keep(changed_between(source.changes))
         for run_no, run_at in enumerate(run_times, start=1):
             arrived = Source(source.entity, changes.where(received <= at(run_at)))
-            run = SyncRun(warehouse, arrived, run_at, Mode.INCREMENTAL)
-            report = run.write_table()
+            run = start_run(warehouse, arrived, run_at, Mode.INCREMENTAL)
+            report = write_table(warehouse, run)
             save_state(warehouse, report)
 
             table_rows += report.inserted

@@ -7,244 +7,85 @@ same changes again, and applying them twice gives the same rows.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from lockstep.errors import CountMismatch
-from lockstep.functions.times import as_utc
-from lockstep.operators.frames import add_missing_columns, small_frame
-from lockstep.operators.records import changed_between, flatten
+from lockstep.operators.frames import add_missing_columns
 from lockstep.operators.skew import NO_HOT_KEYS
-from lockstep.operators.state import OUTCOME_SCHEMA, Cadence, Mode, merge_sync_state, next_runs
+from lockstep.operators.state import Mode
 from lockstep.operators.tombstones import active_rows, restore, soft_delete
-from lockstep.operators.versions import VersionOrder
-from lockstep.plans.steps import Differences, Merge, measure_batch, winning_rows
+from lockstep.plans.run import DEFAULT_OPTIONS, SyncOptions, SyncReport, SyncRun, state_after
+from lockstep.plans.steps import Merge, measure_batch
 from lockstep.sources.inputs import Source
-from lockstep.sources.scratch import Scratch, measured
+from lockstep.sources.scratch import Scratch
+from lockstep.sources.table import Table
 from lockstep.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class SyncOptions:
-    """How a run treats doubtful data. The defaults trust the source.
-
-    Attributes:
-        cadence: How often to reconcile.
-        version_order: How to choose among an id's records.
-        guard_version: Ignore a record that is older than the stored row, instead of writing it.
-        restore: Bring back a tombstone whose id is live again. Without this it stays deleted, and
-            validation fails until someone looks into it.
-        safe_watermark: Only move the watermark forward, and only by records from the feed.
-            Otherwise it becomes the newest version fetched, recovered records included.
-        lookback: Fetch from this long before the watermark, to catch updates that landed late. Use
-            it with ``guard_version``.
-        max_delete_fraction: Fail before writing if more than this share of the active ids is gone.
-    """
-
-    cadence: Cadence = field(default_factory=Cadence)
-    version_order: VersionOrder = VersionOrder.TEXT
-    guard_version: bool = False
-    restore: bool = False
-    safe_watermark: bool = False
-    lookback: timedelta = timedelta(0)
-    max_delete_fraction: float | None = None
-
-
-DEFAULT_OPTIONS = SyncOptions()
-REPAIRING_OPTIONS = SyncOptions(
-    version_order=VersionOrder.TIME, guard_version=True, restore=True, safe_watermark=True
-)
-
-
-@dataclass
-class SyncReport:
-    """What one run did to one table.
-
-    Attributes:
-        fetched: Records in the batch, before ``duplicates_dropped`` reduced it to one per id.
-        rejected: Records of a stream or a change log that had no usable key or version.
-        bad_times: Time texts of the records kept that did not parse and became null.
-        inserted: Ids of the batch that had no row.
-        missing: Listed ids that were not active after the upsert. Their records are fetched, and
-            those without any row are ``recovered``.
-        deleted: Active ids that were flagged because they are no longer listed.
-        rows_collapsed: Surplus rows of duplicated ids that were removed.
-        records_synced: Ids of the batch plus missing ids.
-        watermark: The new watermark, or None to keep the old one.
-        source_count: Distinct listed ids; None, like ``target_count``, if the run did not validate.
-        target_count: Active rows in the table as written.
-    """
-
-    object_type: str
-    mode: Mode
-    run_at: datetime
-    fetched: int = 0
-    duplicates_dropped: int = 0
-    rejected: int = 0
-    bad_times: int = 0
-    inserted: int = 0
-    missing: int = 0
-    recovered: int = 0
-    deleted: int = 0
-    rows_collapsed: int = 0
-    records_synced: int = 0
-    watermark: datetime | None = None
-    source_count: int | None = None
-    target_count: int | None = None
-
-    @property
-    def status(self) -> str:
-        """``mismatch`` if the run validated and the counts differ, otherwise ``ok``."""
-        return "ok" if self.source_count == self.target_count else "mismatch"
-
-    def raise_on_mismatch(self) -> None:
-        """Fail if validation did."""
-        if self.status == "mismatch":
-            raise CountMismatch(self.object_type, self.source_count, self.target_count)
-
-    def count_batch(self, tally: Observation) -> None:
-        """Take over the figures of a batch that was written through ``measure_batch``."""
-        figures = tally.get
-        self.fetched, self.records_synced = figures["fetched"], figures["ids"]
-        self.duplicates_dropped = self.fetched - self.records_synced
-        self.bad_times = figures["bad_times"]
-        self.advance_watermark(figures["newest"])
-
-    def advance_watermark(self, version: datetime | None) -> None:
-        """Take ``version`` into account for the new watermark."""
-        self.watermark = max(filter(None, (self.watermark, version)), default=None)
-
-    def __str__(self) -> str:
-        figures = " ".join(f"{name}={value}" for name, value in asdict(self).items())
-        return f"{figures} status={self.status}"
+def start_run(
+    warehouse: Warehouse,
+    source: Source,
+    run_at: datetime,
+    mode: Mode | None = None,
+    options: SyncOptions = DEFAULT_OPTIONS,
+) -> SyncRun:
+    """Prepare the entity's tables and begin a run from the stored state."""
+    warehouse.prepare(source.entity)
+    return SyncRun(warehouse.state.read(), source, run_at, mode, options)
 
 
-class SyncRun:
-    """One run for one entity, in steps that can be taken separately.
+def write_table(warehouse: Warehouse, run: SyncRun, winners: DataFrame | None = None) -> SyncReport:
+    """Apply a run to its table and validate the result, leaving the state as it is.
 
-    The warehouse must be prepared. Unless ``mode`` is given, the stored state decides it.
+    A caller that has the batch already passes it as ``winners``, in the form of ``winning_rows``.
     """
+    table, report = warehouse.table(run.entity.name), run.report
+    winners = run.fetch() if winners is None else winners
+    if run.mode is Mode.INITIAL and table.read().isEmpty():
+        # With nothing to merge into, the batch is the table and need not be staged first.
+        rows, tally = measure_batch(winners, run.entity)
+        table.replace(add_missing_columns(rows, table.read().schema), unique=True)
+        report.count_batch(tally)
+        report.count_merge(inserted=report.records_synced, rows_collapsed=0)
+    else:
+        with Scratch(warehouse.spark) as scratch:
+            merge = _plan_merge(table, run, winners, scratch)
+            if report.fetched or not merge.is_patch:
+                report.count_merge(**merge.write())
+    if run.validates:
+        report.target_count = active_rows(table.read()).count()
+    return report
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        source: Source,
-        run_at: datetime,
-        mode: Mode | None = None,
-        options: SyncOptions = DEFAULT_OPTIONS,
-    ) -> None:
-        self.warehouse = warehouse
-        self.source = source
-        self.entity = source.entity
-        self.run_at = as_utc(run_at)
-        self.options = options
-        self.table = warehouse.table(self.entity.name)
-
-        runs = next_runs(warehouse.state.read(), [self.entity.name], options.cadence)
-        state = runs.where(F.col("object_type") == self.entity.name).first()
-        self.since: datetime | None = state.watermark
-        self.report = SyncReport(self.entity.name, Mode(mode or state.mode), self.run_at)
-        if options.safe_watermark:
-            self.report.advance_watermark(self.since)
-
-    def write_table(self, winners: DataFrame | None = None) -> SyncReport:
-        """Fetch, merge and validate, leaving the state as it is.
-
-        A caller that has the batch already passes it as ``winners``, in the form of
-        ``winning_rows``.
-        """
-        report = self.report
-        rows, tally = measure_batch(self._fetch() if winners is None else winners, self.entity)
-        if report.mode is Mode.INITIAL and self.table.read().isEmpty():
-            # With nothing to merge into, the batch is the table and need not be staged first.
-            self.table.replace(add_missing_columns(rows, self.table.read().schema), unique=True)
-            report.count_batch(tally)
-            report.inserted = report.records_synced
-        else:
-            self._merge(rows, tally, Merge.write)
-
-        if report.mode is Mode.INITIAL:
-            report.source_count = report.records_synced
-        if report.mode is not Mode.INCREMENTAL:
-            report.target_count = active_rows(self.table.read()).count()
-        return report
-
-    def preview(self) -> SyncReport:
-        """Report what ``write_table`` would do, changing nothing."""
-        self._merge(*measure_batch(self._fetch(), self.entity), Merge.count)
-        return replace(self.report, source_count=None)
-
-    def _winners(self, changes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        order = self.options.version_order
-        return winning_rows(changes, self.entity, self.run_at, order, carry=carry)
-
-    def _fetch(self) -> DataFrame:
-        if self.report.mode is Mode.INITIAL:
-            return self._winners(flatten(self.source.live_records, self.entity))
-        since = self.since and self.since - self.options.lookback
-        return self._winners(changed_between(self.source.changes, since, self.run_at))
-
-    def _merge(
-        self, rows: DataFrame, tally: Observation, run: Callable[[Merge], dict[str, int]]
-    ) -> None:
-        """Stage the batch, plan its merge, ``run`` that, and report on all of it."""
-        report = self.report
-        with Scratch(self.warehouse.spark) as scratch:
-            batch = scratch.keep(rows)
-            report.count_batch(tally)
-            if report.mode is Mode.RECONCILE:
-                merge = self._reconcile(batch, scratch)
-            else:
-                touches_all = report.mode is Mode.INITIAL
-                merge = Merge.plan(self.table, batch, self.options.guard_version, touches_all)
-            if merge.is_patch and not report.fetched:
-                return
-            figures = run(merge)
-        report.inserted = figures["inserted"] - report.recovered
-        report.rows_collapsed = figures["rows_collapsed"]
 
-    def _reconcile(self, batch: DataFrame, scratch: Scratch) -> Merge:
-        """Extend the upsert of ``batch`` by recovering missing ids and flagging vanished ones."""
-        report, options = self.report, self.options
-        found = Differences.find(
-            scratch, self.source.live_records, self.table.read(), batch, options.restore
-        )
-        found.check_deletions(options.max_delete_fraction)
-        report.source_count, report.deleted = found.listed, found.vanished
-        report.missing, report.recovered = found.missing + found.returned, found.missing
-        report.records_synced += report.missing
-        if report.missing:
-            batch = batch.unionByName(self._recover(found, scratch))
+def preview(warehouse: Warehouse, run: SyncRun) -> SyncReport:
+    """Report what ``write_table`` would do, without writing or validating."""
+    with Scratch(warehouse.spark) as scratch:
+        merge = _plan_merge(warehouse.table(run.entity.name), run, run.fetch(), scratch)
+        run.report.count_merge(**merge.count())
+    return replace(run.report, source_count=None)
 
-        merge = Merge.plan(self.table, batch, options.guard_version, rewrite=True)
-        rows = merge.rows
-        if found.vanished:
-            rows = soft_delete(rows, found.ids("vanished"), self.run_at, NO_HOT_KEYS)
-        if found.returned and options.restore:
-            rows = restore(rows, found.ids("returned"), NO_HOT_KEYS)
-        return replace(merge, rows=rows)
 
-    def _recover(self, found: Differences, scratch: Scratch) -> DataFrame:
-        """Fetch the listed ids that are not active, and return those that have no row at all."""
-        records = found.records(self.source.live_records, "missing", "returned")
-        winners = self._winners(flatten(records, self.entity), carry=["difference"])
-        fetched, tally = measured(winners, newest="max(modified_at)")
-        absent = scratch.keep(fetched.where("difference = 'missing'").select(*self.entity.columns))
-        if not self.options.safe_watermark:
-            self.report.advance_watermark(tally.get["newest"])
-        return absent
+def _plan_merge(table: Table, run: SyncRun, winners: DataFrame, scratch: Scratch) -> Merge:
+    """Plan all of a run's changes as one write. Only an incremental run can make it a patch."""
+    changes = run.plan(winners, table.read(), scratch)
+    rewrite = run.mode is not Mode.INCREMENTAL
+    merge = Merge.plan(table, changes.upserts, run.options.guard_version, rewrite)
+    rows = merge.rows
+    if changes.deletions is not None:
+        rows = soft_delete(rows, changes.deletions, run.run_at, NO_HOT_KEYS)
+    if changes.restorations is not None:
+        rows = restore(rows, changes.restorations, NO_HOT_KEYS)
+    return replace(merge, rows=rows)
 
 
 def save_state(warehouse: Warehouse, *reports: SyncReport) -> None:
     """Record finished runs, at most one per object type, in one write."""
-    outcomes = small_frame(warehouse.spark, [asdict(report) for report in reports], OUTCOME_SCHEMA)
-    warehouse.state.replace(merge_sync_state(warehouse.state.read(), outcomes), unique=True)
+    warehouse.state.replace(state_after(warehouse.state.read(), *reports), unique=True)
     for report in reports:
         log.info("%s", report)
 
@@ -264,8 +105,7 @@ def sync_entity(
             saved counts make the next run reconcile.
         TooManyDeletions: The listing lacks more ids than the options allow. Nothing is saved.
     """
-    warehouse.prepare(source.entity)
-    report = SyncRun(warehouse, source, run_at, mode, options).write_table()
+    report = write_table(warehouse, start_run(warehouse, source, run_at, mode, options))
     save_state(warehouse, report)
     if fail_on_mismatch:
         report.raise_on_mismatch()

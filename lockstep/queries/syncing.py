@@ -16,10 +16,11 @@ from lockstep.operators.records import changed_between
 from lockstep.operators.state import Cadence, Mode, read_watermarks
 from lockstep.plans import change_check as checks
 from lockstep.plans import ingest, sync
-from lockstep.plans.backfill import Backfill
+from lockstep.plans.backfill import Backfill, chunk_of
 from lockstep.plans.external import ExternalTable
 from lockstep.plans.keyed import ChangeLog, sync_change_log
 from lockstep.plans.replay import replay_runs
+from lockstep.plans.run import DEFAULT_OPTIONS, REPAIRING_OPTIONS, SyncOptions
 from lockstep.plans.steps import winning_rows
 from lockstep.queries.common import RUN_AT, new_warehouse, reopen, stored_watermark
 from lockstep.sources.inputs import DataFolder
@@ -39,7 +40,7 @@ def _table_after_sync(
     start_from: tuple[str, ...],
     run_at: datetime,
     mode: Mode | None = None,
-    options: sync.SyncOptions = sync.DEFAULT_OPTIONS,
+    options: SyncOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Run one sync and return the table as written, even if validation failed."""
     warehouse = new_warehouse(data, *start_from)
@@ -95,7 +96,7 @@ def reconciling_sync_companies(
 
 def repairing_sync(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """The contacts table after reconciling with every safeguard on: active ids are listed ids."""
-    data, options = DataFolder(spark, data_dir), sync.REPAIRING_OPTIONS
+    data, options = DataFolder(spark, data_dir), REPAIRING_OPTIONS
     return _table_after_sync(data, CONTACTS, _ALL_TABLES, run_at, Mode.RECONCILE, options)
 
 
@@ -104,7 +105,7 @@ def lookback_sync(
 ) -> DataFrame:
     """The contacts table after a run that reads back past the watermark to catch late updates."""
     data = DataFolder(spark, data_dir)
-    options = replace(sync.REPAIRING_OPTIONS, lookback=timedelta(days=days))
+    options = replace(REPAIRING_OPTIONS, lookback=timedelta(days=days))
     return _table_after_sync(data, CONTACTS, _ALL_TABLES, run_at, Mode.INCREMENTAL, options)
 
 
@@ -146,7 +147,7 @@ def scheduled_sync_runs(
     """The state saved by each of several timed contact syncs, which pick their own modes."""
     data = DataFolder(spark, data_dir)
     warehouse, source = new_warehouse(data, *_ALL_TABLES), data.source(CONTACTS)
-    options = sync.SyncOptions(Cadence(frequency))
+    options = SyncOptions(Cadence(frequency))
     states = []
     for number in range(runs):
         now = run_at + number * SYNC_INTERVAL
@@ -169,8 +170,7 @@ def sync_restart_after_stop(
     """The contacts table after a run that stopped short of saving its state was started again."""
     data = DataFolder(spark, data_dir)
     warehouse, source = new_warehouse(data, *_ALL_TABLES), data.source(CONTACTS)
-    warehouse.prepare(CONTACTS)
-    sync.SyncRun(warehouse, source, run_at, Mode.INCREMENTAL).write_table()
+    sync.write_table(warehouse, sync.start_run(warehouse, source, run_at, Mode.INCREMENTAL))
 
     restarted = reopen(warehouse)
     sync.sync_entity(restarted, source, run_at + SYNC_INTERVAL, Mode.INCREMENTAL)
@@ -181,13 +181,14 @@ def sync_report(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -
     """What each phase of a reconciling run would do to each entity."""
     data = DataFolder(spark, data_dir)
     warehouse = new_warehouse(data, *_ALL_TABLES)
-    runs = [sync.SyncRun(warehouse, data.source(kind), run_at, Mode.RECONCILE) for kind in ENTITIES]
+    sources = [data.source(entity) for entity in ENTITIES]
+    runs = [sync.start_run(warehouse, source, run_at, Mode.RECONCILE) for source in sources]
     schema = (
         "object_type string, fetched bigint, duplicates_dropped bigint, inserted bigint,"
         " missing bigint, recovered bigint, deleted bigint, rows_collapsed bigint,"
         " records_synced bigint, watermark timestamp_ntz"
     )
-    reports = small_frame(spark, [asdict(run.preview()) for run in runs], schema)
+    reports = small_frame(spark, [asdict(sync.preview(warehouse, run)) for run in runs], schema)
     return reports.withColumnRenamed("watermark", "new_watermark")
 
 
@@ -238,12 +239,12 @@ def chunked_backfill(spark: SparkSession, data_dir: str, run_at: datetime = RUN_
     """The contacts, each with its ``chunk``, after a backfill that was stopped and resumed."""
     data = DataFolder(spark, data_dir)
     warehouse, source = new_warehouse(data), data.source(CONTACTS)
-    Backfill(warehouse, source, run_at).load(max_steps=2)
+    Backfill.start(warehouse, source, run_at).load(max_steps=2)
 
-    resumed = Backfill(reopen(warehouse), source, run_at)
+    resumed = Backfill.start(reopen(warehouse), source, run_at)
     resumed.load()
     resumed.publish()
-    return resumed.warehouse.table(CONTACTS.name).read().withColumn("chunk", resumed.chunk)
+    return warehouse.table(CONTACTS.name).read().withColumn("chunk", chunk_of(resumed.n_chunks))
 
 
 def replay_sync_runs(
@@ -279,13 +280,9 @@ def sync_to_external_warehouse(
 ) -> DataFrame:
     """The contacts table of the session's SQL database after an incremental sync into it.
 
-    A database without that table first takes over the folder's contacts and watermark.
+    A database that holds no contacts first takes over those of the folder, with their state.
     """
-    data, database = DataFolder(spark, data_dir), Database.from_session(spark)
-    is_new = not database.has_table(CONTACTS.name)
-    table = ExternalTable(database, CONTACTS)
-    table.prepare()
-    if is_new:
-        table.take_over(data.table(CONTACTS), stored_watermark(data, CONTACTS), run_at)
-    table.sync(data.changes(CONTACTS), run_at)
+    data, table = DataFolder(spark, data_dir), ExternalTable(Database.from_session(spark), CONTACTS)
+    table.take_over(data.table(CONTACTS), data.state())
+    table.sync(data.source(CONTACTS), run_at, Mode.INCREMENTAL)
     return table.read()

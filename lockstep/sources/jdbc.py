@@ -8,13 +8,53 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lockstep.errors import SyncError
 from lockstep.sources.scratch import is_single_process, new_run_folder
 
 URL_SETTING = "spark.lockstep.jdbc.url"
 _ROWS_PER_CALL = "5000"
+_UPLOAD_ATTEMPTS = 3
+
+
+def quoted(name: str) -> str:
+    """A SQL identifier."""
+    return '"' + name.replace('"', '""') + '"'
+
+
+def literal(value: str | int | bool | datetime | None) -> str:
+    """A SQL literal."""
+    if isinstance(value, datetime):
+        return f"CAST({literal(value.isoformat(' '))} AS TIMESTAMP)"
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return "NULL" if value is None else str(value).upper()
+
+
+class Transaction:
+    """Statements on one open JDBC connection."""
+
+    def __init__(self, connection: Any) -> None:
+        self._connection = connection
+
+    def execute(self, statement: str) -> None:
+        """Run a statement that returns no rows."""
+        self._connection.createStatement().executeUpdate(statement)
+
+    def count(self, table: str, condition: str = "1 = 1") -> int:
+        """The number of a table's rows that meet the SQL ``condition``."""
+        query = f"SELECT COUNT(*) FROM {quoted(table)} WHERE {condition}"
+        result = self._connection.createStatement().executeQuery(query)
+        result.next()
+        return result.getLong(1)
+
+    def has_table(self, name: str) -> bool:
+        """Whether the connection's schema holds a table of this name."""
+        catalog, schema = self._connection.getMetaData(), self._connection.getSchema()
+        return catalog.getTables(None, schema, name, None).next()
 
 
 @dataclass(frozen=True)
@@ -25,14 +65,12 @@ class Database:
         url: The JDBC URL.
         properties: Connection properties, such as ``user`` and ``password``.
         connections: How many tasks may read or write at once.
-        text_width: Width of the text columns that are created.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    text_width: int = 32_000
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
@@ -52,73 +90,63 @@ class Database:
         return cls(spark, f"jdbc:derby:{path}/warehouse;create=true")
 
     @contextmanager
-    def _connection(self) -> Iterator:
+    def transaction(self) -> Iterator[Transaction]:
+        """A transaction that is committed at the end of the block, or rolled back on an error."""
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         properties.putAll(dict(self.properties))
         connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            yield connection
-        finally:
-            connection.close()
-
-    def execute(self, *statements: str) -> None:
-        """Run the statements in one transaction: all take effect, or none."""
-        with self._connection() as connection:
             connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
-            except BaseException:
-                connection.rollback()
-                raise
+            yield Transaction(connection)
             connection.commit()
-
-    def first_row(self, query: str) -> list[str | None] | None:
-        """The first row of a query's result as text, or None if it has none."""
-        with self._connection() as connection:
-            result = connection.createStatement().executeQuery(query)
-            columns = range(1, result.getMetaData().getColumnCount() + 1)
-            return [result.getString(column) for column in columns] if result.next() else None
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
 
     def has_table(self, name: str) -> bool:
-        """Whether the connection's schema holds a table of exactly this name."""
-        with self._connection() as connection:
-            tables = connection.getMetaData().getTables(None, connection.getSchema(), name, None)
-            return tables.next()
+        """Whether a table of this name exists."""
+        with self.transaction() as sql:
+            return sql.has_table(name)
 
-    @contextmanager
-    def temporary_table(self, purpose: str) -> Iterator[str]:
-        """An unused table name. The table made under it is dropped afterwards."""
-        name = f"{purpose}_{uuid.uuid4().hex[:12]}"
-        try:
-            yield name
-        finally:
-            if self.has_table(name):
-                self.execute(f"DROP TABLE {quoted(name)}")
+    def create(self, name: str, rows: DataFrame, key: str) -> None:
+        """Write rows to a new table, in parallel. Its text column ``key`` becomes a VARCHAR."""
+        options = {"batchsize": _ROWS_PER_CALL, "createTableColumnTypes": f"{key} VARCHAR(64)"}
+        writer = rows.coalesce(self.connections).write
+        writer.jdbc(self.url, quoted(name), properties={**self.properties, **options})
 
-    def upload(self, rows: DataFrame, name: str) -> None:
-        """Write rows to a new table, in parallel. A retried task may write its rows twice."""
-        options = {**self.properties, "batchsize": _ROWS_PER_CALL}
-        rows.coalesce(self.connections).write.jdbc(self.url, quoted(name), properties=options)
+    @contextmanager
+    def staged(self, rows: DataFrame, key: str) -> Iterator[str]:
+        """Upload rows from files to a table of their own for the block, and give its SQL name.
 
-    def read(self, name: str, split_by: str) -> DataFrame:
+        A task that is lost just after its commit is run again and doubles its rows. The count shows
+        that, and the upload is then repeated.
+        """
+        expected = rows.count()
+        for _ in range(_UPLOAD_ATTEMPTS):
+            name = f"staging_{uuid.uuid4().hex[:12]}"
+            try:
+                self.create(name, rows, key)
+                with self.transaction() as sql:
+                    complete = sql.count(name) == expected
+                if complete:
+                    yield quoted(name)
+                    return
+            finally:
+                if self.has_table(name):
+                    with self.transaction() as sql:
+                        sql.execute(f"DROP TABLE {quoted(name)}")
+        raise SyncError(f"could not upload exactly {expected} rows in {_UPLOAD_ATTEMPTS} attempts")
+
+    def read(self, name: str, split_by: str | None = None) -> DataFrame:
         """A table, read in parallel by ranges of the column ``split_by``, a hexadecimal hash."""
-        column = quoted(split_by)
-        cuts = [f"'{part * 0x10000 // self.connections:04x}'" for part in range(self.connections)]
-        ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-        ranges.append(f"{column} >= {cuts[-1]}")
+        ranges = None
+        if split_by:
+            column, parts = quoted(split_by), self.connections
+            cuts = [f"'{part * 0x10000 // parts:04x}'" for part in range(parts)]
+            ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+            ranges.append(f"{column} >= {cuts[-1]}")
         options = {**self.properties, "fetchsize": _ROWS_PER_CALL, "preferTimestampNTZ": "true"}
         return self.spark.read.jdbc(self.url, quoted(name), predicates=ranges, properties=options)
-
-
-def quoted(name: str) -> str:
-    """A SQL identifier."""
-    return '"' + name.replace('"', '""') + '"'
-
-
-def literal(value: str | datetime | None) -> str:
-    """A SQL literal for a text or a time; None is a null time."""
-    if isinstance(value, str):
-        return "'" + value.replace("'", "''") + "'"
-    return f"CAST({literal(value.isoformat(' ')) if value else 'NULL'} AS TIMESTAMP)"

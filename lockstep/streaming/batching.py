@@ -30,9 +30,9 @@ _PENDING_SCHEMA = f"poll timestamp_ntz, {KEY} string, batch_no bigint"
 def number_polls(records: DataFrame, min_records: int) -> DataFrame:
     """Give each ``poll`` a ``batch_no``; a batch closes with the poll that fills it.
 
-    Numbering continues from the ``batch_no`` of records that have one. Where a batch ends depends
-    on all polls before it, so one task walks through them. It sees only one count per poll, which
-    is 288 rows per day however many records there are.
+    Polls whose records have a ``batch_no`` already come first, and numbering continues from it.
+    Where a batch ends depends on all polls before it, so one task walks through them. It sees only
+    one count per poll, which is 288 rows per day however many records there are.
     """
 
     def walk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +49,7 @@ def number_polls(records: DataFrame, min_records: int) -> DataFrame:
     polls = records.groupBy("poll").agg(
         F.count("*").alias("size"), F.max("batch_no").alias("known")
     )
-    in_order = polls.repartition(1).sortWithinPartitions("poll")
+    in_order = polls.repartition(1).sortWithinPartitions(F.isnull("known"), "poll")
     return in_order.mapInArrow(walk, "poll timestamp_ntz, batch_no bigint")
 
 

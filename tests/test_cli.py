@@ -6,6 +6,7 @@ import pytest
 
 from lockstep import CONTACTS
 from lockstep.cli import main
+from lockstep.sources.jdbc import Database
 from tests.support import by_id, day, record, records, table, values
 
 
@@ -72,6 +73,31 @@ def test_backfill_then_stream(spark, run, warehouse, tmp_path):
     assert values(warehouse.state.read(), "watermark", "records_synced") == {(day(5), 1): 1}
 
 
+def test_healing_each_kind_of_difference_satisfies_validation(run, awkward_dir):
+    words = ["--data", awkward_dir, "--start-from", awkward_dir, "--only", "companies"]
+    assert run("validate", *words)[0] == 1
+    assert run("heal", "vanished", *words, "--max-delete-fraction", 0)[0] == 1
+    for kind in ("outdated", "missing", "vanished", "returned"):
+        assert run("heal", kind, *words)[0] == 0
+    assert run("validate", *words)[0] == 0
+
+
+def test_sync_from_landed_pages(run, warehouse, tmp_path):
+    # The response is made up for the test.
+    body = json.dumps({"results": [record("1", day(1)), record("1", day(2))]})
+    attempt = {"page_id": 1, "object_type": "contacts", "http_status": 200, "body": body}
+    (tmp_path / "responses.json").write_text(json.dumps(attempt))
+    status, output = run("sync-pages", "--responses", tmp_path / "responses.json")
+    assert (status, "fetched=2 duplicates_dropped=1" in output) == (0, True)
+    assert by_id(warehouse.table("contacts").read(), "modified_at") == {"1": day(2)}
+
+
+def test_sync_into_a_database(spark, sample_dir, capsys):
+    words = ["sync-sql", "--data", sample_dir, "--url", Database.from_session(spark).url]
+    assert main(words) == 0
+    assert capsys.readouterr().out.count("status=ok") == 2
+
+
 def test_generate_and_export(run, awkward_dir, tmp_path, capsys):
     status, output = run("generate", "--contacts", 120, "--outbox", tmp_path / "samples")
     assert (status, "contacts: wrote 120 of 120" in output) == (0, True)

@@ -3,20 +3,16 @@
 from datetime import datetime
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
-from lockstep import CONTACTS, CountMismatch, DataFolder, Source, TooManyDeletions
+from lockstep import CONTACTS, CountMismatch, DataFolder, Source, SyncError, TooManyDeletions
 from lockstep.operators.frames import small_frame
 from lockstep.operators.pages import page_changes
-from lockstep.operators.records import flatten
 from lockstep.plans import healing, ingest, maintenance
 from lockstep.plans.backfill import MAX_STEPS, Backfill
-from lockstep.plans.external import ExternalTable
 from lockstep.plans.keyed import ChangeLog, sync_change_log
 from lockstep.queries.common import reopen
-from lockstep.sources.jdbc import Database
 from lockstep.sources.responses import RESPONSE_SCHEMA, land_responses, read_responses
-from tests.support import by_id, day, record, records, table, values
+from tests.support import day, record, records, table, values
 
 NOW = day(20)
 
@@ -82,20 +78,22 @@ def test_deletions_are_allowed_up_to_the_limit_exactly(spark, warehouse, contact
 
 
 def test_backfill_resumes_with_its_first_split_and_saves_the_watermark_last(spark, warehouse):
-    first = Backfill(warehouse, listing(spark, *range(50)), NOW, chunk_size=5)
+    first = Backfill.start(warehouse, listing(spark, *range(50)), NOW, chunk_size=5)
     first.load(max_steps=6)
     finished = warehouse.folder.glob("*/loaded/*")
-    with pytest.raises(ValueError, match="cannot publish"):
+    with pytest.raises(SyncError, match="before steps"):
         first.publish()
     assert not warehouse.state.exists
 
-    resumed = Backfill(reopen(warehouse), listing(spark), NOW, chunk_size=1000)
+    resumed = Backfill.start(reopen(warehouse), listing(spark), NOW, chunk_size=1000)
     assert (resumed.n_chunks, resumed.pending()) == (10, [6, 7])
     resumed.load()
     parts = warehouse.folder.glob("*/loaded/*")
     assert (parts[:6], len(parts)) == (finished, MAX_STEPS)
     assert resumed.publish().target_count == 50
     assert values(warehouse.state.read(), "watermark", "counts_match") == {(day(1), True): 1}
+    with pytest.raises(SyncError, match="loaded already"):
+        resumed.publish()
 
 
 def test_landed_responses_read_back_unchanged(spark, awkward_dir, tmp_path):
@@ -140,25 +138,3 @@ def test_any_change_log_can_be_synced(spark, warehouse):
     sync_change_log(warehouse, spec, changes((1, day(1, 5), 5, 9.0), (2, day(3), 6, None)), day(21))
     stored = warehouse.table("prices", key=("sku",)).read()
     assert values(stored) == {(1, 5.0, day(1), NOW): 1, (2, None, day(3), day(21)): 1}
-
-
-def test_external_merge_and_state_commit_together(spark):
-    database = Database.from_session(spark)
-    external = ExternalTable(database, CONTACTS)
-    for _ in range(2):
-        external.prepare()
-    external.take_over(table(spark, {"id": "1", "phone": "5", "is_deleted": True}), day(2), NOW)
-    batch = [record("1", day(3), phone="o'clock"), record("2", day(3)), record("old", day(1))]
-    changes = flatten(records(spark, *batch), CONTACTS)
-
-    database.execute('ALTER TABLE "sync_state" ADD CONSTRAINT few CHECK ("records_synced" < 2)')
-    with pytest.raises(Py4JJavaError):
-        external.sync(changes, NOW)
-    assert (by_id(external.read(), "phone"), external.watermark) == ({"1": "5"}, day(2))
-
-    database.execute('ALTER TABLE "sync_state" DROP CONSTRAINT few')
-    assert external.sync(changes, NOW).records_synced == 2
-    assert by_id(external.read(), "phone") == {"1": "o'clock", "2": None}
-    assert by_id(external.read(), "is_deleted") == {"1": True, "2": False}
-    assert external.watermark == day(3)
-    assert database.first_row("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == ["2"]

@@ -20,7 +20,7 @@ from lockstep import (
 )
 from lockstep.plans.change_check import check_changes, gated_sync
 from lockstep.plans.maintenance import add_property_column
-from lockstep.plans.sync import SyncRun
+from lockstep.plans.sync import start_run, write_table
 from lockstep.queries.common import reopen
 from tests.support import by_id, day, record, records, table, values
 
@@ -131,7 +131,7 @@ def test_lookback_catches_an_update_that_landed_behind_the_watermark(spark, ware
 def test_restart_before_the_state_write_counts_the_run_once(spark, warehouse):
     sync_entity(warehouse, source(spark, record("1", day(1))), NOW)
     changes = source(spark, record("1", day(2)), record("2", day(3)))
-    SyncRun(warehouse, changes, NOW).write_table()
+    write_table(warehouse, start_run(warehouse, changes, NOW))
     assert (state(warehouse).watermark, state(warehouse).skipped_runs) == (day(1), 0)
 
     sync_entity(reopen(warehouse), changes, NOW)
