@@ -47,7 +47,7 @@ def _sources(spark: SparkSession, args: Namespace) -> list[Source]:
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     names = [*(entity.name for entity in ENTITIES), STATE_TABLE]
     seeds = DataFolder(spark, args.start_from).paths(*names) if args.start_from else {}
-    return Warehouse(spark, args.warehouse, seeds)
+    return Warehouse(spark, args.warehouse, seeds, args.bucketed)
 
 
 def _options(args: Namespace) -> SyncOptions:
@@ -190,6 +190,7 @@ def _parser() -> ArgumentParser:
     data.add_argument("--data", required=True, help="folder with the feeds, listings and drafts")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
     warehouse.add_argument("--start-from", help="folder with existing tables to take over")
+    warehouse.add_argument("--bucketed", action="store_true", help="write tables bucketed by id")
     only.add_argument("--only", choices=[entity.name for entity in ENTITIES])
     clock.add_argument("--run-at", type=datetime.fromisoformat, default=utc_now(), help="in UTC")
     guard.add_argument("--max-delete-fraction", type=float, help="refuse to flag more of the ids")

@@ -11,6 +11,9 @@ KEY = "id"
 KEY_WIDTH = 50
 TEXT_WIDTH = 255
 
+# The property that holds the version of every object type except contacts.
+USUAL_VERSION_PROPERTY = "hs_lastmodifieddate"
+
 DELETE_FIELDS = (
     StructField("is_deleted", BooleanType()),
     StructField("deleted_at", TimestampNTZType()),
@@ -38,7 +41,7 @@ class Entity:
     name: str
     singular: str
     payload: tuple[str, ...]
-    version_property: str = "hs_lastmodifieddate"
+    version_property: str = USUAL_VERSION_PROPERTY
     created_property: str = "createdate"
     required: tuple[str, ...] = ()
     widths: Mapping[str, int] = field(default_factory=dict, hash=False)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lockstep.entities import KEY
 from lockstep.functions.text import match_key, phone_key
 from lockstep.operators.duplicates import collapse_max
-from lockstep.operators.skew import HotKeys, hot_threshold, lookup_join
+from lockstep.operators.skew import HotKeys, keep_noting_hot_keys, lookup_join
 from lockstep.operators.tombstones import active_rows
 from lockstep.sources.scratch import Scratch, measured
 
@@ -29,11 +29,9 @@ def _contract(
     )
     choices = ends.groupBy("node").agg(
         F.expr(f"min_by(first, (xxhash64(first, {seed}), first)) AS component"),
-        F.count("*").alias("degree"),
+        F.count("*").alias("size"),
     )
-    is_hot = f"degree >= {hot_threshold(edges, n_edges)}"
-    choices, tally = measured(choices, hot=f"collect_list(IF({is_hot}, xxhash64(node), NULL))")
-    return scratch.keep(choices.drop("degree")), HotKeys(tuple(tally.get["hot"]))
+    return keep_noting_hot_keys(choices, "node", n_edges, scratch)
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:

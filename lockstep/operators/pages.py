@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockstep.entities import ENTITIES, KEY, Entity
+from lockstep.entities import ENTITIES, KEY, USUAL_VERSION_PROPERTY, Entity
 from lockstep.operators.frames import with_costly_column
 from lockstep.operators.records import flatten, property_value
 
@@ -92,7 +92,7 @@ def page_changes(entries: DataFrame, entity: Entity) -> DataFrame:
 
 def version_text(entities: Sequence[Entity] = ENTITIES) -> Column:
     """The unparsed version of a record whose ``object_type`` varies from row to row."""
-    text = property_value(Entity.version_property)
+    text = property_value(USUAL_VERSION_PROPERTY)
     for entity in entities:
         own = property_value(entity.version_property)
         text = F.when(F.col("object_type") == entity.name, own).otherwise(text)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lockstep.entities import KEY
 from lockstep.functions.times import MILLISECOND, epoch_millis, floor_time
 from lockstep.operators.records import changed_between
-from lockstep.operators.skew import lookup_join, most_frequent
+from lockstep.operators.skew import keep_noting_hot_keys, lookup_join, most_frequent
 from lockstep.operators.tombstones import active_rows
 from lockstep.sources.scratch import Scratch
 
@@ -50,24 +50,23 @@ def approx_key_differences(listing: DataFrame, table: DataFrame, scratch: Scratc
     need not fit on one machine. Only the words on which the sides differ, about one per wrong id,
     are joined back. An id with a bit that the other side lacks is certainly absent there.
     """
-    words = max(listing.count(), table.count()) // _IDS_PER_WORD + 1
+    both = _ids_of_both(listing, table)
+    total = both.count()
+    words = total // (2 * _IDS_PER_WORD) + 1
     bits = " | ".join(
         f"shiftleft(1L, shiftrightunsigned(hash({KEY}), {6 * draw}) & 63)"
         for draw in range(_BITS_PER_ID)
     )
-    ids = _ids_of_both(listing, table).selectExpr(
-        "*", f"pmod(xxhash64({KEY}), {words}) AS word", f"{bits} AS bits"
-    )
-    differing = (
-        ids.groupBy("word")
-        .agg(
-            F.expr("bit_or(IF(listed, bits, 0)) AS listed_bits"),
-            F.expr("bit_or(IF(listed, 0, bits)) AS active_bits"),
-        )
-        .where("listed_bits <> active_bits")
+    ids = both.selectExpr("*", f"pmod(xxhash64({KEY}), {words}) AS word", f"{bits} AS bits")
+    filters = ids.groupBy("word").agg(
+        F.expr("bit_or(IF(listed, bits, 0)) AS listed_bits"),
+        F.expr("bit_or(IF(listed, 0, bits)) AS active_bits"),
+        F.count("*").alias("size"),
     )
+    differ = "listed_bits <> active_bits"
+    differing, hot = keep_noting_hot_keys(filters, "word", total, scratch, differ)
     return (
-        lookup_join(ids, scratch.keep(differing), "word", "inner")
+        lookup_join(ids, differing, "word", "inner", hot)
         .where("(bits & ~IF(listed, active_bits, listed_bits)) <> 0")
         .selectExpr(KEY, "IF(listed, 'missing', 'vanished') AS difference")
         .distinct()
@@ -103,7 +102,5 @@ def approx_hot_records(feed: DataFrame, share: float = 0.01) -> DataFrame:
         F.count("*").alias("feed_records"),
         most_frequent(F.col(KEY), int(1 / cutoff) + 1).alias("top"),
     )
-    return (
-        summary.selectExpr(f"inline(top) AS ({KEY}, n_records)", "feed_records")
-        .where(F.col("n_records") >= F.col("feed_records") * cutoff)
-    )
+    commonest = summary.selectExpr(f"inline(top) AS ({KEY}, n_records)", "feed_records")
+    return commonest.where(F.col("n_records") >= F.col("feed_records") * cutoff)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.operators.frames import shuffle_partitions
+from lockstep.sources.scratch import Scratch, measured
 
 MIN_HOT_ROWS = 1_000
 MAX_HOT_KEYS = 2_000
@@ -28,7 +29,7 @@ def most_frequent(value: Column, how_many: int) -> Column:
     return F.call_function("approx_top_k", value, F.lit(how_many), F.lit(size))
 
 
-def hot_threshold(rows: DataFrame, total: int) -> int:
+def _hot_threshold(rows: DataFrame, total: int) -> int:
     """Rows from which a key is hot: it would fill half an average shuffle partition alone."""
     return max(MIN_HOT_ROWS, total // (2 * shuffle_partitions(rows)))
 
@@ -49,7 +50,7 @@ class HotKeys:
         tasks = max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows))
         hashes = rows.select(F.xxhash64(*key).alias("hash")).coalesce(tasks)
         total, top = hashes.agg(F.count("*"), most_frequent(F.col("hash"), MAX_HOT_KEYS)).first()
-        threshold = hot_threshold(rows, total)
+        threshold = _hot_threshold(rows, total)
         return cls(tuple(sorted(item for item, count in top if count >= threshold)))
 
     def __bool__(self) -> bool:
@@ -64,6 +65,19 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys()
 
 
+def keep_noting_hot_keys(
+    groups: DataFrame, key: str, total: int, scratch: Scratch, condition: str = "true"
+) -> tuple[DataFrame, HotKeys]:
+    """Store the ``groups`` that meet ``condition``, and learn the hot keys from the same write.
+
+    ``groups`` is an aggregate by ``key`` whose column ``size`` counts each key's rows of ``total``.
+    """
+    is_hot = f"size >= {_hot_threshold(groups, total)}"
+    groups, tally = measured(groups, hot=f"collect_list(IF({is_hot}, xxhash64(`{key}`), NULL))")
+    kept = scratch.keep(groups.where(condition).drop("size"))
+    return kept, HotKeys(tuple(sorted(tally.get["hot"])))
+
+
 def row_salt(rows: DataFrame, salts: int) -> Column:
     """A number below ``salts`` that spreads rows evenly and is the same when a task is retried.
 

@@ -56,6 +56,7 @@ def sync_from_pages(
     winners = winning_rows(page_changes(entries, entity), entity, run_at, arrival=PAGE_ORDER)
     run = start_run(warehouse, Source(entity), run_at, Mode.INCREMENTAL)
     report = write_table(warehouse, run, winners)
+    report.rejected = entries.where("status <> 'record'").count()
     log.info("%s", report)
     return report
 

@@ -64,9 +64,10 @@ def sync_change_log(
         version = F.col(spec.version)
         changes = changes.where(version.isNull() | (version >= at(whole_millis(since))))
 
+    table = warehouse.table(spec.name, key=(spec.key,))
     usable = f"`{spec.key}` IS NOT NULL"
     rows, tally = measured(
-        _newest_rows(changes, spec),
+        table.arranged(_newest_rows(changes, spec)),
         fetched=f"coalesce(sum(IF({usable}, _records, 0)), 0)",
         rejected=f"coalesce(sum(IF({usable}, 0, _records)), 0)",
         records_synced=f"count_if({usable})",
@@ -75,7 +76,6 @@ def sync_change_log(
     rows = rows.where(usable).drop("_records").withColumns(stamps or {"synced_at": at(run_at)})
 
     # A winner replaces its whole row, so the stored table does not even have to be read.
-    table = warehouse.table(spec.name, key=(spec.key,))
     if table.exists:
         table.patch(rows)
     else:

@@ -62,7 +62,7 @@ class SyncReport:
 
     Attributes:
         fetched: Records in the batch, before ``duplicates_dropped`` reduced it to one per id.
-        rejected: Records of a stream or a change log that had no usable key or version.
+        rejected: Pages and records that were set aside as unusable.
         bad_times: Time texts of the records kept that did not parse and became null.
         inserted: Ids of the batch that had no row.
         missing: Listed ids that were not active after the upsert. Their records are fetched, and

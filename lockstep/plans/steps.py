@@ -147,7 +147,8 @@ class Merge:
 
     def write(self) -> dict[str, int]:
         """Write the rows, and return how many were ``inserted`` and ``rows_collapsed``."""
-        rows, tally = measured(self.rows, **_MERGE_FIGURES)
+        final = self.rows if self.is_patch else self.table.arranged(self.rows)
+        rows, tally = measured(final, **_MERGE_FIGURES)
         rows = rows.drop(INSERTED, _COPIES)
         if self.is_patch:
             self.table.patch(rows)

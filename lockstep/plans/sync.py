@@ -48,7 +48,7 @@ def write_table(warehouse: Warehouse, run: SyncRun, winners: DataFrame | None =
     winners = run.fetch() if winners is None else winners
     if run.mode is Mode.INITIAL and table.read().isEmpty():
         # With nothing to merge into, the batch is the table and need not be staged first.
-        rows, tally = measure_batch(winners, run.entity)
+        rows, tally = measure_batch(table.arranged(winners), run.entity)
         table.replace(add_missing_columns(rows, table.read().schema), unique=True)
         report.count_batch(tally)
         report.count_merge(inserted=report.records_synced, rows_collapsed=0)

@@ -25,7 +25,7 @@ def new_warehouse(data: DataFolder, *tables: str, **renamed: str) -> Warehouse:
 
 def reopen(warehouse: Warehouse) -> Warehouse:
     """The same warehouse as a new process would find it, knowing only what is stored."""
-    return Warehouse(warehouse.spark, warehouse.folder.path, warehouse.seeds)
+    return Warehouse(warehouse.spark, warehouse.folder.path, warehouse.seeds, warehouse.bucketed)
 
 
 def stored_watermark(data: DataFolder, entity: Entity) -> datetime | None:

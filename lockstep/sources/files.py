@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -15,29 +17,36 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _locate(self):
+    def locate(self) -> tuple[Any, Any]:
+        """The Hadoop ``FileSystem`` and ``Path`` objects for it."""
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its scheme, as ``glob`` gives it."""
+        system, location = self.locate()
+        return system.makeQualified(location).toString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
-        system, location = self._locate()
+        system, location = self.locate()
         return system.exists(location)
 
     def create(self) -> None:
         """Make the folder and its parents."""
-        system, location = self._locate()
+        system, location = self.locate()
         system.mkdirs(location)
 
     def glob(self, pattern: str) -> list[str]:
         """Sorted paths below the folder that match ``pattern``."""
-        system, location = (self / pattern)._locate()
+        system, location = (self / pattern).locate()
         return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
     def write_text(self, name: str, text: str) -> str:
         """Create a small file that must not exist yet, and return its path."""
         file = self / name
-        system, location = file._locate()
+        system, location = file.locate()
         stream = system.create(location, False)
         try:
             stream.write(text.encode())

@@ -8,7 +8,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
+from pathlib import Path
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,11 +83,11 @@ class Database:
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
-        if not is_single_process(spark):
+        location = urlparse(new_run_folder(spark, "database").path)
+        if not is_single_process(spark) or location.scheme not in ("", "file"):
             raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
-        folder = new_run_folder(spark, "database")
-        folder.create()
-        path = folder.path.removeprefix("file:")
+        path = Path(location.path).resolve()
+        path.mkdir(parents=True)
         spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
         return cls(spark, f"jdbc:derby:{path}/warehouse;create=true")
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lockstep.operators.frames import small_frame
+from lockstep.sources.buckets import Buckets
 from lockstep.sources.files import Folder
 
 _MARKER = "_SUCCESS"
@@ -35,11 +36,20 @@ class Parts:
         """A label for one more part, in a folder whose parts are simply numbered."""
         return f"{len(self.finished()) + 1:06d}"
 
-    def add(self, label: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def add(
+        self,
+        label: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+    ) -> str:
         """Write a part and return its path. Of several with one label, only one is ever read."""
-        path = (self.folder / f"{label}.{uuid.uuid4().hex[:12]}").path
+        path = (self.folder / f"{label}.{uuid.uuid4().hex[:12]}").uri
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=list(partition_by) or None)
+        if buckets:
+            buckets.write(writer, path)
+        else:
+            writer.parquet(path, partitionBy=list(partition_by) or None)
         return path
 
     def read(self, schema: StructType | str, label: str = "*") -> DataFrame:

@@ -56,7 +56,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_: Any) -> None:
-        system, own_folder = self._folder._locate()
+        system, own_folder = self._folder.locate()
         system.delete(own_folder, True)
 
     def keep(self, rows: DataFrame) -> DataFrame:

@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lockstep.entities import KEY
-from lockstep.operators.frames import add_missing_columns, small_frame, union_all
+from lockstep.operators.frames import (
+    add_missing_columns,
+    shuffle_partitions,
+    small_frame,
+    union_all,
+)
 from lockstep.operators.merge import without_keys
+from lockstep.sources.buckets import Buckets
 from lockstep.sources.files import Folder
 from lockstep.sources.parts import Parts
 
@@ -30,6 +36,7 @@ class _Layout:
 
     snapshot: str | None
     unique: bool = False
+    buckets: int = 0
     patches: list[str] = field(default_factory=list)
     version: int = 0
 
@@ -44,15 +51,22 @@ class Table:
         folder: Where the table's parts are written.
         key: The columns by which a patch replaces rows.
         seed: An existing Parquet table that is read until the first snapshot. It is never changed.
+        bucketed: Write unique snapshots with one bucket per shuffle partition. Patches and batches
+            of any size then meet them without shuffling them. It needs a writable catalog.
     """
 
     def __init__(
-        self, folder: Folder, key: Sequence[str] = (KEY,), seed: str | None = None
+        self,
+        folder: Folder,
+        key: Sequence[str] = (KEY,),
+        seed: str | None = None,
+        bucketed: bool = False,
     ) -> None:
         self.spark = folder.spark
         self.key = tuple(key)
         self._parts = Parts(folder)
         self._seed = seed
+        self._bucketed = bucketed
         self._schemas: dict[str, StructType] = {}
 
     @property
@@ -82,17 +96,28 @@ class Table:
             notes = StructType.fromDDL(notes)
         schema = StructType([*self._schema(layout.snapshot), *(notes or ())])
         reader = self.spark.read.schema(schema)
-        snapshot = reader.parquet(layout.snapshot)
+        if layout.buckets:
+            snapshot = Buckets(self.spark, layout.buckets, self.key).read(layout.snapshot, schema)
+        else:
+            snapshot = reader.parquet(layout.snapshot)
         if not layout.patches:
             return snapshot
         patches = [reader.parquet(path) for path in layout.patches]
         unpatched = without_keys(snapshot, union_all(patches), self.key)
         return unpatched.unionByName(self._newest_rows(patches))
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Unique rows, partitioned so that ``replace`` will not have to shuffle them."""
+        return rows.repartition(shuffle_partitions(rows), *self.key) if self._bucketed else rows
+
     def replace(self, rows: DataFrame, unique: bool = False) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
-        path = self._add(_UNIQUE_ROWS if unique else _ROWS, rows)
-        self._schemas[_name(path)] = _visible(rows.schema)
+        if unique and self._bucketed:
+            buckets = Buckets(self.spark, shuffle_partitions(rows), self.key)
+            path = self._add(f"{_UNIQUE_ROWS}-{buckets.count}", self.arranged(rows), buckets)
+        else:
+            path = self._add(_UNIQUE_ROWS if unique else _ROWS, rows)
+        self._schemas[path] = _visible(rows.schema)
 
     def patch(self, rows: DataFrame) -> None:
         """Replace or add the rows of some keys, one row each, without rewriting the others.
@@ -123,21 +148,21 @@ class Table:
     def _layout(self) -> _Layout:
         layout = _Layout(self._seed)
         for label, path in self._parts.finished().items():
-            number, kind = label.split("-")
+            number, kind, *buckets = label.split("-")
             if kind == _PATCH:
                 layout.patches.append(path)
             else:
-                layout = _Layout(path, unique=kind == _UNIQUE_ROWS)
+                layout = _Layout(path, kind == _UNIQUE_ROWS, *map(int, buckets))
             layout.version = int(number)
         return layout
 
-    def _add(self, kind: str, rows: DataFrame) -> str:
-        return self._parts.add(f"{self.version + 1:010d}-{kind}", rows)
+    def _add(self, kind: str, rows: DataFrame, buckets: Buckets | None = None) -> str:
+        return self._parts.add(f"{self.version + 1:010d}-{kind}", rows, buckets=buckets)
 
     def _schema(self, snapshot: str) -> StructType:
-        if _name(snapshot) not in self._schemas:
-            self._schemas[_name(snapshot)] = _visible(self.spark.read.parquet(snapshot).schema)
-        return self._schemas[_name(snapshot)]
+        if snapshot not in self._schemas:
+            self._schemas[snapshot] = _visible(self.spark.read.parquet(snapshot).schema)
+        return self._schemas[snapshot]
 
     def _newest_rows(self, patches: list[DataFrame]) -> DataFrame:
         """Per key, the row of the last patch that has it."""
@@ -155,9 +180,5 @@ def notes_of(schema: StructType) -> StructType:
     return StructType([column for column in schema if column.name.startswith("_")])
 
 
-def _name(path: str) -> str:
-    return path.rpartition("/")[2]
-
-
 def _visible(schema: StructType) -> StructType:
     return StructType([column for column in schema if not column.name.startswith("_")])

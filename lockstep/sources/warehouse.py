@@ -20,20 +20,29 @@ class Warehouse:
 
     ``seeds`` maps table names to existing Parquet tables that the warehouse takes over without
     copying: each is read in place until a job first writes that table.
+
+    ``bucketed`` is for tables whose batches are too large to broadcast; see ``Table``. It can be
+    turned on or off at any time, and takes effect with each table's next snapshot.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, seeds: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        seeds: Mapping[str, str] | None = None,
+        bucketed: bool = False,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.seeds = dict(seeds or {})
+        self.bucketed = bucketed
         self._tables: dict[tuple[str, ...], Table] = {}
 
     def table(self, name: str, key: tuple[str, ...] = (KEY,)) -> Table:
         """The table of that name, which need not exist yet."""
         if (name, *key) not in self._tables:
-            self._tables[name, *key] = Table(self.folder / name, key, self.seeds.get(name))
+            seed, bucketed = self.seeds.get(name), self.bucketed and name != STATE_TABLE
+            self._tables[name, *key] = Table(self.folder / name, key, seed, bucketed)
         return self._tables[name, *key]
 
     @property

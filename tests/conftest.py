@@ -13,12 +13,13 @@ from tests.folders import awkward_tables, write_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = get_session(
         {
             # Four threads, and a second attempt for each task as on a cluster.
             "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with an odd offset and clock changes shows any dependence on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         }

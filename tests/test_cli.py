@@ -84,11 +84,11 @@ def test_healing_each_kind_of_difference_satisfies_validation(run, awkward_dir):
 
 def test_sync_from_landed_pages(run, warehouse, tmp_path):
     # The response is made up for the test.
-    body = json.dumps({"results": [record("1", day(1)), record("1", day(2))]})
+    body = json.dumps({"results": [record("1", day(1)), record("1", day(2)), {"id": "2"}]})
     attempt = {"page_id": 1, "object_type": "contacts", "http_status": 200, "body": body}
     (tmp_path / "responses.json").write_text(json.dumps(attempt))
     status, output = run("sync-pages", "--responses", tmp_path / "responses.json")
-    assert (status, "fetched=2 duplicates_dropped=1" in output) == (0, True)
+    assert (status, "fetched=2 duplicates_dropped=1 rejected=1" in output) == (0, True)
     assert by_id(warehouse.table("contacts").read(), "modified_at") == {"1": day(2)}
 
 

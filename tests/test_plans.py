@@ -1,17 +1,20 @@
 """Properties of the physical plans that decide how the jobs behave on large tables."""
 
 import re
+from datetime import timedelta
 
-from lockstep import CONTACTS, DataFolder
-from lockstep.operators.merge import upsert, upserted_rows
+from lockstep import CONTACTS, DataFolder, Warehouse
+from lockstep.operators.merge import lookup_by_keys, upsert, upserted_rows
 from lockstep.operators.pages import audit_scans
 from lockstep.operators.reconcile import compare_keys
 from lockstep.operators.records import changed_between
 from lockstep.operators.tombstones import active_rows
 from lockstep.plans.ingest import append_to_change_log
 from lockstep.plans.steps import winning_rows
+from lockstep.plans.sync import start_run, write_table
+from lockstep.queries import statements
 from tests.folders import RUN_AT, WATERMARK
-from tests.support import plan
+from tests.support import assert_matches_sql, plan
 
 
 def shuffles(frame):
@@ -39,6 +42,22 @@ def test_small_batch_does_not_shuffle_the_table(spark, sample_dir, awkward_dir):
     assert shuffles(upsert(table, batch)) == 0
 
 
+def test_bucketed_table_is_not_shuffled_by_a_batch_of_any_size(
+    spark, awkward_dir, tmp_path, as_if_large
+):
+    data = DataFolder(spark, awkward_dir)
+    warehouse = Warehouse(spark, str(tmp_path), data.paths("contacts", "sync_state"), bucketed=True)
+    for run_at in (RUN_AT, RUN_AT + timedelta(minutes=15)):
+        write_table(warehouse, start_run(warehouse, data.source(CONTACTS), run_at))
+    patched = Warehouse(spark, str(tmp_path)).table("contacts").read()
+
+    # Spark turns a bucketed scan off if it has to shuffle the rows anyway.
+    assert "Bucketed: true" in plan(lookup_by_keys(patched, data.listing(CONTACTS)))
+    assert shuffles(patched) == 1
+    assert_matches_sql(patched, awkward_dir, statements.statement("sync_restart_after_stop"))
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
 def test_key_comparison_reads_no_payload_and_shuffles_once(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
     compared = compare_keys(data.listing(CONTACTS), data.table(CONTACTS))

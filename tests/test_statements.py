@@ -1,16 +1,36 @@
 """Every query that has a SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lockstep.queries import statements
 from lockstep.queries.catalog import named_queries
 from tests.support import assert_matches_sql
 
-QUERIES = named_queries()
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side: on tables this small, each leaves cores idle."""
+
+    def compare(name, folder):
+        result = named_queries()[name](spark.newSession(), folder)
+        assert_matches_sql(result, folder, statements.statement(name))
+
+    # The first foreachBatch sets up callbacks, which two threads must not do at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compare, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", statements.names())
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, statements.statement(name))
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
