@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from lockstep.entities import ENTITIES, Entity
 from lockstep.errors import SyncError
+from lockstep.files import Folder
 from lockstep.functions.times import utc_now
 from lockstep.operators.duplicates import collapse_latest, collapse_max
 from lockstep.operators.state import Cadence
@@ -25,7 +26,6 @@ from lockstep.plans.external import ExternalTable
 from lockstep.plans.run import DEFAULT_OPTIONS, REPAIRING_OPTIONS, SyncOptions
 from lockstep.queries.catalog import named_queries
 from lockstep.session import get_session
-from lockstep.sources.files import Folder
 from lockstep.sources.inputs import FEED_SCHEMA, DataFolder, Source
 from lockstep.sources.jdbc import Database
 from lockstep.sources.responses import read_responses

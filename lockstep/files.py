@@ -33,6 +33,11 @@ class Folder:
         system, location = self.locate()
         return system.exists(location)
 
+    def size(self) -> int:
+        """The bytes of all files in it."""
+        system, location = self.locate()
+        return system.getContentSummary(location).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents."""
         system, location = self.locate()

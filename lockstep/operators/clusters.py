@@ -10,7 +10,7 @@ from lockstep.functions.text import match_key, phone_key
 from lockstep.operators.duplicates import collapse_max
 from lockstep.operators.skew import HotKeys, keep_noting_hot_keys, lookup_join
 from lockstep.operators.tombstones import active_rows
-from lockstep.sources.scratch import Scratch, measured
+from lockstep.scratch import Scratch, measured
 
 
 def _keep_edges(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:

@@ -15,7 +15,7 @@ from lockstep.operators.duplicates import collapse_max
 from lockstep.operators.frames import union_all
 from lockstep.operators.skew import HotKeys, lookup_join
 from lockstep.operators.tombstones import active_rows
-from lockstep.sources.scratch import Scratch
+from lockstep.scratch import Scratch
 
 # Ways in which a spelling can match, most trusted first.
 NAME_METHODS = ("same_name", "former_name", "shortened", "misspelt")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lockstep.entities import KEY, Entity
 from lockstep.operators.ordering import Timelines
 from lockstep.operators.records import changed_between
-from lockstep.sources.scratch import Scratch
+from lockstep.scratch import Scratch
 
 
 def _versions(changes: DataFrame, entity: Entity, scratch: Scratch) -> Timelines:

@@ -15,7 +15,7 @@ from lockstep.operators.duplicates import collapse_max
 from lockstep.operators.ordering import Timelines
 from lockstep.operators.skew import HotKeys, lookup_join
 from lockstep.operators.tombstones import active_rows, is_tombstone
-from lockstep.sources.scratch import Scratch
+from lockstep.scratch import Scratch
 
 
 def link_to_companies(contacts: DataFrame, companies: DataFrame) -> DataFrame:

@@ -58,16 +58,20 @@ def upserted_rows(table: DataFrame, batch: DataFrame, rank: Column | None = None
     )
 
 
-def upsert(table: DataFrame, batch: DataFrame, rank: Column | None = None) -> DataFrame:
-    """The whole table after an upsert: ``upserted_rows`` and all rows that it leaves alone."""
+def untouched_rows(table: DataFrame, batch: DataFrame, rank: Column | None = None) -> DataFrame:
+    """The rows that the same upsert leaves alone, in the same form."""
     if rank is None:
         untouched = without_keys(table, batch)
     else:
         offers = batch.select(F.col(KEY).alias("_key"), rank.alias("_rank"))
         outranked = (F.col(KEY) == F.col("_key")) & (F.col("_rank") >= rank)
         untouched = table.join(offers, outranked, "left_anti")
-    changed = upserted_rows(table, batch, rank)
-    return untouched.withColumn(INSERTED, F.lit(False)).unionByName(changed)
+    return untouched.withColumn(INSERTED, F.lit(False))
+
+
+def upsert(table: DataFrame, batch: DataFrame, rank: Column | None = None) -> DataFrame:
+    """The whole table after an upsert."""
+    return untouched_rows(table, batch, rank).unionByName(upserted_rows(table, batch, rank))
 
 
 def insert_rows(table: DataFrame, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from lockstep.functions.text import email_domain, match_key
 from lockstep.functions.times import at
 from lockstep.operators.duplicates import collapse_max
 from lockstep.operators.tombstones import is_tombstone
-from lockstep.sources.scratch import Scratch
+from lockstep.scratch import Scratch
 
 _RIDGE = 1.0
 _NEWTON_STEPS = 25

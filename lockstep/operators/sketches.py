@@ -12,7 +12,7 @@ from lockstep.functions.times import MILLISECOND, epoch_millis, floor_time
 from lockstep.operators.records import changed_between
 from lockstep.operators.skew import keep_noting_hot_keys, lookup_join, most_frequent
 from lockstep.operators.tombstones import active_rows
-from lockstep.sources.scratch import Scratch
+from lockstep.scratch import Scratch
 
 # 2^17 registers give a standard error of 0.3%.
 _HLL_PRECISION = 17

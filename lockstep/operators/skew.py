@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.operators.frames import shuffle_partitions
-from lockstep.sources.scratch import Scratch, measured
+from lockstep.scratch import Scratch, measured
 
 MIN_HOT_ROWS = 1_000
 MAX_HOT_KEYS = 2_000

@@ -13,13 +13,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from lockstep.entities import KEY
+from lockstep.files import Folder
 from lockstep.functions.times import MILLISECOND, as_utc
 from lockstep.operators.frames import union_labelled
 from lockstep.operators.records import changed_between
 from lockstep.operators.state import Mode, read_watermarks
 from lockstep.plans.run import DEFAULT_OPTIONS, SyncOptions, SyncReport
 from lockstep.plans.sync import save_state, start_run, write_table
-from lockstep.sources.files import Folder
 from lockstep.sources.inputs import Source
 from lockstep.sources.warehouse import Warehouse
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.entities import COMPANIES, CONTACTS, Entity
+from lockstep.files import Folder
 from lockstep.functions.draws import Draws
 from lockstep.functions.text import derive_domain, derive_email
 from lockstep.operators import samples
 from lockstep.operators.batches import BATCH_SIZE, pack_batches, summarise_export, unpack_batches
-from lockstep.sources.files import Folder
 from lockstep.sources.outbox import read_batches, write_batches
 from lockstep.sources.table import Table
 from lockstep.sources.warehouse import Warehouse

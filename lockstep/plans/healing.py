@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from lockstep.errors import CountMismatch
 from lockstep.functions.times import at
-from lockstep.operators.merge import insert_rows
+from lockstep.operators.merge import INSERTED, insert_rows
 from lockstep.operators.reconcile import compare_counts, outdated_rows
 from lockstep.operators.records import flatten, with_sync_columns
-from lockstep.operators.tombstones import restore, soft_delete
+from lockstep.operators.tombstones import FLAGGED, RESTORED, restore, soft_delete
 from lockstep.plans.steps import Differences, Merge, unique_table, winning_rows
+from lockstep.scratch import Scratch, measured
 from lockstep.sources.inputs import Source
-from lockstep.sources.scratch import Scratch, measured
 from lockstep.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,6 +26,14 @@ log = logging.getLogger(__name__)
 REFRESHED = "_refreshed"
 
 
+def _write_marked(table: Table, rows: DataFrame, mark: str) -> None:
+    """Store the table's new ``rows``. A unique table only needs a patch of the marked ones."""
+    if table.is_unique:
+        table.patch(rows.where(mark))
+    else:
+        table.replace(rows)
+
+
 def recover_missing(warehouse: Warehouse, source: Source, run_at: datetime) -> int:
     """Insert the listed records whose id has no row at all, and return their number."""
     entity, table = source.entity, warehouse.table(source.entity.name)
@@ -34,7 +42,7 @@ def recover_missing(warehouse: Warehouse, source: Source, run_at: datetime) -> i
         if found.missing:
             records = flatten(found.records(source.live_records, "missing"), entity)
             rows = winning_rows(records, entity, run_at).select(*entity.columns)
-            table.replace(insert_rows(table.read(), rows), table.is_unique)
+            _write_marked(table, insert_rows(table.read(), rows), INSERTED)
     log.info("%s: recovered %d ids", entity.name, found.missing)
     return found.missing
 
@@ -52,7 +60,7 @@ def flag_deleted(
         found = Differences.find(scratch, source.live_records, table.read())
         found.check_deletions(max_fraction)
         if found.vanished:
-            table.replace(soft_delete(table.read(), found.ids("vanished"), run_at), table.is_unique)
+            _write_marked(table, soft_delete(table.read(), found.ids("vanished"), run_at), FLAGGED)
     log.info("%s: flagged %d ids as deleted", source.entity.name, found.vanished)
     return found.vanished
 
@@ -63,7 +71,7 @@ def restore_deleted(warehouse: Warehouse, source: Source) -> int:
     with Scratch(warehouse.spark) as scratch:
         found = Differences.find(scratch, source.live_records, table.read(), tombstone_wins=True)
         if found.returned:
-            table.replace(restore(table.read(), found.ids("returned")), table.is_unique)
+            _write_marked(table, restore(table.read(), found.ids("returned")), RESTORED)
     log.info("%s: restored %d ids", source.entity.name, found.returned)
     return found.returned
 

@@ -13,7 +13,7 @@ from lockstep.operators.state import Mode, read_watermarks
 from lockstep.operators.versions import precedence
 from lockstep.plans.run import SyncReport
 from lockstep.plans.sync import save_state
-from lockstep.sources.scratch import measured
+from lockstep.scratch import measured
 from lockstep.sources.warehouse import Warehouse
 
 

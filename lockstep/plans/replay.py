@@ -14,8 +14,8 @@ from lockstep.operators.frames import small_frame
 from lockstep.operators.records import changed_between
 from lockstep.operators.state import Mode
 from lockstep.plans.sync import save_state, start_run, write_table
+from lockstep.scratch import Scratch
 from lockstep.sources.inputs import Source
-from lockstep.sources.scratch import Scratch
 from lockstep.sources.warehouse import Warehouse
 
 RUN_LOG_SCHEMA = (

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from lockstep.errors import CountMismatch
 from lockstep.functions.times import as_utc
-from lockstep.operators.frames import small_frame
+from lockstep.operators.frames import small_frame, union_all
 from lockstep.operators.records import changed_between, flatten
 from lockstep.operators.state import OUTCOME_SCHEMA, Cadence, Mode, merge_sync_state, next_runs
 from lockstep.operators.versions import VersionOrder
 from lockstep.plans.steps import Differences, measure_batch, winning_rows
+from lockstep.scratch import Scratch, measured
 from lockstep.sources.inputs import Source
-from lockstep.sources.scratch import Scratch, measured
 
 
 @dataclass(frozen=True)
@@ -145,6 +145,12 @@ class ChangeSet:
     deletions: DataFrame | None = None
     restorations: DataFrame | None = None
 
+    @property
+    def reflagged(self) -> DataFrame | None:
+        """All ids whose delete flag changes, or None."""
+        ids = [part for part in (self.deletions, self.restorations) if part is not None]
+        return union_all(ids) if ids else None
+
 
 class SyncRun:
     """A run for one entity. Unless ``mode`` is given, its row in ``state`` decides it."""

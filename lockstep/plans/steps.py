@@ -13,12 +13,12 @@ from lockstep.entities import KEY, Entity
 from lockstep.errors import TooManyDeletions
 from lockstep.functions.times import at
 from lockstep.operators.duplicates import collapse_max
-from lockstep.operators.merge import INSERTED, upsert, upserted_rows
+from lockstep.operators.merge import INSERTED, lookup_by_keys, untouched_rows, upsert, upserted_rows
 from lockstep.operators.reconcile import compare_keys
 from lockstep.operators.records import with_sync_columns
 from lockstep.operators.skew import lookup_join
 from lockstep.operators.versions import FEED_ORDER, VersionOrder, latest_per_key, precedence
-from lockstep.sources.scratch import Scratch, measured
+from lockstep.scratch import Scratch, measured
 from lockstep.sources.table import Table, notes_of
 from lockstep.sources.warehouse import Warehouse
 
@@ -127,23 +127,36 @@ class Merge:
 
     @classmethod
     def plan(
-        cls, table: Table, batch: DataFrame, guard_version: bool = False, rewrite: bool = False
+        cls,
+        table: Table,
+        batch: DataFrame,
+        guard_version: bool = False,
+        rewrite: bool = False,
+        other_ids: DataFrame | None = None,
     ) -> Merge:
         """Plan to upsert ``batch``, which has one row per id and should come from files.
 
-        A table that is known to be unique gets a patch of the changed rows, unless ``rewrite`` asks
-        for all rows. Any other table is collapsed on the way, so it is rewritten once.
+        A table that is known to be unique gets a patch of the changed rows. Any other table is
+        collapsed on the way, so it is rewritten once.
 
-        ``guard_version`` keeps stored rows that are newer than the batch's. Note columns of the
-        batch then give the order of arrival, and the earlier arrival wins among equal versions.
+        Args:
+            guard_version: Keep stored rows that are newer than the batch's. Note columns of the
+                batch give the order of arrival, and the earlier arrival wins among equal versions.
+            rewrite: Write all rows in any case, because the batch is about as large as the table.
+            other_ids: Further ids whose stored rows a patch must hold, for the caller to change.
         """
         notes = notes_of(batch.schema)
         rank = precedence("modified_at", notes.fieldNames()) if guard_version else None
-        stored = table.read(notes)
         if not table.is_unique:
-            return cls(table, upsert(collapse_max(stored, _COPIES), batch, rank), is_patch=False)
-        merge = upsert if rewrite else upserted_rows
-        return cls(table, merge(stored.withColumn(_COPIES, F.lit(1)), batch, rank), not rewrite)
+            collapsed = collapse_max(table.read(notes), _COPIES)
+            return cls(table, upsert(collapsed, batch, rank), is_patch=False)
+        stored = table.read(notes).withColumn(_COPIES, F.lit(1))
+        if rewrite:
+            return cls(table, upsert(stored, batch, rank), is_patch=False)
+        rows = upserted_rows(stored, batch, rank)
+        if other_ids is not None:
+            rows = rows.unionByName(untouched_rows(lookup_by_keys(stored, other_ids), batch, rank))
+        return cls(table, rows, is_patch=True)
 
     def write(self) -> dict[str, int]:
         """Write the rows, and return how many were ``inserted`` and ``rows_collapsed``."""

@@ -19,8 +19,8 @@ from lockstep.operators.state import Mode
 from lockstep.operators.tombstones import active_rows, restore, soft_delete
 from lockstep.plans.run import DEFAULT_OPTIONS, SyncOptions, SyncReport, SyncRun, state_after
 from lockstep.plans.steps import Merge, measure_batch
+from lockstep.scratch import Scratch
 from lockstep.sources.inputs import Source
-from lockstep.sources.scratch import Scratch
 from lockstep.sources.table import Table
 from lockstep.sources.warehouse import Warehouse
 
@@ -55,7 +55,7 @@ def write_table(warehouse: Warehouse, run: SyncRun, winners: DataFrame | None =
     else:
         with Scratch(warehouse.spark) as scratch:
             merge = _plan_merge(table, run, winners, scratch)
-            if report.fetched or not merge.is_patch:
+            if report.records_synced or report.deleted or not merge.is_patch:
                 report.count_merge(**merge.write())
     if run.validates:
         report.target_count = active_rows(table.read()).count()
@@ -71,10 +71,15 @@ def preview(warehouse: Warehouse, run: SyncRun) -> SyncReport:
 
 
 def _plan_merge(table: Table, run: SyncRun, winners: DataFrame, scratch: Scratch) -> Merge:
-    """Plan all of a run's changes as one write. Only an incremental run can make it a patch."""
+    """Plan all of a run's changes as one write."""
     changes = run.plan(winners, table.read(), scratch)
-    rewrite = run.mode is not Mode.INCREMENTAL
-    merge = Merge.plan(table, changes.upserts, run.options.guard_version, rewrite)
+    merge = Merge.plan(
+        table,
+        changes.upserts,
+        run.options.guard_version,
+        rewrite=run.mode is Mode.INITIAL,
+        other_ids=changes.reflagged,
+    )
     rows = merge.rows
     if changes.deletions is not None:
         rows = soft_delete(rows, changes.deletions, run.run_at, NO_HOT_KEYS)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from lockstep.entities import KEY, Entity
 from lockstep.operators.state import read_watermarks
+from lockstep.scratch import new_run_folder
 from lockstep.sources.inputs import DataFolder
-from lockstep.sources.scratch import new_run_folder
 from lockstep.sources.warehouse import Warehouse
 
 # Queries run at a fixed time and with a fixed seed unless told otherwise, so that they repeat.

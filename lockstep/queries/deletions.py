@@ -11,8 +11,8 @@ from lockstep.operators import models, tombstones
 from lockstep.operators.frames import union_labelled
 from lockstep.plans import maintenance
 from lockstep.queries.common import RUN_AT, new_warehouse
+from lockstep.scratch import Scratch
 from lockstep.sources.inputs import DataFolder
-from lockstep.sources.scratch import Scratch
 
 
 def active_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from lockstep.operators.batches import describe_batches, summarise_export, unpac
 from lockstep.operators.frames import union_labelled
 from lockstep.plans import export
 from lockstep.queries.common import SEED, new_warehouse
+from lockstep.scratch import new_run_folder
 from lockstep.sources.inputs import DataFolder
-from lockstep.sources.scratch import new_run_folder
 
 
 def _exported(data: DataFolder, entity: Entity) -> DataFrame:

@@ -11,8 +11,8 @@ from lockstep.operators import history, models, monitoring, sketches
 from lockstep.operators.frames import union_labelled
 from lockstep.operators.records import changed_between
 from lockstep.queries.common import RUN_AT, new_warehouse, stored_watermark
+from lockstep.scratch import Scratch
 from lockstep.sources.inputs import DataFolder
-from lockstep.sources.scratch import Scratch
 
 
 def property_census(spark: SparkSession, data_dir: str) -> DataFrame:

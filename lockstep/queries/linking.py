@@ -8,8 +8,8 @@ from lockstep.entities import COMPANIES, CONTACTS
 from lockstep.operators import links
 from lockstep.operators.clusters import cluster_contacts
 from lockstep.operators.fuzzy import fuzzy_link
+from lockstep.scratch import Scratch
 from lockstep.sources.inputs import DataFolder
-from lockstep.sources.scratch import Scratch
 
 
 def contact_company_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from lockstep.operators.tombstones import FLAGGED, RESTORED
 from lockstep.plans import healing
 from lockstep.plans.steps import Differences
 from lockstep.queries.common import RUN_AT, new_warehouse, typed_rows
+from lockstep.scratch import Scratch
 from lockstep.sources.inputs import DataFolder
-from lockstep.sources.scratch import Scratch
 from lockstep.sources.table import Table
 
 log = logging.getLogger(__name__)

@@ -13,7 +13,7 @@ from lockstep.queries.common import RUN_AT, new_warehouse
 from lockstep.sources.inputs import DataFolder
 from lockstep.streaming import batching, monitors, sync
 from lockstep.streaming.replay import Replay, run_replay
-from lockstep.streaming.sinks import LARGE_STATE, TINY_STATE, session_settings
+from lockstep.streaming.sinks import state_sized_for
 
 
 def _replay_feed(data: DataFolder, entity: Entity) -> Replay:
@@ -52,7 +52,7 @@ def stream_sync_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live state row of each entity after both feeds were streamed."""
     data = DataFolder(spark, data_dir)
     warehouse, (changes, feeds) = new_warehouse(data), _replay_all_changes(data)
-    with session_settings(spark, TINY_STATE):
+    with state_sized_for(spark, keys=len(feeds)):
         run_replay(monitors.track_feed_state(changes, warehouse), *feeds)
     return monitors.feed_state_table(warehouse).read()
 
@@ -61,7 +61,7 @@ def stream_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes and changed ids per entity and quarter of an hour, after both feeds were streamed."""
     data = DataFolder(spark, data_dir)
     warehouse, (changes, feeds) = new_warehouse(data), _replay_all_changes(data)
-    with session_settings(spark, LARGE_STATE):
+    with state_sized_for(spark, keys=sum(feed.n_rows for feed in feeds)):
         run_replay(monitors.count_changes(changes, warehouse), *feeds)
     return monitors.change_counts_table(warehouse).read()
 
@@ -70,7 +70,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company version, passed on once however often it was delivered."""
     data = DataFolder(spark, data_dir)
     warehouse, feed = new_warehouse(data), _replay_feed(data, COMPANIES)
-    with session_settings(spark, LARGE_STATE):
+    with state_sized_for(spark, keys=feed.n_rows):
         run_replay(monitors.drop_redeliveries(feed.stream, warehouse, COMPANIES), feed)
     return monitors.distinct_versions(warehouse, COMPANIES)
 

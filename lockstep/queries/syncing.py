@@ -23,10 +23,10 @@ from lockstep.plans.replay import replay_runs
 from lockstep.plans.run import DEFAULT_OPTIONS, REPAIRING_OPTIONS, SyncOptions
 from lockstep.plans.steps import winning_rows
 from lockstep.queries.common import RUN_AT, new_warehouse, reopen, stored_watermark
+from lockstep.scratch import Scratch
 from lockstep.sources.inputs import DataFolder
 from lockstep.sources.jdbc import Database
 from lockstep.sources.responses import land_responses, read_responses
-from lockstep.sources.scratch import Scratch
 from lockstep.sources.warehouse import STATE_TABLE
 
 SYNC_INTERVAL = timedelta(minutes=15)

@@ -10,7 +10,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.sources.files import Folder
+from lockstep.files import Folder
 
 
 def is_single_process(spark: SparkSession) -> bool:

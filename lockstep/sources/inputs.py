@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lockstep.entities import Entity
+from lockstep.files import Folder
 from lockstep.operators.records import flatten
 from lockstep.operators.state import STATE_SCHEMA
-from lockstep.sources.files import Folder
 from lockstep.sources.responses import RESPONSE_SCHEMA
 from lockstep.sources.warehouse import STATE_TABLE
 

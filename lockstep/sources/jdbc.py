@@ -15,7 +15,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from lockstep.errors import SyncError
-from lockstep.sources.scratch import is_single_process, new_run_folder
+from lockstep.scratch import is_single_process, new_run_folder
 
 URL_SETTING = "spark.lockstep.jdbc.url"
 _ROWS_PER_CALL = "5000"

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from lockstep.files import Folder
 from lockstep.operators.frames import small_frame
 from lockstep.sources.buckets import Buckets
-from lockstep.sources.files import Folder
 
 _MARKER = "_SUCCESS"
 

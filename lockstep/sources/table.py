@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lockstep.entities import KEY
+from lockstep.files import Folder
 from lockstep.operators.frames import (
     add_missing_columns,
     shuffle_partitions,
@@ -23,11 +24,13 @@ from lockstep.operators.frames import (
 )
 from lockstep.operators.merge import without_keys
 from lockstep.sources.buckets import Buckets
-from lockstep.sources.files import Folder
 from lockstep.sources.parts import Parts
 
 MAX_PATCHES = 16
-_ROWS, _UNIQUE_ROWS, _PATCH = "snapshot", "unique_snapshot", "patch"
+# The snapshot is only rewritten once the patches have grown to this share of its size.
+REWRITE_SHARE = 0.1
+
+_ROWS, _UNIQUE_ROWS, _PATCH, _ALL_PATCHES = "snapshot", "unique_snapshot", "patch", "all_patches"
 
 
 @dataclass
@@ -122,12 +125,19 @@ class Table:
     def patch(self, rows: DataFrame) -> None:
         """Replace or add the rows of some keys, one row each, without rewriting the others.
 
-        Each patch makes reading a little dearer, so ``MAX_PATCHES`` are folded into a snapshot.
+        Each patch makes reading a little dearer. So ``MAX_PATCHES`` of them are folded into one,
+        or into a new snapshot if they are large enough to be worth that.
         """
         self._add(_PATCH, rows)
         layout = self._layout()
-        if len(layout.patches) >= MAX_PATCHES:
-            self.replace(self.read(notes_of(rows.schema)), layout.unique)
+        if len(layout.patches) < MAX_PATCHES:
+            return
+        current = self.read(notes_of(rows.schema))
+        if sum(map(self._size, layout.patches)) >= REWRITE_SHARE * self._size(layout.snapshot):
+            self.replace(current, layout.unique)
+        else:
+            reader = self.spark.read.schema(current.schema)
+            self._add(_ALL_PATCHES, self._newest_rows([*map(reader.parquet, layout.patches)]))
 
     def ensure(self, fields: Sequence[StructField]) -> None:
         """Create the table if it is absent, or add the columns that it lacks. Safe to repeat."""
@@ -151,6 +161,8 @@ class Table:
             number, kind, *buckets = label.split("-")
             if kind == _PATCH:
                 layout.patches.append(path)
+            elif kind == _ALL_PATCHES:
+                layout.patches = [path]
             else:
                 layout = _Layout(path, kind == _UNIQUE_ROWS, *map(int, buckets))
             layout.version = int(number)
@@ -159,6 +171,9 @@ class Table:
     def _add(self, kind: str, rows: DataFrame, buckets: Buckets | None = None) -> str:
         return self._parts.add(f"{self.version + 1:010d}-{kind}", rows, buckets=buckets)
 
+    def _size(self, path: str) -> int:
+        return Folder(self.spark, path).size()
+
     def _schema(self, snapshot: str) -> StructType:
         if snapshot not in self._schemas:
             self._schemas[snapshot] = _visible(self.spark.read.parquet(snapshot).schema)

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from lockstep.entities import KEY, Entity
+from lockstep.files import Folder
 from lockstep.operators.state import STATE_SCHEMA
-from lockstep.sources.files import Folder
 from lockstep.sources.parts import Parts
 from lockstep.sources.table import Table
 

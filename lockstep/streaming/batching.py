@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from lockstep.entities import KEY, Entity
 from lockstep.functions.times import floor_time
-from lockstep.sources.scratch import Scratch, measured
+from lockstep.scratch import Scratch, measured
 from lockstep.sources.table import Table
 from lockstep.sources.warehouse import Warehouse
 from lockstep.streaming.sinks import batch_label, for_each_batch

@@ -66,7 +66,8 @@ def count_changes(
 ) -> DataStreamWriter:
     """Keep exact counts of records and ids per ``object_type`` and window of their version.
 
-    A late record corrects its window's stored row. Start it with ``LARGE_STATE``.
+    A late record corrects its window's stored row. The state has one key per window and id, so
+    start the stream under ``state_sized_for``.
     """
     table = change_counts_table(warehouse)
     table.ensure(StructType.fromDDL(_COUNT_SCHEMA).fields)
@@ -107,7 +108,7 @@ def distinct_versions(warehouse: Warehouse, entity: Entity) -> DataFrame:
 def drop_redeliveries(feed: DataFrame, warehouse: Warehouse, entity: Entity) -> DataStreamWriter:
     """Append each combination of id, version text and payload once, however late it is repeated.
 
-    Start it with ``LARGE_STATE``.
+    The state has one key per combination, so start the stream under ``state_sized_for``.
     """
     output = warehouse.parts(f"{entity.singular}_versions")
     version = property_value(entity.version_property).alias("version_text")

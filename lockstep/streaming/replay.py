@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lockstep.functions.times import EPOCH, at
-from lockstep.sources.scratch import new_run_folder
+from lockstep.scratch import new_run_folder
 from lockstep.streaming.sinks import catch_up
 
 INSTALMENTS = 3
@@ -21,7 +21,7 @@ class Replay:
     def __init__(self, rows: DataFrame, arrival: str, instalments: int = INSTALMENTS) -> None:
         time = F.col(arrival)
         shares = [step / instalments for step in range(instalments)]
-        [starts] = rows.select(F.percentile_approx(time, shares)).first()
+        self.n_rows, starts = rows.select(F.count("*"), F.percentile_approx(time, shares)).first()
         cuts = [at(start) for start in (starts or [EPOCH] * instalments)[1:]]
         begun = [F.lit(True), *(time >= cut for cut in cuts), F.lit(False)]
         self.instalments = [rows.where(this & ~later) for this, later in pairwise(begun)]

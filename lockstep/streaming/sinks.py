@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lockstep.sources.warehouse import Warehouse
 
-# Session settings for a stream whose state grows with the data: it then lives on the executors'
-# disks instead of their heaps, and each batch uploads only what it changed.
-LARGE_STATE = {
+# State that grows with the data lives on the executors' disks instead of their heaps, and each
+# batch uploads only what it changed.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Session settings for a stream whose state is one row per object type.
-TINY_STATE = {"spark.sql.shuffle.partitions": "1"}
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_KEYS_PER_STORE = 20_000
 
 
 def for_each_batch(
@@ -66,6 +66,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def state_sized_for(spark: SparkSession, keys: int) -> AbstractContextManager[None]:
+    """Settings under which to start a stream whose state will reach about this many ``keys``.
+
+    Every batch commits one store per partition, and adaptive execution never merges those.
+    """
+    stores = min(int(spark.conf.get(_PARTITIONS)), keys // _MIN_KEYS_PER_STORE + 1)
+    return session_settings(spark, {**_STATE_ON_DISK, _PARTITIONS: str(stores)})
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has landed since the last run, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

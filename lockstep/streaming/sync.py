@@ -23,7 +23,7 @@ from lockstep.plans.ingest import unpack_pages
 from lockstep.plans.run import SyncReport
 from lockstep.plans.steps import Merge, unique_table
 from lockstep.plans.sync import save_state
-from lockstep.sources.scratch import Scratch, measured
+from lockstep.scratch import Scratch, measured
 from lockstep.sources.warehouse import Warehouse
 from lockstep.streaming.sinks import batch_label, for_each_batch
 

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from lockstep.scratch import Scratch
 from lockstep.session import get_session
-from lockstep.sources.scratch import Scratch
 from lockstep.sources.warehouse import Warehouse
 from lockstep.streaming.sinks import session_settings
 from tests.folders import awkward_tables, write_folder

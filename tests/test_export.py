@@ -8,10 +8,10 @@ from pathlib import Path
 import pytest
 
 from lockstep import COMPANIES, CONTACTS, DataFolder
+from lockstep.files import Folder
 from lockstep.operators import samples
 from lockstep.plans.export import load_linked_records
 from lockstep.queries import exports
-from lockstep.sources.files import Folder
 from tests.folders import read_table
 from tests.support import values
 

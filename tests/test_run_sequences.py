@@ -5,8 +5,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from lockstep import REPAIRING_OPTIONS, DataFolder, Warehouse, sync_entity
 from lockstep.entities import CONTACTS, ENTITIES
 from lockstep.functions.times import whole_millis
+from lockstep.plans.steps import unique_table
 from lockstep.queries import statements, syncing
 from tests.brute_force import BruteForceSync
 from tests.folders import RUN_AT, awkward_tables, write_folder
@@ -39,6 +41,27 @@ def test_scheduled_runs_continue_from_the_saved_state(spark, folder):
     assert values(syncing.scheduled_sync_runs(spark, folder)) == expected
 
 
+def test_patched_table_equals_a_brute_force_one_after_each_run(spark, awkward_dir, tmp_path):
+    data, brute = DataFolder(spark, awkward_dir), BruteForceSync(awkward_dir, CONTACTS)
+    warehouse = Warehouse(spark, str(tmp_path), data.paths("contacts", "sync_state"))
+    modes = ["incremental", "incremental", "reconcile", "incremental", "reconcile", "initial"]
+    for number, mode in enumerate(modes):
+        now = RUN_AT + timedelta(days=number - 4)
+        report = sync_entity(warehouse, data.source(CONTACTS), now, mode, fail_on_mismatch=False)
+        assert report.status == brute.run(now, mode)
+        expected = Counter(tuple(row.values()) for row in brute.rows)
+        assert values(warehouse.table("contacts").read()) == expected
+
+
+def test_repairing_by_patch_equals_repairing_by_rewrite(spark, awkward_dir, tmp_path):
+    data = DataFolder(spark, awkward_dir)
+    warehouse = Warehouse(spark, str(tmp_path), data.paths("contacts", "sync_state"))
+    table = unique_table(warehouse, CONTACTS)
+    sync_entity(warehouse, data.source(CONTACTS), RUN_AT, "reconcile", REPAIRING_OPTIONS)
+    assert table.superseded() == []
+    assert_matches_sql(table.read(), awkward_dir, statements.statement("repairing_sync"))
+
+
 def test_gate_opens_only_for_enough_changes(spark, folder):
     brutes, expected = [BruteForceSync(folder, entity) for entity in ENTITIES], Counter()
     for number, minute in enumerate([0, 5], start=1):

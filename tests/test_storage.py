@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from lockstep.operators.frames import small_frame
 from lockstep.queries.common import reopen
-from lockstep.sources import scratch as scratch_space
-from lockstep.sources.scratch import Scratch
+from lockstep.scratch import Scratch, new_run_folder
 from lockstep.sources.table import MAX_PATCHES
 from lockstep.sources.warehouse import Warehouse
 from tests.support import by_id, values
@@ -50,7 +49,9 @@ def test_files_without_a_success_marker_are_never_read(spark, warehouse, tmp_pat
     assert by_id(table.read(), "n") == {"a": 1, "b": 3}
 
 
-def test_newest_patch_wins_and_many_are_folded_with_their_notes(spark, warehouse):
+@pytest.mark.parametrize(("share", "rewritten"), [(0.1, True), (1000, False)])
+def test_newest_patch_wins_and_many_are_folded(spark, warehouse, monkeypatch, share, rewritten):
+    monkeypatch.setattr("lockstep.sources.table.REWRITE_SHARE", share)
     table = warehouse.table("t")
     table.replace(frame(spark, a=0, b=0), unique=True)
     for number in range(1, MAX_PATCHES + 1):
@@ -59,7 +60,7 @@ def test_newest_patch_wins_and_many_are_folded_with_their_notes(spark, warehouse
         if number in (1, 11, MAX_PATCHES):
             added = {f"c{earlier + 1}": None for earlier in range(number)}
             assert by_id(table.read(), "n") == {"a": 0, "b": -number, **added}
-    assert len(table.superseded()) == MAX_PATCHES + 1
+    assert len(table.superseded()) == MAX_PATCHES + rewritten
     reopened = reopen(warehouse).table("t")
     assert reopened.is_unique
     assert reopened.read().columns == ["id", "n"]
@@ -86,4 +87,4 @@ def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch_space.new_run_folder(spark, "test")
+        new_run_folder(spark, "test")

@@ -9,6 +9,7 @@ from lockstep.functions import times
 from lockstep.operators.frames import small_frame
 from lockstep.streaming.sinks import session_settings
 
+# The broken texts among these are made up for the test.
 TEXTS = {
     "0": datetime(1970, 1, 1),
     "2024": datetime(1970, 1, 1, 0, 0, 2, 24_000),
