@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.entities import Entity
-from lockstep.functions.times import MILLISECOND, as_utc, at, parse_time, time_form, whole_millis
+from lockstep.functions.times import MILLISECOND, at, parse_time, time_form, whole_millis
 from lockstep.operators.frames import with_costly_column
 
-VERSION_DAY = "version_day"
+# Partition column of a change log: a day that is never before that of the row's version.
+LOG_DAY = "log_day"
 
 
 def flatten(records: DataFrame, entity: Entity) -> DataFrame:
@@ -51,17 +52,17 @@ def changed_between(
 
     Rows without a usable version are always left out. The lower bound is inclusive so that a record
     that shares the watermark's millisecond cannot be lost; the newest one is simply read again.
-    A change log that is partitioned by ``version_day`` is pruned to the days in range.
+    A change log that is partitioned by ``log_day`` is pruned to the days from ``since`` on.
     """
-    version, day = F.col("modified_at"), F.col(VERSION_DAY)
-    in_range, on_days = version.isNotNull(), day.isNotNull()
+    version = F.col("modified_at")
+    in_range = version.isNotNull()
     if since is not None:
         in_range &= version >= at(whole_millis(since))
-        on_days &= day >= as_utc(since).date().isoformat()
+        if LOG_DAY in rows.columns:
+            in_range &= F.col(LOG_DAY) >= at(since).cast("date")
     if until is not None:
         in_range &= version < at(whole_millis(until) + MILLISECOND)
-        on_days &= day <= as_utc(until).date().isoformat()
-    return rows.where(in_range & on_days if VERSION_DAY in rows.columns else in_range)
+    return rows.where(in_range)
 
 
 def with_sync_columns(rows: DataFrame, synced_at: Column) -> DataFrame:

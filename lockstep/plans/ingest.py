@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lockstep.entities import Entity
 from lockstep.functions.times import at
 from lockstep.operators.pages import PAGE_ORDER, page_changes, page_entries
-from lockstep.operators.records import VERSION_DAY, with_sync_columns, with_width_check
+from lockstep.operators.records import LOG_DAY, with_sync_columns, with_width_check
 from lockstep.operators.state import Mode
 from lockstep.plans.run import SyncReport
 from lockstep.plans.steps import winning_rows
@@ -80,11 +80,12 @@ def stage_records(
 
 
 def append_to_change_log(changes: DataFrame, path: str) -> DataFrame:
-    """Add flat changes to a log partitioned by the day of their version, and return the whole log.
+    """Add flat changes to a log that is partitioned by day, and return the whole log.
 
     A raw feed hides its versions inside a map, so every run must parse all of it. Given this log as
     its feed, a run opens only the days since its watermark. Appending twice is a redelivery.
     """
-    dated = changes.withColumn(VERSION_DAY, F.col("modified_at").cast("date"))
-    dated.hint("rebalance", VERSION_DAY).write.parquet(path, "append", partitionBy=VERSION_DAY)
+    # A late record is filed under the day it came, so that it does not need a tiny file of its own.
+    dated = changes.withColumn(LOG_DAY, F.greatest("modified_at", "received_at").cast("date"))
+    dated.hint("rebalance", LOG_DAY).write.parquet(path, "append", partitionBy=LOG_DAY)
     return changes.sparkSession.read.schema(dated.schema).parquet(path)

@@ -1,4 +1,8 @@
-"""An external SQL database: bulk reads and writes by the executors, and short transactions."""
+"""An external SQL database: bulk reads and writes by the executors, and short transactions.
+
+Times travel as text in both directions. As JDBC timestamps, they would be shifted by the time zone
+of each machine that handles them.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +17,7 @@ from typing import Any
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from lockstep.errors import SyncError
 from lockstep.scratch import is_single_process, new_run_folder
@@ -36,6 +41,20 @@ def literal(value: str | int | bool | datetime | None) -> str:
     return "NULL" if value is None else str(value).upper()
 
 
+def _is_time(column: StructField) -> bool:
+    return isinstance(column.dataType, TimestampNTZType)
+
+
+def staged_values(schema: StructType, table: str) -> dict[str, str]:
+    """SQL for each column's value, with its proper type, in a ``table`` made by ``staged``."""
+
+    def value(column: StructField) -> str:
+        stored = f"{table}.{quoted(column.name)}"
+        return f"CAST(CAST({stored} AS VARCHAR(32)) AS TIMESTAMP)" if _is_time(column) else stored
+
+    return {column.name: value(column) for column in schema}
+
+
 class Transaction:
     """Statements on one open JDBC connection."""
 
@@ -127,6 +146,8 @@ class Database:
         that, and the upload is then repeated.
         """
         expected = rows.count()
+        times = [column.name for column in rows.schema if _is_time(column)]
+        rows = rows.withColumns({name: rows[name].cast("string") for name in times})
         for _ in range(_UPLOAD_ATTEMPTS):
             name = f"staging_{uuid.uuid4().hex[:12]}"
             try:
@@ -142,7 +163,7 @@ class Database:
                         sql.execute(f"DROP TABLE {quoted(name)}")
         raise SyncError(f"could not upload exactly {expected} rows in {_UPLOAD_ATTEMPTS} attempts")
 
-    def read(self, name: str, split_by: str | None = None) -> DataFrame:
+    def read(self, name: str, schema: StructType, split_by: str | None = None) -> DataFrame:
         """A table, read in parallel by ranges of the column ``split_by``, a hexadecimal hash."""
         ranges = None
         if split_by:
@@ -150,5 +171,11 @@ class Database:
             cuts = [f"'{part * 0x10000 // parts:04x}'" for part in range(parts)]
             ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
             ranges.append(f"{column} >= {cuts[-1]}")
-        options = {**self.properties, "fetchsize": _ROWS_PER_CALL, "preferTimestampNTZ": "true"}
-        return self.spark.read.jdbc(self.url, quoted(name), predicates=ranges, properties=options)
+        columns = ", ".join(
+            ("CAST({0} AS VARCHAR(32)) AS {0}" if _is_time(one) else "{0}").format(quoted(one.name))
+            for one in schema
+        )
+        query = f"(SELECT {columns} FROM {quoted(name)}) stored"
+        options = {**self.properties, "fetchsize": _ROWS_PER_CALL}
+        rows = self.spark.read.jdbc(self.url, query, predicates=ranges, properties=options)
+        return rows.select(*(rows[one.name].cast(one.dataType) for one in schema))

@@ -69,7 +69,7 @@ def test_key_comparison_reads_no_payload_and_shuffles_once(spark, sample_dir):
 def test_change_log_is_pruned_to_the_days_since_the_watermark(spark, sample_dir, tmp_path):
     changes = DataFolder(spark, sample_dir).changes(CONTACTS)
     text = plan(changed_between(append_to_change_log(changes, str(tmp_path)), WATERMARK, RUN_AT))
-    assert re.search(r"PartitionFilters: .*version_day#\d+ >= 2025-06-24", text)
+    assert re.search(r"PartitionFilters: .*log_day#\d+ >= 2025-06-24", text)
     assert "GreaterThanOrEqual(modified_at,2025-06-24T09:41:07.250)" in text
 
 
