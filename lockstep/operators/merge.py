@@ -1,8 +1,7 @@
 """Keyed changes to a table: upserts and inserts.
 
-None of them uses a full outer join, which always shuffles both sides. The table only meets the
-batch's keys in semi and anti joins, so while Spark finds those small enough to broadcast the table
-is not shuffled at all, and beyond that size it is shuffled once.
+None of them uses a full outer join, which always shuffles both sides. While Spark finds the batch
+small enough to broadcast, the table's rows are not shuffled at all; beyond that size, once.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.entities import DELETE_COLUMNS, KEY
+from lockstep.operators.skew import lookup_join
 
 INSERTED = "_inserted"
 
@@ -70,7 +70,7 @@ def untouched_rows(table: DataFrame, batch: DataFrame, rank: Column | None = Non
 
 
 def upsert(table: DataFrame, batch: DataFrame, rank: Column | None = None) -> DataFrame:
-    """The whole table after an upsert."""
+    """The whole table after an upsert. No id may hold a large share of its rows."""
     return untouched_rows(table, batch, rank).unionByName(upserted_rows(table, batch, rank))
 
 
@@ -80,6 +80,18 @@ def insert_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
     return table.withColumn(INSERTED, F.lit(False)).unionByName(added, allowMissingColumns=True)
 
 
+def _absent(rows: DataFrame, table: DataFrame) -> DataFrame:
+    return without_keys(rows, table.select(KEY).distinct())
+
+
 def insert_missing(table: DataFrame, rows: DataFrame) -> DataFrame:
     """The table plus those ``rows`` whose id has no row in it, not even a tombstone."""
-    return insert_rows(table, without_keys(rows, table.select(KEY).distinct()))
+    return insert_rows(table, _absent(rows, table))
+
+
+def upsert_with_duplicates(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """``upsert`` for a table that was not collapsed, where one id may have any number of rows."""
+    overwritten = [name for name in batch.columns if name not in (KEY, *DELETE_COLUMNS)]
+    offered = lookup_join(table, batch.select(KEY, F.struct(*overwritten).alias("offer")), KEY)
+    values = {name: F.expr(f"IF(offer IS NULL, `{name}`, offer.`{name}`)") for name in overwritten}
+    return insert_rows(offered.withColumns(values).drop("offer"), _absent(batch, table))

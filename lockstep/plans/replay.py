@@ -33,8 +33,8 @@ def replay_runs(warehouse: Warehouse, source: Source, run_times: Sequence[dateti
     received = F.col("received_at")
     runs, too_late, table_rows, previous = [], [], 0, None
     with Scratch(warehouse.spark) as scratch:
-        # Parsed once into typed columns, the feed lets each run push its time range to the scan.
-        changes = scratch.keep(changed_between(source.changes))
+        # Parsed once and sorted within its files, the feed lets each run skip to its time range.
+        changes = scratch.keep(changed_between(source.changes).sortWithinPartitions("modified_at"))
         for run_no, run_at in enumerate(run_times, start=1):
             arrived = Source(source.entity, changes.where(received <= at(run_at)))
             run = start_run(warehouse, arrived, run_at, Mode.INCREMENTAL)

@@ -118,7 +118,8 @@ def _pending_batch(data: DataFolder, entity: Entity, run_at: datetime) -> DataFr
 def upsert(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """The contacts after the upsert alone, with their duplicates; new rows are ``inserted``."""
     data = DataFolder(spark, data_dir)
-    merged = merge.upsert(data.table(CONTACTS), _pending_batch(data, CONTACTS, run_at))
+    batch = _pending_batch(data, CONTACTS, run_at)
+    merged = merge.upsert_with_duplicates(data.table(CONTACTS), batch)
     return merged.withColumnRenamed(merge.INSERTED, "inserted")
 
 
