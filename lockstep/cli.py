@@ -51,8 +51,11 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _options(args: Namespace) -> SyncOptions:
+    forward_only = args.repair or args.lookback_minutes > 0
     return replace(
         REPAIRING_OPTIONS if args.repair else DEFAULT_OPTIONS,
+        guard_version=forward_only,
+        safe_watermark=forward_only,
         cadence=Cadence(args.frequency, args.always_reconcile),
         lookback=timedelta(minutes=args.lookback_minutes),
         max_delete_fraction=args.max_delete_fraction,

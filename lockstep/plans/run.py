@@ -36,8 +36,8 @@ class SyncOptions:
             validation fails until someone looks into it.
         safe_watermark: Only move the watermark forward, and only by records from the feed.
             Otherwise it becomes the newest version fetched, recovered records included.
-        lookback: Fetch from this long before the watermark, to catch updates that landed late. Use
-            it with ``guard_version``.
+        lookback: Fetch from this long before the watermark, to catch updates that landed late. It
+            needs ``guard_version`` and ``safe_watermark``, or old records would undo newer ones.
         max_delete_fraction: Fail before writing if more than this share of the active ids is gone.
     """
 
@@ -49,6 +49,10 @@ class SyncOptions:
     lookback: timedelta = timedelta(0)
     max_delete_fraction: float | None = None
 
+    def __post_init__(self) -> None:
+        if self.lookback and not (self.guard_version and self.safe_watermark):
+            raise ValueError("lookback needs guard_version and safe_watermark")
+
 
 DEFAULT_OPTIONS = SyncOptions()
 REPAIRING_OPTIONS = SyncOptions(

@@ -23,7 +23,7 @@ class Replay:
         shares = [step / instalments for step in range(instalments)]
         self.n_rows, starts = rows.select(F.count("*"), F.percentile_approx(time, shares)).first()
         cuts = [at(start) for start in (starts or [EPOCH] * instalments)[1:]]
-        begun = [F.lit(True), *(time >= cut for cut in cuts), F.lit(False)]
+        begun = [F.lit(True), *(time.isNotNull() & (time >= cut) for cut in cuts), F.lit(False)]
         self.instalments = [rows.where(this & ~later) for this, later in pairwise(begun)]
 
         self._inbox = new_run_folder(rows.sparkSession, "inbox")

@@ -42,7 +42,7 @@ def test_check_then_sync_then_validate(run, sample_dir, tmp_path):
 
 def test_mismatch_fails_the_command_and_repair_mends_it(run, awkward_dir):
     words = ["sync", "--data", awkward_dir, "--start-from", awkward_dir, "--only", "contacts"]
-    status, output = run(*words, "--always-reconcile")
+    status, output = run(*words, "--always-reconcile", "--lookback-minutes", 60)
     assert (status, "status=mismatch" in output) == (1, True)
     status, output = run(*words, "--repair")
     assert (status, "mode=reconcile" in output) == (0, True)

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lockstep import CONTACTS
-from lockstep.operators.frames import small_frame
+from lockstep.operators.frames import small_frame, union_all
 from lockstep.queries import statements, streams
 from lockstep.streaming import batching, monitors, replay, sinks, sync
 from lockstep.streaming.replay import Replay, run_replay
@@ -65,6 +65,12 @@ def test_poll_that_is_cut_in_two_stays_in_one_batch(spark, warehouse):
     }
 
 
+def test_instalments_hold_every_row_once(spark):
+    times = [None, day(1), day(2), day(2), day(3), day(4)]
+    rows = small_frame(spark, [{"time": time} for time in times], "time timestamp_ntz")
+    assert values(union_all(Replay(rows, "time").instalments)) == values(rows)
+
+
 def test_streams_leave_the_session_as_they_found_it(spark, empty_dir):
     before = spark.conf.getAll
     streams.stream_sync_state(spark, empty_dir)

@@ -128,6 +128,11 @@ def test_lookback_catches_an_update_that_landed_behind_the_watermark(spark, ware
     assert state(warehouse).watermark == day(5)
 
 
+def test_lookback_without_its_safeguards_is_refused():
+    with pytest.raises(ValueError, match="lookback needs"):
+        SyncOptions(lookback=timedelta(days=1))
+
+
 def test_restart_before_the_state_write_counts_the_run_once(spark, warehouse):
     sync_entity(warehouse, source(spark, record("1", day(1))), NOW)
     changes = source(spark, record("1", day(2)), record("2", day(3)))
