@@ -24,7 +24,7 @@ class Similarity:
         shingle_words: Words in a shingle.
         percent: The least Jaccard similarity of a link.
         sketch_size: Values that a sketch retains.
-        miss_probability: The chance that the sketches hide a link of the least similarity.
+        miss_probability: The chance that a test on sketches hides a link of the least similarity.
     """
 
     shingle_words: int = 5
@@ -48,13 +48,8 @@ class Similarity:
 
     def sketch(self, data: bytes) -> tuple[bytes, int, np.ndarray]:
         """The 128-bit digest of the text's set, its size and its sketch."""
-        digest, values = self.whole_set(data)
-        return digest, len(values), values[: self.sketch_size].copy()
-
-    def whole_set(self, data: bytes) -> tuple[bytes, np.ndarray]:
-        """The 128-bit digest of the text's set, and the set."""
         values = self.shingle_set(data)
-        return xxh3_128_digest(values.tobytes()), values
+        return xxh3_128_digest(values.tobytes()), len(values), values[: self.sketch_size].copy()
 
     def merge_labels(self, sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
         """Give one label to all sets that share a label or a link, or are chained by them.

@@ -1,9 +1,9 @@
 """Near-duplicate detection with bottom-k sketches of one hash function.
 
 1. Documents with equal shingle sets become one set.
-2. A set that is linked to any other shares most of its sketch with it. So a set whose values are
-   mostly its own is finished, and the others, the *suspects*, need only enter the inverted lists of
-   their rarer values (prefix filtering). That keeps boilerplate out of the lists.
+2. A set that is linked to any other shares most of its sketch with it. So a set whose first few
+   values are mostly its own is finished. The others, the *suspects*, need only enter the inverted
+   lists of their rarer values (prefix filtering), which keeps boilerplate out of the lists.
 3. Suspects that meet in a list are brought together in *tiles* of bounded size. There the union's
    sketch filters the pairs, the whole sets verify them, and only a spanning forest is returned.
 4. The first pass tiles each neighbourhood on its own, which joins up a large group of near copies
@@ -15,7 +15,7 @@ half their shingles without being linked, and is then spread over many tiles.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,9 @@ from lockstep.scratch import Scratch
 
 # A block takes fewer sets when they average more shingles than this, which bounds its memory.
 _SHINGLES_PER_SEAT = 4096
+# The short sketch that clears most documents. Only these values are shuffled for the whole corpus.
+_SCREENING_VALUES = 40
+_SKETCH = "digest binary, n_shingles long, sketch array<long>"
 
 
 def find_near_duplicates(
@@ -76,6 +79,31 @@ def drop_near_duplicates(
     return unboxed(kept)
 
 
+def _needed_overlap(similarity: Similarity) -> Column:
+    """How many values of its sketch a set shares with the sketch of any set linked to it.
+
+    If their union fits in a sketch, that is all their common values. Otherwise it is the
+    statistical bound, or the sketch's size less all values in which they can differ.
+    """
+    k, percent = similarity.sketch_size, similarity.percent
+    return F.expr(
+        f"least((n_shingles * {percent} + 99) DIV 100, greatest({similarity.least_shared}, "
+        f"{k} - n_shingles * {100 - percent} DIV {percent}))"
+    )
+
+
+def _private_values(sketches: DataFrame) -> DataFrame:
+    """Per ``set_id`` that has any, the ``count`` of its retained values that no other set retains."""
+    return (
+        sketches.select("set_id", F.explode("sketch").alias("value"))
+        .groupBy("value")
+        .agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
+        .where("holders = 1")
+        .groupBy("set_id")
+        .count()
+    )
+
+
 @dataclass(frozen=True)
 class _Search:
     scratch: Scratch
@@ -85,9 +113,9 @@ class _Search:
     def leaders(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id, text_hash, n_shingles`` and the first two of its group's ``leader``."""
         texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-        schema = "digest binary, n_shingles long, sketch array<long>"
+        screen = replace(self.similarity, sketch_size=_SCREENING_VALUES)
         rows = self.scratch.keep(
-            with_analysis(texts, self.similarity.sketch, schema, "text")
+            with_analysis(texts, screen.sketch, _SKETCH, "text")
             .drop("text")
             .withColumn("row_no", F.monotonically_increasing_id())
         )
@@ -97,9 +125,11 @@ class _Search:
         set_id = F.min("row_no").alias("set_id")
         sets = self.scratch.keep(copies.agg(set_id, F.min(itself).alias("first")))
 
-        census = self._count_values(copies.agg(set_id, F.first("sketch").alias("sketch")))
-        suspects = self._read_suspects(texts, sets, census)
-        components = self._components(suspects, self._inverted_lists(suspects, census))
+        private = _private_values(copies.agg(set_id, F.first("sketch").alias("sketch")))
+        shared = F.least("n_shingles", F.lit(screen.sketch_size)) - F.zeroifnull("count")
+        uncleared = sets.join(private, "set_id", "left").where(shared >= _needed_overlap(screen))
+        suspects = self._read_suspects(texts, uncleared)
+        components = self._components(suspects, self._inverted_lists(suspects))
 
         members = self.scratch.keep(sets.join(components, "set_id"))
         leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
@@ -112,65 +142,25 @@ class _Search:
             "doc_id", "text_hash", "n_shingles", F.coalesce("leader", "first", itself).alias("leader")
         )
 
-    @property
-    def _needed_overlap(self) -> Column:
-        """How many values of its sketch a set shares with the sketch of any set linked to it.
-
-        If their union fits in a sketch, that is all their common values. Otherwise it is the
-        statistical bound, or the sketch's size less all values in which they can differ.
-        """
-        k, percent = self.similarity.sketch_size, self.similarity.percent
-        return F.expr(
-            f"least((n_shingles * {percent} + 99) DIV 100, greatest({self.similarity.least_shared}, "
-            f"{k} - n_shingles * {100 - percent} DIV {percent}))"
-        )
-
-    def _count_values(self, sketches: DataFrame) -> DataFrame:
-        """``count`` the sets that hold each shared ``value``, and each ``set_id``'s private ones."""
-        return self.scratch.keep(
-            sketches.select("set_id", F.explode("sketch").alias("value"))
-            .groupBy("value")
-            .agg(F.count("*").alias("holders"), F.min("set_id").alias("holder"))
-            .groupBy(
-                F.expr("IF(holders > 1, value, NULL) AS value"),
-                F.expr("IF(holders = 1, holder, NULL) AS set_id"),
-            )
-            .agg(F.sum("holders").alias("count"))
-        )
-
-    def _read_suspects(self, texts: DataFrame, sets: DataFrame, census: DataFrame) -> DataFrame:
-        """``set_id, n_shingles, shingles`` of the sets that share enough values to have a link."""
-        private = census.select("set_id", "count").dropna()
-        shared = F.least("n_shingles", F.lit(self.similarity.sketch_size)) - F.zeroifnull("count")
-        wanted = Lookup.keep(
-            sets.join(private, "set_id", "left")
-            .where(shared >= self._needed_overlap)
-            .select("first.*", "set_id"),
-            self.scratch,
-        )
+    def _read_suspects(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
+        """``set_id, n_shingles``, the full ``sketch`` and one ``text`` of each of the sets."""
+        wanted = Lookup.keep(sets.select("first.*", "set_id"), self.scratch)
         chosen = wanted.join_to(texts, ["doc_id", "text_hash"], "inner").select("set_id", "text")
-        whole = with_analysis(
-            chosen.dropDuplicates(["set_id"]),
-            self.similarity.whole_set,
-            "digest binary, shingles array<long>",
-            "text",
-        )
-        return self.scratch.keep(
-            whole.select("set_id", F.size("shingles").cast("long").alias("n_shingles"), "shingles")
-        )
+        sketched = with_analysis(chosen.distinct(), self.similarity.sketch, _SKETCH, "text")
+        return self.scratch.keep(sketched.drop("digest"))
 
-    def _inverted_lists(self, suspects: DataFrame, census: DataFrame) -> DataFrame:
+    def _inverted_lists(self, suspects: DataFrame) -> DataFrame:
         """``value, set_id, n_shingles``, such that any two linked sets meet under some value.
 
         If a link needs n shared values, a set can leave out its n - 1 commonest.
         """
-        sketch = F.slice("shingles", 1, self.similarity.sketch_size)
-        retained = suspects.select("set_id", "n_shingles", F.explode(sketch).alias("value"))
+        retained = suspects.select("set_id", "n_shingles", F.explode("sketch").alias("value"))
+        shared = retained.groupBy("value").count().where("count > 1")
         commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "value")
         return self.scratch.keep(
-            lookup_join(retained, census.select("value", "count").dropna(), "value", "inner")
+            lookup_join(retained, shared, "value", "inner")
             .withColumn("place", F.row_number().over(commonest_first))
-            .where(F.col("place") >= self._needed_overlap)
+            .where(F.col("place") >= _needed_overlap(self.similarity))
             .select("value", "set_id", "n_shingles")
         )
 
@@ -258,11 +248,11 @@ class _Search:
 
         def spanning_forest(tile: pa.Table) -> pa.Table:
             labels = tile["label"].to_numpy()
-            sets = [cell.values.to_numpy() for cell in tile["shingles"]]
+            sets = [similarity.shingle_set(text.as_py()) for text in tile["text"]]
             merged = similarity.merge_labels(sets, labels)
             nodes, places = np.unique(labels, return_index=True)
             return pa.table({"a": nodes, "b": merged[places]})
 
-        seated = tiles.join(suspects.select("set_id", "shingles"), "set_id")
+        seated = tiles.join(suspects.select("set_id", F.col("text").cast("binary")), "set_id")
         edges = seated.groupBy("tile").applyInArrow(spanning_forest, "a long, b long")
         return connected_components(edges, self.scratch)
