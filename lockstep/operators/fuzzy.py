@@ -1,7 +1,8 @@
 """Linking a contact's free-text company to the company that it most likely means.
 
-No two names are ever compared. Each name yields a few keys that it shares with its near variants,
-the companies are reduced to one row per key, and each distinct spelling looks its keys up.
+Each name yields a few keys that it shares with its near variants. The companies under a key are
+reduced to those that could score best, each distinct spelling looks its keys up, and the candidates
+that it finds are scored by edit distance. So a crowded key never turns into all pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from lockstep.scratch import Scratch
 
 # Ways in which a spelling can match, most trusted first.
 NAME_METHODS = ("same_name", "former_name", "shortened", "misspelt")
-MIN_TYPO_LENGTH = 6
 
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
@@ -37,67 +37,76 @@ def _host(domain: Column) -> Column:
     return F.regexp_replace(domain, r"^(?:https?://)?(?:www\.)?|/.*$", "")
 
 
+def _similarity(first: str, second: str, max_edits: int | None = None) -> Column:
+    """From 0 to 1: the share of the longer text that needs no edit. A known bound makes it linear."""
+    edits = F.levenshtein(first, second, max_edits)
+    return 1 - edits / F.greatest(F.length(first), F.length(second))
+
+
 def _keys(names: DataFrame, method: str, text: str = "replace(core, ' ', '')") -> DataFrame:
-    """Key each name's ``owner`` by ``text``, which is by default the name without its spaces."""
+    """Key each name by ``text``, which is by default the name without its spaces."""
     rank = NAME_METHODS.index(method)
-    return names.selectExpr("owner", f"{rank} AS method", f"xxhash64({text}) AS key")
+    return names.selectExpr("*", f"{rank} AS method", f"xxhash64({text}) AS key")
 
 
 def _typo_keys(names: DataFrame) -> DataFrame:
-    """A name, and the name less each one letter.
+    """A name, and the name less the letter at each ``cut``, once for a doubled letter.
 
     Two names share such a key if one letter was added, dropped, replaced or moved.
     """
-    cuts = names.where(f"length(core) >= {MIN_TYPO_LENGTH}").selectExpr(
-        "*", "explode(sequence(0, length(core))) AS cut"
-    )
+    cuts = names.withColumn("cut", F.expr("explode(sequence(0, length(core)))"))
+    cuts = cuts.where("cut = 0 OR substr(core, cut, 1) <> substr(core, cut + 1, 1)")
     return _keys(cuts, "misspelt", "concat(left(core, cut), substr(core, cut + 2))")
 
 
-def _company_index(firms: DataFrame) -> DataFrame:
-    """Per method and key: the first and the last company that has it."""
-    names = firms.selectExpr(f"{KEY} AS owner", "core").dropna()
+def _beginnings(names: DataFrame) -> DataFrame:
+    """The beginnings of a name that hold its first word or half of it."""
+    shortest = "least(length(substring_index(core, ' ', 1)), int(ceil(length(core) / 2)))"
+    lengths = names.selectExpr("*", f"explode(sequence({shortest}, length(core))) AS kept")
+    return _keys(lengths, "shortened", "replace(left(core, kept), ' ', '')").drop("kept")
+
+
+def _company_keys(firms: DataFrame) -> DataFrame:
+    """``id, core, host, cut, method, key``: every key under which a company can be found."""
+    firms = firms.withColumn("cut", F.lit(0))
+    names = firms.where("core IS NOT NULL")
     # A renamed company tends to keep its domain, which still spells the old name.
     former = (
         firms.withColumn("former", core_name(F.regexp_replace("host", r"\d*\..*$", "")))
         .where("former IS NOT NULL AND former IS DISTINCT FROM core")
-        .selectExpr(f"{KEY} AS owner", "former AS core")
-    )
-    leading_words = (
-        names.selectExpr("*", "posexplode(split(core, ' ')) AS (words, word)")
-        .where("words > 0")
-        .withColumn("core", F.expr("substring_index(core, ' ', words)"))
-    )
-    keys = union_all(
-        [
-            _keys(names, "same_name"),
-            _keys(former, "former_name"),
-            _keys(leading_words, "shortened"),
-            _typo_keys(names.union(former)),
-        ]
-    )
-    return keys.groupBy("method", "key").agg(
-        F.min("owner").alias("first_id"), F.max("owner").alias("last_id")
+        .selectExpr(KEY, "former AS core", "host", "cut")
     )
+    exact = [_keys(names, "same_name"), _keys(former, "former_name")]
+    return union_all([*exact, _beginnings(names), _typo_keys(names.unionByName(former))])
 
 
-def _match_spellings(people: DataFrame, firms: DataFrame) -> DataFrame:
-    """Per ``core`` that matches: the best method, its first company, and whether it has more."""
-    spellings = people.selectExpr("core AS owner", "core").dropna().distinct()
+def _best_candidates(people: DataFrame, firms: DataFrame, *also_equal: str) -> DataFrame:
+    """Per ``core`` and ``also_equal``: the ``best`` company, and whether its method found others."""
+    spellings = people.select("core", *also_equal).dropna().distinct().withColumn("cut", F.lit(0))
     whole = [_keys(spellings, method) for method in NAME_METHODS[:-1]]
+    block = ["method", "key", *also_equal]
+    # Of the names that share a key and a cut, none is closer to a spelling than the shortest.
+    index = (
+        _company_keys(firms)
+        .groupBy(*block, "cut")
+        .agg(
+            F.expr(f"min(struct(length(core), {KEY}, core)) AS firm"),
+            F.min(KEY).alias("first"),
+            F.max(KEY).alias("last"),
+        )
+    )
+    is_typo = F.col("method") == NAME_METHODS.index("misspelt")
+    score = F.when(is_typo, _similarity("core", "firm.core", max_edits=2))
     return (
         union_all([*whole, _typo_keys(spellings)])
-        .join(_company_index(firms), ["method", "key"])
-        .groupBy("owner")
+        .drop("cut")
+        .join(index, block)
+        .withColumn("score", score.otherwise(_similarity("core", "firm.core")))
+        .where("score > 0")
+        .groupBy("core", *also_equal)
         .agg(
-            F.expr("min(struct(method, first_id)) AS best"),
-            F.expr("max(struct(-method, last_id)).last_id AS last_id"),
-        )
-        .select(
-            F.col("owner").alias("core"),
-            F.get(F.lit(list(NAME_METHODS)), "best.method").alias("name_method"),
-            F.col("best.first_id").alias("by_name"),
-            F.expr("best.first_id <> last_id AS ambiguous"),
+            F.expr(f"min(struct(method, -score AS loss, firm.{KEY} AS company_id, score)) AS best"),
+            F.expr("min(struct(method, first)).first <> max(struct(-method, last)).last AS ambiguous"),
         )
     )
 
@@ -105,9 +114,10 @@ def _match_spellings(people: DataFrame, firms: DataFrame) -> DataFrame:
 def fuzzy_link(contacts: DataFrame, companies: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per active contact that names a company, with the active company that fits best.
 
-    ``matched_by`` is the first of ``NAME_METHODS`` that applies. If none does, or several companies
-    fit the name, the company at the contact's ``email_domain`` is taken; failing that it is the
-    first that fits, marked ``ambiguous``, or ``none``.
+    ``matched_by`` is the first of ``NAME_METHODS`` that finds candidates, and ``score`` the likeness
+    of the two names, from 0 to 1; short names are matched too, but score low if they differ. Among
+    several candidates, one at the contact's ``email_domain`` is taken, and otherwise the likest,
+    marked ``ambiguous``. Only a name without any candidate falls back on the domain alone.
     """
     firms = scratch.keep(
         active_rows(collapse_max(companies)).select(
@@ -121,16 +131,25 @@ def fuzzy_link(contacts: DataFrame, companies: DataFrame, scratch: Scratch) -> D
             KEY, "company", core_name("company").alias("core"), email_domain("email").alias("host")
         )
     )
-    named = lookup_join(people, _match_spellings(people, firms), "core")
-    hosts = firms.groupBy("host").agg(F.min(KEY).alias("by_domain"))
-    return lookup_join(named, hosts, "host", hot=HotKeys.find(people, "host")).selectExpr(
-        KEY,
-        "company",
-        """CASE
-          WHEN NOT ambiguous THEN name_method
-          WHEN by_domain IS NOT NULL THEN 'email_domain'
-          WHEN ambiguous THEN 'ambiguous'
-          ELSE 'none'
-        END AS matched_by""",
-        "IF(matched_by = 'email_domain', by_domain, by_name) AS company_id",
+    named = scratch.keep(lookup_join(people, _best_candidates(people, firms), "core"))
+    at_host = _best_candidates(named.where("ambiguous"), firms, "host")
+    settled = lookup_join(named, at_host.selectExpr("core", "host", "best AS local"), ["core", "host"])
+    owners = firms.groupBy("host").agg(F.min(F.struct(KEY, "core")).alias("owner"))
+
+    def link(matched_by: Column, company_id: str, score: Column) -> Column:
+        found = F.col(company_id).alias("company_id")
+        return F.struct(matched_by.alias("matched_by"), found, score.alias("score"))
+
+    by_domain, by_name = F.lit("email_domain"), F.get(F.lit(list(NAME_METHODS)), "best.method")
+    choice = (
+        F.when(~F.col("ambiguous"), link(by_name, "best.company_id", F.col("best.score")))
+        .when(
+            F.expr("local.method = best.method"),
+            link(by_domain, "local.company_id", F.col("local.score")),
+        )
+        .when(F.col("ambiguous"), link(F.lit("ambiguous"), "best.company_id", F.col("best.score")))
+        .when(F.isnotnull("owner"), link(by_domain, "owner.id", _similarity("core", "owner.core")))
     )
+    linked = lookup_join(settled, owners, "host", hot=HotKeys.find(people, "host"))
+    chosen = linked.withColumn("link", choice).select(KEY, "company", "link.*")
+    return chosen.fillna({"matched_by": "none"})

@@ -133,6 +133,11 @@ def test_each_way_of_matching_a_company(spark, scratch):
         ("2", "Birch Optics Ltd.", "rowan-lenses.example"),
         ("3", "Cedar Paper", "cedar-paper.example"),
         ("4", "Cedar Marine", "cedar-marine.example"),
+        ("5", "Zeta Mail", "mail.example"),
+        ("6", "Nokia", None),
+        ("7", "Google", None),
+        ("8", "Larch Tolos", None),
+        ("9", "Larch Tool", None),
     ]
     cases = {
         ("ÁLDER  freight & Co.", None): ("same_name", "1"),
@@ -142,6 +147,10 @@ def test_each_way_of_matching_a_company(spark, scratch):
         ("Brich Optics", None): ("misspelt", "2"),
         ("Cedar", "a@Cedar-Marine.example"): ("email_domain", "4"),
         ("Cedar", "a@mail.example"): ("ambiguous", "3"),
+        ("Nokai", None): ("misspelt", "6"),
+        ("Gogle", "a@mail.example"): ("misspelt", "7"),
+        ("Birch Opt.", None): ("shortened", "2"),
+        ("Larch Tools", None): ("ambiguous", "9"),
         ("Yew Looms", "a@alder-freight.example"): ("email_domain", "1"),
         ("Yew Looms", None): ("none", None),
         ("???", None): ("none", None),
@@ -152,6 +161,8 @@ def test_each_way_of_matching_a_company(spark, scratch):
     links = fuzzy_link(table(spark, *contacts), table(spark, *companies, entity=COMPANIES), scratch)
     expected = {(str(case), *link): 1 for case, link in cases.items()}
     assert values(links, "id", "matched_by", "company_id") == expected
+    scores = dict(links.select("company", "score").collect())
+    assert (scores["Rowan Lenses Group"], scores["Nokai"], scores["???"]) == (1, 0.6, None)
 
 
 def test_misspelt_names_lead_back_to_their_company(spark, scratch):
