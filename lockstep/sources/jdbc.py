@@ -7,7 +7,7 @@ of each machine that handles them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -32,6 +32,11 @@ def quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def column_list(names: Iterable[str]) -> str:
+    """The columns of an ``INSERT``, so that it does not depend on their order in the table."""
+    return f"({', '.join(map(quoted, names))})"
+
+
 def literal(value: str | int | bool | datetime | None) -> str:
     """A SQL literal."""
     if isinstance(value, datetime):
@@ -77,6 +82,15 @@ class Transaction:
         catalog, schema = self._connection.getMetaData(), self._connection.getSchema()
         return catalog.getTables(None, schema, name, None).next()
 
+    def columns(self, table: str) -> list[str]:
+        """The names of a table's columns."""
+        query = f"SELECT * FROM {quoted(table)} WHERE 1 = 0"
+        result = self._connection.createStatement().executeQuery(query)
+        shape = result.getMetaData()
+        names = [shape.getColumnName(place + 1) for place in range(shape.getColumnCount())]
+        result.close()
+        return names
+
 
 @dataclass(frozen=True)
 class Database:
