@@ -26,16 +26,16 @@ INDUSTRIES = """
 
 # The job titles of sample contacts.
 JOB_TITLES = (
-    "Sales Manager",
-    "Marketing Director",
-    "CEO",
-    "CTO",
-    "VP of Sales",
-    "Product Manager",
-    "Business Analyst",
-    "Account Executive",
-    "Customer Success Manager",
-    "Operations Manager",
+    "Procurement Lead",
+    "Field Engineer",
+    "Payroll Specialist",
+    "Clinic Administrator",
+    "Head of Logistics",
+    "Research Chemist",
+    "Store Supervisor",
+    "Legal Counsel",
+    "Training Coordinator",
+    "Master Brewer",
 )
 
 # Parts of invented names. None holds a digit, so a name followed by an index is always unique.
