@@ -11,6 +11,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
@@ -20,13 +21,23 @@ from lockstep.files import Folder
 from lockstep.functions.times import utc_now
 from lockstep.operators.duplicates import collapse_latest, collapse_max
 from lockstep.operators.state import Cadence
-from lockstep.plans import change_check, export, healing, ingest, maintenance, sync
-from lockstep.plans.backfill import CHUNK_SIZE, Backfill
+from lockstep.plans import (
+    change_check,
+    export,
+    fetched,
+    healing,
+    ingest,
+    landing,
+    maintenance,
+    sync,
+)
+from lockstep.plans.backfill import CHUNK_SIZE, WAVE_SIZE, Backfill
 from lockstep.plans.external import ExternalTable
 from lockstep.plans.run import DEFAULT_OPTIONS, REPAIRING_OPTIONS, SyncOptions
 from lockstep.queries.catalog import named_queries
+from lockstep.scratch import Scratch
 from lockstep.session import get_session
-from lockstep.sources.inputs import FEED_SCHEMA, DataFolder, Source
+from lockstep.sources.inputs import DataFolder, Source
 from lockstep.sources.jdbc import Database
 from lockstep.sources.responses import read_responses
 from lockstep.sources.warehouse import STATE_TABLE, Warehouse
@@ -41,7 +52,10 @@ def _entities(args: Namespace) -> list[Entity]:
 
 
 def _sources(spark: SparkSession, args: Namespace) -> list[Source]:
-    return [DataFolder(spark, args.data).source(entity) for entity in _entities(args)]
+    data, feeds = DataFolder(spark, args.data), DataFolder(spark, args.logs or args.data)
+    return [
+        replace(data.source(entity), feed=feeds.source(entity).feed) for entity in _entities(args)
+    ]
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -85,6 +99,37 @@ def run_sync_pages(spark: SparkSession, args: Namespace) -> None:
         ingest.sync_from_pages(warehouse, entity, responses, args.run_at)
 
 
+def run_sync_scans(spark: SparkSession, args: Namespace) -> None:
+    """Sync from the landed searches that are complete, and advance the watermarks over them."""
+    warehouse, responses = _warehouse(spark, args), read_responses(spark, args.responses)
+    for entity in _entities(args):
+        fetched.sync_audited_scans(warehouse, entity, responses, args.run_at)
+
+
+def run_reconcile_ids(spark: SparkSession, args: Namespace) -> None:
+    """Reconcile against listings of bare ids, recovering records from landed lookups."""
+    warehouse, responses = _warehouse(spark, args), read_responses(spark, args.responses)
+    for source in _sources(spark, args):
+        entity, listed_ids = source.entity, source.live_records
+        fetched.reconcile_from_lookups(
+            warehouse, entity, listed_ids, responses, args.run_at, args.max_delete_fraction
+        )
+
+
+def run_land(spark: SparkSession, args: Namespace) -> None:
+    """Add the feed files that are new to the logs, from which sync and check read far less."""
+    data, logs = DataFolder(spark, args.data), DataFolder(spark, args.logs)
+    for entity in _entities(args):
+        landing.land_new_files(data, logs.feed_log(entity))
+
+
+def run_compact_logs(spark: SparkSession, args: Namespace) -> None:
+    """Remove the logged versions that are superseded and that no sync will read again."""
+    logs, state = DataFolder(spark, args.logs), _warehouse(spark, args).state.read()
+    for entity in _entities(args):
+        landing.compact_log(logs.feed_log(entity), state, timedelta(days=args.retention_days))
+
+
 def run_check(spark: SparkSession, args: Namespace) -> None:
     """Print as JSON whether anything has changed since the last sync."""
     check = change_check.check_changes(_warehouse(spark, args), _sources(spark, args), args.run_at)
@@ -96,17 +141,15 @@ def run_check(spark: SparkSession, args: Namespace) -> None:
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Stream in the feed files that have landed since the last time, however old their versions."""
     warehouse, data = _warehouse(spark, args), DataFolder(spark, args.data)
-    reader = spark.readStream.schema(FEED_SCHEMA)
     for entity in _entities(args):
-        feed = reader.parquet(data.path(f"{entity.singular}_feed"))
-        catch_up(sync_feed(feed, warehouse, entity))
+        catch_up(sync_feed(data.feed_stream(entity), warehouse, entity))
 
 
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
     """Make a first load in chunks, or resume one."""
     warehouse = _warehouse(spark, args)
     for source in _sources(spark, args):
-        backfill = Backfill.start(warehouse, source, args.run_at, args.chunk_size)
+        backfill = Backfill.start(warehouse, source, args.run_at, args.chunk_size, args.wave_size)
         backfill.load()
         backfill.publish()
 
@@ -156,10 +199,13 @@ def run_archive(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders of old table versions, which a retention job may remove."""
+    """Print the folders of old table and log versions, which a retention job may remove."""
     warehouse = _warehouse(spark, args)
-    for table in (*(warehouse.table(entity.name) for entity in _entities(args)), warehouse.state):
-        for path in table.superseded():
+    stores = [*(warehouse.table(entity.name) for entity in _entities(args)), warehouse.state]
+    if args.logs:
+        stores += map(DataFolder(spark, args.logs).feed_log, _entities(args))
+    for store in stores:
+        for path in store.superseded():
             print(path)
 
 
@@ -181,11 +227,14 @@ def run_generate(spark: SparkSession, args: Namespace) -> None:
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder, and store its result or show the first rows."""
-    result = named_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    query = named_queries()[args.name]
+    with Scratch(spark) as scratch:
+        extra = {"scratch": scratch} if "scratch" in signature(query).parameters else {}
+        result = query(spark, args.data, **extra)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show()
 
 
 def _parser() -> ArgumentParser:
@@ -198,6 +247,10 @@ def _parser() -> ArgumentParser:
     clock.add_argument("--run-at", type=datetime.fromisoformat, default=utc_now(), help="in UTC")
     guard.add_argument("--max-delete-fraction", type=float, help="refuse to flag more of the ids")
 
+    logs, responses = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
+    logs.add_argument("--logs", help="folder of the logs that land keeps; used instead of the feeds")
+    responses.add_argument("--responses", required=True, help="JSON-lines files of API attempts")
+
     option = policy.add_argument
     option("--frequency", type=int, default=Cadence.frequency, help="runs between reconciliations")
     option("--always-reconcile", action="store_true", help="reconcile even if the counts match")
@@ -209,25 +262,34 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Callable, *shared: ArgumentParser) -> Callable:
         own = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
-        own.set_defaults(run=run)
+        own.set_defaults(run=run, logs=None)
         return own.add_argument
 
-    option = command("sync", run_sync, data, warehouse, only, clock, guard, policy)
+    option = command("sync", run_sync, data, logs, warehouse, only, clock, guard, policy)
     option("--min-changes", type=int, help="do nothing unless this many ids have changed")
 
-    option = command("sync-sql", run_sync_sql, data, only, clock, guard, policy)
+    option = command("sync-sql", run_sync_sql, data, logs, only, clock, guard, policy)
     option("--url", required=True, help="JDBC URL of the database")
 
-    option = command("sync-pages", run_sync_pages, warehouse, only, clock)
-    option("--responses", required=True, help="folder of JSON-lines files, one attempt per line")
+    command("sync-pages", run_sync_pages, responses, warehouse, only, clock)
+    command("sync-scans", run_sync_scans, responses, warehouse, only, clock)
+    command("reconcile-ids", run_reconcile_ids, data, responses, warehouse, only, clock, guard)
+
+    option = command("land", run_land, data, only)
+    option("--logs", required=True, help="folder of the logs")
+
+    option = command("compact-logs", run_compact_logs, warehouse, only)
+    option("--logs", required=True, help="folder of the logs")
+    option("--retention-days", type=float, default=landing.RETENTION.days, help="at least the lookback")
 
-    option = command("check", run_check, data, warehouse, only, clock)
+    option = command("check", run_check, data, logs, warehouse, only, clock)
     option("--publish-to", help="folder that gets the result as a JSON file")
 
     command("stream", run_stream, data, warehouse, only)
 
     option = command("backfill", run_backfill, data, warehouse, only, clock)
     option("--chunk-size", type=int, default=CHUNK_SIZE, help="records per chunk, on average")
+    option("--wave-size", type=int, default=WAVE_SIZE, help="chunks that are loaded side by side")
 
     command("validate", run_validate, data, warehouse, only)
 
@@ -242,7 +304,7 @@ def _parser() -> ArgumentParser:
     option = command("archive", run_archive, warehouse, only, clock)
     option("--keep-months", type=int, default=12, help="age up to which tombstones stay")
 
-    command("superseded", run_superseded, warehouse, only)
+    command("superseded", run_superseded, logs, warehouse, only)
 
     option = command("export", run_export, data, only)
     option("--outbox", required=True, help="new folder for the request bodies")

@@ -23,3 +23,10 @@ class TooManyDeletions(SyncError):
             f"refusing to flag {vanished} of {active} active ids as deleted; "
             f"the allowed share is {max_fraction}"
         )
+
+
+class UnknownFeed(SyncError):
+    """A feed lacks the columns of raw records, and would be read as holding no changes."""
+
+    def __init__(self, object_type: str, columns: list[str]) -> None:
+        super().__init__(f"the feed of {object_type} is neither raw records nor a log: {columns}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -46,7 +47,23 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """Sorted paths below the folder that match ``pattern``."""
         system, location = (self / pattern).locate()
-        return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+        return self._paths(system.globStatus(location))
+
+    def names(self) -> list[str]:
+        """Sorted names of what lies directly in the folder, from a single listing."""
+        system, location = self.locate()
+        statuses = system.listStatus(location) if system.exists(location) else None
+        return [path.rpartition("/")[2] for path in self._paths(statuses)]
+
+    def _paths(self, statuses: Any) -> list[str]:
+        """The paths are joined in the JVM, since fetching them one by one takes a call for each."""
+        if not statuses:
+            return []
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        arrays = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils")
+        joined = arrays.toString(paths)[1:-1]
+        scheme = re.escape(joined.partition("/")[0])
+        return sorted(re.split(f",(?={scheme}/)", joined))
 
     def write_text(self, name: str, text: str) -> str:
         """Create a small file that must not exist yet, and return its path."""

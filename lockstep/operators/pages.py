@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,10 +12,10 @@ from lockstep.entities import ENTITIES, KEY, USUAL_VERSION_PROPERTY, Entity
 from lockstep.operators.frames import with_costly_column
 from lockstep.operators.records import flatten, property_value
 
-PAGE_SCHEMA = (
-    "struct<total bigint,"
+PAGE_FIELDS = (
+    "total bigint,"
     " results array<struct<id string, properties map<string,string>>>,"
-    " paging struct<next struct<after string>>>"
+    " paging struct<next struct<after string>>"
 )
 PAGE_ORDER = ("page_id", "position")
 
@@ -28,18 +29,21 @@ _STRICT_JSON = {
 def parse_pages(responses: DataFrame) -> DataFrame:
     """Add ``page``, the decoded body. It is null unless the page is good.
 
-    A page is good if its status is 200 and its body is exactly one JSON object of ``PAGE_SCHEMA``.
+    A page is good if its status is 200 and its body is exactly one JSON object of ``PAGE_FIELDS``.
     """
-    # from_json stops after the first value and would accept anything behind it. Inside a wrapper,
-    # a body that is cut short or followed by more text breaks the wrapper as well.
+    # from_json stops after the first value and would accept anything behind it. So the body goes
+    # into an array, where a seal must be the very next element. Array and seal have a random name,
+    # so a body that closes the array early can neither reopen it nor forge the seal.
+    seal = f"pages_{uuid.uuid4().hex}"
     wrapped = F.when(
         F.col("http_status") == 200,
-        F.concat(F.lit('{"pages":['), "body", F.lit('],"closed":true}')),
+        F.concat(F.lit(f'{{"{seal}":['), "body", F.lit(f',{{"{seal}":true}}]}}')),
     )
-    schema = f"pages array<{PAGE_SCHEMA}>, closed boolean, corrupt string"
+    schema = f"{seal} array<struct<{PAGE_FIELDS}, {seal} boolean>>, corrupt string"
     decoded = with_costly_column(responses, "json", F.from_json(wrapped, schema, _STRICT_JSON))
-    page = "IF(json.closed AND json.corrupt IS NULL AND size(json.pages) = 1, json.pages[0], NULL)"
-    return decoded.withColumn("page", F.expr(page)).drop("json")
+    is_good = F.expr(f"json.corrupt IS NULL AND get(json.{seal}, 1).{seal}")
+    page = F.when(is_good, F.get(f"json.{seal}", 0).dropFields(seal))
+    return decoded.withColumn("page", page).drop("json")
 
 
 def page_entries(responses: DataFrame) -> DataFrame:
@@ -50,6 +54,7 @@ def page_entries(responses: DataFrame) -> DataFrame:
     """
     pages = parse_pages(responses).selectExpr(
         "page_id",
+        "scan_id",
         "object_type",
         "fetched_at",
         "page.results",
@@ -66,6 +71,7 @@ def page_entries(responses: DataFrame) -> DataFrame:
     )
     return entries.selectExpr(
         *PAGE_ORDER,
+        "scan_id",
         "object_type",
         "fetched_at",
         "record.id",
@@ -87,7 +93,8 @@ def page_entries(responses: DataFrame) -> DataFrame:
 def page_changes(entries: DataFrame, entity: Entity) -> DataFrame:
     """The usable records of one entity among ``page_entries``, as flat rows."""
     mine = (F.col("status") == "record") & (F.col("object_type") == entity.name)
-    return flatten(entries.where(mine).select(*PAGE_ORDER, "fetched_at", KEY, "properties"), entity)
+    records = entries.where(mine).select(*PAGE_ORDER, "scan_id", "fetched_at", KEY, "properties")
+    return flatten(records, entity)
 
 
 def version_text(entities: Sequence[Entity] = ENTITIES) -> Column:

@@ -20,18 +20,19 @@ def flatten(records: DataFrame, entity: Entity) -> DataFrame:
 
     Values are copied unchanged and absent ones are null. Besides ``created_at`` and
     ``modified_at``, rows get ``version_text``, the unparsed version, and ``bad_times``, the number
-    of time texts that are not empty yet do not parse.
+    of time texts that are not empty yet do not parse. A log's stored ``modified_at`` is used as it
+    is, so that filters on it reach the files.
     """
-    carried = [name for name in records.columns if name != "properties"]
+    carried = [name for name in records.columns if name not in ("properties", "modified_at")]
     texts = records.withColumns(
         {
             "version_text": property_value(entity.version_property),
             "created_text": property_value(entity.created_property),
         }
     )
-    parsed = with_costly_column(texts, "modified_at", parse_time("version_text")).withColumn(
-        "created_at", parse_time("created_text")
-    )
+    if "modified_at" not in records.columns:
+        texts = with_costly_column(texts, "modified_at", parse_time("version_text"))
+    parsed = texts.withColumn("created_at", parse_time("created_text"))
     bad_times = F.expr(
         "IF(created_text <> '' AND created_at IS NULL, 1, 0)"
         " + IF(version_text <> '' AND modified_at IS NULL, 1, 0) AS bad_times"

@@ -5,19 +5,62 @@ Each row is one request that stands alone, so they can be sent in parallel and r
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lockstep.entities import KEY, Entity
-from lockstep.functions.times import epoch_millis
+from lockstep.functions.times import MILLISECOND, at, epoch_millis, floor_time, whole_millis
 from lockstep.operators.batches import BATCH_SIZE
+from lockstep.operators.records import changed_between
+from lockstep.operators.skew import lookup_join
+from lockstep.operators.slices import SEARCH_CAP, time_slices
+from lockstep.scratch import Scratch
 
 PAGE_SIZE = 200
 # Ids are numbered within buckets of about this many, so only one request in 200 is not full.
 _IDS_PER_BUCKET = 20_000
 
 
-def search_requests(slices: DataFrame, entity: Entity, page_size: int = PAGE_SIZE) -> DataFrame:
+def pending_requests(
+    changes: DataFrame,
+    entity: Entity,
+    since: datetime,
+    until: datetime,
+    scratch: Scratch,
+    cap: int = SEARCH_CAP,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Requests that fetch every change between the bounds: ``lo, hi, page, over_cap, endpoint, body``.
+
+    Each time slice gets one ``search`` per page, and none reaches past ``until``. A search returns at
+    most ``cap`` records, so where even the narrowest slice is ``over_cap``, its ids are looked up by
+    ``batch_read`` instead; those requests have no page.
+    """
+    pending = scratch.keep(changed_between(changes, since, until).select(KEY, "modified_at"))
+    end = F.least("hi", at(whole_millis(until) + MILLISECOND))
+    slices = scratch.keep(time_slices(pending, since, until, [cap]).withColumn("hi", end))
+    planned = _search_pages(slices.where("NOT over_cap"), entity, page_size)
+    if not (crowded := slices.where("over_cap")).isEmpty():
+        span = [F.min("lo").alias("lo"), F.max("hi").alias("hi")]
+        ids = scratch.keep(_within_slices(pending, crowded).groupBy(KEY).agg(*span))
+        lookups = lookup_requests(ids, entity, extras=span)
+        planned = planned.unionByName(lookups, allowMissingColumns=True)
+    endpoint = "IF(over_cap, 'batch_read', 'search') AS endpoint"
+    return planned.selectExpr("lo", "hi", "page", "page IS NULL AS over_cap", endpoint, "body")
+
+
+def _within_slices(changes: DataFrame, narrow_slices: DataFrame) -> DataFrame:
+    """Join changes to slices of up to a second by their milliseconds, which needs no range join."""
+    millis = F.explode(F.sequence(epoch_millis("lo"), epoch_millis("hi") - 1))
+    floored = changes.withColumn("modified_at", floor_time("modified_at", MILLISECOND))
+    timed = floored.withColumn("milli", epoch_millis("modified_at"))
+    return lookup_join(timed, narrow_slices.withColumn("milli", millis), "milli", "inner")
+
+
+def _search_pages(slices: DataFrame, entity: Entity, page_size: int) -> DataFrame:
     """One row per ``page`` of each of the ``time_slices``, with the ``body`` that asks for it."""
 
     def bound(operator: str, time: str) -> Column:
@@ -38,15 +81,21 @@ def search_requests(slices: DataFrame, entity: Entity, page_size: int = PAGE_SIZ
     return pages.select("lo", "hi", "page", F.to_json(body).alias("body"))
 
 
-def lookup_requests(ids: DataFrame, entity: Entity, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Requests for the records of distinct ``ids``: their number ``n_ids``, and the ``body``."""
+def lookup_requests(
+    ids: DataFrame, entity: Entity, batch_size: int = BATCH_SIZE, extras: Sequence[Column] = ()
+) -> DataFrame:
+    """Requests for the records of distinct ``ids``: their number ``n_ids``, and the ``body``.
+
+    ``extras`` are further named aggregates over each request's rows.
+    """
     bucket = F.pmod(F.xxhash64(KEY), F.lit(ids.count() // _IDS_PER_BUCKET + 1))
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(KEY))
     batches = (
         ids.withColumn("bucket", bucket)
         .withColumn("batch", F.ceil(place / batch_size))
         .groupBy("bucket", "batch")
-        .agg(F.sort_array(F.collect_list(F.struct(KEY))).alias("inputs"))
+        .agg(F.sort_array(F.collect_list(F.struct(KEY))).alias("inputs"), *extras)
     )
     body = F.struct("inputs", F.lit(list(entity.properties)).alias("properties"))
-    return batches.select(F.size("inputs").alias("n_ids"), F.to_json(body).alias("body"))
+    requests = batches.withColumns({"n_ids": F.size("inputs"), "body": F.to_json(body)})
+    return requests.drop("bucket", "batch", "inputs")

@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 from lockstep.entities import KEY
 from lockstep.functions.times import MILLISECOND, epoch_millis, floor_time
 from lockstep.operators.records import changed_between
-from lockstep.operators.skew import keep_noting_hot_keys, lookup_join, most_frequent
+from lockstep.operators.skew import for_sketching, most_frequent
 from lockstep.operators.tombstones import active_rows
-from lockstep.scratch import Scratch
 
 # 2^17 registers give a standard error of 0.3%.
 _HLL_PRECISION = 17
-# At two ids per 64-bit word, with five bits each, about one absent id in 2,000 looks present.
-_IDS_PER_WORD, _BITS_PER_ID = 2, 5
 
 
 def _ids_of_both(listing: DataFrame, table: DataFrame) -> DataFrame:
@@ -33,7 +30,7 @@ def approx_id_counts(listing: DataFrame, table: DataFrame) -> DataFrame:
     vanished ones. Only the fixed-size sketches are shuffled.
     """
     sketch = f"hll_sketch_agg(xxhash64({KEY}), {_HLL_PRECISION})"
-    sketches = _ids_of_both(listing, table).selectExpr(
+    sketches = for_sketching(_ids_of_both(listing, table)).selectExpr(
         f"{sketch} FILTER (WHERE listed) AS source", f"{sketch} FILTER (WHERE NOT listed) AS active"
     )
     return sketches.selectExpr(
@@ -43,36 +40,6 @@ def approx_id_counts(listing: DataFrame, table: DataFrame) -> DataFrame:
     )
 
 
-def approx_key_differences(listing: DataFrame, table: DataFrame, scratch: Scratch) -> DataFrame:
-    """Nearly all ``missing`` and ``vanished`` ids, and no others, without shuffling the id texts.
-
-    Each side is summarised as a blocked Bloom filter, kept as a table of 64-bit words so that it
-    need not fit on one machine. Only the words on which the sides differ, about one per wrong id,
-    are joined back. An id with a bit that the other side lacks is certainly absent there.
-    """
-    both = _ids_of_both(listing, table)
-    total = both.count()
-    words = total // (2 * _IDS_PER_WORD) + 1
-    bits = " | ".join(
-        f"shiftleft(1L, shiftrightunsigned(hash({KEY}), {6 * draw}) & 63)"
-        for draw in range(_BITS_PER_ID)
-    )
-    ids = both.selectExpr("*", f"pmod(xxhash64({KEY}), {words}) AS word", f"{bits} AS bits")
-    filters = ids.groupBy("word").agg(
-        F.expr("bit_or(IF(listed, bits, 0)) AS listed_bits"),
-        F.expr("bit_or(IF(listed, 0, bits)) AS active_bits"),
-        F.count("*").alias("size"),
-    )
-    differ = "listed_bits <> active_bits"
-    differing, hot = keep_noting_hot_keys(filters, "word", total, scratch, differ)
-    return (
-        lookup_join(ids, differing, "word", "inner", hot)
-        .where("(bits & ~IF(listed, active_bits, listed_bits)) <> 0")
-        .selectExpr(KEY, "IF(listed, 'missing', 'vanished') AS difference")
-        .distinct()
-    )
-
-
 def approx_lag_percentiles(
     changes: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
@@ -80,7 +47,7 @@ def approx_lag_percentiles(
     in_millis = {name: floor_time(name, MILLISECOND) for name in ("received_at", "modified_at")}
     lag = epoch_millis("received_at") - epoch_millis("modified_at")
     summary = (
-        changed_between(changes)
+        for_sketching(changed_between(changes))
         .withColumns(in_millis)
         .agg(
             F.count("*").alias("n_records"),
@@ -98,7 +65,7 @@ def approx_hot_records(feed: DataFrame, share: float = 0.01) -> DataFrame:
     The sketch resolves shares down to about 0.001.
     """
     cutoff = 0.75 * share
-    summary = feed.agg(
+    summary = for_sketching(feed).agg(
         F.count("*").alias("feed_records"),
         most_frequent(F.col(KEY), int(1 / cutoff) + 1).alias("top"),
     )

@@ -29,6 +29,15 @@ def most_frequent(value: Column, how_many: int) -> Column:
     return F.call_function("approx_top_k", value, F.lit(how_many), F.lit(size))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in no more tasks than the cluster is sized for, without a shuffle.
+
+    One task merges the partial sketches, so their number must not grow with the input.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, shuffle_partitions(rows)))
+
+
 def _hot_threshold(rows: DataFrame, total: int) -> int:
     """Rows from which a key is hot: it would fill half an average shuffle partition alone."""
     return max(MIN_HOT_ROWS, total // (2 * shuffle_partitions(rows)))
@@ -46,9 +55,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, *key: Column | str) -> HotKeys:
         """Sketch the key in one pass that shuffles none of the rows."""
-        # One task merges the partial sketches, so their number must not grow with the input.
-        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows))
-        hashes = rows.select(F.xxhash64(*key).alias("hash")).coalesce(tasks)
+        hashes = for_sketching(rows.select(F.xxhash64(*key).alias("hash")))
         total, top = hashes.agg(F.count("*"), most_frequent(F.col("hash"), MAX_HOT_KEYS)).first()
         threshold = _hot_threshold(rows, total)
         return cls(tuple(sorted(item for item, count in top if count >= threshold)))
@@ -94,7 +101,7 @@ def lookup_join(
     how: str = "left",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has at most one row per key, splitting hot keys.
+    """Join ``rows`` to a ``lookup`` that has only one or a few rows per key, splitting hot keys.
 
     A hot key's rows are spread over all partitions and its lookup row is copied to each. Unless
     ``hot`` is given, finding them costs one pass over the key columns of ``rows``.

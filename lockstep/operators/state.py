@@ -44,7 +44,7 @@ OUTCOME_SCHEMA = (
 # The reconciliation counter and time after a run, over a state row with `known`, `mode`, `run_at`.
 _NEXT_SKIPPED_RUNS = """CASE
   WHEN mode = 'incremental' THEN coalesce(skipped_runs, 0) + 1
-  WHEN mode = 'initial' AND known THEN skipped_runs
+  WHEN mode IN ('initial', 'stream') AND known THEN skipped_runs
   ELSE 0
 END"""
 _NEXT_RECONCILIATION_AT = "IF(mode = 'reconcile', run_at, last_reconciliation_at)"
@@ -55,12 +55,13 @@ class Mode(StrEnum):
 
     ``INITIAL`` loads the whole listing and validates. ``INCREMENTAL`` applies the changes since the
     watermark. ``RECONCILE`` does that too, then recovers missing ids, flags deleted ones and
-    validates.
+    validates. ``STREAM`` marks a stream's batch, which may be replayed and so counts as no run.
     """
 
     INITIAL = "initial"
     INCREMENTAL = "incremental"
     RECONCILE = "reconcile"
+    STREAM = "stream"
 
 
 @dataclass(frozen=True)
@@ -78,9 +79,9 @@ def read_watermarks(state: DataFrame, object_types: Sequence[str]) -> dict[str,
 
 
 def _joined(state: DataFrame, other: DataFrame) -> DataFrame:
-    """Full join on object type. Both sides have one row per type, so one task needs no shuffle."""
-    stored = state.withColumn("known", F.lit(True)).coalesce(1).alias("old")
-    return stored.join(other.coalesce(1).alias("new"), "object_type", "full")
+    """Full join on object type; ``known`` is true where there is a state row."""
+    stored = state.withColumn("known", F.lit(True)).alias("old")
+    return stored.join(other.alias("new"), "object_type", "full")
 
 
 def next_runs(state: DataFrame, object_types: Sequence[str], cadence: Cadence) -> DataFrame:

@@ -1,4 +1,8 @@
-"""A first load in chunks, so that a failure late in a long load costs one chunk and not all."""
+"""A first load in chunks, so that a failure late in a long load costs only the chunks under way.
+
+Chunks are loaded side by side in waves of a fixed size, one Spark job for each. So the work that a
+stop loses does not grow with the table, and waves of one chunk lose the least.
+"""
 
 from __future__ import annotations
 
@@ -25,8 +29,8 @@ log = logging.getLogger(__name__)
 
 CHUNK_SIZE = 50_000
 MIN_CHUNKS = 4
-# Beyond this many chunks, several are loaded side by side in each step, to keep a cluster busy.
-MAX_STEPS = 8
+# One task writes each chunk, so a wave should have about as many as the cluster has cores.
+WAVE_SIZE = 1_000
 
 
 def chunk_of(n_chunks: int) -> Column:
@@ -36,17 +40,23 @@ def chunk_of(n_chunks: int) -> Column:
 
 @dataclass(frozen=True)
 class Backfill:
-    """A backfill under way: the listing's flat ``records``, split into chunks and steps."""
+    """A backfill under way: the listing's flat ``records``, split into chunks and waves."""
 
     warehouse: Warehouse
     entity: Entity
     run_at: datetime
     records: DataFrame
     n_chunks: int
+    wave_size: int
 
     @classmethod
     def start(
-        cls, warehouse: Warehouse, source: Source, run_at: datetime, chunk_size: int = CHUNK_SIZE
+        cls,
+        warehouse: Warehouse,
+        source: Source,
+        run_at: datetime,
+        chunk_size: int = CHUNK_SIZE,
+        wave_size: int = WAVE_SIZE,
     ) -> Backfill:
         """Split the listing by a hash of the id, or resume with the split that is stored.
 
@@ -55,24 +65,41 @@ class Backfill:
         entity, listing = source.entity, source.live_records
         splits = warehouse.parts(f"{entity.name}_backfill/split")
         label, path = next(iter(splits.finished().items()), (None, None))
-        n_chunks = int(label or max(MIN_CHUNKS, math.ceil(listing.count() / chunk_size)))
-        records = flatten(listing, entity).withColumn("step", chunk_of(n_chunks) % MAX_STEPS)
-        path = path or splits.add(str(n_chunks), records, partition_by=["step"])
+        label = label or f"{max(MIN_CHUNKS, math.ceil(listing.count() / chunk_size))}-{wave_size}"
+        n_chunks, wave_size = map(int, label.split("-"))
+        wave = F.floor(chunk_of(n_chunks) / wave_size)
+        records = flatten(listing, entity).withColumn("wave", wave)
+        path = path or splits.add(label, records.hint("rebalance", "wave"), partition_by=["wave"])
         stored = warehouse.spark.read.schema(records.schema).parquet(path)
-        return cls(warehouse, entity, run_at, stored, n_chunks)
+        return cls(warehouse, entity, run_at, stored, n_chunks, wave_size)
+
+    def finished(self) -> set[int]:
+        """The chunks that are loaded. A part's label names its chunks, and counts with its rows."""
+        ranges = (map(int, label.split("-")) for label in self._loaded.finished())
+        return {chunk for first, last in ranges for chunk in range(first, last + 1)}
 
     def pending(self) -> list[int]:
-        """The steps that are not finished."""
-        finished = set(map(int, self._loaded.finished()))
-        return [step for step in range(min(self.n_chunks, MAX_STEPS)) if step not in finished]
-
-    def load(self, max_steps: int | None = None) -> None:
-        """Load the unfinished chunks, or stop after ``max_steps`` steps."""
-        for step in self.pending()[:max_steps]:
-            rows = winning_rows(self.records.where(F.col("step") == step), self.entity, self.run_at)
-            chunks = rows.withColumn("chunk", chunk_of(self.n_chunks)).hint("rebalance", "chunk")
-            self._loaded.add(str(step), chunks, partition_by=["chunk"])
-            log.info("%s: finished backfill step %d", self.entity.name, step)
+        """The chunks that are not finished."""
+        return sorted(set(range(self.n_chunks)) - self.finished())
+
+    def load(self, max_chunks: int | None = None) -> None:
+        """Load the unfinished chunks, or stop after ``max_chunks`` of them."""
+        runs: list[list[int]] = []
+        for chunk in self.pending()[:max_chunks]:
+            if runs and runs[-1][-1] == chunk - 1 and chunk % self.wave_size:
+                runs[-1][-1] = chunk
+            else:
+                runs.append([chunk, chunk])
+        for first, last in runs:
+            self._load_run(first, last)
+
+    def _load_run(self, first: int, last: int) -> None:
+        """Write consecutive chunks of one wave, each to a file of its own."""
+        chunk = chunk_of(self.n_chunks)
+        records = self.records.where(F.col("wave") == first // self.wave_size)
+        rows = winning_rows(records.where(chunk.between(first, last)), self.entity, self.run_at)
+        self._loaded.add(f"{first:010d}-{last:010d}", rows.repartitionById(last - first + 1, chunk))
+        log.info("%s: loaded chunks %d to %d of %d", self.entity.name, first, last, self.n_chunks)
 
     def publish(self) -> SyncReport:
         """Make the loaded chunks the table, validate it, and only then save the watermark.
@@ -83,7 +110,11 @@ class Backfill:
             CountMismatch: Validation failed. The table and the state are saved all the same.
         """
         if pending := self.pending():
-            raise SyncError(f"cannot publish before steps {pending} are loaded")
+            raise SyncError(f"cannot publish before {len(pending)} more chunks are loaded")
+        with self.warehouse.one_run():
+            return self._publish()
+
+    def _publish(self) -> SyncReport:
         run = start_run(self.warehouse, Source(self.entity), self.run_at)
         if run.mode is not Mode.INITIAL:
             raise SyncError(f"cannot publish a backfill: {self.entity.name} is loaded already")

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import count
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -15,8 +16,6 @@ from pyspark.errors import PySparkException
 from lockstep.entities import KEY
 from lockstep.files import Folder
 from lockstep.functions.times import MILLISECOND, as_utc
-from lockstep.operators.frames import union_labelled
-from lockstep.operators.records import changed_between
 from lockstep.operators.state import Mode, read_watermarks
 from lockstep.plans.run import DEFAULT_OPTIONS, SyncOptions, SyncReport
 from lockstep.plans.sync import save_state, start_run, write_table
@@ -54,15 +53,17 @@ class ChangeCheck:
         return json.dumps(self.summary(), default=datetime.isoformat)
 
     def publish(self, folder: Folder) -> str:
-        """Write the summary to a new file, named so that the newest sorts last; return its path."""
-        name = f"change_check-{self.checked_at:%Y%m%dT%H%M%S%f}.json"
-        return folder.write_text(name, self.to_json() + "\n")
+        """Write the summary to a new file and return its path. The newest, or a retry, sorts last."""
+        stem = f"change_check-{self.checked_at:%Y%m%dT%H%M%S%f}"
+        names = (f"{stem}-{attempt:03d}.json" for attempt in count(1))
+        unused = next(name for name in names if not (folder / name).exists())
+        return folder.write_text(unused, self.to_json() + "\n")
 
 
 def check_changes(
     warehouse: Warehouse, sources: Sequence[Source], checked_at: datetime, inclusive: bool = True
 ) -> ChangeCheck:
-    """Count the changed ids of all sources in one job. No entity table is read or written.
+    """Count the changed ids of each source on its own. No entity table is read or written.
 
     Deletions are never seen. The record that set the watermark counts again, since a sync would
     fetch it again; with ``inclusive`` off, only later milliseconds count.
@@ -70,29 +71,20 @@ def check_changes(
     names = [source.entity.name for source in sources]
     try:
         watermarks = read_watermarks(warehouse.state.read(), names)
-        counted = _count_since(sources, watermarks, timedelta(0) if inclusive else MILLISECOND)
     except _READ_ERRORS as error:
-        log.warning("assuming changes, because the state or a feed is unreadable: %s", error)
-        counted = {}
+        log.warning("assuming changes, because the state is unreadable: %s", error)
+        watermarks = {}
+    margin, counted = timedelta(0) if inclusive else MILLISECOND, {}
+    for name, source in zip(names, sources):
+        try:
+            if since := watermarks.get(name):
+                counted[name] = source.changed_between(since + margin).select(KEY).distinct().count()
+        except _READ_ERRORS as error:
+            log.warning("assuming changes, because the feed of %s is unreadable: %s", name, error)
     changed = {name: counted.get(name, 1) for name in names}
     return ChangeCheck(as_utc(checked_at), changed, frozenset(names).difference(counted))
 
 
-def _count_since(
-    sources: Sequence[Source], watermarks: dict[str, datetime | None], margin: timedelta
-) -> dict[str, int]:
-    """Distinct changed ids of each source that has a watermark."""
-    ids = {
-        source.entity.name: changed_between(source.changes, since + margin).select(KEY)
-        for source in sources
-        if (since := watermarks[source.entity.name])
-    }
-    if not ids:
-        return {}
-    counts = union_labelled(ids).distinct().groupBy("object_type").count()
-    return dict.fromkeys(ids, 0) | dict(counts.collect())
-
-
 def gated_sync(
     warehouse: Warehouse,
     sources: Sequence[Source],
@@ -103,15 +95,21 @@ def gated_sync(
 ) -> tuple[ChangeCheck, list[SyncReport]]:
     """Check first, and sync all sources only if enough has changed; otherwise write nothing.
 
-    Returns the check and the reports of the runs, which are none if the gate stayed shut.
+    Returns the check and the reports of the runs, which are none if the gate stayed shut. As in
+    ``sync_all``, the first failed validation stops the rest.
     """
-    check = check_changes(warehouse, sources, run_at)
-    if not check.needs_sync(min_changes):
-        log.info("no sync needed: %s", check.to_json())
-        return check, []
-    runs = [start_run(warehouse, source, run_at, mode, options) for source in sources]
-    reports = [write_table(warehouse, run) for run in runs]
-    save_state(warehouse, *reports)
+    reports: list[SyncReport] = []
+    with warehouse.one_run():
+        check = check_changes(warehouse, sources, run_at)
+        if not check.needs_sync(min_changes):
+            log.info("no sync needed: %s", check.to_json())
+            return check, reports
+        for source in sources:
+            run = start_run(warehouse, source, run_at, mode, options)
+            reports.append(write_table(warehouse, run))
+            if reports[-1].status != "ok":
+                break
+        save_state(warehouse, *reports)
     for report in reports:
         report.raise_on_mismatch()
     return check, reports

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lockstep.entities import Entity
 from lockstep.functions.times import at
 from lockstep.operators.pages import PAGE_ORDER, page_changes, page_entries
-from lockstep.operators.records import LOG_DAY, with_sync_columns, with_width_check
+from lockstep.operators.records import with_sync_columns, with_width_check
 from lockstep.operators.state import Mode
 from lockstep.plans.run import SyncReport
 from lockstep.plans.steps import winning_rows
@@ -38,6 +38,14 @@ def unpack_pages(parts: Parts, label: str, responses: DataFrame) -> DataFrame:
     return responses.sparkSession.read.schema(entries.schema).parquet(path)
 
 
+def unpack_for_run(warehouse: Warehouse, responses: DataFrame, report: SyncReport) -> DataFrame:
+    """``unpack_pages`` into ``<entity>_pages``, counting in the report what was set aside."""
+    parts = warehouse.parts(f"{report.object_type}_pages")
+    entries = unpack_pages(parts, parts.next_label(), responses)
+    report.rejected = entries.where("status <> 'record'").count()
+    return entries
+
+
 def read_quarantine(parts: Parts) -> DataFrame:
     """All bad pages, and all records without id or properties, that were ever unpacked there."""
     return parts.read(_QUARANTINE_SCHEMA).where("problem IS NOT NULL")
@@ -51,12 +59,11 @@ def sync_from_pages(
     The state is left alone: the responses need not cover the time since the watermark.
     """
     mine = responses.where(F.col("object_type") == entity.name)
-    parts = warehouse.parts(f"{entity.name}_pages")
-    entries = unpack_pages(parts, parts.next_label(), mine)
-    winners = winning_rows(page_changes(entries, entity), entity, run_at, arrival=PAGE_ORDER)
-    run = start_run(warehouse, Source(entity), run_at, Mode.INCREMENTAL)
-    report = write_table(warehouse, run, winners)
-    report.rejected = entries.where("status <> 'record'").count()
+    with warehouse.one_run():
+        run = start_run(warehouse, Source(entity), run_at, Mode.INCREMENTAL)
+        changes = page_changes(unpack_for_run(warehouse, mine, run.report), entity)
+        winners = winning_rows(changes, entity, run_at, arrival=PAGE_ORDER)
+        report = write_table(warehouse, run, winners)
     log.info("%s", report)
     return report
 
@@ -77,15 +84,3 @@ def stage_records(
     staging.replace(rows.where("too_long = ''").drop("too_long"))
     notes = "_seq bigint, _bad_times int"
     return staging.read(notes), quarantine.read(notes)
-
-
-def append_to_change_log(changes: DataFrame, path: str) -> DataFrame:
-    """Add flat changes to a log that is partitioned by day, and return the whole log.
-
-    A raw feed hides its versions inside a map, so every run must parse all of it. Given this log as
-    its feed, a run opens only the days since its watermark. Appending twice is a redelivery.
-    """
-    # A late record is filed under the day it came, so that it does not need a tiny file of its own.
-    dated = changes.withColumn(LOG_DAY, F.greatest("modified_at", "received_at").cast("date"))
-    dated.hint("rebalance", LOG_DAY).write.parquet(path, "append", partitionBy=LOG_DAY)
-    return changes.sparkSession.read.schema(dated.schema).parquet(path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lockstep.errors import CountMismatch
 from lockstep.functions.times import as_utc
 from lockstep.operators.frames import small_frame, union_all
-from lockstep.operators.records import changed_between, flatten
+from lockstep.operators.records import flatten
 from lockstep.operators.state import OUTCOME_SCHEMA, Cadence, Mode, merge_sync_state, next_runs
 from lockstep.operators.versions import VersionOrder
 from lockstep.plans.steps import Differences, measure_batch, winning_rows
@@ -190,7 +190,7 @@ class SyncRun:
         if self.mode is Mode.INITIAL:
             return self._winners(flatten(self.source.live_records, self.entity))
         since = self.since and self.since - self.options.lookback
-        return self._winners(changed_between(self.source.changes, since, self.run_at))
+        return self._winners(self.source.changed_between(since, self.run_at))
 
     def plan(self, winners: DataFrame, stored: DataFrame, scratch: Scratch) -> ChangeSet:
         """Stage the batch and, when reconciling, what else the ``stored`` rows need."""

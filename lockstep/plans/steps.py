@@ -17,7 +17,7 @@ from lockstep.operators.merge import INSERTED, lookup_by_keys, untouched_rows, u
 from lockstep.operators.reconcile import compare_keys
 from lockstep.operators.records import with_sync_columns
 from lockstep.operators.skew import lookup_join
-from lockstep.operators.versions import FEED_ORDER, VersionOrder, latest_per_key, precedence
+from lockstep.operators.versions import FEED_ORDER, VersionOrder, latest_per_key
 from lockstep.scratch import Scratch, measured
 from lockstep.sources.table import Table, notes_of
 from lockstep.sources.warehouse import Warehouse
@@ -104,9 +104,12 @@ class Differences:
     def records(self, listing: DataFrame, *kinds: str) -> DataFrame:
         """The listed records of those ids, each with its ``difference``.
 
-        While the ids are few, the listing is only scanned and not shuffled.
+        While the ids are few, the listing is only scanned and not shuffled. Reading a record that
+        is a bare id fails, because it would be stored as an empty row.
         """
-        return lookup_join(listing, self._of(kinds), KEY, "inner")
+        refusal = F.raise_error("the listing holds bare ids; reconcile from lookups instead")
+        found = lookup_join(listing, self._of(kinds), KEY, "inner")
+        return found.withColumn("properties", F.coalesce("properties", refusal))
 
     def _of(self, kinds: Sequence[str]) -> DataFrame:
         return self.rows.where(F.col("difference").isin(*kinds))
@@ -140,13 +143,12 @@ class Merge:
         collapsed on the way, so it is rewritten once.
 
         Args:
-            guard_version: Keep stored rows that are newer than the batch's. Note columns of the
-                batch give the order of arrival, and the earlier arrival wins among equal versions.
+            guard_version: Keep stored rows that are newer than the batch's.
             rewrite: Write all rows in any case, because the batch is about as large as the table.
             other_ids: Further ids whose stored rows a patch must hold, for the caller to change.
         """
         notes = notes_of(batch.schema)
-        rank = precedence("modified_at", notes.fieldNames()) if guard_version else None
+        rank = F.struct("modified_at") if guard_version else None
         if not table.is_unique:
             collapsed = collapse_max(table.read(notes), _COPIES)
             return cls(table, upsert(collapsed, batch, rank), is_patch=False)

@@ -110,8 +110,9 @@ def sync_entity(
             saved counts make the next run reconcile.
         TooManyDeletions: The listing lacks more ids than the options allow. Nothing is saved.
     """
-    report = write_table(warehouse, start_run(warehouse, source, run_at, mode, options))
-    save_state(warehouse, report)
+    with warehouse.one_run():
+        report = write_table(warehouse, start_run(warehouse, source, run_at, mode, options))
+        save_state(warehouse, report)
     if fail_on_mismatch:
         report.raise_on_mismatch()
     return report
@@ -125,10 +126,11 @@ def sync_all(
     fail_on_mismatch: bool = True,
 ) -> list[SyncReport]:
     """Prepare the warehouse and sync each entity in turn. The first failure stops the rest."""
-    warehouse.prepare(*(source.entity for source in sources))
     reports = []
-    for source in sources:
-        reports.append(sync_entity(warehouse, source, run_at, None, options, fail_on_mismatch))
-        if reports[-1].status != "ok":
-            break
+    with warehouse.one_run():
+        warehouse.prepare(*(source.entity for source in sources))
+        for source in sources:
+            reports.append(sync_entity(warehouse, source, run_at, None, options, fail_on_mismatch))
+            if reports[-1].status != "ok":
+                break
     return reports

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from lockstep.entities import KEY, Entity
 from lockstep.operators.state import read_watermarks
 from lockstep.scratch import new_run_folder
+from lockstep.sources.feed_log import FeedLog
 from lockstep.sources.inputs import DataFolder
 from lockstep.sources.warehouse import Warehouse
 
@@ -23,6 +24,11 @@ def new_warehouse(data: DataFolder, *tables: str, **renamed: str) -> Warehouse:
     return Warehouse(data.spark, new_run_folder(data.spark, "warehouse").path, seeds)
 
 
+def new_feed_log(data: DataFolder, entity: Entity) -> FeedLog:
+    """An unused, empty log."""
+    return FeedLog(new_run_folder(data.spark, "log"), entity)
+
+
 def reopen(warehouse: Warehouse) -> Warehouse:
     """The same warehouse as a new process would find it, knowing only what is stored."""
     return Warehouse(warehouse.spark, warehouse.folder.path, warehouse.seeds, warehouse.bucketed)

@@ -66,6 +66,7 @@ def archive_deleted(spark: SparkSession, data_dir: str, run_at: datetime = RUN_A
     return both.select(*current.columns, "location")
 
 
-def deletion_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def deletion_risk(spark: SparkSession, data_dir: str, scratch: Scratch | None = None) -> DataFrame:
     """Each contact's probability of being deleted, learnt from the other contacts' tombstones."""
-    return models.deletion_risk(DataFolder(spark, data_dir).table(CONTACTS), Scratch(spark))
+    contacts = DataFolder(spark, data_dir).table(CONTACTS)
+    return models.deletion_risk(contacts, scratch or Scratch(spark))

@@ -13,8 +13,15 @@ from lockstep.operators import pages, requests, slices
 from lockstep.operators.records import changed_between, flatten, time_texts
 from lockstep.operators.versions import compare_orders
 from lockstep.plans import ingest
-from lockstep.queries.common import RUN_AT, new_warehouse, stored_watermark, typed_rows
-from lockstep.sources.inputs import DataFolder
+from lockstep.queries.common import (
+    RUN_AT,
+    new_feed_log,
+    new_warehouse,
+    stored_watermark,
+    typed_rows,
+)
+from lockstep.scratch import Scratch
+from lockstep.sources.inputs import DataFolder, Source
 
 
 def full_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +39,10 @@ def incremental_extract(spark: SparkSession, data_dir: str, run_at: datetime = R
 def change_log_extract(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """The pending contact versions, read from a day-partitioned log that the feed is landed in."""
     data = DataFolder(spark, data_dir)
-    path = (new_warehouse(data).folder / "contact_log").path
-    change_log = ingest.append_to_change_log(data.changes(CONTACTS), path)
+    feed_log = new_feed_log(data, CONTACTS)
+    feed_log.land(data.feed(CONTACTS))
     since = stored_watermark(data, CONTACTS)
-    return typed_rows(changed_between(change_log, since, run_at), CONTACTS)
+    return typed_rows(Source(CONTACTS, feed_log.read).changed_between(since, run_at), CONTACTS)
 
 
 def time_slices(
@@ -50,10 +57,13 @@ def time_slices(
     return slices.time_slices(data.changes(CONTACTS), start, run_at, caps)
 
 
-def search_requests(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
-    """The request body of every page that it takes to fetch the pending contact changes again."""
-    planned = time_slices(spark, data_dir, run_at, caps=(slices.SEARCH_CAP,))
-    return requests.search_requests(planned, CONTACTS)
+def search_requests(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, scratch: Scratch | None = None
+) -> DataFrame:
+    """The body of every request that it takes to fetch the pending contact changes again."""
+    data, scratch = DataFolder(spark, data_dir), scratch or Scratch(spark)
+    since = stored_watermark(data, CONTACTS) or EPOCH
+    return requests.pending_requests(data.changes(CONTACTS), CONTACTS, since, run_at, scratch)
 
 
 def stage_contacts(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:

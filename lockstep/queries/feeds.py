@@ -70,10 +70,12 @@ def contact_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def field_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_change_counts(
+    spark: SparkSession, data_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Per day, which company fields really change."""
     changes = DataFolder(spark, data_dir).changes(COMPANIES)
-    return history.field_change_counts(changes, COMPANIES, Scratch(spark))
+    return history.field_change_counts(changes, COMPANIES, scratch or Scratch(spark))
 
 
 def change_volume_forecast(

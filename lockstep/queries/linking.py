@@ -18,10 +18,12 @@ def contact_company_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.link_to_companies(data.table(CONTACTS), data.table(COMPANIES))
 
 
-def fuzzy_company_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_company_links(
+    spark: SparkSession, data_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """The company that each active contact most likely means, however it is written."""
     data = DataFolder(spark, data_dir)
-    return fuzzy_link(data.table(CONTACTS), data.table(COMPANIES), Scratch(spark))
+    return fuzzy_link(data.table(CONTACTS), data.table(COMPANIES), scratch or Scratch(spark))
 
 
 def company_contact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +38,17 @@ def skip_known_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.skip_known_emails(data.drafts(CONTACTS), data.table(CONTACTS))
 
 
-def recreated_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def recreated_contacts(
+    spark: SparkSession, data_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Deleted contacts that were entered again under a new id."""
-    return links.find_recreated(DataFolder(spark, data_dir).table(CONTACTS), Scratch(spark))
+    contacts = DataFolder(spark, data_dir).table(CONTACTS)
+    return links.find_recreated(contacts, scratch or Scratch(spark))
 
 
-def duplicate_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_contact_clusters(
+    spark: SparkSession, data_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Active contacts grouped into persons by shared emails and phones."""
-    return cluster_contacts(DataFolder(spark, data_dir).table(CONTACTS), Scratch(spark))
+    contacts = DataFolder(spark, data_dir).table(CONTACTS)
+    return cluster_contacts(contacts, scratch or Scratch(spark))

@@ -8,19 +8,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lockstep.entities import COMPANIES, CONTACTS, ENTITIES
-from lockstep.errors import TooManyDeletions
+from lockstep.entities import COMPANIES, CONTACTS, ENTITIES, KEY
+from lockstep.errors import CountMismatch, TooManyDeletions
 from lockstep.operators import reconcile, requests, sketches, state
 from lockstep.operators.frames import union_labelled
 from lockstep.operators.merge import INSERTED
 from lockstep.operators.records import flatten
 from lockstep.operators.tombstones import FLAGGED, RESTORED
-from lockstep.plans import healing
+from lockstep.plans import fetched, healing
 from lockstep.plans.steps import Differences
 from lockstep.queries.common import RUN_AT, new_warehouse, typed_rows
 from lockstep.scratch import Scratch
 from lockstep.sources.inputs import DataFolder
 from lockstep.sources.table import Table
+from lockstep.sources.warehouse import STATE_TABLE
 
 log = logging.getLogger(__name__)
 
@@ -47,18 +48,21 @@ def active_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _compared(DataFolder(spark, data_dir), lambda _, table: reconcile.active_keys(table))
 
 
-def lookup_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_by_keys(spark: SparkSession, data_dir: str, scratch: Scratch | None = None) -> DataFrame:
     """The listed records of the contacts that are not active, which is what recovery fetches."""
     data = DataFolder(spark, data_dir)
     listing = data.listing(CONTACTS)
-    found = Differences.find(Scratch(spark), listing, data.table(CONTACTS))
+    found = Differences.find(scratch or Scratch(spark), listing, data.table(CONTACTS))
     return typed_rows(flatten(found.records(listing, "missing", "returned"), CONTACTS), CONTACTS)
 
 
-def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_requests(
+    spark: SparkSession, data_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Request bodies that fetch those records from the source, for a listing of bare ids."""
     data = DataFolder(spark, data_dir)
-    found = Differences.find(Scratch(spark), data.listing(CONTACTS), data.table(CONTACTS))
+    listing = data.listing(CONTACTS)
+    found = Differences.find(scratch or Scratch(spark), listing, data.table(CONTACTS))
     return requests.lookup_requests(found.ids("missing", "returned"), CONTACTS)
 
 
@@ -85,10 +89,32 @@ def approx_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all missing and vanished contacts, and never a wrong one."""
+    """The contacts that are listed but not active (``missing``), or the reverse (``vanished``).
+
+    Callers may rely on nearly all being found. At present all are: the exact comparison is one
+    shuffle of bare ids, and a Bloom filter, which needs a second scan, was measured to be slower.
+    """
+    data = DataFolder(spark, data_dir)
+    ids = reconcile.compare_keys(data.listing(CONTACTS), data.table(CONTACTS))
+    difference = "IF(listed, 'missing', 'vanished') AS difference"
+    return ids.where("listed <> active").selectExpr(KEY, difference)
+
+
+def reconcile_from_lookups(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Every listed or stored contact with its ``outcome``, after reconciling from bare ids."""
     data = DataFolder(spark, data_dir)
-    listing, table = data.listing(CONTACTS), data.table(CONTACTS)
-    return sketches.approx_key_differences(listing, table, Scratch(spark))
+    warehouse = new_warehouse(data, CONTACTS.name, STATE_TABLE)
+    listed_ids = data.listing(CONTACTS).select(KEY)
+    try:
+        fetched.reconcile_from_lookups(warehouse, CONTACTS, listed_ids, data.responses(), run_at)
+    except CountMismatch as mismatch:
+        log.warning("%s", mismatch)
+    outcomes = fetched.outcomes_table(warehouse, CONTACTS).read()
+    stored = warehouse.table(CONTACTS.name).read().join(outcomes, KEY, "left")
+    unfetched = outcomes.where("outcome = 'unfetched'")
+    return stored.fillna({"outcome": "kept"}).unionByName(unfetched, allowMissingColumns=True)
 
 
 def reconciliation_due(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:

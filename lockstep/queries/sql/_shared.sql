@@ -39,7 +39,7 @@ raw_records AS (
     UNION ALL BY NAME SELECT 'listing' AS origin, 'companies' AS object_type, * FROM company_listing
     UNION ALL BY NAME
     SELECT 'pages' AS origin, object_type, row_number() OVER (ORDER BY page_id, position) AS seq,
-           id, properties, fetched_at AS received_at
+           id, properties, fetched_at AS received_at, scan_id, endpoint
     FROM page_records WHERE id IS NOT NULL AND properties IS NOT NULL
   ) JOIN kinds USING (object_type)
 ),

@@ -8,23 +8,23 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.entities import COMPANIES, CONTACTS, ENTITIES, Entity
+from lockstep.entities import COMPANIES, CONTACTS, ENTITIES, KEY, Entity
 from lockstep.functions.times import at, to_utc_ntz
 from lockstep.operators import merge
-from lockstep.operators.frames import small_frame, union_all
+from lockstep.operators.frames import small_frame, union_all, union_labelled
 from lockstep.operators.records import changed_between
 from lockstep.operators.state import Cadence, Mode, read_watermarks
 from lockstep.plans import change_check as checks
-from lockstep.plans import ingest, sync
+from lockstep.plans import fetched, ingest, sync
 from lockstep.plans.backfill import Backfill, chunk_of
 from lockstep.plans.external import ExternalTable
 from lockstep.plans.keyed import ChangeLog, sync_change_log
 from lockstep.plans.replay import replay_runs
 from lockstep.plans.run import DEFAULT_OPTIONS, REPAIRING_OPTIONS, SyncOptions
 from lockstep.plans.steps import winning_rows
-from lockstep.queries.common import RUN_AT, new_warehouse, reopen, stored_watermark
+from lockstep.queries.common import RUN_AT, new_feed_log, new_warehouse, reopen, stored_watermark
 from lockstep.scratch import Scratch
-from lockstep.sources.inputs import DataFolder
+from lockstep.sources.inputs import DataFolder, Source
 from lockstep.sources.jdbc import Database
 from lockstep.sources.responses import land_responses, read_responses
 from lockstep.sources.warehouse import STATE_TABLE
@@ -109,24 +109,31 @@ def lookback_sync(
     return _table_after_sync(data, CONTACTS, _ALL_TABLES, run_at, Mode.INCREMENTAL, options)
 
 
-def _pending_batch(data: DataFolder, entity: Entity, run_at: datetime) -> DataFrame:
+def _pending_batch(
+    data: DataFolder, entity: Entity, run_at: datetime, scratch: Scratch
+) -> DataFrame:
     """One warehouse row for each id that changed since the watermark."""
     changes = changed_between(data.changes(entity), stored_watermark(data, entity), run_at)
-    return Scratch(data.spark).keep(winning_rows(changes, entity, run_at).select(*entity.columns))
+    return scratch.keep(winning_rows(changes, entity, run_at).select(*entity.columns))
 
 
-def upsert(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+def upsert(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, scratch: Scratch | None = None
+) -> DataFrame:
     """The contacts after the upsert alone, with their duplicates; new rows are ``inserted``."""
     data = DataFolder(spark, data_dir)
-    batch = _pending_batch(data, CONTACTS, run_at)
+    batch = _pending_batch(data, CONTACTS, run_at, scratch or Scratch(spark))
     merged = merge.upsert_with_duplicates(data.table(CONTACTS), batch)
     return merged.withColumnRenamed(merge.INSERTED, "inserted")
 
 
-def insert_missing(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+def insert_missing(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, scratch: Scratch | None = None
+) -> DataFrame:
     """The companies after only the new ids among the pending changes were ``inserted``."""
     data = DataFolder(spark, data_dir)
-    merged = merge.insert_missing(data.table(COMPANIES), _pending_batch(data, COMPANIES, run_at))
+    batch = _pending_batch(data, COMPANIES, run_at, scratch or Scratch(spark))
+    merged = merge.insert_missing(data.table(COMPANIES), batch)
     return merged.withColumnRenamed(merge.INSERTED, "inserted")
 
 
@@ -203,6 +210,36 @@ def sync_from_pages(spark: SparkSession, data_dir: str, run_at: datetime = RUN_A
     return warehouse.table(CONTACTS.name).read()
 
 
+def sync_audited_scans(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Per search scan: whether it was applied, held or old, its counts, and the saved watermark."""
+    data = DataFolder(spark, data_dir)
+    warehouse = new_warehouse(data, *_ALL_TABLES)
+    scans = {}
+    for entity in ENTITIES:
+        fetched.sync_audited_scans(warehouse, entity, data.responses(), run_at)
+        scans[entity.name] = fetched.scans_table(warehouse, entity).read().drop("began", "newest")
+    watermarks = warehouse.state.read().select("object_type", "watermark")
+    return union_labelled(scans).join(watermarks, "object_type")
+
+
+def sync_from_change_log(
+    spark: SparkSession,
+    data_dir: str,
+    cycles: tuple[datetime, ...] = (RUN_AT - timedelta(days=3), RUN_AT),
+) -> DataFrame:
+    """The contacts and their ``n_logged`` records, after cycles of landing, checking and syncing."""
+    data = DataFolder(spark, data_dir)
+    warehouse = new_warehouse(data, CONTACTS.name, STATE_TABLE)
+    feed, feed_log = data.feed(CONTACTS), new_feed_log(data, CONTACTS)
+    source = Source(CONTACTS, feed_log.read)
+    for now in cycles:
+        feed_log.land(feed.where(F.col("received_at") <= at(now)))
+        checks.check_changes(warehouse, [source], now).publish(warehouse.folder / "change_checks")
+        sync.sync_entity(warehouse, source, now, Mode.INCREMENTAL)
+    logged = feed_log.read().groupBy(KEY).agg(F.count("*").alias("n_logged"))
+    return warehouse.table(CONTACTS.name).read().join(logged, KEY, "left").fillna({"n_logged": 0})
+
+
 def change_check(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """The published answer to whether a sync is needed, with the changed ids per entity."""
     data = DataFolder(spark, data_dir)
@@ -240,7 +277,7 @@ def chunked_backfill(spark: SparkSession, data_dir: str, run_at: datetime = RUN_
     """The contacts, each with its ``chunk``, after a backfill that was stopped and resumed."""
     data = DataFolder(spark, data_dir)
     warehouse, source = new_warehouse(data), data.source(CONTACTS)
-    Backfill.start(warehouse, source, run_at).load(max_steps=2)
+    Backfill.start(warehouse, source, run_at).load(max_chunks=2)
 
     resumed = Backfill.start(reopen(warehouse), source, run_at)
     resumed.load()

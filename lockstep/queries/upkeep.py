@@ -1,4 +1,4 @@
-"""Duplicate keys and schema changes."""
+"""Duplicate keys, schema changes and retention."""
 
 from __future__ import annotations
 
@@ -6,12 +6,12 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lockstep.entities import COMPANIES, CONTACTS, ENTITIES
+from lockstep.entities import COMPANIES, CONTACTS, ENTITIES, KEY
 from lockstep.operators import duplicates
 from lockstep.operators.frames import small_frame, union_labelled
-from lockstep.plans import maintenance
-from lockstep.queries.common import new_warehouse
-from lockstep.sources.inputs import DataFolder
+from lockstep.plans import landing, maintenance
+from lockstep.queries.common import new_feed_log, new_warehouse
+from lockstep.sources.inputs import DataFolder, Source
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +67,16 @@ def add_property_column(spark: SparkSession, data_dir: str, name: str = "lead_st
     warehouse = new_warehouse(data, CONTACTS.name)
     maintenance.add_property_column(warehouse, CONTACTS, data.listing(CONTACTS), name)
     return warehouse.table(CONTACTS.name).read()
+
+
+def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records left in both feeds' logs once superseded versions past retention are removed."""
+    data = DataFolder(spark, data_dir)
+    kept = {}
+    for entity in ENTITIES:
+        feed_log = new_feed_log(data, entity)
+        feed_log.land(data.feed(entity))
+        landing.compact_log(feed_log, data.state())
+        changes = Source(entity, feed_log.read).changes
+        kept[entity.name] = changes.select("seq", KEY, "version_text", "received_at")
+    return union_labelled(kept)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lockstep.entities import Entity
+from lockstep.entities import KEY, Entity
+from lockstep.errors import UnknownFeed
 from lockstep.files import Folder
-from lockstep.operators.records import flatten
+from lockstep.operators.records import changed_between, flatten
 from lockstep.operators.state import STATE_SCHEMA
+from lockstep.sources.feed_log import FeedLog
 from lockstep.sources.responses import RESPONSE_SCHEMA
 from lockstep.sources.warehouse import STATE_TABLE
 
@@ -25,22 +29,35 @@ class Source:
 
     Attributes:
         entity: What the records are.
-        feed: Changed records, either with ``properties`` or already flat, as in a change log.
-            Deletions never show in it. A first load does not read it.
+        feed: Changed records, with ``properties`` or already flat. Deletions never show in it, and
+            a first load does not read it. It may be a function, such as ``FeedLog.read``, that takes
+            a time or None and is free to leave out the versions before that time.
         listing: Every live record, with ``properties``. An id that is absent has been deleted.
             An incremental run does not read it.
     """
 
     entity: Entity
-    feed: DataFrame | None = None
+    feed: DataFrame | Callable[[datetime | None], DataFrame] | None = None
     listing: DataFrame | None = None
 
-    @cached_property
+    @property
     def changes(self) -> DataFrame:
-        """The feed as flat rows."""
+        """The whole feed as flat rows."""
+        return self._flat_feed(None)
+
+    def changed_between(self, since: datetime | None, until: datetime | None = None) -> DataFrame:
+        """The feed's flat rows whose version lies between the bounds."""
+        return changed_between(self._flat_feed(since), since, until)
+
+    def _flat_feed(self, since: datetime | None) -> DataFrame:
         if self.feed is None:
-            raise ValueError(f"this job needs a change feed of {self.entity.name}")
-        return flatten(self.feed, self.entity) if "properties" in self.feed.columns else self.feed
+            raise FileNotFoundError(f"this job needs a change feed of {self.entity.name}")
+        feed = self.feed if isinstance(self.feed, DataFrame) else self.feed(since)
+        if {"seq", KEY, "properties"} <= set(feed.columns):
+            return flatten(feed, self.entity)
+        if {"seq", KEY, "modified_at", "version_text", *self.entity.payload} <= set(feed.columns):
+            return feed
+        raise UnknownFeed(self.entity.name, feed.columns)
 
     @property
     def live_records(self) -> DataFrame:
@@ -74,13 +91,32 @@ class DataFolder:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
 
+    def feed_log(self, entity: Entity) -> FeedLog:
+        """The log that stands, or is to stand, in the place of the entity's feed."""
+        return FeedLog(Folder(self.spark, self.path(f"{entity.singular}_feed")), entity)
+
+    def _stored_feed(self, entity: Entity, since: datetime | None = None) -> DataFrame:
+        feed_log = self.feed_log(entity)
+        return feed_log.read(since) if feed_log.exists() else self.read(f"{entity.singular}_feed")
+
     def feed(self, entity: Entity) -> DataFrame:
-        """Changed records in the order of their delivery."""
-        return self.read(f"{entity.singular}_feed", FEED_SCHEMA)
+        """Changed records in the order of their delivery, from raw files or from a log."""
+        stored, wanted = self._stored_feed(entity), ["seq", KEY, "properties", "received_at"]
+        if not set(wanted) <= set(stored.columns):
+            raise UnknownFeed(entity.name, stored.columns)
+        return stored.select(*wanted)
+
+    def feed_stream(self, entity: Entity) -> DataFrame:
+        """The raw feed as a stream of its files."""
+        if self.feed_log(entity).exists():
+            raise ValueError(f"the feed of {entity.name} is a log; stream the raw files instead")
+        # As a pattern, the name may be a folder or a single file.
+        pattern = (self._folder / f"{{{entity.singular}_feed.parquet}}").path
+        return self.spark.readStream.schema(self.feed(entity).schema).parquet(pattern)
 
     def changes(self, entity: Entity) -> DataFrame:
         """The feed as flat rows."""
-        return flatten(self.feed(entity), entity)
+        return Source(entity, self._stored_feed(entity)).changes
 
     def listing(self, entity: Entity) -> DataFrame:
         """All live records."""
@@ -90,7 +126,7 @@ class DataFolder:
         """The feed and the listing, as far as the folder holds them."""
         return Source(
             entity,
-            self.feed(entity) if self.has(f"{entity.singular}_feed") else None,
+            partial(self._stored_feed, entity) if self.has(f"{entity.singular}_feed") else None,
             self.listing(entity) if self.has(f"{entity.singular}_listing") else None,
         )
 

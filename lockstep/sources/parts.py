@@ -32,9 +32,19 @@ class Parts:
         paths = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
         return {path.rpartition("/")[2].rpartition(".")[0]: path for path in paths}
 
+    def attempts(self) -> list[tuple[str, str]]:
+        """The label and path of every attempt, last label first, without looking into any."""
+        root, names = self.folder.uri, reversed(self.folder.names())
+        visible = (name for name in names if not name.startswith(("_", ".")))
+        return [(name.rpartition(".")[0], f"{root}/{name}") for name in visible]
+
+    def is_complete(self, path: str) -> bool:
+        """Whether one of the ``attempts`` has finished."""
+        return (Folder(self.folder.spark, path) / _MARKER).exists()
+
     def next_label(self) -> str:
         """A label for one more part, in a folder whose parts are simply numbered."""
-        return f"{len(self.finished()) + 1:06d}"
+        return f"{max((int(label) for label, _ in self.attempts()), default=0) + 1:06d}"
 
     def add(
         self,

@@ -8,7 +8,7 @@ The table is its newest complete snapshot with the later patches laid over it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,22 +33,30 @@ REWRITE_SHARE = 0.1
 _ROWS, _UNIQUE_ROWS, _PATCH, _ALL_PATCHES = "snapshot", "unique_snapshot", "patch", "all_patches"
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Layout:
     """The folders that make up a table now, and the number of its last write."""
 
     snapshot: str | None
     unique: bool = False
     buckets: int = 0
-    patches: list[str] = field(default_factory=list)
+    patches: tuple[str, ...] = ()
     version: int = 0
 
+    def after(self, label: str, path: str) -> _Layout:
+        """The layout once this part is written."""
+        number, kind, *buckets = label.split("-")
+        if kind in (_PATCH, _ALL_PATCHES):
+            earlier = self.patches if kind == _PATCH else ()
+            return replace(self, patches=(*earlier, path), version=int(number))
+        return _Layout(path, kind == _UNIQUE_ROWS, *map(int, buckets), version=int(number))
+
 
 class Table:
     """One warehouse table.
 
     Columns whose names start with an underscore are a job's notes on the rows that it wrote. They
-    are stored, but only shown to a reader that asks for them.
+    are only shown to a reader that asks for them, and any later write may drop them.
 
     Args:
         folder: Where the table's parts are written.
@@ -71,6 +79,12 @@ class Table:
         self._seed = seed
         self._bucketed = bucketed
         self._schemas: dict[str, StructType] = {}
+        self._remembers = False
+        self._remembered: _Layout | None = None
+
+    def remember_layout(self, remember: bool) -> None:
+        """While this is on, the folder is listed once, so other writers' changes go unseen."""
+        self._remembers, self._remembered = remember, None
 
     @property
     def exists(self) -> bool:
@@ -156,20 +170,33 @@ class Table:
         return [path for path in self._parts.finished().values() if path not in in_use]
 
     def _layout(self) -> _Layout:
+        if not (self._remembers and self._remembered):
+            self._remembered = self._find_layout()
+        return self._remembered
+
+    def _find_layout(self) -> _Layout:
+        """Walk back to the newest snapshot, looking only into the parts that are still read."""
+        needed: dict[str, str] = {}
+        is_folded = False
+        for label, path in self._parts.attempts():
+            kind = label.split("-")[1]
+            is_snapshot = kind in (_ROWS, _UNIQUE_ROWS)
+            if (is_snapshot or not is_folded) and self._parts.is_complete(path):
+                needed.setdefault(label, path)
+                is_folded = kind == _ALL_PATCHES
+                if is_snapshot:
+                    break
         layout = _Layout(self._seed)
-        for label, path in self._parts.finished().items():
-            number, kind, *buckets = label.split("-")
-            if kind == _PATCH:
-                layout.patches.append(path)
-            elif kind == _ALL_PATCHES:
-                layout.patches = [path]
-            else:
-                layout = _Layout(path, kind == _UNIQUE_ROWS, *map(int, buckets))
-            layout.version = int(number)
+        for label, path in reversed(needed.items()):
+            layout = layout.after(label, path)
         return layout
 
     def _add(self, kind: str, rows: DataFrame, buckets: Buckets | None = None) -> str:
-        return self._parts.add(f"{self.version + 1:010d}-{kind}", rows, buckets=buckets)
+        layout = self._layout()
+        label = f"{layout.version + 1:010d}-{kind}"
+        path = self._parts.add(label, rows, buckets=buckets)
+        self._remembered = layout.after(label, path)
+        return path
 
     def _size(self, path: str) -> int:
         return Folder(self.spark, path).size()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,14 +38,32 @@ class Warehouse:
         self.seeds = dict(seeds or {})
         self.bucketed = bucketed
         self._tables: dict[tuple[str, ...], Table] = {}
+        self._in_run = False
 
     def table(self, name: str, key: tuple[str, ...] = (KEY,)) -> Table:
         """The table of that name, which need not exist yet."""
         if (name, *key) not in self._tables:
             seed, bucketed = self.seeds.get(name), self.bucketed and name != STATE_TABLE
             self._tables[name, *key] = Table(self.folder / name, key, seed, bucketed)
+            self._tables[name, *key].remember_layout(self._in_run)
         return self._tables[name, *key]
 
+    @contextmanager
+    def one_run(self) -> Iterator[None]:
+        """A stretch in which no other job writes, so that each table is listed at most once."""
+        was_in_run = self._in_run
+        self._set_in_run(True)
+        try:
+            yield
+        finally:
+            self._set_in_run(was_in_run)
+
+    def _set_in_run(self, in_run: bool) -> None:
+        if in_run != self._in_run:
+            self._in_run = in_run
+            for table in self._tables.values():
+                table.remember_layout(in_run)
+
     @property
     def state(self) -> Table:
         """The sync state."""

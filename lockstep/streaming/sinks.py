@@ -21,6 +21,7 @@ _STATE_ON_DISK = {
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_KEYS_PER_STORE = 20_000
+STORES_SETTING = "spark.lockstep.stream.stateStores"
 
 
 def for_each_batch(
@@ -69,9 +70,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def state_sized_for(spark: SparkSession, keys: int) -> AbstractContextManager[None]:
     """Settings under which to start a stream whose state will reach about this many ``keys``.
 
-    Every batch commits one store per partition, and adaptive execution never merges those.
+    Every batch commits one store per partition, and adaptive execution never merges those. The
+    checkpoint keeps their first number for good, so for a stream that will outgrow ``keys``, name
+    that number in ``spark.lockstep.stream.stateStores``.
     """
-    stores = min(int(spark.conf.get(_PARTITIONS)), keys // _MIN_KEYS_PER_STORE + 1)
+    enough = min(int(spark.conf.get(_PARTITIONS)), keys // _MIN_KEYS_PER_STORE + 1)
+    stores = spark.conf.get(STORES_SETTING, None) or enough
     return session_settings(spark, {**_STATE_ON_DISK, _PARTITIONS: str(stores)})
 
 

@@ -1,12 +1,14 @@
 """Keeping a warehouse table current from changes that may come late, twice or out of order.
 
-The table itself is the state. Each row notes where in the stream its record stood, and a record
-only replaces a row that it outranks, so neither the cuts nor a repeated batch affect the result.
+A record replaces a row unless its version is older. Among equal versions the earliest arrival wins,
+which the stream knows from a table of its own that no other job rewrites. So neither the cuts, nor a
+repeated batch, nor other jobs' upkeep of the entity's table affect the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,10 +17,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lockstep.entities import KEY, Entity
 from lockstep.functions.times import at, utc_now
+from lockstep.operators.frames import small_frame
 from lockstep.operators.pages import PAGE_ORDER, page_changes
 from lockstep.operators.records import flatten, with_sync_columns
 from lockstep.operators.state import Mode, read_watermarks
-from lockstep.operators.versions import FEED_ORDER, VersionOrder, latest_per_key
+from lockstep.operators.versions import FEED_ORDER, VersionOrder, latest_per_key, precedence
 from lockstep.plans.ingest import unpack_pages
 from lockstep.plans.run import SyncReport
 from lockstep.plans.steps import Merge, unique_table
@@ -27,10 +30,35 @@ from lockstep.scratch import Scratch, measured
 from lockstep.sources.warehouse import Warehouse
 from lockstep.streaming.sinks import batch_label, for_each_batch
 
+_BATCH_SCHEMA = "batch_id bigint, fetched bigint, rejected bigint, records_synced bigint"
 
-def _noted(rows: DataFrame, entity: Entity, arrival: Sequence[str]) -> DataFrame:
-    """The table's columns, with the place in the stream as note columns."""
-    return rows.selectExpr(*entity.columns, *(f"{name} AS _{name}" for name in arrival))
+
+def _apply_winners(
+    warehouse: Warehouse, entity: Entity, job: str, winners: DataFrame, arrival: Sequence[str]
+) -> dict[str, int]:
+    """Upsert those of a batch's ``winners`` that no record of an earlier batch outranks.
+
+    Their ranks are stored first. A batch that is repeated after a crash ties with its own ranks,
+    and so is applied again.
+    """
+    ranks = warehouse.table(f"{job}_ranks")
+    rank = precedence("modified_at", arrival)
+    with Scratch(warehouse.spark) as scratch:
+        batch = scratch.keep(winners.select(*entity.columns, *arrival))
+        if ranks.exists:
+            earlier = ranks.read().join(batch.select(KEY), KEY, "left_semi")
+            batch = batch.join(earlier.select(KEY, rank.alias("best")), KEY, "left")
+            batch = scratch.keep(batch.where(F.isnull("best") | (rank >= F.col("best"))).drop("best"))
+            ranks.patch(batch.select(KEY, "modified_at", *arrival))
+        else:
+            ranks.replace(batch.select(KEY, "modified_at", *arrival), unique=True)
+        table = warehouse.table(entity.name)
+        return Merge.plan(table, batch.select(*entity.columns), guard_version=True).write()
+
+
+def batch_reports(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """One row per batch of ``sync_feed``: its usable records, its rejected ones and its ids."""
+    return warehouse.parts(f"sync_{entity.name}_batches").read(_BATCH_SCHEMA)
 
 
 def sync_feed(
@@ -38,13 +66,16 @@ def sync_feed(
 ) -> DataStreamWriter:
     """Upsert a stream of records, saving the greatest version seen after each write of the table.
 
-    Records without a usable version cannot be ordered. They are left out and counted as rejected.
+    Records without a usable version cannot be ordered. They are left out, and ``batch_reports``
+    counts them as rejected.
     """
     warehouse.prepare()
-    table = unique_table(warehouse, entity)
+    unique_table(warehouse, entity)
+    job = f"sync_{entity.name}"
     columns = [*FEED_ORDER, *entity.payload, "created_at", "modified_at"]
 
-    def apply(changes: DataFrame, _: int) -> None:
+    @warehouse.one_run()
+    def apply(changes: DataFrame, batch_id: int) -> None:
         now = clock()
         unusable = F.expr("count_if(modified_at IS NULL) AS n_unusable")
         winners, tally = measured(
@@ -55,18 +86,18 @@ def sync_feed(
             watermark="max(modified_at)",
         )
         rows = with_sync_columns(winners.where("modified_at IS NOT NULL"), at(now))
-        with Scratch(warehouse.spark) as scratch:
-            batch = scratch.keep(_noted(rows, entity, FEED_ORDER))
-            merged = Merge.plan(table, batch, guard_version=True).write()
+        merged = _apply_winners(warehouse, entity, job, rows, FEED_ORDER)
 
-        report = SyncReport(entity.name, Mode.INCREMENTAL, now, **tally.get, **merged)
+        report = SyncReport(entity.name, Mode.STREAM, now, **tally.get, **merged)
         report.duplicates_dropped = report.fetched - report.records_synced
+        figures = small_frame(warehouse.spark, [asdict(report) | {"batch_id": batch_id}], _BATCH_SCHEMA)
+        warehouse.parts(f"{job}_batches").add(batch_label(batch_id), figures)
         stored = read_watermarks(warehouse.state.read(), [entity.name])
         report.advance_watermark(stored[entity.name])
         save_state(warehouse, report)
 
     flat = flatten(feed, entity).select(KEY, *columns)
-    return for_each_batch(flat, warehouse, f"sync_{entity.name}", apply)
+    return for_each_batch(flat, warehouse, job, apply)
 
 
 def sync_pages(responses: DataFrame, warehouse: Warehouse, entity: Entity) -> DataStreamWriter:
@@ -74,16 +105,17 @@ def sync_pages(responses: DataFrame, warehouse: Warehouse, entity: Entity) -> Da
 
     Bad pages and records go to the quarantine in ``<entity>_streamed_pages``, once per batch.
     """
-    table = unique_table(warehouse, entity)
+    unique_table(warehouse, entity)
+    job = f"sync_{entity.name}_pages"
     unpacked = warehouse.parts(f"{entity.name}_streamed_pages")
     columns = [*PAGE_ORDER, *entity.payload, "created_at", "modified_at", "fetched_at"]
 
+    @warehouse.one_run()
     def apply(batch: DataFrame, batch_id: int) -> None:
         changes = page_changes(unpack_pages(unpacked, batch_label(batch_id), batch), entity)
         winners = latest_per_key(changes, columns, VersionOrder.TIME, PAGE_ORDER)
-        rows = _noted(with_sync_columns(winners, F.col("fetched_at")), entity, PAGE_ORDER)
-        with Scratch(warehouse.spark) as scratch:
-            Merge.plan(table, scratch.keep(rows), guard_version=True).write()
+        rows = with_sync_columns(winners, F.col("fetched_at"))
+        _apply_winners(warehouse, entity, job, rows, PAGE_ORDER)
 
     mine = responses.where(F.col("object_type") == entity.name)
-    return for_each_batch(mine, warehouse, f"sync_{entity.name}_pages", apply)
+    return for_each_batch(mine, warehouse, job, apply)

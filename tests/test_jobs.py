@@ -8,11 +8,13 @@ from lockstep import CONTACTS, CountMismatch, DataFolder, Source, SyncError, Too
 from lockstep.operators.frames import small_frame
 from lockstep.operators.pages import page_changes
 from lockstep.plans import healing, ingest, maintenance
-from lockstep.plans.backfill import MAX_STEPS, Backfill
+from lockstep.plans.backfill import Backfill
 from lockstep.plans.keyed import ChangeLog, sync_change_log
-from lockstep.queries.common import reopen
+from lockstep.queries import statements
+from lockstep.queries.common import RUN_AT, reopen
+from lockstep.sources.parts import Parts
 from lockstep.sources.responses import RESPONSE_SCHEMA, land_responses, read_responses
-from tests.support import day, record, records, table, values
+from tests.support import assert_matches_sql, day, record, records, table, values
 
 NOW = day(20)
 
@@ -77,19 +79,43 @@ def test_deletions_are_allowed_up_to_the_limit_exactly(spark, warehouse, contact
     assert healing.flag_deleted(warehouse, listing(spark, *range(27)), NOW, max_fraction=0.1) == 3
 
 
+def test_backfill_that_fails_midway_repeats_no_finished_chunk(
+    spark, warehouse, awkward_dir, monkeypatch
+):
+    source, written, add = DataFolder(spark, awkward_dir).source(CONTACTS), [], Parts.add
+    first = Backfill.start(warehouse, source, RUN_AT, chunk_size=3, wave_size=7)
+
+    def add_but_fail_once(parts, label, *args, **options):
+        written.append(label)
+        if len(written) == 4:
+            raise OSError("stopped")
+        return add(parts, label, *args, **options)
+
+    monkeypatch.setattr(Parts, "add", add_but_fail_once)
+    with pytest.raises(OSError, match="stopped"):
+        first.load()
+    resumed = Backfill.start(reopen(warehouse), source, RUN_AT)
+    assert (resumed.finished(), resumed.pending()) == (set(range(21)), list(range(21, 44)))
+    resumed.load()
+    assert [int(label.split("-")[0]) for label in written] == [0, 7, 14, 21, 21, 28, 35, 42]
+    resumed.publish()
+    stored = warehouse.table("contacts").read()
+    assert_matches_sql(stored, awkward_dir, statements.statement("initial_sync_contacts"))
+
+
 def test_backfill_resumes_with_its_first_split_and_saves_the_watermark_last(spark, warehouse):
-    first = Backfill.start(warehouse, listing(spark, *range(50)), NOW, chunk_size=5)
-    first.load(max_steps=6)
+    first = Backfill.start(warehouse, listing(spark, *range(50)), NOW, chunk_size=5, wave_size=1)
+    first.load(max_chunks=6)
     finished = warehouse.folder.glob("*/loaded/*")
-    with pytest.raises(SyncError, match="before steps"):
+    with pytest.raises(SyncError, match="before 4 more chunks"):
         first.publish()
     assert not warehouse.state.exists
 
     resumed = Backfill.start(reopen(warehouse), listing(spark), NOW, chunk_size=1000)
-    assert (resumed.n_chunks, resumed.pending()) == (10, [6, 7])
+    assert (resumed.n_chunks, resumed.pending()) == (10, [6, 7, 8, 9])
     resumed.load()
     parts = warehouse.folder.glob("*/loaded/*")
-    assert (parts[:6], len(parts)) == (finished, MAX_STEPS)
+    assert (parts[:6], len(parts)) == (finished, 10)
     assert resumed.publish().target_count == 50
     assert values(warehouse.state.read(), "watermark", "counts_match") == {(day(1), True): 1}
     with pytest.raises(SyncError, match="loaded already"):

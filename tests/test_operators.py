@@ -63,6 +63,8 @@ def test_only_one_whole_object_of_the_page_schema_is_a_good_page(spark):
     good = ["{}", ' {"total": 1}\n', '{"results": [null], "unknown": {"results": 1}}']
     bad = ["", "null", "[]", "[{}]", "{} {}", "{},{}", "{}]", "{}}", "{'total': 1}", '{"x": NaN}']
     bad += ['{"total": "many"}', '{"results": {}}', '{"results": [1]}', '{"results": [{"id": "1"}]']
+    bad += ['{"results":[{"id":"1","properties":{}}]}],"x":[1', '{}],"closed":true} junk']
+    bad += ['{}],"pages":[{}', "{},{}]} junk"]
     rows = [{"body": body, "http_status": 200} for body in good + bad]
     parsed = pages.parse_pages(small_frame(spark, rows, RESPONSE_SCHEMA))
     assert {row.body for row in parsed.where("page IS NOT NULL").collect()} == set(good)

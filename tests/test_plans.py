@@ -3,16 +3,17 @@
 import re
 from datetime import timedelta
 
+import pytest
+
 from lockstep import CONTACTS, DataFolder, Warehouse
 from lockstep.operators.merge import lookup_by_keys, upsert, upserted_rows
 from lockstep.operators.pages import audit_scans
 from lockstep.operators.reconcile import compare_keys
 from lockstep.operators.records import changed_between
 from lockstep.operators.tombstones import active_rows
-from lockstep.plans.ingest import append_to_change_log
 from lockstep.plans.steps import winning_rows
 from lockstep.plans.sync import start_run, write_table
-from lockstep.queries import statements
+from lockstep.queries import feeds, reconciling, statements
 from tests.folders import RUN_AT, WATERMARK
 from tests.support import assert_matches_sql, plan
 
@@ -67,12 +68,31 @@ def test_key_comparison_reads_no_payload_and_shuffles_once(spark, sample_dir):
 
 
 def test_change_log_is_pruned_to_the_days_since_the_watermark(spark, sample_dir, tmp_path):
-    changes = DataFolder(spark, sample_dir).changes(CONTACTS)
-    text = plan(changed_between(append_to_change_log(changes, str(tmp_path)), WATERMARK, RUN_AT))
+    logs = DataFolder(spark, str(tmp_path))
+    logs.feed_log(CONTACTS).land(DataFolder(spark, sample_dir).feed(CONTACTS))
+    text = plan(logs.source(CONTACTS).changed_between(WATERMARK, RUN_AT))
     assert re.search(r"PartitionFilters: .*log_day#\d+ >= 2025-06-24", text)
     assert "GreaterThanOrEqual(modified_at,2025-06-24T09:41:07.250)" in text
 
 
+@pytest.mark.parametrize(
+    "query", [reconciling.approx_count_check, feeds.approx_lag_percentiles, feeds.approx_hot_records]
+)
+def test_the_sketches_that_meet_in_one_task_are_bounded(spark, sample_dir, query):
+    text = plan(query(spark, sample_dir))
+    bounds = re.findall(r"^\(\d+\) Coalesce\n.*\nArguments: (\d+)", text, re.MULTILINE)
+    assert bounds == ["4"] * text.count("SinglePartition") != []
+
+
+def test_state_is_not_forced_through_one_task(spark, sample_dir):
+    assert not re.search("Coalesce|SinglePartition", plan(reconciling.reconciliation_due(spark, sample_dir)))
+
+
+def test_missing_keys_take_one_scan_and_one_shuffle(spark, sample_dir):
+    found = reconciling.approx_missing_keys(spark, sample_dir)
+    assert (plan(found).count("ReadSchema"), shuffles(found)) == (2, 1)
+
+
 def test_active_filter_reaches_the_scan(spark, sample_dir):
     active = active_rows(DataFolder(spark, sample_dir).table(CONTACTS))
     assert re.search(r"PushedFilters: .*IsNull\(is_deleted\)", plan(active))
@@ -80,4 +100,4 @@ def test_active_filter_reaches_the_scan(spark, sample_dir):
 
 def test_page_bodies_are_parsed_once(spark, sample_dir):
     text = plan(audit_scans(DataFolder(spark, sample_dir).responses()))
-    assert text.count('{"pages":[') == 1
+    assert len(re.findall(r'\{"pages_\w+":\[', text)) == 1

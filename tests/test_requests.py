@@ -6,28 +6,38 @@ from lockstep.entities import CONTACTS
 from lockstep.functions.times import EPOCH, MILLISECOND
 from lockstep.operators import requests
 from lockstep.queries import extraction, reconciling
+from lockstep.sources.inputs import DataFolder
 from tests.brute_force import BruteForceSync
-from tests.folders import RUN_AT
+from tests.folders import RUN_AT, WATERMARK
 
 
-def test_search_pages_return_every_pending_change(spark, data_root):
+def fetch(feed, body, cap):
+    """The source's answer: newest first, whatever the run time, and never past its cap."""
+    if "inputs" in body:
+        return [record for record in feed if {"id": record["id"]} in body["inputs"]]
+    [group] = body["filterGroups"]
+    bounds = {f["operator"]: EPOCH + int(f["value"]) * MILLISECOND for f in group["filters"]}
+    hits = [r for r in feed if r["time"] and bounds["GTE"] <= r["time"] < bounds["LT"]]
+    hits.sort(key=lambda record: record["time"], reverse=True)
+    return hits[:cap][int(body.get("after", 0)) :][: body["limit"]]
+
+
+def test_search_pages_return_every_pending_change_and_nothing_later(spark, data_root, scratch):
     folder = str(data_root / "sf0.01")
-    pending = BruteForceSync(folder, CONTACTS).pending(RUN_AT)
-
-    def search(body):
-        [group] = body["filterGroups"]
-        bounds = {f["operator"]: EPOCH + int(f["value"]) * MILLISECOND for f in group["filters"]}
-        hits = [r["seq"] for r in pending if bounds["GTE"] <= r["time"] < bounds["LT"]]
-        return hits[int(body.get("after", 0)) :][: body["limit"]]
-
-    slices = extraction.time_slices(spark, folder, caps=(50,))
-    for planned in (
-        extraction.search_requests(spark, folder),
-        requests.search_requests(slices, CONTACTS, page_size=7),
-    ):
-        pages = [search(json.loads(row.body)) for row in planned.collect()]
-        assert all(pages)
-        assert sorted(seq for page in pages for seq in page) == [r["seq"] for r in pending]
+    brute = BruteForceSync(folder, CONTACTS)
+    planned = extraction.search_requests(spark, folder, scratch=scratch).collect()
+    pages = [fetch(brute.feed, json.loads(row.body), 10_000) for row in planned]
+    assert all(pages)
+    assert sorted(r["seq"] for page in pages for r in page) == [r["seq"] for r in brute.pending(RUN_AT)]
+
+
+def test_slices_over_the_cap_are_flagged_and_covered_by_lookups(spark, awkward_dir, scratch):
+    brute, changes = BruteForceSync(awkward_dir, CONTACTS), DataFolder(spark, awkward_dir).changes(CONTACTS)
+    planned = requests.pending_requests(changes, CONTACTS, WATERMARK, RUN_AT, scratch, 5, 2).collect()
+    assert {(row.over_cap, row.endpoint) for row in planned} == {(False, "search"), (True, "batch_read")}
+    pages = [fetch(brute.feed, json.loads(row.body), cap=5) for row in planned]
+    assert all(pages)
+    assert {r["seq"] for page in pages for r in page} >= {r["seq"] for r in brute.pending(RUN_AT)}
 
 
 def asked_for(planned):

@@ -4,12 +4,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from lockstep import CONTACTS
+from lockstep import CONTACTS, Source
 from lockstep.operators.frames import small_frame, union_all
+from lockstep.plans import healing, maintenance
 from lockstep.queries import statements, streams
+from lockstep.sources.inputs import FEED_SCHEMA
+from lockstep.sources.table import MAX_PATCHES
 from lockstep.streaming import batching, monitors, replay, sinks, sync
 from lockstep.streaming.replay import Replay, run_replay
-from tests.support import assert_matches_sql, by_id, day, record, records, values
+from tests.support import assert_matches_sql, by_id, day, record, records, table, values
 
 STREAMS = [name for name in statements.names() if name.startswith("stream_")]
 
@@ -52,6 +55,42 @@ def test_earlier_arrival_wins_a_tie_even_from_a_later_batch(spark, warehouse):
     assert values(warehouse.state.read(), "watermark") == {(day(2),): 1}
 
 
+def test_other_jobs_cannot_change_who_wins_a_tie(spark, warehouse, tmp_path):
+    feed = records(spark, *(record("1", day(2), phone=str(seq)) for seq in range(2)))
+    contacts, inbox = warehouse.table("contacts"), str(tmp_path / "inbox")
+
+    def stream(seq):
+        feed.where(f"seq = {seq}").write.parquet(inbox, mode="append")
+        files = spark.readStream.schema(FEED_SCHEMA).parquet(inbox)
+        sinks.catch_up(sync.sync_feed(files, warehouse, CONTACTS))
+
+    stream(0)
+    for _ in range(MAX_PATCHES):
+        contacts.patch(table(spark, {"id": "old", "is_deleted": True, "deleted_at": day(1)}))
+    maintenance.archive_deleted(warehouse, CONTACTS, day(9), keep_months=0)
+    healing.flag_deleted(warehouse, Source(CONTACTS, listing=feed.limit(0)), day(9))
+    healing.restore_deleted(warehouse, Source(CONTACTS, listing=feed))
+    maintenance.add_property_column(warehouse, CONTACTS, feed, "stage")
+    stream(1)
+    assert by_id(contacts.read(), "phone") == {"1": "0"}
+
+
+def test_replayed_batch_leaves_the_state_and_the_counts_unchanged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sync, "for_each_batch", lambda rows, _, __, apply: lambda: apply(rows, 0))
+    feed = records(spark, record("1", day(2)), record("1", "junk"), record("2", None))
+    deliver = sync.sync_feed(feed, warehouse, CONTACTS, clock=lambda: day(9))
+    for _ in range(2):
+        deliver()
+        state = ("contacts", day(2), 1, None, None, None, 0, None, day(9))
+        assert values(warehouse.state.read()) == {state: 1}
+        assert values(sync.batch_reports(warehouse, CONTACTS), "fetched", "rejected") == {(1, 2): 1}
+
+
+def test_the_number_of_state_stores_can_be_set(spark):
+    with sinks.session_settings(spark, {sinks.STORES_SETTING: "7"}), sinks.state_sized_for(spark, 1):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "7"
+
+
 def test_poll_that_is_cut_in_two_stays_in_one_batch(spark, warehouse):
     minutes = [0, 1, 2, 3, 4, 4, 5, 10, 15]
     rows = [{"id": str(n % 2), "received_at": day(1).replace(minute=n)} for n in minutes]

@@ -10,18 +10,22 @@ from lockstep import (
     CONTACTS,
     Cadence,
     CountMismatch,
+    DataFolder,
     Entity,
     Mode,
     Source,
     SyncOptions,
     TooManyDeletions,
+    Warehouse,
     sync_all,
     sync_entity,
 )
+from lockstep.files import Folder
 from lockstep.plans.change_check import check_changes, gated_sync
 from lockstep.plans.maintenance import add_property_column
 from lockstep.plans.sync import start_run, write_table
 from lockstep.queries.common import reopen
+from lockstep.sources.parts import Parts
 from tests.support import by_id, day, record, records, table, values
 
 NOW = day(20)
@@ -223,3 +227,41 @@ def test_shut_gate_writes_nothing(spark, warehouse):
     files = warehouse.folder.glob("*/*")
     assert gated_sync(warehouse, [steady], day(21), min_changes=2)[1] == []
     assert warehouse.folder.glob("*/*") == files
+
+
+def test_broken_feed_leaves_the_other_count_exact(spark, awkward_dir, tmp_path):
+    # A deliberately broken file, made up for the test.
+    (tmp_path / "company_feed.parquet").write_text("not parquet")
+    data, broken = DataFolder(spark, awkward_dir), DataFolder(spark, str(tmp_path))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), data.paths("sync_state"))
+    alone = check_changes(warehouse, [data.source(CONTACTS)], NOW).changed["contacts"]
+    check = check_changes(warehouse, [data.source(CONTACTS), broken.source(COMPANIES)], NOW)
+    assert alone > 1
+    assert (check.changed, check.unknown) == ({"contacts": alone, "companies": 1}, {"companies"})
+
+    published = [check.publish(warehouse.folder / "checks") for _ in range(2)]
+    assert published[0] < published[1]
+
+
+def test_gated_sync_stops_at_the_first_mismatch(spark, awkward_dir, tmp_path):
+    data = DataFolder(spark, awkward_dir)
+    warehouse = Warehouse(spark, str(tmp_path), data.paths("contacts", "companies", "sync_state"))
+    sources = [data.source(CONTACTS), data.source(COMPANIES)]
+    with pytest.raises(CountMismatch, match="contacts"):
+        gated_sync(warehouse, sources, NOW, mode=Mode.RECONCILE)
+    assert (warehouse.state.version, warehouse.table("companies").version) == (1, 0)
+
+
+def test_run_lists_each_table_once_and_opens_no_old_part(spark, warehouse, monkeypatch):
+    steady = source(spark, record("1", day(1)))
+    for _ in range(3):
+        sync_entity(warehouse, steady, NOW)
+    old_parts = {*warehouse.table("contacts").superseded(), *warehouse.state.superseded()}
+    listed, opened = [], []
+    names, is_complete = Folder.names, Parts.is_complete
+    monkeypatch.setattr(Folder, "glob", None)
+    monkeypatch.setattr(Folder, "names", lambda self: listed.append(self.path) or names(self))
+    monkeypatch.setattr(Parts, "is_complete", lambda self, p: opened.append(p) or is_complete(self, p))
+    sync_entity(warehouse, steady, NOW)
+    assert len(listed) == len(set(listed)) == 2
+    assert old_parts and old_parts.isdisjoint(opened)
