@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 # Cyrillic and Greek letters, and below them the Latin letters that they look like.
@@ -68,8 +69,14 @@ class _AsciiTwins(dict):
         return self[code]
 
 
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for the words that tests each first letter only once."""
+    by_initial = groupby(sorted(words), key=lambda word: word[0])
+    return "|".join(f"{first}(?:{'|'.join(w[1:] for w in rest)})" for first, rest in by_initial)
+
+
 _TWINS = _AsciiTwins(_LOOK_ALIKES)
-_DIGIT_NAME = rf"(?:{'|'.join(_DIGITS)})\b"
+_DIGIT_NAME = rf"(?:{_any_of(_DIGITS)})\b"
 _BRACKETED = r" ?[\[({<] ?%s ?[\])}>] ?"
 _DOT = rf"(?:{_BRACKETED % r'(?:dot|\.)'}| dot )"
 _LABEL = r"[a-z0-9-]{1,63}"
