@@ -60,7 +60,8 @@ def with_analysis(
     # Marked as non-deterministic only so that the optimizer does not copy it into later filters.
     function = F.arrow_udf(analyse_batch, fields).asNondeterministic()
     analysed = rows.withColumn(
-        "analysis", function(F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary"), *more)
+        "analysis",
+        function(F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary"), *more),
     )
     results = {name: F.col("analysis")[name] for name in fields.names}
     return analysed.withColumns(results).drop("analysis")

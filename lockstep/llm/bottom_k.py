@@ -18,7 +18,8 @@ class Similarity:
     """When two texts are near copies, and how that is estimated.
 
     A text is the set of 64-bit hashes of its shingles, with A to Z lower-cased and words parted by
-    ASCII white space. A text of fewer words is one shingle. Its sketch is the set's smallest values.
+    ASCII white space. A text of fewer words is one shingle. Its sketch is the set's smallest
+    values.
 
     Attributes:
         shingle_words: Words in a shingle.

@@ -1,8 +1,8 @@
 """Language identification by averaged hashed subword embeddings and a linear softmax.
 
-The model follows Joulin et al., "Bag of Tricks for Efficient Text Classification", 2017. It is fitted
-by stochastic gradient descent on a bounded sample, and its confidence is calibrated on a part of that
-sample which the fit did not see. Prediction reads whole texts and shuffles nothing.
+The model follows Joulin et al., "Bag of Tricks for Efficient Text Classification", 2017. It is
+fitted by stochastic gradient descent on a bounded sample, and its confidence is calibrated on a
+part of that sample which the fit did not see. Prediction reads whole texts and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -80,7 +80,9 @@ class LanguageModel:
         self.languages = languages
         self._training = training
         shape = (training.dimensions, len(languages))
-        self._weights = np.random.default_rng(training.seed).normal(0, 0.5, shape).astype(np.float32)
+        self._weights = np.random.default_rng(
+            training.seed
+        ).normal(0, 0.5, shape).astype(np.float32)
         self._embeddings = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
         # Logits are scaled by sharpness * n / (n + half_trust) for a text of n subwords.
         self._sharpness, self._half_trust = 1.0, 0.0
@@ -95,7 +97,9 @@ class LanguageModel:
             shares = (counts / counts.sum()).astype(np.float32)
             bags.append((buckets, shares, self.languages.index(example.lang)))
         random = np.random.default_rng(self._training.seed)
-        order = np.concatenate([random.permutation(len(bags)) for _ in range(self._training.epochs)])
+        order = np.concatenate(
+            [random.permutation(len(bags)) for _ in range(self._training.epochs)]
+        )
         for step, index in enumerate(order):
             rate = self._training.learning_rate * (1 - step / len(order))
             buckets, shares, label = bags[index]
@@ -103,7 +107,7 @@ class LanguageModel:
             average = shares @ embeddings
             error = _softmax(average @ self._weights)
             error[label] -= 1
-            # The step is normalised, so the average moves as far for a long text as for a short one.
+            # The step is normalised, so a long text's average moves as far as a short one's.
             gradient = np.outer(shares / (shares @ shares), self._weights @ error)
             self._embeddings[buckets] = embeddings - rate * gradient
             self._weights -= rate * np.outer(average, error)
@@ -185,11 +189,11 @@ def _draw_examples(labelled: DataFrame, sizes: dict[str, int], training: Trainin
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected``, from the text alone.
+    """Add ``lang_pred``, its calibrated ``score`` and ``rejected``, from the text alone.
 
-    ``rejected`` marks a guess below the model's threshold. A text that is null or has no letter, and
-    any text if the model knows no language, is ``und`` with score 0, and rejected. A tie goes to the
-    first language by name. Repeated rows get equal results, and no rows give no rows.
+    ``rejected`` marks a guess below the model's threshold. A text that is null or has no letter,
+    and any text if the model knows no language, is ``und`` with score 0, and rejected. A tie goes
+    to the first language by name. Repeated rows get equal results, and no rows give no rows.
     """
     schema = "lang_pred string, score double, rejected boolean"
     rows = with_analysis(boxed(docs), model, schema, "row.text")

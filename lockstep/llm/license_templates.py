@@ -1,7 +1,8 @@
 """Standard wordings of common public licences and of their notices, by SPDX identifier."""
 
-_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
-are permitted provided that the following conditions are met: 1. Redistributions of source code must
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must
 retain the above copyright notice, this list of conditions and the following disclaimer.
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
 and the following disclaimer in the documentation and/or other materials provided with the
@@ -64,7 +65,9 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     *((spdx, f"{name}, version {version}") for spdx, name, version in _GNU),
     *((f"{spdx}-or-later", _GNU_NOTICE.format(name=name, version=v)) for spdx, name, v in _GNU),
     *((f"CC-{code}-4.0", f"CC {code} 4.0") for code in _CREATIVE_COMMONS),
-    *((f"CC-{code}-4.0", f"Creative Commons {name} 4.0") for code, name in _CREATIVE_COMMONS.items()),
+    *(
+        (f"CC-{code}-4.0", f"Creative Commons {name} 4.0") for code, name in _CREATIVE_COMMONS.items()
+    ),
     ("CC0-1.0", "CC0 1.0 Universal"),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

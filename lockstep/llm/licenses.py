@@ -60,7 +60,8 @@ class BandIndex:
         self.bands = math.ceil(math.log(miss_probability) / math.log(band_misses))
         self.collision_probability = 1 - band_misses**self.bands
         shape = (self.bands, band_rows, 1)
-        self._multipliers = np.random.default_rng(0).integers(1 << 64, size=shape, dtype=np.uint64) | 1
+        random = np.random.default_rng(0)
+        self._multipliers = random.integers(1 << 64, size=shape, dtype=np.uint64) | 1
         self._buckets = defaultdict(list)
         for number, template in enumerate(templates):
             for key in self._band_keys(np.array(list(template.shingles), np.uint64)):
@@ -98,14 +99,16 @@ def _verify(template: _Template, window: list[int], start: int) -> Iterator[_Mat
                 del inside[window[first]]
             oldest += 1
         if (found := len(inside)) >= template.needed:
-            yield _Match(template.license, start + first, start + last, found, len(template.shingles))
+            yield _Match(
+                template.license, start + first, start + last, found, len(template.shingles)
+            )
 
 
 class LicenseScanner:
     """Finds templates in UTF-8 texts, ignoring ASCII case and punctuation.
 
     Args:
-        templates: Pairs of a licence's name and one of its wordings. They are broadcast, so they may
+        templates: Pairs of a licence's name and a wording of it. They are broadcast, so they may
             have ``MAX_TEMPLATE_SHINGLES`` shingles in all, and each needs at least one.
         shingle_words: Words in a shingle.
         min_percent: The share of a template's distinct shingles that a match must hold.

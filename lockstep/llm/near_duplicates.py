@@ -93,7 +93,7 @@ def _needed_overlap(similarity: Similarity) -> Column:
 
 
 def _private_values(sketches: DataFrame) -> DataFrame:
-    """Per ``set_id`` that has any, the ``count`` of its retained values that no other set retains."""
+    """Per ``set_id`` that has any, the ``count`` of its values that no other set retains."""
     return (
         sketches.select("set_id", F.explode("sketch").alias("value"))
         .groupBy("value")
@@ -111,7 +111,7 @@ class _Search:
     block_size: int
 
     def leaders(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id, text_hash, n_shingles`` and the first two of its group's ``leader``."""
+        """Per row: ``doc_id, text_hash, n_shingles`` and the first two of its ``leader``."""
         texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
         screen = replace(self.similarity, sketch_size=_SCREENING_VALUES)
         rows = self.scratch.keep(
@@ -136,10 +136,16 @@ class _Search:
         led = lookup_join(members, leaders, "component").select("digest", "leader")
         by_digest = sets.select("digest", "first").join(led, "digest", "left")
         keyed = rows.select(
-            "doc_id", "text_hash", "n_shingles", F.when(is_linkable, F.col("digest")).alias("digest")
+            "doc_id",
+            "text_hash",
+            "n_shingles",
+            F.when(is_linkable, F.col("digest")).alias("digest"),
         )
         return lookup_join(keyed, by_digest, "digest").select(
-            "doc_id", "text_hash", "n_shingles", F.coalesce("leader", "first", itself).alias("leader")
+            "doc_id",
+            "text_hash",
+            "n_shingles",
+            F.coalesce("leader", "first", itself).alias("leader"),
         )
 
     def _read_suspects(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
@@ -232,7 +238,9 @@ class _Search:
             self._blocks("team = low").alias("low_blocks"),
             self._blocks("team = high").alias("high_blocks"),
         )
-        own = F.expr("xxhash64(team, pmod(xxhash64(set_id), IF(team = low, low_blocks, high_blocks)))")
+        own = F.expr(
+            "xxhash64(team, pmod(xxhash64(set_id), IF(team = low, low_blocks, high_blocks)))"
+        )
         met = F.xxhash64("other", "block")
         every_block = "explode(sequence(0, IF(team = low, high_blocks, low_blocks) - 1))"
         tile = F.xxhash64(F.least(own, met), F.greatest(own, met))
@@ -243,7 +251,7 @@ class _Search:
         )
 
     def _link(self, suspects: DataFrame, tiles: DataFrame) -> DataFrame:
-        """Compare the sets of each tile; give each label (``node``) with a link its ``component``."""
+        """Compare each tile's sets; give each linked label (``node``) its ``component``."""
         similarity = self.similarity
 
         def spanning_forest(tile: pa.Table) -> pa.Table:

@@ -59,7 +59,9 @@ class Encoder:
             return np.array(encoding.ids, ID_TYPE).tobytes() + self._end
         words = data.split()
         steps = range(0, len(words), _WORDS_AT_ONCE)
-        return b"".join([*(self._encode(words[at : at + _WORDS_AT_ONCE]) for at in steps), self._end])
+        return b"".join(
+            [*(self._encode(words[at : at + _WORDS_AT_ONCE]) for at in steps), self._end]
+        )
 
     def _encode(self, words: list[bytes]) -> bytes:
         if self._cache_load > self._max_cached_words:
@@ -116,8 +118,8 @@ def bucket_pieces(
 ) -> DataFrame:
     """Make each piece a sequence and give it a place among those of its length.
 
-    Adds ``bucket`` (the length's base-2 logarithm), ``position`` (gapless from 0 in the bucket, in a
-    repeatable shuffled order), ``batch`` (of ``batch_tokens`` tokens from one bucket), a unique
+    Adds ``bucket`` (the length's base-2 logarithm), ``position`` (gapless from 0 in the bucket, in
+    a repeatable shuffled order), ``batch`` (of ``batch_tokens`` tokens from one bucket), a unique
     ``sequence_id``, and ``offset``, the piece's place in its sequence, which is always 0. Repeated
     pieces get neighbouring positions. Other columns pass through.
     """

@@ -38,7 +38,7 @@ class QualityRules:
         max_repeat_percent: A greater share of words in repeated windows fails outright.
         max_char_distance: The greatest distance of a long text's character classes, from 0 to 1.
         max_word_distance: The greatest distance of a long text's common words, from 0 to 1.
-        char_slack: Short texts stray by chance, so the squared limit grows by this over their length.
+        char_slack: Short texts stray by chance: the squared limit grows by this over their length.
         word_slack: The same for the common words, over the number of words.
         guard_chars: With fewer characters the first distance is noise and is not taken.
         guard_words: With fewer words the second distance is noise and is not taken.
@@ -110,7 +110,7 @@ def judge_quality(
     rules: QualityRules = QualityRules(),
     references: DataFrame | None = None,
 ) -> DataFrame:
-    """Add counts, the two distances, ``base_failed`` and ``kept`` to rows with ``text`` and ``lang``.
+    """Add counts, distances, ``base_failed`` and ``kept`` to rows with ``text`` and ``lang``.
 
     The counts are ``n_words``, ``word_chars``, ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines``
     (lines with a word that equal an earlier one) and ``n_repeat_words`` (words in a window that
@@ -136,7 +136,9 @@ def drop_low_quality(
 def _judge(
     docs: DataFrame, scratch: Scratch, rules: QualityRules, references: DataFrame | None
 ) -> DataFrame:
-    known = Lookup.keep(learn_references(docs, rules) if references is None else references, scratch)
+    known = Lookup.keep(
+        learn_references(docs, rules) if references is None else references, scratch
+    )
     pooled = known.rows.where(F.col("lang") == _ANY_LANGUAGE).first()
     fallback = F.lit(pooled and pooled.class_shares).cast("array<double>")
     rows = boxed(docs).select("row", F.col("row.lang").cast("string").alias("lang"))
@@ -265,7 +267,9 @@ def _repeated_words(words: Column, width: int) -> Column:
         return _sum(F.transform(starts, adds))
 
     def count(hashes: Column) -> Column:
-        placed = F.transform(hashes, lambda h, start: F.struct(h.alias("hash"), start.alias("start")))
+        placed = F.transform(
+            hashes, lambda h, start: F.struct(h.alias("hash"), start.alias("start"))
+        )
         any_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(any_repeat, let(let(F.sort_array(placed), repeated_starts), covered))
 

@@ -57,7 +57,9 @@ def word_encoder(tokenizer_dir: str | None = None) -> Encoder:
     return Encoder(path, end_id=2, by_word=True)
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, scratch: Scratch | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Each power-of-two piece of each document: its sequence, bucket and a checksum of its ids."""
     pieces = decompose(_texts(spark, data_dir), word_encoder())
     summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
@@ -66,11 +68,13 @@ def packed_sequences(spark: SparkSession, data_dir: str, scratch: Scratch | None
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts and a digest of the plain identifiers, and all spans, disguised or not."""
+    """Per document: counts and a digest of the plain identifiers, and all spans."""
     return _span_report(pii.find_pii(_texts(spark, data_dir)), pii.KINDS)
 
 
-def near_duplicates(spark: SparkSession, data_dir: str, scratch: Scratch | None = None) -> DataFrame:
+def near_duplicates(
+    spark: SparkSession, data_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Per document: its group of near copies, and whether it is the one that stays."""
     return find_near_duplicates(_texts(spark, data_dir), scratch or Scratch(spark))
 
@@ -133,14 +137,16 @@ def contamination(spark: SparkSession, data_dir: str, scratch: Scratch | None =
     )
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str, scratch: Scratch | None = None) -> DataFrame:
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Per document: its counts, its distances from its language's reference, and the verdict."""
     docs = _texts(spark, data_dir, "lang")
     return judge_quality(docs, scratch or Scratch(spark)).drop("text", "lang")
 
 
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts and a digest of the pattern matches, and all spans, random tokens too."""
+    """Per document: counts and a digest of the pattern matches, and all spans."""
     docs = _texts(spark, data_dir)
     model = secret_scan.train_secret_model(secret_scan.bootstrap_samples(docs))
     return _span_report(secret_scan.find_secrets(docs, model), secret_scan.BASE_KINDS)

@@ -42,11 +42,12 @@ abstract access account adapter add application array async authentication block
 cache callback check class client column config connection content context controller count create
 current data default delete display document download element engine error event exception execute
 export factory field file filter find format function get global group handler header helper http
-image index init input instance interface item java json key layout length library list listener load
-local manager map max message method model module name network next node number object option output
-package parse path policy process property provider public query queue read remove request resource
-response result schema service session set size source start state stream string system table task
-test thread timeout type update user utility validate value version view window worker wrapper write
+image index init input instance interface item java json key layout length library list listener
+load local manager map max message method model module name network next node number object option
+output package parse path policy process property provider public query queue read remove request
+resource response result schema service session set size source start state stream string system
+table task test thread timeout type update user utility validate value version view window worker
+wrapper write
 """.split()
 
 
@@ -178,10 +179,10 @@ def _random_strings(phrase: Column) -> Column:
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Add ``spans``, an array of ``(kind, start, end, base)``.
 
-    The base kinds are ``assign`` (a whole assignment to a name like ``token``), ``access`` (an access
-    key id) and ``hex``. The model adds ``random`` tokens that these do not cover. A null or empty
-    text has no spans. Each row is scanned on its own and in linear time, so repeated rows and null
-    ids stay as they are, and no rows give no rows.
+    The base kinds are ``assign`` (a whole assignment to a name like ``token``), ``access`` (an
+    access key id) and ``hex``. The model adds ``random`` tokens that these do not cover. A null or
+    empty text has no spans. Each row is scanned on its own and in linear time, so repeated rows and
+    null ids stay as they are, and no rows give no rows.
     """
     return with_spans(docs, model)
 

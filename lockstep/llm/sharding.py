@@ -4,9 +4,10 @@ Rows with the same key form a group that is never split, and each shard takes a
 order of their keys. A binary search finds the smallest capacity with which a greedy fill fits.
 
 The search does not see the groups, only the sizes of about a thousand key ranges, and pretends that
-a range can be cut anywhere, which can only flatter a capacity. Spark then splits the ranges in which
-the cuts fell. Once every cut lies between two groups, the flattered capacity is real, hence optimal.
-That takes a few aggregations, each of at most 1,024 rows per shard, at any size of the input.
+a range can be cut anywhere, which can only flatter a capacity. Spark then splits the ranges in
+which the cuts fell. Once every cut lies between two groups, the flattered capacity is real, hence
+optimal. That takes a few aggregations, each of at most 1,024 rows per shard, at any size of the
+input.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ class _Profile:
 
 
 def shard_bounds(groups: DataFrame, n_shards: int) -> list[int]:
-    """The first key of each shard after shard 0, for rows of a long ``key`` and a positive ``size``.
+    """The first key of each shard after 0, for rows of a long ``key`` and a positive ``size``.
 
     No contiguous partition has a smaller largest shard. A group above the capacity gets a shard to
     itself and does not raise the capacity of the others, which so stay near equal.
@@ -116,7 +117,9 @@ def _shard_of(key: Column, bounds: Sequence[int], first_shard: int = 0) -> Colum
         return F.lit(first_shard)
     middle = len(bounds) // 2
     above = _shard_of(key, bounds[middle + 1 :], first_shard + middle + 1)
-    return F.when(key < bounds[middle], _shard_of(key, bounds[:middle], first_shard)).otherwise(above)
+    return F.when(
+        key < bounds[middle], _shard_of(key, bounds[:middle], first_shard)
+    ).otherwise(above)
 
 
 def assign_shards(

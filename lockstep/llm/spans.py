@@ -32,7 +32,7 @@ def with_spans(docs: DataFrame, find: Finder) -> DataFrame:
 
 
 def redact_spans(docs: DataFrame, find: Finder) -> DataFrame:
-    """Blank out what ``find`` returns, and keep a numeric ``n_chars`` column true if there is one."""
+    """Blank out what ``find`` returns, and keep any numeric ``n_chars`` column true."""
     rows = with_analysis(boxed(docs), partial(_redacted, find), "redacted string", "row.text")
     row = F.col("row").withField("text", F.coalesce("redacted", "row.text"))
     if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):

@@ -39,8 +39,9 @@ def site_rules(sites: DataFrame) -> DataFrame:
 def pattern_rules(patterns: DataFrame) -> DataFrame:
     """Compile rows of ``pattern, verdict``. Rows with a null are skipped.
 
-    A pattern is sought in host, path and query, in either case. ``*`` stands for anything, ``^`` for
-    a separator or either end, and a leading ``||`` for the start of the host or of a label in it.
+    A pattern is sought in host, path and query, in either case. ``*`` stands for anything, ``^``
+    for a separator or either end, and a leading ``||`` for the start of the host or of a label in
+    it.
     """
     pattern = F.col("pattern")
     body = _quoted(F.regexp_replace(pattern, r"^\|\|", ""))
@@ -48,7 +49,9 @@ def pattern_rules(patterns: DataFrame) -> DataFrame:
         body = F.replace(body, F.lit(sign), F.lit(meaning))
     anchor = F.when(pattern.startswith("||"), _HOST_OR_SUBDOMAIN).otherwise("")
     usable = patterns.dropna(subset=["pattern", "verdict"])
-    return _compiled(usable, pattern, F.concat(F.lit("(?is)"), anchor, body), pattern, is_site=False)
+    return _compiled(
+        usable, pattern, F.concat(F.lit("(?is)"), anchor, body), pattern, is_site=False
+    )
 
 
 def _quoted(text: Column) -> Column:
@@ -61,7 +64,10 @@ def _compiled(
     tokens = F.regexp_extract_all(lower_ascii(literals), F.lit(_WHOLE_TOKEN), 0)
     # Of several rules that fit, the greatest by these fields decides.
     outcome = F.struct(
-        F.lit(is_site).alias("is_site"), F.length(name).alias("length"), "verdict", name.alias("name")
+        F.lit(is_site).alias("is_site"),
+        F.length(name).alias("length"),
+        "verdict",
+        name.alias("name"),
     )
     return rules.select(
         outcome.alias("outcome"),
@@ -71,7 +77,7 @@ def _compiled(
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame, scratch: Scratch) -> DataFrame:
-    """``token, outcome, regex``: each rule under the one of its tokens that the fewest URLs hold."""
+    """``token, outcome, regex``: each rule under its token that the fewest URLs hold."""
     choices = rules.select("outcome", "regex", F.explode("tokens").alias("token"))
     wanted = Lookup.keep(choices.select("token").distinct(), scratch)
     counts = wanted.join_to(url_tokens.select("token"), "token", "inner").groupBy("token").count()
@@ -89,8 +95,8 @@ def judge_urls(
     """Add ``host, path, rule, verdict, pattern`` to rows with a ``url``.
 
     ``rules`` is a union of ``site_rules`` and ``pattern_rules``. The longest site rule that fits
-    decides and is named in ``rule``; failing that the longest pattern, named in ``pattern``; failing
-    that ``default``. At equal length ``block`` beats ``allow``.
+    decides and is named in ``rule``; failing that the longest pattern, named in ``pattern``;
+    failing that ``default``. At equal length ``block`` beats ``allow``.
 
     The host follows the first ``://`` and has A to Z lower-cased. A null URL, or one without
     ``://``, has an empty host and path. Repeated URLs are matched once and all their rows stay; no

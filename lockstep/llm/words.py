@@ -19,7 +19,7 @@ def plain(data: bytes) -> bytes:
 
 
 def word_offsets(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The start and the end, in code points of ``data``, of each word in ``plain(data).split()``."""
+    """Start and end, in code points of ``data``, of each word in ``plain(data).split()``."""
     codes = np.frombuffer(plain(data), np.uint8)
     in_word = codes[codes & 0xC0 != 0x80] != _SPACE
     edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))

@@ -62,7 +62,9 @@ def test_dropping_keeps_clean_rows_and_all_columns(spark, scratch):
 
 
 def test_empty_tables(spark, scratch):
-    assert drop_contaminated(documents(spark, [QUESTION]), benchmark(spark, []), scratch).count() == 1
+    assert drop_contaminated(
+        documents(spark, [QUESTION]), benchmark(spark, []), scratch
+    ).count() == 1
     assert not find_contamination(documents(spark, []), benchmark(spark, ITEMS), scratch).collect()
 
 

@@ -14,7 +14,9 @@ def folder(data_root):
 
 @pytest.fixture(scope="module")
 def model(spark, folder):
-    return train_language_model(spark.read.parquet(f"{folder}/documents.parquet").where("doc_id % 2 = 0"))
+    return train_language_model(
+        spark.read.parquet(f"{folder}/documents.parquet").where("doc_id % 2 = 0")
+    )
 
 
 def test_held_out_accuracy(spark, folder):

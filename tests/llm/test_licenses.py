@@ -40,7 +40,9 @@ def test_retrieval_finds_what_trying_every_stretch_finds():
         reach = -(-5 * len(shingles(wording)) // 4)
         best = max(len(wanted.intersection(present[at : at + reach])) for at in range(len(present)))
         expected = [best / len(wanted)] if 100 * best >= 80 * len(wanted) else []
-        assert [match[3] for match in LicenseScanner([(name, wording)])(text.encode())[0]] == expected
+        assert [
+            match[3] for match in LicenseScanner([(name, wording)])(text.encode())[0]
+        ] == expected
         outcomes.add(bool(expected))
     assert outcomes == {True, False}
 
@@ -72,4 +74,6 @@ def test_query_finds_the_notices_of_the_sample(spark, data_root):
     signs = {"MIT": "MIT License", "Apache-2.0": "Apache License", "CC-BY-NC-4.0": "CC BY-NC 4.0"}
     for doc in stored(folder, "documents"):
         named = set(found[doc["doc_id"]].license_ids.split(","))
-        assert named & signs.keys() == {name for name in signs if signs[name] in (doc["text"] or "")}
+        assert named & signs.keys() == {
+            name for name in signs if signs[name] in (doc["text"] or "")
+        }

@@ -23,7 +23,9 @@ def ids_of(text, tokenizer=TOKENIZER):
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
 
 
-AWKWARD = [" ", "\n", "\x1c", "\xa0", "\N{COMBINING ACUTE ACCENT}", "'s", "ΑΣ", "İ", "<|endoftext|>"]
+AWKWARD = [
+    " ", "\n", "\x1c", "\xa0", "\N{COMBINING ACUTE ACCENT}", "'s", "ΑΣ", "İ", "<|endoftext|>"
+]
 
 
 @settings(deadline=None, database=None)
@@ -61,7 +63,9 @@ def test_round_trip_of_odd_rows(spark, scratch):
 
 
 def test_no_documents_give_no_pieces(spark, scratch):
-    assert not bucket_pieces(decompose(documents(spark, []), queries.word_encoder()), scratch).count()
+    assert not bucket_pieces(
+        decompose(documents(spark, []), queries.word_encoder()), scratch
+    ).count()
 
 
 def test_length_must_be_a_power_of_two(spark):

@@ -19,7 +19,9 @@ def packed_ids(spark, scratch, folder, docs):
 
 
 def test_only_clean_distinct_redacted_texts_are_packed(spark, scratch, tmp_path):
-    clean = {key: prose(150, key) for key in range(20)} | {None: prose(150, 20), 21: prose(9000, 21)}
+    clean = {key: prose(150, key) for key in range(20)} | {
+        None: prose(150, 20), 21: prose(9000, 21)
+    }
     repeats = [(0, clean[0]), (30, clean[1]), (31, f"{clean[2]} and more")]
     unwanted = [(32, prose(150, 32).upper()), (33, f"{prose(100, 33)} {QUESTION}")]
     # The address is made up for the test.

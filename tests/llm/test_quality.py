@@ -57,7 +57,9 @@ def test_odd_rows_and_both_distances(spark, scratch):
     docs = documents(spark, texts)
     references = scratch.keep(learn_references(docs))
     rows = by_doc(judge_quality(docs, scratch, references=references))
-    assert [tuple(rows[n][name] for name in COUNTS) for n in sorted(rows)] == list(map(counts, texts))
+    assert [
+        tuple(rows[n][name] for name in COUNTS) for n in sorted(rows)
+    ] == list(map(counts, texts))
     assert [rows[n].kept for n in range(len(odd))] == [False] * 6 + [True, False, True]
     assert rows[4].char_distance is None and rows[4].word_distance is None
 
@@ -67,7 +69,9 @@ def test_odd_rows_and_both_distances(spark, scratch):
     assert row.char_distance == pytest.approx(distance(shares, english.class_shares))
     words = re.findall("[a-z]+", row.text.lower())
     shares = [words.count(word) / len(words) for word in english.common_words]
-    assert row.word_distance == pytest.approx(distance([*shares, 1 - sum(shares)], english.word_shares))
+    assert row.word_distance == pytest.approx(
+        distance([*shares, 1 - sum(shares)], english.word_shares)
+    )
 
 
 def test_junk_goes_and_other_rows_stay_unchanged(spark, scratch):

@@ -19,7 +19,8 @@ from lockstep.llm.secret_scan import (
 from lockstep.operators.frames import small_frame
 from tests.llm.corpus import BLANK_TEXTS, by_doc, documents, prose, stored
 
-ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGNMENT = rf"""(?ai)(?:{NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN = {"assign": (ASSIGNMENT, 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("([0-9a-f]+)", 24)}
 RANDOM_TOKEN = "zQ7xK2mP9vLw4RtB8nYc3HdJ"
 
@@ -36,7 +37,9 @@ def plain_spans(text):
 
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
-    return train_secret_model(bootstrap_samples(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+    return train_secret_model(
+        bootstrap_samples(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    )
 
 
 PARTS = [*" =:'\"é", "Token", "API_KEY", "ſecret", "abc", "0123456789ab", "AKIA", "MADEUP00"]
@@ -49,7 +52,8 @@ def test_base_spans_equal_the_plain_patterns(model, text):
 
 
 @pytest.mark.parametrize(
-    "alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits]
+    "alphabet",
+    [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits],
 )
 def test_unseen_random_strings_are_found(model, alphabet):
     draw = random.Random(0)

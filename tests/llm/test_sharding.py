@@ -21,7 +21,9 @@ def smallest_largest_shard(sizes, n_shards):
     ends = list(accumulate(sizes, initial=0))
     best = ends
     for _ in range(n_shards - 1):
-        best = [min(max(best[c], end - ends[c]) for c in range(n + 1)) for n, end in enumerate(ends)]
+        best = [
+            min(max(best[c], end - ends[c]) for c in range(n + 1)) for n, end in enumerate(ends)
+        ]
     return best[-1]
 
 

@@ -21,7 +21,9 @@ def compiled(spark, sites=(), patterns=()):
 
 
 def pages(spark, urls):
-    rows = [{"page_id": n, "url": url, "host": "mine", "target": "mine"} for n, url in enumerate(urls)]
+    rows = [
+        {"page_id": n, "url": url, "host": "mine", "target": "mine"} for n, url in enumerate(urls)
+    ]
     return small_frame(spark, rows, PAGES)
 
 
@@ -38,7 +40,9 @@ def by_site_rules(url):
 
 def test_site_rules_on_odd_urls(spark, scratch, monkeypatch):
     monkeypatch.setattr("lockstep.llm.rows.MAX_BROADCAST_BYTES", 0)
-    hosts = ["net", "planet", "A.Example.NET", "myexample.net", "example.net:80", "É.org", "", "a\n.net"]
+    hosts = [
+        "net", "planet", "A.Example.NET", "myexample.net", "example.net:80", "É.org", "", "a\n.net"
+    ]
     paths = ["", "/", "/en/x", "/EN/", "/en", "/fr/?a=/de/", "?/en/", "#/en/", "/x.net/en/"]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)]
     urls += [None, "", "example.net/en/", urls[1], f"a://example.com/de/{'x/' * 50_000}://b"]
@@ -50,7 +54,9 @@ def test_site_rules_on_odd_urls(spark, scratch, monkeypatch):
 
 def test_patterns_wildcards_and_ties(spark, scratch):
     blocked = ["^bets^", "||ads.", "track", "/a*z.gif", "/(1)/", "/tie/", None]
-    patterns = [*((pattern, "block") for pattern in blocked), ("^tie^", "allow"), ("/bets/help", "allow")]
+    patterns = [
+        *((pattern, "block") for pattern in blocked), ("^tie^", "allow"), ("/bets/help", "allow")
+    ]
     expected = {
         "free-BETS.com": "^bets^",
         "alphabets.com/": None,
@@ -65,7 +71,9 @@ def test_patterns_wildcards_and_ties(spark, scratch):
         "good.org/bets": None,
     }
     rules = compiled(spark, [("good.org", "", "allow")], patterns)
-    rows = sorted(judge_urls(pages(spark, [f"http://{u}" for u in expected]), rules, scratch).collect())
+    rows = sorted(
+        judge_urls(pages(spark, [f"http://{u}" for u in expected]), rules, scratch).collect()
+    )
     assert [row.pattern for row in rows] == list(expected.values())
     assert all((row.verdict == "block") == (row.pattern in blocked[:-1]) for row in rows)
 
