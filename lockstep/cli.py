@@ -248,7 +248,9 @@ def _parser() -> ArgumentParser:
     guard.add_argument("--max-delete-fraction", type=float, help="refuse to flag more of the ids")
 
     logs, responses = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
-    logs.add_argument("--logs", help="folder of the logs that land keeps; used instead of the feeds")
+    logs.add_argument(
+        "--logs", help="folder of the logs that land keeps; used instead of the feeds"
+    )
     responses.add_argument("--responses", required=True, help="JSON-lines files of API attempts")
 
     option = policy.add_argument
@@ -280,7 +282,9 @@ def _parser() -> ArgumentParser:
 
     option = command("compact-logs", run_compact_logs, warehouse, only)
     option("--logs", required=True, help="folder of the logs")
-    option("--retention-days", type=float, default=landing.RETENTION.days, help="at least the lookback")
+    option(
+        "--retention-days", type=float, default=landing.RETENTION.days, help="at least the lookback"
+    )
 
     option = command("check", run_check, data, logs, warehouse, only, clock)
     option("--publish-to", help="folder that gets the result as a JSON file")

@@ -38,7 +38,7 @@ def _host(domain: Column) -> Column:
 
 
 def _similarity(first: str, second: str, max_edits: int | None = None) -> Column:
-    """From 0 to 1: the share of the longer text that needs no edit. A known bound makes it linear."""
+    """From 0 to 1: the share of the longer text that needs no edit. A bound makes it linear."""
     edits = F.levenshtein(first, second, max_edits)
     return 1 - edits / F.greatest(F.length(first), F.length(second))
 
@@ -81,7 +81,7 @@ def _company_keys(firms: DataFrame) -> DataFrame:
 
 
 def _best_candidates(people: DataFrame, firms: DataFrame, *also_equal: str) -> DataFrame:
-    """Per ``core`` and ``also_equal``: the ``best`` company, and whether its method found others."""
+    """Per ``core`` and ``also_equal``: the ``best`` company, and whether there were others."""
     spellings = people.select("core", *also_equal).dropna().distinct().withColumn("cut", F.lit(0))
     whole = [_keys(spellings, method) for method in NAME_METHODS[:-1]]
     block = ["method", "key", *also_equal]
@@ -106,7 +106,9 @@ def _best_candidates(people: DataFrame, firms: DataFrame, *also_equal: str) -> D
         .groupBy("core", *also_equal)
         .agg(
             F.expr(f"min(struct(method, -score AS loss, firm.{KEY} AS company_id, score)) AS best"),
-            F.expr("min(struct(method, first)).first <> max(struct(-method, last)).last AS ambiguous"),
+            F.expr(
+                "min(struct(method, first)).first <> max(struct(-method, last)).last AS ambiguous"
+            ),
         )
     )
 
@@ -114,10 +116,11 @@ def _best_candidates(people: DataFrame, firms: DataFrame, *also_equal: str) -> D
 def fuzzy_link(contacts: DataFrame, companies: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per active contact that names a company, with the active company that fits best.
 
-    ``matched_by`` is the first of ``NAME_METHODS`` that finds candidates, and ``score`` the likeness
-    of the two names, from 0 to 1; short names are matched too, but score low if they differ. Among
-    several candidates, one at the contact's ``email_domain`` is taken, and otherwise the likest,
-    marked ``ambiguous``. Only a name without any candidate falls back on the domain alone.
+    ``matched_by`` is the first of ``NAME_METHODS`` that finds candidates, and ``score`` the
+    likeness of the two names, from 0 to 1; short names are matched too, but score low if they
+    differ. Among several candidates, one at the contact's ``email_domain`` is taken, and otherwise
+    the likest, marked ``ambiguous``. Only a name without any candidate falls back on the domain
+    alone.
     """
     firms = scratch.keep(
         active_rows(collapse_max(companies)).select(
@@ -133,7 +136,9 @@ def fuzzy_link(contacts: DataFrame, companies: DataFrame, scratch: Scratch) -> D
     )
     named = scratch.keep(lookup_join(people, _best_candidates(people, firms), "core"))
     at_host = _best_candidates(named.where("ambiguous"), firms, "host")
-    settled = lookup_join(named, at_host.selectExpr("core", "host", "best AS local"), ["core", "host"])
+    settled = lookup_join(
+        named, at_host.selectExpr("core", "host", "best AS local"), ["core", "host"]
+    )
     owners = firms.groupBy("host").agg(F.min(F.struct(KEY, "core")).alias("owner"))
 
     def link(matched_by: Column, company_id: str, score: Column) -> Column:

@@ -33,11 +33,11 @@ def pending_requests(
     cap: int = SEARCH_CAP,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Requests that fetch every change between the bounds: ``lo, hi, page, over_cap, endpoint, body``.
+    """Requests for every change between the bounds: ``lo, hi, page, over_cap, endpoint, body``.
 
-    Each time slice gets one ``search`` per page, and none reaches past ``until``. A search returns at
-    most ``cap`` records, so where even the narrowest slice is ``over_cap``, its ids are looked up by
-    ``batch_read`` instead; those requests have no page.
+    Each time slice gets one ``search`` per page, and none reaches past ``until``. A search returns
+    at most ``cap`` records, so where even the narrowest slice is ``over_cap``, its ids are looked
+    up by ``batch_read`` instead; those requests have no page.
     """
     pending = scratch.keep(changed_between(changes, since, until).select(KEY, "modified_at"))
     end = F.least("hi", at(whole_millis(until) + MILLISECOND))

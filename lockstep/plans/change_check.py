@@ -53,7 +53,7 @@ class ChangeCheck:
         return json.dumps(self.summary(), default=datetime.isoformat)
 
     def publish(self, folder: Folder) -> str:
-        """Write the summary to a new file and return its path. The newest, or a retry, sorts last."""
+        """Write the summary to a new file; return its path. A later one or a retry sorts last."""
         stem = f"change_check-{self.checked_at:%Y%m%dT%H%M%S%f}"
         names = (f"{stem}-{attempt:03d}.json" for attempt in count(1))
         unused = next(name for name in names if not (folder / name).exists())
@@ -78,7 +78,9 @@ def check_changes(
     for name, source in zip(names, sources):
         try:
             if since := watermarks.get(name):
-                counted[name] = source.changed_between(since + margin).select(KEY).distinct().count()
+                counted[name] = source.changed_between(
+                    since + margin
+                ).select(KEY).distinct().count()
         except _READ_ERRORS as error:
             log.warning("assuming changes, because the feed of %s is unreadable: %s", name, error)
     changed = {name: counted.get(name, 1) for name in names}

@@ -84,10 +84,9 @@ def reconcile_from_lookups(
 
 def _outcomes(found: Differences, recovered: DataFrame) -> DataFrame:
     answered = found.rows.join(recovered.selectExpr(KEY, "true AS answered"), KEY, "left")
-    return answered.selectExpr(
-        KEY,
-        "IF(difference <> 'missing', difference, IF(answered, 'recovered', 'unfetched')) AS outcome",
-    )
+    if_missing = "IF(answered, 'recovered', 'unfetched')"
+    outcome = F.expr(f"IF(difference = 'missing', {if_missing}, difference)")
+    return answered.select(KEY, outcome.alias("outcome"))
 
 
 def scans_table(warehouse: Warehouse, entity: Entity) -> Table:
@@ -101,8 +100,8 @@ def sync_audited_scans(
     """Sync from the ``search`` responses of the scans that were read to their end.
 
     A scan that ended before the watermark is ``old`` and is not parsed. One with a hole is ``held``
-    and must be fetched again. The others are ``applied``, but the watermark moves only by those that
-    began before every held scan, so that nothing in a hole is passed over.
+    and must be fetched again. The others are ``applied``, but the watermark moves only by those
+    that began before every held scan, so that nothing in a hole is passed over.
     """
     with warehouse.one_run(), Scratch(warehouse.spark) as scratch:
         run = start_run(warehouse, Source(entity), run_at, Mode.INCREMENTAL)
@@ -120,7 +119,9 @@ def sync_audited_scans(
 
         scans_table(warehouse, entity).replace(counted, unique=True)
         scans = scans_table(warehouse, entity).read()
-        n_held, first_held = scans.where("status = 'held'").selectExpr("count(*)", "min(began)").first()
+        n_held, first_held = scans.where("status = 'held'").selectExpr(
+            "count(*)", "min(began)"
+        ).first()
         trusted = scans.where(F.col("began") < first_held) if n_held else scans
         report.watermark = run.since
         report.advance_watermark(trusted.agg(F.max("newest")).first()[0])

@@ -3,6 +3,6 @@
 The folder is only read. A query that runs a job does so in a new warehouse below
 ``spark.checkpoint.dir`` that starts from the folder's tables, and returns what the job stored.
 
-Some read their result from intermediate files. Pass those a ``scratch`` and close it once the result
-is used; without one they open their own, which has to stay.
+Some read their result from intermediate files. Pass those a ``scratch`` and close it once the
+result is used; without one they open their own, which has to stay.
 """

@@ -227,7 +227,7 @@ def sync_from_change_log(
     data_dir: str,
     cycles: tuple[datetime, ...] = (RUN_AT - timedelta(days=3), RUN_AT),
 ) -> DataFrame:
-    """The contacts and their ``n_logged`` records, after cycles of landing, checking and syncing."""
+    """The contacts and their ``n_logged`` records, after cycles of land, check and sync."""
     data = DataFolder(spark, data_dir)
     warehouse = new_warehouse(data, CONTACTS.name, STATE_TABLE)
     feed, feed_log = data.feed(CONTACTS), new_feed_log(data, CONTACTS)

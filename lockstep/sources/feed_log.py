@@ -54,7 +54,7 @@ def _milli(time: datetime | None) -> int:
 
 
 class FeedLog:
-    """The log of one entity in ``folder``. It holds each ``seq`` once and has one writer at a time."""
+    """The log of one entity in ``folder``. It holds each ``seq`` once and has one writer."""
 
     def __init__(self, folder: Folder, entity: Entity) -> None:
         self.folder = folder

@@ -30,8 +30,8 @@ class Source:
     Attributes:
         entity: What the records are.
         feed: Changed records, with ``properties`` or already flat. Deletions never show in it, and
-            a first load does not read it. It may be a function, such as ``FeedLog.read``, that takes
-            a time or None and is free to leave out the versions before that time.
+            a first load does not read it. It may be a function, such as ``FeedLog.read``, that
+            takes a time or None and is free to leave out the versions before that time.
         listing: Every live record, with ``properties``. An id that is absent has been deleted.
             An incremental run does not read it.
     """

@@ -1,8 +1,8 @@
 """Keeping a warehouse table current from changes that may come late, twice or out of order.
 
 A record replaces a row unless its version is older. Among equal versions the earliest arrival wins,
-which the stream knows from a table of its own that no other job rewrites. So neither the cuts, nor a
-repeated batch, nor other jobs' upkeep of the entity's table affect the result.
+which the stream knows from a table of its own that no other job rewrites. So neither the cuts, nor
+a repeated batch, nor other jobs' upkeep of the entity's table affect the result.
 """
 
 from __future__ import annotations
@@ -48,7 +48,9 @@ def _apply_winners(
         if ranks.exists:
             earlier = ranks.read().join(batch.select(KEY), KEY, "left_semi")
             batch = batch.join(earlier.select(KEY, rank.alias("best")), KEY, "left")
-            batch = scratch.keep(batch.where(F.isnull("best") | (rank >= F.col("best"))).drop("best"))
+            batch = scratch.keep(
+                batch.where(F.isnull("best") | (rank >= F.col("best"))).drop("best")
+            )
             ranks.patch(batch.select(KEY, "modified_at", *arrival))
         else:
             ranks.replace(batch.select(KEY, "modified_at", *arrival), unique=True)
@@ -90,7 +92,9 @@ def sync_feed(
 
         report = SyncReport(entity.name, Mode.STREAM, now, **tally.get, **merged)
         report.duplicates_dropped = report.fetched - report.records_synced
-        figures = small_frame(warehouse.spark, [asdict(report) | {"batch_id": batch_id}], _BATCH_SCHEMA)
+        figures = small_frame(
+            warehouse.spark, [asdict(report) | {"batch_id": batch_id}], _BATCH_SCHEMA
+        )
         warehouse.parts(f"{job}_batches").add(batch_label(batch_id), figures)
         stored = read_watermarks(warehouse.state.read(), [entity.name])
         report.advance_watermark(stored[entity.name])

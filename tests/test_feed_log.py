@@ -65,7 +65,9 @@ def test_commands_land_new_files_and_then_work_from_the_log(spark, warehouse, tm
     raw, logs = str(tmp_path / "raw"), str(tmp_path / "logs")
     stored = ["--warehouse", warehouse.folder.path, "--only", "contacts"]
     warehouse.state.replace(state_with(spark, day(5)))
-    feed = records(spark, *(record(key, day(n)) for key, n in [("1", 1), ("1", 2), ("2", 6), ("3", 7)]))
+    feed = records(
+        spark, *(record(key, day(n)) for key, n in [("1", 1), ("1", 2), ("2", 6), ("3", 7)])
+    )
     for condition in ("seq < 3", "seq = 3", "false"):
         feed.where(condition).write.parquet(f"{raw}/contact_feed.parquet", mode="append")
         assert main(["land", "--data", raw, "--logs", logs, "--only", "contacts"]) == 0
@@ -81,12 +83,16 @@ def test_commands_land_new_files_and_then_work_from_the_log(spark, warehouse, tm
 
 def test_a_feed_that_is_a_single_file_can_be_landed(spark, awkward_dir, tmp_path):
     assert main(["land", "--data", awkward_dir, "--logs", str(tmp_path)]) == 0
-    raw, landed = (DataFolder(spark, path).changes(CONTACTS) for path in (awkward_dir, str(tmp_path)))
+    raw, landed = (
+        DataFolder(spark, path).changes(CONTACTS) for path in (awkward_dir, str(tmp_path))
+    )
     assert values(landed, *raw.columns) == values(raw)
 
 
 def test_a_feed_of_unknown_shape_is_refused(spark, warehouse, tmp_path):
-    records(spark, record("1", day(1))).drop("properties").write.parquet(f"{tmp_path}/contact_feed.parquet")
+    records(spark, record("1", day(1))).drop("properties").write.parquet(
+        f"{tmp_path}/contact_feed.parquet"
+    )
     source = DataFolder(spark, str(tmp_path)).source(CONTACTS)
     with pytest.raises(UnknownFeed):
         sync_entity(warehouse, source, day(9), Mode.INCREMENTAL)

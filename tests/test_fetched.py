@@ -20,7 +20,9 @@ NOW = day(20)
 def run(spark, warehouse, tmp_path_factory):
     """Run a command over responses, on a warehouse with two contacts and a watermark."""
     before = ("contacts", day(5), 0, 7, 7, True, 3, None, None)
-    warehouse.state.replace(small_frame(spark, [dict(zip(STATE_SCHEMA.names, before))], STATE_SCHEMA))
+    warehouse.state.replace(
+        small_frame(spark, [dict(zip(STATE_SCHEMA.names, before))], STATE_SCHEMA)
+    )
     warehouse.table("contacts").replace(table(spark, {"id": "1"}, {"id": "gone"}), unique=True)
 
     def run_command(endpoint, pages, *words):
@@ -28,7 +30,9 @@ def run(spark, warehouse, tmp_path_factory):
         rows = [{"page_id": number, **common, **page} for number, page in enumerate(pages)]
         folder = str(tmp_path_factory.mktemp("responses") / "landed")
         land_responses(small_frame(spark, rows, RESPONSE_SCHEMA), folder)
-        options = ["--responses", folder, "--warehouse", warehouse.folder.path, "--only", "contacts"]
+        options = [
+            "--responses", folder, "--warehouse", warehouse.folder.path, "--only", "contacts"
+        ]
         return main([*words, *options, "--run-at", NOW.isoformat()])
 
     return run_command
@@ -47,7 +51,9 @@ def test_unfetched_ids_fail_validation_until_they_are_answered(spark, warehouse,
         bare = DataFolder(spark, str(tmp_path)).listing(CONTACTS)
         sync_entity(warehouse, Source(CONTACTS, bare.limit(0), bare), NOW, Mode.RECONCILE)
 
-    answers = [page(1, record("2", day(9)), record("1", day(9))), {"scan_id": 2, "http_status": 500}]
+    answers = [
+        page(1, record("2", day(9)), record("1", day(9))), {"scan_id": 2, "http_status": 500}
+    ]
     assert run("batch_read", answers, *words) == 1
     outcomes = by_id(fetched.outcomes_table(warehouse, CONTACTS).read(), "outcome")
     assert outcomes == {"2": "recovered", "3": "unfetched", "gone": "vanished"}
@@ -67,9 +73,13 @@ def test_the_watermark_waits_for_a_held_scan(warehouse, run):
         page(4, record("4", day(10))),
     ]
     assert run("search", pages, "sync-scans") == 0
-    scans = dict(fetched.scans_table(warehouse, CONTACTS).read().select("scan_id", "status").collect())
+    scans = dict(
+        fetched.scans_table(warehouse, CONTACTS).read().select("scan_id", "status").collect()
+    )
     assert scans == {1: "old", 2: "applied", 3: "held", 4: "applied"}
-    assert by_id(warehouse.table("contacts").read(), "synced_at") == {"1": NOW, "4": NOW, "gone": None}
+    assert by_id(warehouse.table("contacts").read(), "synced_at") == {
+        "1": NOW, "4": NOW, "gone": None
+    }
     assert values(warehouse.state.read()) == {("contacts", day(7), 2, 7, 7, True, 4, None, NOW): 1}
 
     assert run("search", [*pages, page(3, record("3", day(9)), after="next")], "sync-scans") == 0

@@ -76,7 +76,8 @@ def test_change_log_is_pruned_to_the_days_since_the_watermark(spark, sample_dir,
 
 
 @pytest.mark.parametrize(
-    "query", [reconciling.approx_count_check, feeds.approx_lag_percentiles, feeds.approx_hot_records]
+    "query",
+    [reconciling.approx_count_check, feeds.approx_lag_percentiles, feeds.approx_hot_records],
 )
 def test_the_sketches_that_meet_in_one_task_are_bounded(spark, sample_dir, query):
     text = plan(query(spark, sample_dir))
@@ -85,7 +86,9 @@ def test_the_sketches_that_meet_in_one_task_are_bounded(spark, sample_dir, query
 
 
 def test_state_is_not_forced_through_one_task(spark, sample_dir):
-    assert not re.search("Coalesce|SinglePartition", plan(reconciling.reconciliation_due(spark, sample_dir)))
+    assert not re.search(
+        "Coalesce|SinglePartition", plan(reconciling.reconciliation_due(spark, sample_dir))
+    )
 
 
 def test_missing_keys_take_one_scan_and_one_shuffle(spark, sample_dir):

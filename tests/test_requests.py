@@ -28,13 +28,21 @@ def test_search_pages_return_every_pending_change_and_nothing_later(spark, data_
     planned = extraction.search_requests(spark, folder, scratch=scratch).collect()
     pages = [fetch(brute.feed, json.loads(row.body), 10_000) for row in planned]
     assert all(pages)
-    assert sorted(r["seq"] for page in pages for r in page) == [r["seq"] for r in brute.pending(RUN_AT)]
+    assert sorted(r["seq"] for page in pages for r in page) == [
+        r["seq"] for r in brute.pending(RUN_AT)
+    ]
 
 
 def test_slices_over_the_cap_are_flagged_and_covered_by_lookups(spark, awkward_dir, scratch):
-    brute, changes = BruteForceSync(awkward_dir, CONTACTS), DataFolder(spark, awkward_dir).changes(CONTACTS)
-    planned = requests.pending_requests(changes, CONTACTS, WATERMARK, RUN_AT, scratch, 5, 2).collect()
-    assert {(row.over_cap, row.endpoint) for row in planned} == {(False, "search"), (True, "batch_read")}
+    brute, changes = BruteForceSync(
+        awkward_dir, CONTACTS
+    ), DataFolder(spark, awkward_dir).changes(CONTACTS)
+    planned = requests.pending_requests(
+        changes, CONTACTS, WATERMARK, RUN_AT, scratch, 5, 2
+    ).collect()
+    assert {(row.over_cap, row.endpoint) for row in planned} == {
+        (False, "search"), (True, "batch_read")
+    }
     pages = [fetch(brute.feed, json.loads(row.body), cap=5) for row in planned]
     assert all(pages)
     assert {r["seq"] for page in pages for r in page} >= {r["seq"] for r in brute.pending(RUN_AT)}

@@ -87,7 +87,9 @@ def test_replayed_batch_leaves_the_state_and_the_counts_unchanged(spark, warehou
 
 
 def test_the_number_of_state_stores_can_be_set(spark):
-    with sinks.session_settings(spark, {sinks.STORES_SETTING: "7"}), sinks.state_sized_for(spark, 1):
+    with sinks.session_settings(
+        spark, {sinks.STORES_SETTING: "7"}
+    ), sinks.state_sized_for(spark, 1):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "7"
 
 

@@ -261,7 +261,9 @@ def test_run_lists_each_table_once_and_opens_no_old_part(spark, warehouse, monke
     names, is_complete = Folder.names, Parts.is_complete
     monkeypatch.setattr(Folder, "glob", None)
     monkeypatch.setattr(Folder, "names", lambda self: listed.append(self.path) or names(self))
-    monkeypatch.setattr(Parts, "is_complete", lambda self, p: opened.append(p) or is_complete(self, p))
+    monkeypatch.setattr(
+        Parts, "is_complete", lambda self, p: opened.append(p) or is_complete(self, p)
+    )
     sync_entity(warehouse, steady, NOW)
     assert len(listed) == len(set(listed)) == 2
     assert old_parts and old_parts.isdisjoint(opened)

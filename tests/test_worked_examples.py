@@ -64,7 +64,9 @@ EXPECTED = {
     ],
     "lost_late_updates": [("1", 0, day(4), day(12), day(3))],
     "value_drift": [("1", "phone", "late", None), ("3", "email", "", None)],
-    "company_contact_counts": [("1", "ash.example", True, 1, 1, True), ("2", None, False, 0, 0, False)],
+    "company_contact_counts": [
+        ("1", "ash.example", True, 1, 1, True), ("2", None, False, 0, 0, False)
+    ],
     "skip_known_emails": [
         (0, "a@ash.example", "exists", "1"),
         (1, "b@ash.example", "create", None),
