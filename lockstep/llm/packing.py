@@ -9,6 +9,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import compress, pairwise
+from operator import not_
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +25,7 @@ from lockstep.scratch import Scratch
 ID_TYPE = np.dtype("<u4")
 _PIECES = "doc_tokens long, pieces array<struct<start long, length long, ids binary>>"
 _WORDS_AT_ONCE = 10_000
+_DIVIDER = b" \x01 "
 
 
 class Encoder:
@@ -52,31 +55,45 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
+    @cached_property
+    def _divider_ids(self) -> np.ndarray:
+        return self._ids(_DIVIDER)
+
     def __call__(self, data: bytes) -> bytes:
         if not self._by_word:
-            text = data.decode(errors="replace")
-            [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-            return np.array(encoding.ids, ID_TYPE).tobytes() + self._end
+            return self._ids(data).tobytes() + self._end
         words = data.split()
-        steps = range(0, len(words), _WORDS_AT_ONCE)
-        return b"".join(
-            [*(self._encode(words[at : at + _WORDS_AT_ONCE]) for at in steps), self._end]
-        )
+        runs = (words[at : at + _WORDS_AT_ONCE] for at in range(0, len(words), _WORDS_AT_ONCE))
+        return b"".join([*map(self._encode, runs), self._end])
+
+    def _ids(self, data: bytes) -> np.ndarray:
+        texts = [data.decode(errors="replace")]
+        [encoding] = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
     def _encode(self, words: list[bytes]) -> bytes:
         if self._cache_load > self._max_cached_words:
             self._known.clear()
             self._cache_load = 0
-        if new := list(set(words).difference(self._known)):
-            texts = [word.decode(errors="replace") for word in new]
-            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            counts = np.bincount(np.array(encoding.word_ids, int), minlength=len(new))
-            ends = (counts.cumsum() * ID_TYPE.itemsize).tolist()
-            self._known.update(zip(new, (ids[start:end] for start, end in zip([0, *ends], ends))))
-            # A very long word takes the room of several.
-            self._cache_load += max(len(new), len(ids) // 64)
-        return b"".join(map(self._known.__getitem__, words))
+        encoded = list(map(self._known.get, words))
+        if gaps := list(compress(range(len(words)), map(not_, encoded))):
+            self._learn(list({words[gap] for gap in gaps}))
+            for gap in gaps:
+                encoded[gap] = self._known[words[gap]]
+        return b"".join(encoded)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode the words as one text with dividers, or one by one if those are not telling."""
+        ids = self._ids(_DIVIDER.join([*words, b""]))
+        ends = [] if len(self._divider_ids) != 1 else np.flatnonzero(ids == self._divider_ids[0])
+        if len(ends) == len(words):
+            data, width = ids.tobytes(), ID_TYPE.itemsize
+            cuts = pairwise([-width, *(ends * width).tolist()])
+            self._known.update(zip(words, [data[last + width : end] for last, end in cuts]))
+        else:
+            self._known.update((word, self._ids(word).tobytes()) for word in words)
+        # A very long word takes the room of several.
+        self._cache_load += max(len(words), len(ids) // 16)
 
 
 def piece_lengths(n_tokens: int, max_length: int) -> Iterator[int]:

@@ -24,7 +24,7 @@ def ids_of(text, tokenizer=TOKENIZER):
 
 
 AWKWARD = [
-    " ", "\n", "\x1c", "\xa0", "\N{COMBINING ACUTE ACCENT}", "'s", "ΑΣ", "İ", "<|endoftext|>"
+    " ", "\n", "\x01", "\x1c", "\xa0", "\N{COMBINING ACUTE ACCENT}", "'s", "ΑΣ", "İ", "<|endoftext|>"
 ]
 
 
