@@ -1,25 +1,26 @@
 """Finding benchmark passages in a corpus with one Aho-Corasick automaton.
 
-The automaton holds every window of consecutive words of the test questions and answers, without
-ASCII case and punctuation. Each text is normalised likewise and scanned once, and the hits are
-mapped back to its original characters. Nothing is shuffled.
+The automaton holds the test questions and answers without ASCII case and punctuation, cut into
+blocks of half a window, so that it grows with their text and not with their overlapping windows.
+Every window holds a whole block. Each text is normalised likewise and scanned once; the windows
+around each block found are checked exactly, and hits are mapped back to the original characters.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from typing import Any
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.llm.analysis import with_analysis
-from lockstep.llm.rows import boxed, unboxed
+from lockstep.llm.rows import Lookup, boxed, unboxed
 from lockstep.llm.words import plain, word_offsets
 from lockstep.scratch import Scratch
 
@@ -29,6 +30,56 @@ _FINDINGS = (
 _RESULTS = ("n_words", "n_hit", "item_ids", "spans", "contaminated")
 
 
+class _Windows:
+    """A benchmark's windows of words, the items that hold them, and an automaton to find them."""
+
+    def __init__(self, items: Iterable[tuple[str | None, str]], window_words: int) -> None:
+        self._window_words, self._block_words = window_words, (window_words + 1) // 2
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        # Nearly all windows have one owner, and a set for each would outweigh the automaton.
+        self._owner: dict[bytes, str | None] = {}
+        self._co_owners: dict[bytes, set[str | None]] = defaultdict(set)
+        for item_id, text in items:
+            if words := plain(text.encode()).split():
+                self._add(item_id, words)
+        self._automaton.make_automaton()
+
+    def _add(self, item_id: str | None, words: list[bytes]) -> None:
+        width = min(self._window_words, len(words))
+        block = self._block_words if width == self._window_words else width
+        for first in range(0, len(words) - block + 1, block):
+            self._automaton.add_word(_spaced(words[first : first + block]), block)
+        for first in range(len(words) - width + 1):
+            window = b" ".join(words[first : first + width])
+            if self._owner.setdefault(window, item_id) != item_id:
+                self._co_owners[window].add(item_id)
+
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
+        """Which of the words lie in an occurrence of a window, and those windows' items."""
+        is_hit, found = np.zeros(len(words), bool), set()
+        for place in self._candidates(words):
+            if (window := b" ".join(words[place])) in self._owner:
+                is_hit[place] = True
+                found.add(window)
+        owners = {self._owner[window] for window in found}
+        owners.update(*(self._co_owners.get(window, ()) for window in found))
+        return is_hit, owners - {None}
+
+    def _candidates(self, words: list[bytes]) -> Iterator[slice]:
+        """Each block or short item in the words, and every window that covers such a block."""
+        if not self._owner:
+            return
+        text = _spaced(words)
+        end, counted_to = 0, 1
+        for last_space, length in self._automaton.iter(text):
+            end += text.count(" ", counted_to, last_space + 1)
+            counted_to = last_space + 1
+            yield slice(end - length, end)
+            if length == self._block_words:
+                for first in range(max(0, end - self._window_words), end - length + 1):
+                    yield slice(first, first + self._window_words)
+
+
 class _Scanner:
     """Travels as the benchmark's texts; each worker builds the much larger automaton itself."""
 
@@ -37,22 +88,12 @@ class _Scanner:
         self._window_words = window_words
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        owners = defaultdict(set)
-        for item_id, text in self._items:
-            words = plain(text.encode()).split()
-            width = max(1, min(self._window_words, len(words)))
-            for first in range(len(words) - width + 1):
-                owners[_spaced(words[first : first + width])].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for window, item_ids in owners.items():
-            automaton.add_word(window, (window.count(" ") - 1, tuple(item_ids - {None})))
-        automaton.make_automaton()
-        return automaton
+    def _windows(self) -> _Windows:
+        return _Windows(self._items, self._window_words)
 
     def __call__(self, data: bytes, earlier: dict[str, Any] | None = None) -> tuple:
         words = plain(data).split()
-        is_hit, item_ids = self._scan(words)
+        is_hit, item_ids = self._windows.find(words)
         earlier = earlier or {"item_ids": [], "spans": []}
         if not is_hit.any() and not earlier["spans"]:
             return len(words), 0, [], []
@@ -63,18 +104,6 @@ class _Scanner:
         spans = list(zip(starts[edges[::2]].tolist(), ends[edges[1::2] - 1].tolist()))
         return len(words), int(is_hit.sum()), sorted(item_ids.union(earlier["item_ids"])), spans
 
-    def _scan(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
-        is_hit, item_ids = np.zeros(len(words), bool), set()
-        if len(self._automaton):
-            text = _spaced(words)
-            words_read, counted_to = 0, 1
-            for last_space, (width, owners) in self._automaton.iter(text):
-                words_read += text.count(" ", counted_to, last_space + 1)
-                counted_to = last_space + 1
-                is_hit[words_read - width : words_read] = True
-                item_ids.update(owners)
-        return is_hit, item_ids
-
 
 def _spaced(words: Sequence[bytes]) -> str:
     """The words with a space around each, so that only whole words match; one character a byte."""
@@ -97,8 +126,9 @@ def find_contamination(
         columns: The benchmark's text columns, such as its question and answer. Default ``text``.
         window_words: Words in a window. Default 13.
         percent: The share of hit words from which a text is contaminated. Default 5.
-        max_benchmark_bytes: Benchmark text per automaton, which takes up to 500 times that in each
-            worker. A larger benchmark is split by hash and takes one scan per part. Default 1 MB.
+        max_benchmark_bytes: Benchmark text per automaton, which takes about 60 times that in each
+            worker. A larger benchmark is split by hash and takes one scan per part, between which
+            only the hits are stored. Default 5 MB.
     """
     return unboxed(_judge(docs, benchmark, scratch, **options), *_RESULTS)
 
@@ -117,7 +147,7 @@ def _judge(
     columns: Sequence[str] = ("text",),
     window_words: int = 13,
     percent: int = 5,
-    max_benchmark_bytes: int = 1_000_000,
+    max_benchmark_bytes: int = 5_000_000,
 ) -> DataFrame:
     items = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array_compact(F.array(*columns))).alias("text")
@@ -125,12 +155,16 @@ def _judge(
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0]
     n_parts = max(1, math.ceil((n_bytes or 0) / max_benchmark_bytes))
 
-    rows, earlier = boxed(docs), []
-    for part in range(n_parts):
-        if part:
-            rows, earlier = scratch.keep(rows), [F.struct("item_ids", "spans")]
+    def scan(rows: DataFrame, part: int, *earlier: Column) -> DataFrame:
         in_part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
         scanner = _Scanner(in_part.collect(), window_words)
-        rows = with_analysis(rows, scanner, _FINDINGS, "row.text", *earlier)
+        return with_analysis(rows, scanner, _FINDINGS, "row.text", *earlier)
+
+    keyed = boxed(docs).withColumn("digest", F.unhex(F.sha2(F.col("row.text").cast("string"), 256)))
+    rows = scan(keyed, 0)
+    for part in range(1, n_parts):
+        hits = rows.where("n_hit > 0").select("digest", F.struct("item_ids", "spans").alias("hits"))
+        earlier = Lookup.keep(hits.distinct(), scratch)
+        rows = scan(earlier.join_to(keyed, "digest", "left"), part, F.col("hits"))
     verdict = F.expr(f"n_hit > 0 AND 100 * n_hit >= {percent} * n_words")
     return rows.withColumn("contaminated", verdict)

@@ -1,6 +1,7 @@
 """The automaton hits the words that comparing all windows hits."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -28,10 +29,10 @@ def words(text):
     return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text)))
 
 
-def brute_force(text, items):
+def brute_force(text, items, window_words=13):
     own, hit, found = words(text), set(), set()
     for item_id, item in ((item_id, words(item)) for item_id, item in items if words(item)):
-        width = min(13, len(item))
+        width = min(window_words, len(item))
         windows = {item[at : at + width] for at in range(len(item) - width + 1)}
         for at in (at for at in range(len(own)) if own[at : at + width] in windows):
             hit.update(range(at, at + width))
@@ -55,6 +56,44 @@ def test_odd_rows_with_one_automaton_or_several(spark, scratch, max_bytes):
     assert [TEXTS[6][start:end] for start, end in rows[6].spans] == ["ha ha ha"]
 
 
+@pytest.mark.parametrize("window_words", [1, 4, 7, 13])
+def test_windows_are_found_however_they_lie_on_the_blocks(spark, scratch, window_words):
+    draw = random.Random(window_words)
+
+    def babble(most):
+        return " ".join(draw.choices(["a", "b", "ab"], [6, 3, 1], k=draw.randint(3, most)))
+
+    items = [(0, QUESTION), (1, QUESTION), *((key, babble(30)) for key in range(2, 20))]
+    quoted = QUESTION.split()
+    lengths = (window_words - 1, window_words)
+    texts = [" ".join(quoted[at : at + length]) for at in range(30) for length in lengths]
+    texts += [babble(60) for _ in range(100)]
+    docs = documents(spark, texts)
+    found = find_contamination(docs, benchmark(spark, items), scratch, window_words=window_words)
+    for row in found.collect():
+        result = (row.n_words, row.n_hit, row.item_ids, row.contaminated)
+        assert result == brute_force(row.text, items, window_words)
+
+
+def test_only_hits_are_stored_between_the_parts_of_a_large_benchmark(spark, scratch, monkeypatch):
+    keep, tables = scratch.keep, []
+
+    def noting_keep(rows):
+        tables.append(keep(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(scratch, "keep", noting_keep)
+    monkeypatch.setattr("lockstep.llm.rows.MAX_BROADCAST_BYTES", 0)
+    items = [(key, prose(15, key)) for key in range(8)]
+    everything = " ".join(text for _, text in items)
+    texts = [None, "clean", everything, everything]
+    docs, known = documents(spark, texts), benchmark(spark, items)
+    rows = by_doc(find_contamination(docs, known, scratch, max_benchmark_bytes=400))
+    results = [(row.n_words, row.n_hit, row.item_ids) for _, row in sorted(rows.items())]
+    assert results == [brute_force(text, items)[:3] for text in texts]
+    assert [(table.columns, table.count()) for table in tables] == [(["digest", "hits"], 1)]
+
+
 def test_dropping_keeps_clean_rows_and_all_columns(spark, scratch):
     docs = documents(spark, [None, "clean", "clean", QUESTION, "Forty-two."], [None, 1, 1, 2, 3])
     kept = drop_contaminated(docs, benchmark(spark, ITEMS), scratch, columns=["text", "answer"])
@@ -62,9 +101,8 @@ def test_dropping_keeps_clean_rows_and_all_columns(spark, scratch):
 
 
 def test_empty_tables(spark, scratch):
-    assert drop_contaminated(
-        documents(spark, [QUESTION]), benchmark(spark, []), scratch
-    ).count() == 1
+    kept = drop_contaminated(documents(spark, [QUESTION]), benchmark(spark, []), scratch)
+    assert kept.count() == 1
     assert not find_contamination(documents(spark, []), benchmark(spark, ITEMS), scratch).collect()
 
 
