@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -9,6 +10,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, and below them the Latin letters that they look like.
 _LOOK_ALIKES = str.maketrans(
@@ -78,18 +80,32 @@ def _any_of(words: Iterable[str]) -> str:
 _TWINS = _AsciiTwins(_LOOK_ALIKES)
 _DIGIT_NAME = rf"(?:{_any_of(_DIGITS)})\b"
 _BRACKETED = r" ?[\[({<] ?%s ?[\])}>] ?"
-_DOT = rf"(?:{_BRACKETED % r'(?:dot|\.)'}| dot )"
+# The two signs and their names in English, German, French and Spanish.
+_BRACKETED_AT = _BRACKETED % "(?:at|@|ät|arobase|arroba)"
+_BRACKETED_DOT = _BRACKETED % r"(?:dot|\.|punkt|point|punto)"
+_DOT = rf"(?:{_BRACKETED_DOT}| dot |_dot_| punkt )"
 _LABEL = r"[a-z0-9-]{1,63}"
 # Common top-level domains that are not English words.
 _ENDINGS = "com|org|net|edu|gov|info|io|eu|uk|de|fr|es|nl|ch|ca|au|br|ru|cn|jp"
-# A bare "at" is an everyday word. It counts only before a domain that has a disguised dot as well,
-# or in capitals before a lower-case domain.
+# These names of the dot are everyday words, and count only before such an ending.
+_LAST_DOT = rf" (?:point|punto) (?=(?:{_ENDINGS})\b)"
+_HOST = rf"(?:{_LABEL}(?:\.|{_DOT})){{0,4}}{_LABEL}"
+# A bare "at" is an everyday word too. It counts only before a domain that has a disguised dot as
+# well, or in capitals before a lower-case domain. The sign's other forms need only a known ending.
 _BARE_AT = (
-    rf" at (?=(?:{_LABEL}(?:\.|{_DOT})){{0,4}}{_LABEL}{_DOT}(?:{_ENDINGS})\b)"
+    rf" at (?={_HOST}{_DOT}(?:{_ENDINGS})\b)"
     rf"|(?-i: AT (?={_LABEL}\.[a-z]))"
+    rf"|(?: (?:@|ät|arobase|arroba) |_at_)(?={_HOST}(?:\.|{_DOT}|{_LAST_DOT})(?:{_ENDINGS})\b)"
 )
+# How every form begins. Testing this first rules out most spaces at once.
+_MAY_BE_SIGN = r"(?=[\[({<_]|pl| (?:[\[({<@ä]|a[tr]|do|p[ou]))"
 _SIGNS = {"at": "@", "dot": ".", "plus": "+"}
 
+# HTML character references, and the percent escapes of the three signs.
+ESCAPES = Transducer(
+    re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus);|%(?:40|2[BbEe])"),
+    lambda match: html.unescape(unquote(match[0])),
+)
 # The soft hyphen, zero-width spaces and joiners, direction marks and the byte order mark.
 INVISIBLES = Transducer(re.compile(r"[\xad\u200b-\u200f\u2060\ufeff]+"), lambda _: "")
 # Accented Latin letters are left alone.
@@ -102,8 +118,8 @@ SPELLED_DIGITS = Transducer(
 )
 SPELLED_SIGNS = Transducer(
     re.compile(
-        rf"(?=[ \[({{<p])(?:(?P<at>{_BRACKETED % '(?:at|@)'}|{_BARE_AT})"
-        rf"|(?P<dot>{_DOT})|(?P<plus>\bplus ?(?=[0-9])))",
+        rf"{_MAY_BE_SIGN}(?:(?P<at>{_BRACKETED_AT}|{_BARE_AT})"
+        rf"|(?P<dot>{_DOT}|{_LAST_DOT})|(?P<plus>\bplus ?(?=[0-9])))",
         re.IGNORECASE | re.ASCII,
     ),
     lambda match: _SIGNS[match.lastgroup],
@@ -116,7 +132,7 @@ class Deobfuscated:
     def __init__(self, source: str) -> None:
         self.text = source
         self._layers: list[list[_Edit]] = []
-        for transducer in (INVISIBLES, HOMOGLYPHS, SPELLED_DIGITS, SPELLED_SIGNS):
+        for transducer in (ESCAPES, INVISIBLES, HOMOGLYPHS, SPELLED_DIGITS, SPELLED_SIGNS):
             self.text, edits = transducer(self.text)
             self._layers.append(edits)
 

@@ -80,9 +80,8 @@ class LanguageModel:
         self.languages = languages
         self._training = training
         shape = (training.dimensions, len(languages))
-        self._weights = np.random.default_rng(
-            training.seed
-        ).normal(0, 0.5, shape).astype(np.float32)
+        random = np.random.default_rng(training.seed)
+        self._weights = random.normal(0, 0.5, shape).astype(np.float32)
         self._embeddings = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
         # Logits are scaled by sharpness * n / (n + half_trust) for a text of n subwords.
         self._sharpness, self._half_trust = 1.0, 0.0

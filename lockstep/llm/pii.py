@@ -71,7 +71,11 @@ def pii_spans(text: str) -> list[Span]:
         is_base = dict.fromkeys(detect(text), True)
         if unmasked.text != text:
             for found in detect(unmasked.text):
-                is_base.setdefault(unmasked.source_span(*found), False)
+                start, end = unmasked.source_span(*found)
+                # One word after a whole plain identifier, such as "un" or "one", is just prose.
+                head, _, last_word = text[start:end].rpartition(" ")
+                if not (last_word.isalpha() and is_base.get((start, start + len(head)))):
+                    is_base.setdefault((start, end), False)
         spans += [Span(kind, *place, base) for place, base in sorted(is_base.items())]
     return spans
 

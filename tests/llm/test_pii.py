@@ -57,6 +57,15 @@ def test_base_spans_equal_the_plain_patterns(text):
         ("email", "jane AT example.com"),
         ("email", "j\N{CYRILLIC SMALL LETTER A}ne\N{FULLWIDTH COMMERCIAL AT}example.com"),
         ("email", "jane@\N{ZERO WIDTH SPACE}exam\N{SOFT HYPHEN}ple.com"),
+        ("email", "jane @ example.com"),
+        ("email", "jane_at_example_dot_org"),
+        ("email", "jane%40example%2Ecom"),
+        ("email", "&#106;ane&#x40;example&period;co&#109;"),
+        ("email", "jana (ät) example punkt de"),
+        ("email", "jeanne arobase example point fr"),
+        ("email", "juana arroba example punto es"),
+        ("email", "juana [arroba] example [punto] museum"),
+        ("phone", "%2B1 202 555 0143"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("ip", "192[.]0[.]2[.]１７"),
         ("card", "Four one one one 1111 1111 eins eins eins eins"),
@@ -68,11 +77,24 @@ def test_disguises_map_back_to_their_source_characters(kind, disguised):
     assert (kind, disguised, False) in [(k, text[a:b], base) for k, a, b, base in pii_spans(text)]
 
 
-def test_ordinary_prose_has_no_findings():
-    assert not pii_spans("Look at example.com at nine, one or two of us at the dot on the map.")
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Look at example.com at nine, one or two of us at the dot on the map.",
+        "It was at this point de facto law: 3 apples @ 1.50 each, up 5%40 days later.",
+        "Desde mi punto de vista, una arroba de vino; created_at_time.max &#0; &#9999999;",
+    ],
+)
+def test_ordinary_prose_has_no_findings(text):
+    assert not pii_spans(text)
+
+
+def test_a_plain_number_takes_in_spelled_digits_but_no_single_word():
+    assert pii_spans("+1 202 555 0143 Un homme") == [("phone", 0, 15, True)]
+    assert pii_spans("+1 202 555 01 four three")[-1] == ("phone", 0, 24, False)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "a@", "1.", "one ", " at a", "+1 "])
+@pytest.mark.parametrize("unit", ["a", "1", "a@", "1.", "one ", " at a", " @ a", "&#1;", "+1 "])
 def test_very_long_runs_take_linear_time(unit):
     assert pii_spans(unit * 100_000 + ", jane@example.com")[0].kind == "email"
 
