@@ -7,6 +7,7 @@ if it is very short or repetitive. Judging shuffles no text.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,13 +18,18 @@ from lockstep.operators.frames import with_costly_column
 from lockstep.scratch import Scratch
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_LETTERS = r"[\p{L}\p{M}]+"
-_SMALL_LETTERS_AND_SPACE = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Spelled out, because Java looks listed characters up in a table, which beats testing a range.
+_PLAIN = f" {string.ascii_lowercase}"
+_BREAKS = r"\t\n\x0B\f\r"
+_SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 # Capitals, digits and the punctuation of prose. Small letters, white space and all other symbols
 # make three further classes.
 _RARE_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:?!¿¡'\"()\p{Pd}\p{Pi}\p{Pf}。，、")
 _N_CLASSES = len(_RARE_CLASSES) + 3
 _ANY_LANGUAGE = ""
+# Longer words are first counted in so many hash buckets. Neither number changes a result.
+_SHORT_WORD_CHARS = 5
+_LONG_WORD_BUCKETS = 4096
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _RESULTS = (*_COUNTS, "base_failed", "kept", "char_distance", "word_distance")
 
@@ -59,7 +65,9 @@ class QualityRules:
     min_reference_documents: int = 10
 
 
-def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def learn_references(
+    docs: DataFrame, scratch: Scratch, rules: QualityRules = QualityRules()
+) -> DataFrame:
     """Per ``lang``: ``class_shares``, ``common_words`` and ``word_shares``, from all documents.
 
     A class's share is the median over documents, which junk cannot move far. The row with an empty
@@ -68,40 +76,70 @@ def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     texts = docs.where(F.length("text") >= max(1, rules.guard_chars)).select(
         F.nullif(F.col("lang").cast("string"), F.lit(_ANY_LANGUAGE)).alias("lang"), "text"
     )
-    classes = _class_counts(F.col("text"), F.length(_without(F.col("text"), " \t\n\v\f\r")))
     # Shares are rounded so that the exact median needs at most 10,001 counters.
     medians = [
         F.median(F.rint(10_000 * F.col("shares")[index])) / 10_000 for index in range(_N_CLASSES)
     ]
     with_pooled = F.explode(F.array_compact(F.array("lang", F.lit(_ANY_LANGUAGE))))
     by_class = (
-        with_costly_column(texts, "shares", _shares(classes))
+        with_costly_column(texts, "shares", _shares(_class_counts(F.col("text"))))
         .select("shares", with_pooled.alias("lang"))
         .groupBy("lang")
         .agg(F.array(*medians).alias("medians"), F.count("*").alias("n_documents"))
         .where(F.col("n_documents") >= rules.min_reference_documents)
         .select("lang", _shares(F.col("medians")).alias("class_shares"))
     )
-    return by_class.join(_common_words(texts.dropna(), rules.common_words), "lang", "left")
+    by_word = _common_words(texts.dropna(), scratch, rules.common_words)
+    return by_class.join(by_word, "lang", "left")
+
 
+def _common_words(texts: DataFrame, scratch: Scratch, how_many: int) -> DataFrame:
+    """Each language's commonest words and their shares, exactly, without shuffling its vocabulary.
 
-def _common_words(texts: DataFrame, how_many: int) -> DataFrame:
-    words = texts.select("lang", F.explode(_letter_words(F.col("text"))).alias("word"))
-    counts = words.groupBy("lang", "word").count()
+    Nearly all distinct words are long and rare, so long words are counted by hash bucket. Only a
+    bucket that is full enough to hide a common word is counted again, word by word.
+    """
+    word = F.explode(_letter_words(F.col("text"))).alias("word")
+    is_long = F.length("word") > _SHORT_WORD_CHARS
+    bucket = F.when(is_long, F.pmod(F.hash("word"), F.lit(_LONG_WORD_BUCKETS)))
+    counts = scratch.keep(
+        texts.select("lang", word)
+        .groupBy("lang", F.when(~is_long, F.col("word")).alias("word"), bucket.alias("bucket"))
+        .count()
+    )
+    by_word = counts.where("bucket IS NULL").drop("bucket")
+    least_common = F.zeroifnull(F.get("top.count", how_many - 1))
+    full = Lookup.keep(
+        counts.where("bucket IS NOT NULL")
+        .join(_top_words(by_word, how_many), "lang", "left")
+        .where(F.col("count") >= least_common)
+        .groupBy("lang")
+        .agg(F.collect_list("bucket").alias("buckets")),
+        scratch,
+    )
+    if full.n_bytes:
+        words = full.join_to(texts, "lang", "inner").select("lang", "buckets", word)
+        hidden = words.where(F.array_contains("buckets", bucket))
+        by_word = by_word.unionByName(hidden.groupBy("lang", "word").count())
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+    top = _top_words(by_word, how_many).join(totals, "lang")
+    return top.select(
+        "lang",
+        F.col("top.word").alias("common_words"),
+        _shares(_with_rest(F.col("top.count"), F.col("total"))).alias("word_shares"),
+    )
+
+
+def _top_words(counts: DataFrame, how_many: int) -> DataFrame:
+    """Per ``lang``, the ``top`` words and counts in order. Ties go to the smaller word."""
     # Spark applies this limit in every task before the shuffle, so no task gets a whole vocabulary.
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    top = (
+    return (
         counts.withColumn("place", place)
         .where(F.col("place") <= how_many)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("top"))
     )
-    return top.join(totals, "lang").select(
-        "lang",
-        F.col("top.word").alias("common_words"),
-        _shares(_with_rest(F.col("top.count"), F.col("total"))).alias("word_shares"),
-    )
 
 
 def judge_quality(
@@ -137,7 +175,7 @@ def _judge(
     docs: DataFrame, scratch: Scratch, rules: QualityRules, references: DataFrame | None
 ) -> DataFrame:
     known = Lookup.keep(
-        learn_references(docs, rules) if references is None else references, scratch
+        learn_references(docs, scratch, rules) if references is None else references, scratch
     )
     pooled = known.rows.where(F.col("lang") == _ANY_LANGUAGE).first()
     fallback = F.lit(pooled and pooled.class_shares).cast("array<double>")
@@ -148,9 +186,7 @@ def _judge(
     rows = with_costly_column(rows, "counts", _counts(text, rules)).select("*", "counts.*")
     char_distance = F.when(
         F.length(text) >= max(1, rules.guard_chars),
-        jensen_shannon(
-            _shares(_class_counts(text, F.col("word_chars"))), F.coalesce("class_shares", fallback)
-        ),
+        jensen_shannon(_shares(_class_counts(text)), F.coalesce("class_shares", fallback)),
     )
     word_distance = F.when(F.col("common_words").isNotNull(), _word_distance(text, rules))
     distances = F.struct(char_distance.alias("char_distance"), word_distance.alias("word_distance"))
@@ -198,25 +234,37 @@ def _count_chars(text: Column, members: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{members}]+", ""))
 
 
-def _without(text: Column, chars: str) -> Column:
-    """For a few characters, plain replacements are faster than a regular expression."""
-    for char in chars:
-        text = F.replace(text, F.lit(char))
-    return text
+def _class_counts(text: Column) -> Column:
+    """Small letters, white space, the ``_RARE_CLASSES`` and all other characters.
 
+    The large classes are removed first, and the others are counted in the little that is left.
+    """
 
-def _class_counts(text: Column, word_chars: Column) -> Column:
-    def count(rare: Column) -> Column:
+    def count(parts: Column) -> Column:
+        n_chars, white_space, rare = parts.n_chars, parts.white_space, parts.rare
         counts = [_count_chars(rare, members) for members in _RARE_CLASSES]
-        small_letters, white_space = word_chars - F.length(rare), F.length(text) - word_chars
-        return _with_rest(F.array(small_letters, white_space, *counts), F.length(text))
+        small_letters = n_chars - white_space - F.length(rare)
+        return _with_rest(F.array(small_letters, white_space, *counts), n_chars)
+
+    def divide(unplain: Column) -> Column:
+        n_plain = F.octet_length(text) - F.octet_length(unplain)
+        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        return F.struct(
+            (n_plain + F.length(unplain)).alias("n_chars"),
+            (spaces + _count_chars(unplain, _BREAKS)).alias("white_space"),
+            F.regexp_replace(unplain, f"[{_BREAKS}{_SMALL_LETTERS}]+", "").alias("rare"),
+        )
+
+    return let(let(F.regexp_replace(text, f"[{_PLAIN}]+", ""), divide), count)
+
 
-    # One pass removes the two large classes, and the others are counted in the little that is left.
-    return let(F.regexp_replace(text, _SMALL_LETTERS_AND_SPACE, ""), count)
+def _split(text: Column, dividers: str) -> Column:
+    """The stretches between spaces and ``dividers``. Splitting at one character runs no pattern."""
+    return F.array_remove(F.split(F.regexp_replace(text, dividers, " "), " "), "")
 
 
 def _letter_words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_LETTERS), 0)
+    return _split(F.lower(text), rf"[^{_PLAIN}\p{{L}}\p{{M}}]")
 
 
 def _word_distance(text: Column, rules: QualityRules) -> Column:
@@ -247,7 +295,7 @@ def _counts(text: Column, rules: QualityRules) -> Column:
         )
         return F.struct(*(value.cast("long").alias(name) for name, value in zip(_COUNTS, counts)))
 
-    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), count)
+    return let(_split(text, f"[{_BREAKS}]"), count)
 
 
 def _repeated_words(words: Column, width: int) -> Column:

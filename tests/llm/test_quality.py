@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from lockstep.llm import queries
-from lockstep.llm.quality import drop_low_quality, judge_quality, learn_references
+from lockstep.llm.quality import QualityRules, drop_low_quality, judge_quality, learn_references
 from tests.llm.corpus import BLANK_TEXTS, by_doc, documents, prose, stored
 from tests.support import plan
 
@@ -55,7 +55,7 @@ def test_odd_rows_and_both_distances(spark, scratch):
     ]
     texts = [*odd, f"Mr. X paid 12 $ {prose(80)}", *CLEAN]
     docs = documents(spark, texts)
-    references = scratch.keep(learn_references(docs))
+    references = scratch.keep(learn_references(docs, scratch))
     rows = by_doc(judge_quality(docs, scratch, references=references))
     assert [
         tuple(rows[n][name] for name in COUNTS) for n in sorted(rows)
@@ -74,6 +74,24 @@ def test_odd_rows_and_both_distances(spark, scratch):
     )
 
 
+def test_common_words_are_exact_however_long_they_are(spark, scratch):
+    texts = {
+        "short": " ".join([*"abcdefghijklmnopqrst"] * 9 + ["lengthy", "wording"]),
+        "mixed": prose(3000) + " Nevertheless, größtenteils" * 120,
+        "tied": " ".join([*"bcdefghijklmnopq", "aardvark"] * 9),
+        "long": "kuitenkin-esimerkiksi kuitenkin " * 20,
+    }
+    docs = documents(spark, list(texts.values()), langs=list(texts))
+    learned = learn_references(docs, scratch, QualityRules(min_reference_documents=1))
+    references = {row.lang: row for row in learned.collect()}
+    for lang, text in texts.items():
+        seen = Counter(re.findall(r"\w+", text.lower()))
+        common = sorted(seen, key=lambda word: (-seen[word], word))[:16]
+        shares = [seen[word] / seen.total() for word in common]
+        assert references[lang].common_words == common
+        assert references[lang].word_shares == pytest.approx([*shares, 1 - sum(shares)])
+
+
 def test_junk_goes_and_other_rows_stay_unchanged(spark, scratch):
     texts = [*CLEAN, CLEAN[0], CLEAN[1], CLEAN[2], *JUNK, JUNK[0]]
     langs = ["en"] * 31 + [None, "rare"] + ["en"] * 4 + [None]
