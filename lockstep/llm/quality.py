@@ -2,7 +2,8 @@
 
 Each language gets two reference histograms from a corpus: of character classes and of its commonest
 words. A document fails if its own histogram lies too far from either by Jensen-Shannon distance, or
-if it is very short or repetitive. Judging shuffles no text.
+if it is very short or repetitive. A word is a run between ASCII white space, as it is written, so
+one split of a text serves all rules. Judging shuffles no text.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from lockstep.operators.frames import with_costly_column
 from lockstep.scratch import Scratch
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_ONLY_LETTERS = r"^[\p{L}\p{M}]+\z"
 # Spelled out, because Java looks listed characters up in a table, which beats testing a range.
 _PLAIN = f" {string.ascii_lowercase}"
 _BREAKS = r"\t\n\x0B\f\r"
@@ -48,7 +50,7 @@ class QualityRules:
         word_slack: The same for the common words, over the number of words.
         guard_chars: With fewer characters the first distance is noise and is not taken.
         guard_words: With fewer words the second distance is noise and is not taken.
-        common_words: Words that have a bin of their own. All others share one.
+        common_words: Words of letters alone that have a bin of their own. All others share one.
         min_reference_documents: A language with fewer documents gets no reference.
     """
 
@@ -99,7 +101,7 @@ def _common_words(texts: DataFrame, scratch: Scratch, how_many: int) -> DataFram
     Nearly all distinct words are long and rare, so long words are counted by hash bucket. Only a
     bucket that is full enough to hide a common word is counted again, word by word.
     """
-    word = F.explode(_letter_words(F.col("text"))).alias("word")
+    word = F.explode(_words(F.col("text"))).alias("word")
     is_long = F.length("word") > _SHORT_WORD_CHARS
     bucket = F.when(is_long, F.pmod(F.hash("word"), F.lit(_LONG_WORD_BUCKETS)))
     counts = scratch.keep(
@@ -131,11 +133,12 @@ def _common_words(texts: DataFrame, scratch: Scratch, how_many: int) -> DataFram
 
 
 def _top_words(counts: DataFrame, how_many: int) -> DataFrame:
-    """Per ``lang``, the ``top`` words and counts in order. Ties go to the smaller word."""
+    """Per ``lang``, the ``top`` words of letters, with counts. Ties go to the smaller word."""
     # Spark applies this limit in every task before the shuffle, so no task gets a whole vocabulary.
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     return (
-        counts.withColumn("place", place)
+        counts.where(F.col("word").rlike(_ONLY_LETTERS))
+        .withColumn("place", place)
         .where(F.col("place") <= how_many)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("top"))
@@ -182,27 +185,21 @@ def _judge(
     rows = boxed(docs).select("row", F.col("row.lang").cast("string").alias("lang"))
     rows = known.join_to(rows, "lang", "left")
 
-    text = F.coalesce(F.col("row.text"), F.lit(""))
-    rows = with_costly_column(rows, "counts", _counts(text, rules)).select("*", "counts.*")
-    char_distance = F.when(
-        F.length(text) >= max(1, rules.guard_chars),
-        jensen_shannon(_shares(_class_counts(text)), F.coalesce("class_shares", fallback)),
-    )
-    word_distance = F.when(F.col("common_words").isNotNull(), _word_distance(text, rules))
-    distances = F.struct(char_distance.alias("char_distance"), word_distance.alias("word_distance"))
+    measures = let(F.coalesce("row.text", F.lit("")), lambda text: _measure(text, rules, fallback))
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
-    chars_pass = _within("char_distance", rules.max_char_distance, rules.char_slack, F.length(text))
+    chars_pass = _within("char_distance", rules.max_char_distance, rules.char_slack, "n_chars")
     words_pass = _within("word_distance", rules.max_word_distance, rules.word_slack, "n_words")
     return (
-        with_costly_column(rows, "distances", distances)
-        .select("*", "distances.*", base_failed.alias("base_failed"))
+        with_costly_column(rows, "measures", measures)
+        .select("row", "measures.*")
+        .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & chars_pass & words_pass)
     )
 
 
-def _within(distance: str, limit: float, slack: float, length: Column | str) -> Column:
+def _within(distance: str, limit: float, slack: float, length: str) -> Column:
     allowed = F.sqrt(limit**2 + F.try_divide(F.lit(slack), length))
     return F.coalesce(F.col(distance) <= allowed, F.lit(True))
 
@@ -258,34 +255,20 @@ def _class_counts(text: Column) -> Column:
     return let(let(F.regexp_replace(text, f"[{_PLAIN}]+", ""), divide), count)
 
 
-def _split(text: Column, dividers: str) -> Column:
-    """The stretches between spaces and ``dividers``. Splitting at one character runs no pattern."""
-    return F.array_remove(F.split(F.regexp_replace(text, dividers, " "), " "), "")
-
-
-def _letter_words(text: Column) -> Column:
-    return _split(F.lower(text), rf"[^{_PLAIN}\p{{L}}\p{{M}}]")
-
-
-def _word_distance(text: Column, rules: QualityRules) -> Column:
-    def histogram(bins: Column) -> Column:
-        return F.transform(
-            "common_words", lambda _, index: F.size(bins) - F.size(F.array_remove(bins, index + 1))
-        )
-
-    def distance(words: Column, common: Column) -> Column:
-        bins = F.transform(words, lambda word: F.array_position(common, word).cast("int"))
-        counts = _with_rest(let(F.array_remove(bins, 0), histogram), F.size(words))
-        is_long_enough = F.size(words) >= max(1, rules.guard_words)
-        return F.when(is_long_enough, jensen_shannon(_shares(counts), F.col("word_shares")))
-
-    return let(_letter_words(text), lambda words: distance(words, F.col("common_words")))
+def _words(text: Column) -> Column:
+    """Splitting at one character runs no pattern, so the other white space is replaced first."""
+    return F.array_remove(F.split(F.regexp_replace(text, f"[{_BREAKS}]", " "), " "), "")
 
 
-def _counts(text: Column, rules: QualityRules) -> Column:
+def _measure(text: Column, rules: QualityRules, pooled_classes: Column) -> Column:
+    """A struct of the text's counts and of its distances from the reference in its row."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+    char_distance = F.when(
+        F.length(text) >= max(1, rules.guard_chars),
+        jensen_shannon(_shares(_class_counts(text)), F.coalesce("class_shares", pooled_classes)),
+    )
 
-    def count(words: Column) -> Column:
+    def measure(words: Column) -> Column:
         counts = (
             F.size(words),
             F.length(F.concat_ws("", words)),
@@ -293,9 +276,31 @@ def _counts(text: Column, rules: QualityRules) -> Column:
             let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
             _repeated_words(words, rules.repeat_window),
         )
-        return F.struct(*(value.cast("long").alias(name) for name, value in zip(_COUNTS, counts)))
+        return F.struct(
+            *(value.cast("long").alias(name) for name, value in zip(_COUNTS, counts)),
+            F.length(text).alias("n_chars"),
+            char_distance.alias("char_distance"),
+            _word_distance(words, rules).alias("word_distance"),
+        )
+
+    return let(_words(text), measure)
+
+
+def _word_distance(words: Column, rules: QualityRules) -> Column:
+    def histogram(bins: Column) -> Column:
+        return F.transform(
+            "common_words", lambda _, index: F.size(bins) - F.size(F.array_remove(bins, index + 1))
+        )
+
+    def distance(common: Column) -> Column:
+        bins = F.transform(words, lambda word: F.array_position(common, word).cast("int"))
+        counts = _with_rest(let(F.array_remove(bins, 0), histogram), F.size(words))
+        return jensen_shannon(_shares(counts), F.col("word_shares"))
 
-    return let(_split(text, f"[{_BREAKS}]"), count)
+    # Copying the common words out of the row's binary form saves unpacking them for every word.
+    unpacked = F.transform("common_words", lambda word: word)
+    applies = F.col("common_words").isNotNull() & (F.size(words) >= max(1, rules.guard_words))
+    return F.when(applies, let(unpacked, distance))
 
 
 def _repeated_words(words: Column, width: int) -> Column:
@@ -332,7 +337,7 @@ def _window_hashes(words: Column, width: int) -> Column:
     shift = width // 2
 
     def paired(halves: Column) -> Column:
-        firsts = F.slice(halves, 1, F.size(halves) - shift)
-        return F.transform(firsts, lambda first, at: F.xxhash64(first, F.get(halves, at + shift)))
+        firsts, seconds = (F.slice(halves, at, F.size(halves) - shift) for at in (1, 1 + shift))
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
 
-    return let(_window_hashes(words, width - shift), paired)
+    return paired(words) if width == 2 else let(_window_hashes(words, width - shift), paired)

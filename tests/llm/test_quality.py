@@ -67,7 +67,7 @@ def test_odd_rows_and_both_distances(spark, scratch):
     classes = ("[a-z]", " ", "[A-Z]", "[0-9]", "[.]", "[$]")
     shares = [len(re.findall(members, row.text)) / len(row.text) for members in classes]
     assert row.char_distance == pytest.approx(distance(shares, english.class_shares))
-    words = re.findall("[a-z]+", row.text.lower())
+    words = row.text.split()
     shares = [words.count(word) / len(words) for word in english.common_words]
     assert row.word_distance == pytest.approx(
         distance([*shares, 1 - sum(shares)], english.word_shares)
@@ -77,16 +77,16 @@ def test_odd_rows_and_both_distances(spark, scratch):
 def test_common_words_are_exact_however_long_they_are(spark, scratch):
     texts = {
         "short": " ".join([*"abcdefghijklmnopqrst"] * 9 + ["lengthy", "wording"]),
-        "mixed": prose(3000) + " Nevertheless, größtenteils" * 120,
+        "mixed": prose(3000) + " Nevertheless | größtenteils etc." * 120,
         "tied": " ".join([*"bcdefghijklmnopq", "aardvark"] * 9),
-        "long": "kuitenkin-esimerkiksi kuitenkin " * 20,
+        "long": "kuitenkin esimerkiksi kuitenkin " * 20,
     }
     docs = documents(spark, list(texts.values()), langs=list(texts))
     learned = learn_references(docs, scratch, QualityRules(min_reference_documents=1))
     references = {row.lang: row for row in learned.collect()}
     for lang, text in texts.items():
-        seen = Counter(re.findall(r"\w+", text.lower()))
-        common = sorted(seen, key=lambda word: (-seen[word], word))[:16]
+        seen = Counter(text.split())
+        common = sorted(filter(str.isalpha, seen), key=lambda word: (-seen[word], word))[:16]
         shares = [seen[word] / seen.total() for word in common]
         assert references[lang].common_words == common
         assert references[lang].word_shares == pytest.approx([*shares, 1 - sum(shares)])
