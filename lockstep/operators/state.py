@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -92,6 +92,18 @@ def next_runs(state: DataFrame, object_types: Sequence[str], cadence: Cadence) -
     """
     wanted = [{"object_type": name} for name in object_types]
     rows = _joined(state, small_frame(state.sparkSession, wanted, "object_type string"))
+    return _with_mode(rows, cadence)
+
+
+def next_run(state: DataFrame, object_type: str, cadence: Cadence) -> Row:
+    """The row of ``next_runs`` for one object type, found in one job without a shuffle."""
+    stored = state.where(F.col("object_type") == object_type).withColumn("known", F.lit(True))
+    blank = small_frame(state.sparkSession, [{"object_type": object_type}], "object_type string")
+    candidates = stored.unionByName(blank, allowMissingColumns=True)
+    return _with_mode(candidates, cadence).orderBy(F.desc_nulls_last("known")).first()
+
+
+def _with_mode(rows: DataFrame, cadence: Cadence) -> DataFrame:
     reason = f"""CASE
       WHEN known IS NULL THEN 'no_state'
       WHEN source_count IS NULL OR target_count IS NULL THEN 'unknown_counts'

@@ -17,7 +17,7 @@ from lockstep.errors import CountMismatch
 from lockstep.functions.times import as_utc
 from lockstep.operators.frames import small_frame, union_all
 from lockstep.operators.records import flatten
-from lockstep.operators.state import OUTCOME_SCHEMA, Cadence, Mode, merge_sync_state, next_runs
+from lockstep.operators.state import OUTCOME_SCHEMA, Cadence, Mode, merge_sync_state, next_run
 from lockstep.operators.versions import VersionOrder
 from lockstep.plans.steps import Differences, measure_batch, winning_rows
 from lockstep.scratch import Scratch, measured
@@ -172,8 +172,7 @@ class SyncRun:
         self.run_at = as_utc(run_at)
         self.options = options
 
-        runs = next_runs(state, [self.entity.name], options.cadence)
-        stored = runs.where(F.col("object_type") == self.entity.name).first()
+        stored = next_run(state, self.entity.name, options.cadence)
         self.mode = Mode(mode or stored.mode)
         self.since: datetime | None = stored.watermark
         self.report = SyncReport(self.entity.name, self.mode, self.run_at)
